@@ -1,0 +1,19 @@
+"""Short stand-ins for wide rows."""
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def row_digest(columns: Iterable[str]) -> Column:
+    """SHA-256 of the columns' bytes, so that rows can be compared without moving their text.
+
+    Each value is preceded by its length. Null, empty text and text split differently over two
+    columns therefore all give different digests.
+    """
+    parts = []
+    for column in columns:
+        text = F.col(column).cast("string")
+        parts += [F.coalesce(F.octet_length(text), F.lit(-1)).cast("string"), text]
+    return F.unhex(F.sha2(F.concat_ws(":", *parts), 256))

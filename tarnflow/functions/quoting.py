@@ -1,0 +1,12 @@
+"""Quoting for names and values that go into Spark SQL text."""
+
+
+def quote_name(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def quote_text(value: object) -> str:
+    """A string literal holding ``value``, or NULL."""
+    if value is None:
+        return "NULL"
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
