@@ -23,9 +23,17 @@ def money_sum(column: str) -> Column:
     return F.expr(f"sum(cast({quote_name(column)} AS decimal(28,2)))")
 
 
+def money_ratio(total: Column, count: Column) -> Column:
+    """A two-place ``total`` over ``count``, as a double; null if ``count`` is 0.
+
+    Dividing whole cents rounds only once, so equal ratios give equal doubles.
+    """
+    return F.try_divide((total * 100).cast("double"), count * 100)
+
+
 def money_mean(column: str) -> Column:
-    """The mean of a decimal column as a double. ``avg`` would cut it to six places."""
-    return F.try_divide(money_sum(column).cast("double"), F.count(column))
+    """The mean of a two-place decimal column as a double. ``avg`` would cut it to six places."""
+    return money_ratio(money_sum(column), F.count(column))
 
 
 def rounded_ratio(total: Column, count: Column) -> Column:
@@ -48,5 +56,10 @@ def rounded_money_mean(column: str) -> Column:
     return rounded_ratio(money_sum(column), F.count(column))
 
 
+def to_places(value: Column | str, places: int) -> Column:
+    """A sort key under which doubles that agree to ``places`` decimals tie."""
+    return F.rint(F.lit(10.0**places) * (F.col(value) if isinstance(value, str) else value))
+
+
 def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))

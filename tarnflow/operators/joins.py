@@ -1,11 +1,14 @@
-"""A many-to-one join that holds up when one key has most of the rows."""
+"""Joins that hold up when one key has a large share of the rows."""
 
-from pyspark.sql import DataFrame
+import operator
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import NumericType, StructType
 
 from tarnflow.functions.numbers import or_zero
-from tarnflow.session import checkpoint
+from tarnflow.session import checkpoint, checkpoint_measured
 
 BROADCAST_BYTES = 64 * 2**20
 ROW_OVERHEAD_BYTES = 32
@@ -13,33 +16,47 @@ HOT_KEYS = 1000
 HOT_KEY_SAMPLE = 0.01
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join ``rows`` to a ``lookup`` with one row per ``key``. Null matches null.
+class Lookup:
+    """A table with one row per key, checkpointed and measured, to be joined to skewed tables.
 
-    ``how`` is inner, left, semi or anti. The lookup is measured, and broadcast if it is small.
-    Otherwise the rows of the ``HOT_KEYS`` commonest keys stay in place and receive their lookup
-    rows by broadcast, and only the others are shuffled. That reads ``rows`` more than once, so
-    they should come from a table or a checkpoint.
+    It is broadcast only if its measured size allows. Otherwise the rows of the ``HOT_KEYS``
+    commonest keys stay in place and receive their lookup rows by broadcast, and only the others
+    are shuffled.
     """
-    lookup = checkpoint(lookup)
-    if measured_bytes(lookup) <= BROADCAST_BYTES:
-        return _join(rows, F.broadcast(lookup), key, how)
-    # The sample only decides which way a key goes; both ways are exact.
-    counts = rows.select(key).sample(HOT_KEY_SAMPLE, seed=0).groupBy(key).agg(F.count("*").alias("_rows"))
-    hot = F.broadcast(checkpoint(counts.orderBy(F.desc("_rows")).limit(HOT_KEYS).select(key)))
-    in_place = _join(_join(rows, hot, key, "semi"), F.broadcast(_join(lookup, hot, key, "semi")), key, how)
-    return in_place.unionByName(_join(_join(rows, hot, key, "anti"), lookup.hint("merge"), key, how))
-
-
-def measured_bytes(rows: DataFrame) -> int:
-    """About how much memory the rows take, from their values and not from the optimizer's guess."""
-    size = F.lit(ROW_OVERHEAD_BYTES + 8 * len(rows.columns)).cast("bigint")
-    for field in rows.schema:
+
+    def __init__(self, rows: DataFrame, *keys: str):
+        self.keys = keys
+        self.rows, measured = checkpoint_measured(rows, bytes=or_zero(F.sum(_row_bytes(rows.schema))))
+        self.bytes = measured["bytes"]
+
+    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """Join ``rows`` to the lookup; null matches null. ``how`` is inner, left, semi or anti.
+
+        ``rows`` may be read more than once, so they should come from a table or a checkpoint.
+        """
+        if self.bytes <= BROADCAST_BYTES:
+            return join_with_nulls(rows, F.broadcast(self.rows), self.keys, how)
+        # The sample only decides which way a key goes; both ways are exact.
+        sample = rows.select(*self.keys).sample(HOT_KEY_SAMPLE, seed=0)
+        commonest = sample.groupBy(*self.keys).agg(F.count("*").alias("_rows")).orderBy(F.desc("_rows"))
+        hot = F.broadcast(checkpoint(commonest.limit(HOT_KEYS).drop("_rows")))
+        hot_rows, hot_lookup = (join_with_nulls(side, hot, self.keys, "semi") for side in (rows, self.rows))
+        in_place = join_with_nulls(hot_rows, F.broadcast(hot_lookup), self.keys, how)
+        others = join_with_nulls(rows, hot, self.keys, "anti")
+        return in_place.unionByName(join_with_nulls(others, self.rows.hint("merge"), self.keys, how))
+
+
+def join_with_nulls(left: DataFrame, right: DataFrame, keys: tuple[str, ...], how: str) -> DataFrame:
+    """Join on equally named keys, where null matches null, keeping the left side's key columns."""
+    renamed = {key: f"_right_{key}" for key in keys}
+    matches = reduce(operator.and_, [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()])
+    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
+def _row_bytes(schema: StructType) -> Column:
+    """About how much memory a row takes, from its values and not from the optimizer's guess."""
+    size = F.lit(ROW_OVERHEAD_BYTES + 8 * len(schema)).cast("bigint")
+    for field in schema:
         if not isinstance(field.dataType, NumericType):
             size += or_zero(F.octet_length(F.col(field.name).cast("string")))
-    return rows.agg(or_zero(F.sum(size))).collect()[0][0]
-
-
-def _join(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
-    matches = F.col(key).eqNullSafe(F.col("_lookup_key"))
-    return rows.join(lookup.withColumnRenamed(key, "_lookup_key"), matches, how).drop("_lookup_key")
+    return size

@@ -1,6 +1,5 @@
 """Ranks, running values and report order, without sorting a large table in one task."""
 
-import operator
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -8,15 +7,18 @@ from pyspark.sql import functions as F
 
 from tarnflow.functions.categories import label_position
 from tarnflow.functions.numbers import or_zero
-from tarnflow.operators.joins import join_lookup
-from tarnflow.session import checkpoint
+from tarnflow.operators.joins import Lookup
+from tarnflow.session import checkpoint, checkpoint_measured
 
-type Order = Sequence[Column | str]
+Order = Sequence[Column | str]
+
+# Tables counted to be at most this long are ordered in one window; longer ones in many.
+SINGLE_WINDOW_ROWS = 50_000
 
 
 def sum_before(rows: DataFrame, order: Order, value: Column, name: str) -> DataFrame:
     """Add the sum of ``value`` over all earlier rows. ``order`` must leave no ties."""
-    return _running(rows, order, value, name, F.sum, lambda *parts: operator.add(*map(or_zero, parts)))
+    return _running(rows, order, value, name, F.sum, lambda inside, carried: or_zero(inside) + or_zero(carried))
 
 
 def max_before(rows: DataFrame, order: Order, value: Column, name: str) -> DataFrame:
@@ -32,13 +34,13 @@ def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
 def rank_descending(rows: DataFrame, measure: str, name: str, within: Sequence[str] = ()) -> DataFrame:
     """Add 1 plus the number of rows with a greater ``measure``, null being smallest.
 
-    The ranking runs over the measure's distinct values, so a huge tie costs nothing. With
+    A long table is ranked over the measure's distinct values, so a huge tie costs nothing. With
     ``within`` each group is ranked on its own, and the measure should be a count: N events make at
     most sqrt(2N) distinct counts, which bounds a group's window.
     """
-    rows = checkpoint(rows)
+    rows, short = _checkpoint_and_size_up(rows)
     greatest_first = F.desc_nulls_last(measure)
-    if _fits_one_task(rows):
+    if short:
         window = Window.partitionBy("_range", *within).orderBy(greatest_first)
         return _as_one_range(rows).withColumn(name, F.rank().over(window).cast("bigint")).drop("_range")
     levels = rows.groupBy(*within, measure).agg(F.count("*").alias("_rows"))
@@ -46,12 +48,11 @@ def rank_descending(rows: DataFrame, measure: str, name: str, within: Sequence[s
         levels = levels.withColumn(name, or_zero(F.sum("_rows").over(earlier_rows(within, [greatest_first]))))
     else:
         levels = sum_before(levels, [greatest_first], F.col("_rows"), name)
-    level = F.struct(*within, measure).alias("_level")
-    ranks = levels.select(level, (F.col(name) + 1).alias(name))
-    return join_lookup(rows.select("*", level), ranks, "_level").drop("_level")
+    ranks = levels.select(*within, measure, (F.col(name) + 1).alias(name))
+    return Lookup(ranks, *within, measure).join(rows)
 
 
-def first_per_group(rows: DataFrame, keys: Sequence[str], order: Order, count: int, name: str) -> DataFrame:
+def first_per_group(rows: DataFrame, keys: Order, order: Order, count: int, name: str) -> DataFrame:
     """Each group's first ``count`` rows, numbered from 1.
 
     Spark trims each group in every task before it shuffles, so a large group is no burden.
@@ -60,23 +61,35 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order: Order, count: i
     return rows.withColumn(name, position).where(F.col(name) <= count)
 
 
-def with_previous(
-    rows: DataFrame, key: str, order: Order, period: Column, value: Column, name: str
-) -> DataFrame:
-    """Add the struct ``value`` of the key's previous row, like ``lag`` but safe for a dominant key.
+def first_rows(rows: DataFrame, order: Order, count: int, name: str) -> DataFrame:
+    """The first ``count`` rows, numbered from 1. Each task contributes only its own first rows."""
+    head = _as_one_range(rows.orderBy(*order).limit(count))
+    return head.withColumn(name, F.row_number().over(Window.partitionBy("_range").orderBy(*order))).drop("_range")
+
 
-    A key's rows are cut by ``period``, which must rise with ``order``. Only the first and last row
-    of each period meet in one window, to link the periods.
+def value_changes(rows: DataFrame, key: str, order: Sequence[str], column: str) -> DataFrame:
+    """The rows whose ``column`` differs from the key's row before, with that row as ``previous``.
+
+    ``order`` must name all columns but the key. The rows are cut into ranges of equal length, so a
+    dominant key spans many windows; of each, only the first and last row meet again to link them.
     """
-    inside = Window.partitionBy(key, "_period").orderBy(*order)
+    rows = checkpoint(rows.withColumn("_copy", F.monotonically_increasing_id()))
+    order, whole_row = [*order, "_copy"], F.struct(*order)
+    changed = F.col(column) != F.col("previous")[column]
+    inside = Window.partitionBy(key, "_range").orderBy(*order)
     is_edge = F.lag(F.lit(True)).over(inside).isNull() | F.lead(F.lit(True)).over(inside).isNull()
-    linked = rows.withColumn("_period", period).withColumns({name: F.lag(value).over(inside), "_edge": is_edge})
+    linked = checkpoint(
+        rows.repartitionByRange(key, *order)
+        .withColumn("_range", F.spark_partition_id())
+        .withColumns({"previous": F.lag(whole_row).over(inside), "_edge": is_edge})
+        .where(changed | F.col("_edge"))
+    )
     across = Window.partitionBy(key).orderBy(*order)
-    edges = linked.where("_edge").withColumn(name, F.coalesce(name, F.lag(value).over(across)))
-    return linked.where("NOT _edge").unionByName(edges).drop("_period", "_edge")
+    edges = linked.where("_edge").withColumn("previous", F.coalesce("previous", F.lag(whole_row).over(across)))
+    return linked.where("NOT _edge").unionByName(edges.where(changed)).drop("_copy", "_range", "_edge")
 
 
-def earlier_rows(keys: Sequence[str], order: Order) -> WindowSpec:
+def earlier_rows(keys: Order, order: Order) -> WindowSpec:
     """The window of a group's rows before the current one."""
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
@@ -88,7 +101,7 @@ def sort_report(rows: DataFrame, *keys: str) -> DataFrame:
 
 def sort_by_labels(rows: DataFrame, column: str, labels: Sequence[str]) -> DataFrame:
     """Sort in the order of ``labels``; other values come last."""
-    return rows.orderBy(label_position(F.col(column), labels).asc_nulls_last(), column)
+    return rows.orderBy(label_position(F.col(column), labels).asc_nulls_last(), F.asc_nulls_last(column))
 
 
 def preview(rows: DataFrame, *keys: str, count: int = 10) -> DataFrame:
@@ -98,9 +111,8 @@ def preview(rows: DataFrame, *keys: str, count: int = 10) -> DataFrame:
 
 def pick_by_position(rows: DataFrame, key: str, positions: Sequence[int]) -> DataFrame:
     """The rows at zero-based ``positions`` in ``key`` order. Positions past the end are skipped."""
-    head = _as_one_range(preview(rows, key, count=max(positions) + 1))
-    position = F.row_number().over(Window.partitionBy("_range").orderBy(F.asc_nulls_last(key))) - 1
-    return head.withColumn("position", position).where(F.col("position").isin(*positions)).drop("_range")
+    head = first_rows(rows, [F.asc_nulls_last(key)], max(positions) + 1, "position")
+    return head.withColumn("position", F.col("position") - 1).where(F.col("position").isin(*positions))
 
 
 def _running(
@@ -112,9 +124,9 @@ def _running(
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
     """Cut the order into ranges, run a window in each, and carry the ranges' totals forward."""
-    rows = checkpoint(rows)
+    rows, short = _checkpoint_and_size_up(rows)
     in_range = aggregate(value).over(earlier_rows(["_range"], order))
-    if _fits_one_task(rows):
+    if short:
         return _as_one_range(rows).withColumn(name, combine(in_range, F.lit(None))).drop("_range")
     # Range bounds come from a sample, so they are fixed by a checkpoint before two plans use them.
     ranged = checkpoint(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
@@ -126,10 +138,11 @@ def _running(
     )
 
 
-def _fits_one_task(checkpointed: DataFrame) -> bool:
-    return checkpointed.rdd.getNumPartitions() <= 1
+def _checkpoint_and_size_up(rows: DataFrame) -> tuple[DataFrame, bool]:
+    saved, measured = checkpoint_measured(rows, count=F.count("*"))
+    return saved, measured["count"] <= SINGLE_WINDOW_ROWS
 
 
-def _as_one_range(single_partition: DataFrame) -> DataFrame:
-    """Tell Catalyst that the rows already lie in one partition, which spares a shuffle."""
-    return single_partition.coalesce(1).withColumn("_range", F.spark_partition_id())
+def _as_one_range(few_rows: DataFrame) -> DataFrame:
+    """Read a short table in one task, which spares its window a shuffle."""
+    return few_rows.coalesce(1).withColumn("_range", F.spark_partition_id())

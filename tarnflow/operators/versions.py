@@ -1,15 +1,18 @@
 """Choosing among several rows or values of one key."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarnflow.operators.joins import join_lookup
+from tarnflow.functions.digests import row_digest
+from tarnflow.operators.joins import Lookup
 
 
 def latest_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """One whole row per key: the greatest by the ``order`` columns, null being smallest.
+    """One whole row per key: the greatest by the ``order`` columns, then by the others. Null is smallest.
 
     As an aggregate it is reduced in every task before the shuffle, however many rows a key has.
     """
@@ -20,7 +23,17 @@ def latest_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame
 
 def upsert(rows: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """Delete every row whose key is in ``batch``, then insert the batch."""
-    return join_lookup(rows, batch.select(key).distinct(), key, "anti").unionByName(batch)
+    return Lookup(batch.select(key).distinct(), key).join(rows, "anti").unionByName(batch)
+
+
+def first_copies(rows: DataFrame) -> DataFrame:
+    """One of each set of equal rows, for a stream or a batch.
+
+    A stream remembers a digest per row instead of its text. It has no partial aggregation, so each
+    task thins out its own copies first; otherwise all copies of a row would meet in one task.
+    """
+    digested = rows.withColumn("_digest", row_digest(rows.columns))
+    return digested.mapInArrow(_thin_copies, digested.schema).dropDuplicates(["_digest"]).drop("_digest")
 
 
 def most_frequent(value: Column, occurrences: Column) -> Column:
@@ -28,4 +41,15 @@ def most_frequent(value: Column, occurrences: Column) -> Column:
 
     Unlike ``mode``, this holds one value per group in memory, not all of the group's values.
     """
-    return F.min(F.when(value.isNotNull(), F.struct((-occurrences).alias("rarity"), value.alias("value"))))["value"]
+    return F.min(frequency_order(value, occurrences))["value"]
+
+
+def frequency_order(value: Column, occurrences: Column) -> Column:
+    """A struct that sorts counted values as :func:`most_frequent` prefers them."""
+    return F.when(value.isNotNull(), F.struct((-occurrences).alias("rarity"), value.alias("value")))
+
+
+def _thin_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        _, firsts = np.unique(batch["_digest"].dictionary_encode().indices, return_index=True)
+        yield batch.take(firsts)

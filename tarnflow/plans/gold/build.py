@@ -30,13 +30,9 @@ def flatten_events(bronze: DataFrame, columns: Sequence[str] = GOLD_COLUMNS) ->
 
 
 def rebuild_gold(bronze: LoadTable, gold: LoadTable) -> None:
-    """Replace gold with all of bronze. Its load takes the number of the last bronze load in it."""
-    edition, last = bronze.edition(), bronze.last_load()
-    rows = flatten_events(bronze.read(until=last))
-    if last:
-        gold.replace(rows, last, bronze_edition=edition)
-    else:
-        gold.replace(rows)
+    """Replace gold with all of bronze. Each gold load takes the number of the last bronze load in it."""
+    backlog = bronze.backlog(gold)
+    gold.replace(flatten_events(bronze.read(until=backlog.until)), backlog.until, **backlog.bookmark)
     log.info("rebuilt %s from %s", gold.name, bronze.name)
 
 
@@ -45,9 +41,9 @@ def extend_gold(bronze: LoadTable, gold: LoadTable) -> None:
 
     If bronze rows were restated since gold was built, appending would not do, and gold is rebuilt.
     """
-    if gold.properties().get("bronze_edition") != bronze.edition():
+    backlog = bronze.backlog(gold)
+    if backlog.needs_rebuild:
         rebuild_gold(bronze, gold)
         return
-    done, last = gold.last_load(), bronze.last_load()
-    appended = gold.append(flatten_events(bronze.read(done, last)), last) if last > done else 0
+    appended = gold.append(flatten_events(bronze.read(gold.last_load(), backlog.until)), backlog.until)
     log.info("appended %d rows to %s", appended, gold.name)

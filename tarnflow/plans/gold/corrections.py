@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnflow.functions.numbers import money_sum, or_zero
-from tarnflow.operators.joins import join_lookup
+from tarnflow.operators.joins import Lookup
 from tarnflow.plans.gold.build import flatten_events
 from tarnflow.plans.ingest.repair import corrections_in_force
 from tarnflow.session import checkpoint
@@ -23,7 +23,7 @@ def restate_days(corrections: DataFrame, gold: PartitionedTable) -> DataFrame:
     one; after a stop, running again with the same corrections completes the change.
     """
     inserted = checkpoint(_dated_gold(corrections_in_force(corrections)))
-    stored = join_lookup(gold.read(), inserted.select("id", F.lit(True).alias("corrected")), "id", "left")
+    stored = Lookup(inserted.select("id", F.lit(True).alias("corrected")), "id").join(gold.read(), "left")
     changes = stored.select("event_date", "payload_value", "corrected").unionByName(
         inserted.select("event_date", F.lit(True).alias("inserted")), allowMissingColumns=True
     )

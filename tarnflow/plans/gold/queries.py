@@ -7,34 +7,29 @@ from tarnflow.plans.gold.build import DOCUMENT_COLUMNS, extend_gold, rebuild_gol
 from tarnflow.plans.gold.corrections import rebuild_daily_gold, restate_days
 from tarnflow.plans.gold.quality import field_quality, key_inventory
 from tarnflow.plans.ingest.sync import sync_table
-from tarnflow.plans.inputs import lake_with_bronze, read_bronze, read_gold, read_source
-from tarnflow.plans.layers import bronze_table, daily_gold_table, gold_table
-from tarnflow.sources.files import read_table
-from tarnflow.sources.lake import Lake
+from tarnflow.plans.inputs import read_bronze, read_corrections, read_gold, read_source, with_bronze, with_gold
+from tarnflow.plans.layers import Layers
 
 
 def gold_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the gold table, 21 typed columns per bronze row, and return it."""
-    gold = gold_table(Lake.scratch(spark))
-    gold.replace(read_gold(spark, data_dir))
-    return gold.read()
+    return with_gold(spark, data_dir).gold.read()
 
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold after a sync, brought up to date by flattening only the new batch."""
-    lake = lake_with_bronze(spark, data_dir)
-    bronze, gold = bronze_table(lake), gold_table(lake)
-    rebuild_gold(bronze, gold)
-    sync_table(read_source(spark, data_dir), bronze)
-    extend_gold(bronze, gold)
-    return gold.read()
+    layers = with_bronze(spark, data_dir)
+    rebuild_gold(layers.bronze, layers.gold)
+    sync_table(read_source(spark, data_dir), layers.bronze)
+    extend_gold(layers.bronze, layers.gold)
+    return layers.gold.read()
 
 
 def gold_apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry the corrections into gold stored by day, and report how each affected day was restated."""
-    gold = daily_gold_table(Lake.scratch(spark))
+    gold = Layers.scratch(spark).gold_by_day
     rebuild_daily_gold(read_bronze(spark, data_dir), gold)
-    return restate_days(read_table(spark, data_dir, "event_corrections"), gold)
+    return restate_days(read_corrections(spark, data_dir), gold)
 
 
 def json_field_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,12 +7,17 @@ a query whose job stores tables runs that job in a scratch lake of its own.
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tarnflow.events import EVENT_SCHEMA
+from tarnflow.events import CORRECTION_SCHEMA, EVENT_SCHEMA
+from tarnflow.operators.vectors import Vectors
+from tarnflow.plans.features.summaries import FEATURE_INPUTS, user_summaries
+from tarnflow.plans.features.table import features_of, user_features, user_vectors
 from tarnflow.plans.gold.build import GOLD_COLUMNS, flatten_events
-from tarnflow.plans.layers import bronze_table
+from tarnflow.plans.ingest.sync import mark_of, rows_after
+from tarnflow.plans.layers import Layers
+from tarnflow.session import checkpoint
 from tarnflow.sources.files import read_table
-from tarnflow.sources.lake import Lake
 
 # The day of the snapshot, and the day on which its bronze table was last synced.
 SNAPSHOT_DATE = date(2024, 2, 1)
@@ -20,6 +25,7 @@ LAST_SYNC_DATE = date(2024, 1, 25)
 
 
 def read_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The source's events, under the schema found there, so that a sync notices any drift."""
     return read_table(spark, data_dir, "source_events")
 
 
@@ -27,13 +33,59 @@ def read_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "bronze_events", EVENT_SCHEMA)
 
 
+def read_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "event_corrections", CORRECTION_SCHEMA)
+
+
+def read_new_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The source's events that are later than bronze's mark."""
+    return rows_after(read_source(spark, data_dir), "ts", mark_of(read_bronze(spark, data_dir)))
+
+
 def read_gold(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The named gold columns, or all, flattened from bronze as it is read."""
     return flatten_events(read_bronze(spark, data_dir), columns or GOLD_COLUMNS)
 
 
-def lake_with_bronze(spark: SparkSession, data_dir: str) -> Lake:
+def read_new_gold(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The named gold columns, or all, of the events that the next sync brings."""
+    return flatten_events(read_new_events(spark, data_dir), columns or GOLD_COLUMNS)
+
+
+def read_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features of bronze's users on the day of the snapshot."""
+    return user_features(read_gold(spark, data_dir, *FEATURE_INPUTS), SNAPSHOT_DATE)
+
+
+def read_users(spark: SparkSession, data_dir: str) -> Vectors:
+    """The standardized vectors of bronze's known users."""
+    return user_vectors(read_features(spark, data_dir))
+
+
+def read_features_around_sync(spark: SparkSession, data_dir: str, earlier_date: date) -> tuple[DataFrame, DataFrame]:
+    """The features before the next sync, on ``earlier_date``, and after it, from one pass over bronze."""
+    old = read_gold(spark, data_dir, *FEATURE_INPUTS).withColumn("synced", F.explode(F.lit([False, True])))
+    new = read_new_gold(spark, data_dir, *FEATURE_INPUTS).withColumn("synced", F.lit(True))
+    keys, run_date = ["synced", "user_id"], F.when(F.col("synced"), SNAPSHOT_DATE).otherwise(earlier_date)
+    both = checkpoint(features_of(user_summaries(old.unionByName(new), keys), keys, run_date))
+    return both.where("NOT synced").drop("synced"), both.where("synced").drop("synced")
+
+
+def with_bronze(spark: SparkSession, data_dir: str) -> Layers:
     """A scratch lake whose bronze table is a copy of the folder's."""
-    lake = Lake.scratch(spark)
-    bronze_table(lake).replace(read_bronze(spark, data_dir))
-    return lake
+    layers = Layers.scratch(spark)
+    layers.bronze.replace(read_bronze(spark, data_dir))
+    return layers
+
+
+def with_gold(spark: SparkSession, data_dir: str, *columns: str) -> Layers:
+    """A scratch lake whose gold table holds the named columns, or all, of the folder's bronze."""
+    layers = Layers.scratch(spark)
+    layers.gold.replace(read_gold(spark, data_dir, *columns))
+    return layers
+
+
+def append_new_gold(layers: Layers, data_dir: str) -> None:
+    """Add the events that the next sync brings to the gold table of :func:`with_gold`."""
+    gold = layers.gold
+    gold.append(read_new_gold(gold.spark, data_dir, *gold.read().columns), gold.last_load() + 1)

@@ -1,27 +1,38 @@
-"""The lake's main tables, which the jobs hand on to each other."""
+"""The lake's tables, which the jobs hand on to each other."""
 
-from tarnflow.sources.lake import Lake, LoadTable, PartitionedTable, Table
+from pyspark.sql import SparkSession
 
+from tarnflow.sources.lake import Lake, LoadTable, PartitionedTable, Table
 
-def bronze_table(lake: Lake) -> LoadTable:
-    """Raw events, as the source holds them."""
-    return LoadTable(lake, "bronze.events")
 
+class Layers:
+    """Names every table that the batch jobs store, from raw events to user segments."""
 
-def gold_table(lake: Lake) -> LoadTable:
-    """Events with typed columns in place of their JSON."""
-    return LoadTable(lake, "gold.events")
+    def __init__(self, lake: Lake):
+        self.lake = lake
 
+        self.bronze = LoadTable(lake, "bronze.events")
+        self.batch_log = LoadTable(lake, "bronze.batch_log")
+        self.exported_events = Table(lake, "bronze.exported_events")
+        self.quarantine = Table(lake, "bronze.export_quarantine")
 
-def daily_gold_table(lake: Lake) -> PartitionedTable:
-    """Gold events stored by their date."""
-    return PartitionedTable(lake, "gold.events_by_day", "event_date")
+        self.gold = LoadTable(lake, "gold.events")
+        self.gold_by_day = PartitionedTable(lake, "gold.events_by_day", "event_date")
 
+        self.page_totals = Table(lake, "metrics.page_totals")
+        self.page_visitors = LoadTable(lake, "metrics.page_visitors")
+        self.daily_reach = Table(lake, "metrics.daily_reach")
 
-def metric_table(lake: Lake, name: str) -> Table:
-    return Table(lake, f"metrics.{name}")
+        self.features = Table(lake, "users.features")
+        self.feature_history = PartitionedTable(lake, "users.feature_history", "run_date")
+        self.user_map = Table(lake, "users.principal_coordinates")
+        self.segments = Table(lake, "users.segments")
+        self.cluster_neighbors = Table(lake, "users.cluster_neighbors")
 
+    @classmethod
+    def scratch(cls, spark: SparkSession) -> "Layers":
+        """The tables of a new, empty lake."""
+        return cls(Lake.scratch(spark))
 
-def feature_table(lake: Lake) -> Table:
-    """One row of features per user."""
-    return Table(lake, "ml_datasets.user_features")
+    def metric(self, name: str) -> Table:
+        return Table(self.lake, f"metrics.{name}")

@@ -1,16 +1,24 @@
 """Session settings, and the shared folder for intermediate results."""
 
+import atexit
+import logging
+import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from typing import Any, TypeVar
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql.types import StructType
 
-# Used unless the cluster or the caller sets another value.
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+# Tuning that applies unless the cluster or the caller has chosen a value. No result depends on it.
 SQL_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
     # JSON compresses well and parses slowly, so even a small file is worth splitting.
     "spark.sql.files.openCostInBytes": str(256 * 1024),
 }
@@ -19,6 +27,7 @@ STARTUP_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
 }
 CONCURRENT_ACTIONS = 8
 
@@ -27,13 +36,17 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     """Start a session suited to the jobs. They give the same results on any other session."""
     builder = SparkSession.builder.appName("tarnflow").config(map={**STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    chosen = spark.sparkContext.getConf()
-    for key, value in SQL_DEFAULTS.items():
-        if not chosen.contains(key):
-            spark.conf.set(key, value)
+    apply_defaults(spark, SQL_DEFAULTS)
     return spark
 
 
+def apply_defaults(spark: SparkSession, settings: dict[str, str]) -> None:
+    """Set those of ``settings`` that nobody has set."""
+    for key, value in settings.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach: ``spark.checkpoint.dir``.
 
@@ -44,7 +57,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="tarnflow-")
+        folder = _temporary_folder()
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -61,8 +74,36 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def concurrently[T, R](spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
+def checkpoint_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Checkpoint ``rows``, and take the named aggregates of them in the same pass."""
+    seen = Observation()
+    saved = checkpoint(rows.observe(seen, *[value.alias(name) for name, value in aggregates.items()]))
+    return saved, seen.get
+
+
+def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run an independent Spark action for each item at once, under the caller's job group."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [result.result() for result in running]
+
+
+def small_table(spark: SparkSession, records: Sequence[Sequence], columns: str) -> DataFrame:
+    """A DataFrame of a few computed records, such as a model's figures. ``columns`` is DDL text."""
+    schema = StructType.fromDDL(columns)
+    values = {name: [record[position] for record in records] for position, name in enumerate(schema.names)}
+    return spark.createDataFrame(pa.table(values), schema)
+
+
+def show_report(log: logging.Logger, title: str, rows: DataFrame, count: int) -> None:
+    """Print the first rows of a report, if the job's progress is being logged."""
+    if log.isEnabledFor(logging.INFO):
+        log.info("%s", title)
+        rows.show(count, truncate=80)
+
+
+def _temporary_folder() -> str:
+    """A new folder that lasts as long as this process."""
+    made = tempfile.mkdtemp(prefix="tarnflow-")
+    atexit.register(shutil.rmtree, made, ignore_errors=True)
+    return made

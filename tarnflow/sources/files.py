@@ -3,26 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tarnflow.session import SQL_DEFAULTS, apply_defaults
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str, schema: StructType | None = None) -> DataFrame:
     """Read a table. Declaring its schema saves the job that would infer it."""
+    apply_defaults(spark, SQL_DEFAULTS)
     reader = spark.read.schema(schema) if schema else spark.read
-    return reader.parquet(table_path(data_dir, name))
-
-
-def table_path(data_dir: str, name: str) -> str:
-    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
+    return reader.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
 
 
-def stream_files(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files that land at ``path``, which is a folder or a single file."""
-    reader = spark.readStream.schema(schema)
+    """Stream the files that land in a table."""
+    apply_defaults(spark, SQL_DEFAULTS)
+    # By default Spark skips files dated a week before the newest; copied files keep such dates.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # By default Spark skips files dated a week before the newest; copied files keep such dates.
-    reader = reader.option("maxFileAge", "36500d")
-    # The file source takes a plain path only for a folder, but a pattern for either.
-    parent, slash, name = path.rstrip("/").rpartition("/")
-    return reader.parquet(f"{parent}{slash}{{{name}}}")
+    # The file source takes a plain path only for a folder, but a pattern for a single file too.
+    return reader.parquet(f"{str(data_dir).rstrip('/')}/{{{name}}}.parquet")

@@ -3,10 +3,12 @@
 Parquet has no transactions, so every change takes two steps. Spark writes the rows to a new folder,
 then a catalog statement points the table or a partition at it. A job that stops in between has
 changed nothing. No file is ever overwritten or deleted.
+
+Appending jobs may overlap. A job that replaces or restates rows must be its table's only writer.
 """
 
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -18,7 +20,6 @@ from tarnflow.functions.quoting import quote_name, quote_text
 from tarnflow.session import concurrently, shared_folder, unique_name
 
 LOAD = "lake_load"
-MAX_STREAM_LOADS = 32
 _PROPERTY_PREFIX = "tarnflow."
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -44,7 +45,7 @@ class Lake:
 
 def catalog_name(text: str) -> str:
     """``text`` in the letters that a catalog allows, others being spelled as code points."""
-    return re.sub(r"[^a-z0-9_]", lambda odd: f"_{ord(odd[0]):x}_", text.lower()) or "_"
+    return re.sub(r"[^a-z0-9_]", lambda odd: f"_{ord(odd[0]):x}_", text) or "_"
 
 
 class Table:
@@ -58,7 +59,7 @@ class Table:
         namespace, table = name.split(".")
         self.spark = lake.spark
         self._namespace = quote_name(lake.prefix + namespace)
-        self._namespace_folder = f"{lake.root.rstrip('/')}/{namespace}"
+        self._namespace_folder = f"{lake.root.rstrip('/')}/{lake.prefix}{namespace}"
         self.home = f"{self._namespace_folder}/{table}"
         self.name, self._draft, self._retired = (
             f"{self._namespace}.{quote_name(table + suffix)}" for suffix in ("", "__draft", "__retired")
@@ -70,14 +71,14 @@ class Table:
             return True
         if catalog.tableExists(self._retired) and catalog.tableExists(self._draft):
             # A replacement stopped between its two renames; its draft is complete.
-            self.spark.sql(f"ALTER TABLE {self._draft} RENAME TO {self.name}")
+            self._promote_draft()
             return True
         return False
 
-    def create(self, schema: StructType) -> None:
+    def create(self, schema: StructType, **properties: object) -> None:
         """Create the namespace and an empty table, unless they exist."""
         if not self.exists():
-            self._define(self.name, schema, f"{self.home}/rows", {})
+            self._define(self.name, schema, f"{self.home}/rows", properties)
 
     def read(self) -> DataFrame:
         if not self.exists():
@@ -86,9 +87,7 @@ class Table:
 
     def replace(self, rows: DataFrame, **properties: object) -> None:
         """Replace rows and properties together. ``rows`` may be derived from this table."""
-        folder = self.new_folder()
-        rows.write.parquet(folder)
-        self._publish(rows.schema, folder, {}, properties)
+        self._publish(rows.schema, self._stage(rows), {}, properties)
 
     def properties(self) -> dict[str, str]:
         """What jobs have noted on the table; nothing if it does not exist."""
@@ -98,15 +97,19 @@ class Table:
     def set_properties(self, **properties: object) -> None:
         self.spark.sql(f"ALTER TABLE {self.name} SET {_properties_clause(properties)}")
 
-    def folder(self, partition: object = ...) -> str:
-        """The Parquet folder that holds the table now, or one of its partitions."""
-        clause = "" if partition is ... else self._partition(partition)
-        details = self.spark.sql(f"DESCRIBE EXTENDED {self.name} {clause}").collect()
-        return next(row.data_type for row in details if row.col_name == "Location" and "/" in row.data_type)
+    def folder(self) -> str:
+        """The Parquet folder that holds the table now."""
+        details = self.spark.sql(f"DESCRIBE EXTENDED {self.name}").collect()
+        return next(row.data_type for row in reversed(details) if row.col_name == "Location")
 
-    def new_folder(self) -> str:
+    def _new_folder(self) -> str:
         return f"{self.home}/{unique_name()}"
 
+    def _stage(self, rows: DataFrame) -> str:
+        folder = self._new_folder()
+        rows.write.parquet(folder)
+        return folder
+
     def _define(self, name: str, schema: StructType, folder: str, properties: Mapping[str, object]) -> None:
         if not self.spark.catalog.databaseExists(self._namespace):
             location = quote_text(self._namespace_folder)
@@ -131,7 +134,15 @@ class Table:
         self._add_partitions(self._draft, partitions)
         if replacing:
             self.spark.sql(f"ALTER TABLE {self.name} RENAME TO {self._retired}")
-        self.spark.sql(f"ALTER TABLE {self._draft} RENAME TO {self.name}")
+        self._promote_draft()
+
+    def _promote_draft(self) -> None:
+        """Rename the draft into place, unless a reader that found the table missing just did."""
+        try:
+            self.spark.sql(f"ALTER TABLE {self._draft} RENAME TO {self.name}")
+        except AnalysisException:
+            if self.spark.catalog.tableExists(self._draft):
+                raise
 
     def _add_partitions(self, name: str, folders: Mapping[object, str]) -> None:
         clauses = [f"{self._partition(value)} LOCATION {quote_text(folder)}" for value, folder in folders.items()]
@@ -163,21 +174,49 @@ class PartitionedTable(Table):
         self.create(rows.schema)
         folders = self.stage_partitions(rows)
         present = set(self.partitions())
-        emptied = present.intersection(None if value is None else str(value) for value in values) - folders.keys()
         self._add_partitions(self.name, {value: folders[value] for value in folders.keys() - present})
-        changes = [f"DROP {self._partition(value)}" for value in emptied] + [
-            f"{self._partition(value)} SET LOCATION {quote_text(folders[value])}" for value in present & folders.keys()
-        ]
-        concurrently(self.spark, self.spark.sql, [f"ALTER TABLE {self.name} {change}" for change in changes])
+        concurrently(self.spark, lambda value: self._move_partition(value, folders[value]), present & folders.keys())
+        for emptied in present.intersection(None if value is None else str(value) for value in values) - set(folders):
+            self.spark.sql(f"ALTER TABLE {self.name} DROP {self._partition(emptied)}")
 
     def stage_partitions(self, rows: DataFrame, column: str | None = None) -> dict[str | None, str]:
         """Write ``rows`` into one new folder per value of ``column``, without changing the table."""
-        column, folder, seen = column or self.partition_column, self.new_folder(), Observation()
+        column, folder, seen = column or self.partition_column, self._new_folder(), Observation()
         values = F.collect_set(F.coalesce(F.col(column).cast("string"), F.lit(_NULL_PARTITION)))
         rows.observe(seen, F.concat_ws(",", values).alias("values")).write.partitionBy(column).parquet(folder)
         written = filter(None, seen.get["values"].split(","))
         return {None if value == _NULL_PARTITION else value: f"{folder}/{column}={value}" for value in written}
 
+    def _move_partition(self, value: object, folder: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name} {self._partition(value)} SET LOCATION {quote_text(folder)}")
+
+
+@dataclass(frozen=True)
+class Backlog:
+    """The loads of a table that a table derived from it has not taken in: above ``after``, up to ``until``."""
+
+    source: "LoadTable"
+    edition: str
+    after: int
+    until: int
+
+    @property
+    def is_empty(self) -> bool:
+        return 0 < self.after == self.until
+
+    @property
+    def needs_rebuild(self) -> bool:
+        """Whether the derived table is missing, or built on rows that have since been restated."""
+        return self.after == 0
+
+    @property
+    def bookmark(self) -> dict[str, object]:
+        """The properties to store with the derived table once it has taken these loads in."""
+        return {"source_edition": self.edition, "source_load": self.until}
+
+    def read(self) -> DataFrame:
+        return self.source.read(self.after, self.until)
+
 
 class LoadTable(PartitionedTable):
     """A table that grows by numbered loads, each a partition.
@@ -189,8 +228,8 @@ class LoadTable(PartitionedTable):
     def __init__(self, lake: Lake, name: str):
         super().__init__(lake, name, LOAD)
 
-    def create(self, schema: StructType) -> None:
-        super().create(_with_load_column(schema))
+    def create(self, schema: StructType, **properties: object) -> None:
+        super().create(_with_load_column(schema), edition=unique_name(), **properties)
 
     def loads(self) -> list[int]:
         return sorted(map(int, self.partitions()))
@@ -201,20 +240,18 @@ class LoadTable(PartitionedTable):
 
     def read(self, after: int = 0, until: int | None = None) -> DataFrame:
         """The rows of the loads numbered above ``after`` and up to ``until``."""
-        rows = self.read_with_loads()
+        return self.read_with_loads(after, until).drop(LOAD)
+
+    def read_with_loads(self, after: int = 0, until: int | None = None) -> DataFrame:
+        rows = super().read()
         if after:
             rows = rows.where(F.col(LOAD) > after)
-        if until is not None:
-            rows = rows.where(F.col(LOAD) <= until)
-        return rows.drop(LOAD)
-
-    def read_with_loads(self) -> DataFrame:
-        return super().read()
+        return rows if until is None else rows.where(F.col(LOAD) <= until)
 
     def append(self, rows: DataFrame, load: int) -> int:
         """Add ``rows`` as the given load, all or none, and count them. No rows make no load."""
-        folder, seen = self.new_folder(), Observation()
-        rows.observe(seen, F.count("*").alias("rows")).write.parquet(folder)
+        seen = Observation()
+        folder = self._stage(rows.observe(seen, F.count("*").alias("rows")))
         count = seen.get["rows"]
         if count:
             self.attach(folder, load)
@@ -231,53 +268,26 @@ class LoadTable(PartitionedTable):
 
     def replace(self, rows: DataFrame, load: int | None = None, **properties: object) -> None:
         """Replace all loads by one, numbered after the last unless ``load`` is given."""
-        load, folder = load or self.last_load() + 1, self.new_folder()
-        rows.write.parquet(folder)
+        loads = {load or self.last_load() + 1: self._stage(rows)}
         properties = {**properties, "edition": unique_name()}
-        self._publish(_with_load_column(rows.schema), f"{self.home}/rows", {load: folder}, properties)
-
-    def edition(self) -> str:
-        """A token that stays the same while the table only grows, and changes when rows are restated.
+        self._publish(_with_load_column(rows.schema), f"{self.home}/rows", loads, properties)
 
-        A job that builds on earlier loads notes it, and starts over when it finds another.
-        """
-        return self.properties().get("edition", "first")
-
-    def start_edition(self) -> None:
+    def rewrite(self, loads: Mapping[int, DataFrame]) -> None:
+        """Give existing loads new rows, each load all or none."""
+        # A reader in mid-change notes the first edition, and so starts over on seeing the second.
+        self.set_properties(edition=unique_name())
+        concurrently(self.spark, lambda load: self._move_partition(load, self._stage(loads[load])), loads)
         self.set_properties(edition=unique_name())
 
-
-class KeyedTable:
-    """The current row of each key: a view over a table of changed rows.
-
-    An upsert writes only its own rows, which suits frequent small batches. The changes are
-    compacted whenever they reach ``MAX_STREAM_LOADS`` loads.
-    """
-
-    def __init__(self, lake: Lake, name: str, keys: Sequence[str]):
-        self._view = Table(lake, name)
-        self._keys = keys
-        self.changes = LoadTable(lake, f"{name}_changes")
-        self.spark, self.name, self.home = lake.spark, self._view.name, self._view.home
-
-    def create(self, schema: StructType) -> None:
-        self.changes.create(schema)
-        columns, keys = (", ".join(map(quote_name, names)) for names in (schema.fieldNames(), self._keys))
-        self.spark.sql(
-            f"CREATE VIEW IF NOT EXISTS {self.name} AS SELECT {columns} FROM ("
-            f"SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY {LOAD} DESC) AS age "
-            f"FROM {self.changes.name}) WHERE age = 1"
-        )
-
-    def read(self) -> DataFrame:
-        return self._view.read() if len(self.changes.loads()) > 1 else self.changes.read()
-
-    def upsert(self, rows: DataFrame, load: int) -> None:
-        """Store new versions, at most one per key, as the given load."""
-        loads = self.changes.loads()
-        if len(loads) >= MAX_STREAM_LOADS:
-            self.changes.replace(self.read(), loads[-1])
-        self.changes.append(rows, load)
+    def edition(self) -> str:
+        """A token that stays the same while the table only grows, and changes when rows are restated."""
+        return self.properties().get("edition", "")
+
+    def backlog(self, derived: Table) -> Backlog:
+        """What ``derived`` lacks, going by the bookmark stored with it."""
+        noted, edition = derived.properties(), self.edition()
+        after = int(noted["source_load"]) if noted.get("source_edition") == edition else 0
+        return Backlog(self, edition, after, self.last_load())
 
 
 def _with_load_column(schema: StructType) -> StructType:
