@@ -1,13 +1,6 @@
 """The event model: raw columns, the JSON fields inside them, and their vocabularies."""
 
-from pyspark.sql.types import (
-    IntegerType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampNTZType,
-)
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 EVENT_SCHEMA = StructType(
     [
@@ -35,6 +28,16 @@ REQUEST_SCHEMA = StructType(
     ]
 )
 
+ANSWER_SCHEMA = StructType(
+    [
+        StructField("request_id", LongType()),
+        StructField("user_id", StringType()),
+        StructField("neighbor_rank", IntegerType()),
+        StructField("neighbor_user", StringType()),
+        StructField("distance", DoubleType()),
+    ]
+)
+
 # Raw columns that pass into gold, with the types that they must have there.
 CORE_TYPES = {"id": "bigint", "user_id": "string", "event_type": "string", "ts": "timestamp_ntz"}
 

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarnflow.events import CORRECTION_SCHEMA, EVENT_SCHEMA
+from tarnflow.events import CORRECTION_SCHEMA, EVENT_SCHEMA, REQUEST_SCHEMA
 from tarnflow.operators.vectors import Vectors
 from tarnflow.plans.features.summaries import FEATURE_INPUTS, user_summaries
 from tarnflow.plans.features.table import features_of, user_features, user_vectors
@@ -37,6 +37,10 @@ def read_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "event_corrections", CORRECTION_SCHEMA)
 
 
+def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "neighbor_requests", REQUEST_SCHEMA)
+
+
 def read_new_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source's events that are later than bronze's mark."""
     return rows_after(read_source(spark, data_dir), "ts", mark_of(read_bronze(spark, data_dir)))

@@ -27,6 +27,7 @@ class Layers:
         self.feature_history = PartitionedTable(lake, "users.feature_history", "run_date")
         self.user_map = Table(lake, "users.principal_coordinates")
         self.segments = Table(lake, "users.segments")
+        self.segment_model = Table(lake, "users.segment_model")
         self.cluster_neighbors = Table(lake, "users.cluster_neighbors")
 
     @classmethod
