@@ -14,3 +14,7 @@ def sql_definition(name: str) -> str:
     """The full statement of one definition."""
     template = Template(_FILES[name].read_text(encoding="utf-8"))
     return template.safe_substitute({part: sql_definition(part) for part in template.get_identifiers()})
+
+
+def definition_names() -> list[str]:
+    return sorted(_FILES)

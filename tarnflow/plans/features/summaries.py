@@ -86,24 +86,24 @@ FEATURE_INPUTS = (
 
 def user_summaries(gold: DataFrame, keys: Sequence[str] = ("user_id",)) -> DataFrame:
     """One summary per user: ``totals``, the distinct counts, and each category's leading value."""
-    return merge_summaries(fact_summaries(count_facts(gold, keys), keys), keys)
+    return merge_summaries(fact_summaries(count_facts(split_into_facts(gold, keys), keys), keys), keys)
 
 
-def count_facts(gold: DataFrame, keys: Sequence[str], *extra_aggregates: Column) -> DataFrame:
-    """The number of ``events`` per user, ``attribute`` and ``value``, for a batch or a stream."""
+def split_into_facts(gold: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A row for each event's every known ``attribute`` and ``value``."""
     measures = ", ".join(f"{source} AS {name}" for name, source in _MEASURES.items())
     events = gold.selectExpr(
         "*", "string(unix_date(date(ts))) AS day", f"'' AS {_ANY_EVENT}", f"struct({measures}) AS event"
     )
     attributes = list(dict.fromkeys([_ANY_EVENT, *DISTINCT_COUNTS.values(), *CATEGORY_COLUMNS]))
+    facts = events.unpivot([*keys, "event"], attributes, "attribute", "value").where("value IS NOT NULL")
+    return facts.withColumn("event", F.when(_is_about(_ANY_EVENT), F.col("event")))
+
+
+def count_facts(facts: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
+    """The number of ``events`` per user, attribute and value, for a batch or a stream."""
     totals = [F.expr(f"{aggregate} AS {name}") for name, aggregate in _TOTALS.items()]
-    return (
-        events.unpivot([*keys, "event"], attributes, "attribute", "value")
-        .where("value IS NOT NULL")
-        .withColumn("event", F.when(_is_about(_ANY_EVENT), F.col("event")))
-        .groupBy(*keys, "attribute", "value")
-        .agg(F.count("*").alias("events"), *totals, *extra_aggregates)
-    )
+    return facts.groupBy(*keys, "attribute", "value").agg(F.count("*").alias("events"), *totals, *more)
 
 
 def fact_summaries(facts: DataFrame, keys: Sequence[str], is_new: Column | bool = True) -> DataFrame:

@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnflow.events import ANSWER_SCHEMA
-from tarnflow.plans.features.summaries import FEATURE_INPUTS, count_facts, fact_summaries, merge_summaries
+from tarnflow.plans.features.summaries import (
+    FEATURE_INPUTS,
+    count_facts,
+    fact_summaries,
+    merge_summaries,
+    split_into_facts,
+)
 from tarnflow.plans.features.table import features_of, user_vectors
 from tarnflow.plans.gold.build import flatten_events
 from tarnflow.plans.similarity.lists import answer_requests
@@ -24,10 +30,10 @@ def track_features(bronze: DataFrame, summaries: KeyedTable, features: KeyedTabl
     it changed into those users' stored ``summaries``, so its cost does not grow with their history.
     """
     run_date = run_date or date.today()
+    facts = split_into_facts(flatten_events(bronze, FEATURE_INPUTS), _USER).withColumn("seen", F.current_timestamp())
     # All rows of a micro-batch share one timestamp, so a fact is new if it has seen no other.
-    events = flatten_events(bronze, FEATURE_INPUTS)
-    is_new = F.min("batch_time") == F.max("batch_time")
-    changes = fact_summaries(count_facts(events, _USER, is_new.alias("is_new")), _USER, F.col("is_new"))
+    counted = count_facts(facts, _USER, (F.min("seen") == F.max("seen")).alias("is_new"))
+    changes = fact_summaries(counted, _USER, F.col("is_new"))
 
     summaries.create(changes.schema)
     features.create(features_of(summaries.read(), _USER, F.lit(run_date)).schema, run_date=run_date)
