@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tarnflow.functions.documents import object_fields
 from tarnflow.functions.numbers import parse_number
-from tarnflow.functions.quoting import quote_name
 
 
 def cast_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
@@ -22,12 +21,6 @@ def cast_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return rows.withColumns(casts) if casts else rows
 
 
-def fill_numeric_nulls(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Replace null by 0 in the named columns, which keep their types."""
-    types = dict(rows.dtypes)
-    return rows.withColumns({name: F.expr(f"coalesce({quote_name(name)}, 0::{types[name]})") for name in columns})
-
-
 def parse_documents(rows: DataFrame, keys: Mapping[str, Iterable[str]]) -> DataFrame:
     """Replace each JSON column by a struct holding the text of its listed keys."""
     if not keys:

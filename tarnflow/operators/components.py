@@ -23,11 +23,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges, rounds = edges.toDF("node", "root"), []
     while True:
-        # A node has at most one row for each share of the edges, which bounds this window.
+        # Sorting makes a task that is run again after a failure cut its edges into the same shares.
+        labels = edges.sortWithinPartitions("root", "node").mapInArrow(_local_roots, edges.schema.toNullable())
+        # A node has at most one row for each share, which bounds this window.
         rivals = Window.partitionBy("node").orderBy("root")
-        labels = edges.mapInArrow(_local_roots, edges.schema.toNullable()).withColumns(
-            {"best": F.first("root").over(rivals), "place": F.row_number().over(rivals)}
-        )
+        labels = labels.withColumns({"best": F.first("root").over(rivals), "place": F.row_number().over(rivals)})
         labels, measured = checkpoint_measured(labels, links=F.count_if(F.col("root") != F.col("best")))
         rounds.append(labels.where("place = 1").select("node", "root"))
         if not measured["links"]:

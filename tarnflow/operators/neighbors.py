@@ -125,37 +125,35 @@ def _match(asking: pa.Table, offered: pa.Table) -> tuple[pa.Table, pa.Table]:
     wanted, radius = asking["k"].to_numpy() + 1, asking["radius"].to_numpy().copy()
     query, target, distance = np.empty(0, int), np.empty(0, int), np.empty(0)
     if asking.num_rows and offered.num_rows:
-        chunks = _closest(to_matrix(asking["vector"]), to_matrix(offered["vector"]), wanted.max(), radius)
+        chunks = _closest(to_matrix(asking["vector"]), to_matrix(offered["vector"]), wanted, radius)
         query, target, distance = map(np.concatenate, zip(*chunks, strict=True))
-    place = _place_in_run(query) + 1
-    complete, kept = place == wanted[query], place <= wanted[query]
-    radius[query[complete]] = distance[complete] + 2 * 10.0**-TIE_PLACES
+    ends_full_list = _place_in_run(query) + 1 == wanted[query]
+    radius[query[ends_full_list]] = distance[ends_full_list] + 2 * 10.0**-TIE_PLACES
 
-    left, right = asking.select([0, "k"]).take(query[kept]), offered.drop_columns("vector").take(target[kept])
-    names = [*left.column_names, *right.column_names, "distance"]
-    narrowed = asking.set_column(asking.column_names.index("radius"), "radius", [radius])
-    return pa.table([*left.columns, *right.columns, distance[kept]], names), narrowed
+    left, right = asking.select([0, "k"]).take(query), offered.drop_columns("vector").take(target)
+    found = pa.table([*left.columns, *right.columns, distance], [*left.column_names, *right.column_names, "distance"])
+    return found, asking.set_column(asking.column_names.index("radius"), "radius", [radius])
 
 
 def _closest(
-    queries: np.ndarray, targets: np.ndarray, count: int, radius: np.ndarray
+    queries: np.ndarray, targets: np.ndarray, wanted: np.ndarray, radius: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Query positions, target positions and distances of each query's ``count`` nearest in its radius, in order.
+    """Query positions, target positions and distances of each query's ``wanted`` nearest in its radius, in order.
 
     A matrix product shortlists them, with a margin for its rounding errors and for ties. Only the
     shortlist is measured exactly, so equal vectors are at 0 and a pair is as far apart either way.
     """
-    last, step = min(count, len(targets)) - 1, max(_SCORES_AT_ONCE // len(targets), 1)
+    step = max(_SCORES_AT_ONCE // len(targets), 1)
     weights = np.column_stack([-2 * targets, squared_lengths(targets), np.ones(len(targets))]).T
     for start in range(0, len(queries), step):
-        chunk = queries[start : start + step]
-        lengths = squared_lengths(chunk)
+        chunk, counts, radii = (values[start : start + step] for values in (queries, wanted, radius))
+        lengths, last = squared_lengths(chunk), min(counts.max(), len(targets)) - 1
         squared = np.column_stack([chunk, np.ones(len(chunk)), lengths]) @ weights
-        limit = np.minimum(np.partition(squared, last, axis=1)[:, last], radius[start : start + step] ** 2)
+        limit = np.minimum(np.partition(squared, last, axis=1)[:, last], radii**2)
         limit += 1e-8 * (1 + limit) + 1e-12 * lengths
         query, target = np.divmod(np.flatnonzero(squared <= limit[:, None]), len(targets))
         distance = np.sqrt(squared_lengths(chunk[query] - targets[target]))
-        best = np.lexsort((target, np.rint(distance * 10.0**TIE_PLACES), query))[_place_in_run(query) <= last]
+        best = np.lexsort((target, np.rint(distance * 10.0**TIE_PLACES), query))[_place_in_run(query) < counts[query]]
         yield query[best] + start, target[best], distance[best]
 
 

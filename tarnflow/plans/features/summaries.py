@@ -43,30 +43,34 @@ DISTINCT_COUNTS = {
 
 # Sums and extremes need no values kept apart. They ride on one more fact per event, "any event".
 _ANY_EVENT = "any_event"
+# Facts name their attribute by its position here. A stream's saved state depends on this order.
+_ATTRIBUTES = tuple(dict.fromkeys([*CATEGORY_COLUMNS, *DISTINCT_COUNTS.values(), _ANY_EVENT]))
+
+# Money is added up in whole cents, which is exact and much quicker than wide decimals.
 _MEASURES = {
-    "event_type": "event_type",
-    "day": "date(ts)",
+    "type": "event_type",
+    "date": "date(ts)",
     "duration": "payload_duration_ms",
-    "value": "payload_value",
-    "mrr": "user_attributes_mrr_value",
+    "cents": "bigint(payload_value * 100)",
+    "mrr": "bigint(user_attributes_mrr_value * 100)",
     "account_age": "user_attributes_signup_days_ago",
     "earlier_purchases": "payload_previous_purchase_count",
 }
 _TOTALS = {
-    "purchase_events": "count_if(event.event_type = 'purchase')",
-    "wishlist_events": "count_if(event.event_type IN ('wishlist_add', 'wishlist_remove'))",
-    "rating_events": "count_if(event.event_type = 'rating')",
-    "first_day": "min(event.day)",
-    "last_day": "max(event.day)",
-    "duration_sum": "sum(event.duration)",
-    "duration_count": "count(event.duration)",
-    "duration_max": "max(event.duration)",
-    "value_sum": "sum(event.value::decimal(28,2))",
-    "value_count": "count(event.value)",
-    "mrr_sum": "sum(event.mrr::decimal(28,2))",
-    "mrr_count": "count(event.mrr)",
-    "account_age_max": "max(event.account_age)",
-    "earlier_purchases_max": "max(event.earlier_purchases)",
+    "purchase_events": "count_if(type = 'purchase')",
+    "wishlist_events": "count_if(type IN ('wishlist_add', 'wishlist_remove'))",
+    "rating_events": "count_if(type = 'rating')",
+    "first_day": "min(date)",
+    "last_day": "max(date)",
+    "duration_sum": "sum(duration)",
+    "duration_count": "count(duration)",
+    "duration_max": "max(duration)",
+    "value_cents": "sum(cents)",
+    "value_count": "count(cents)",
+    "mrr_cents": "sum(mrr)",
+    "mrr_count": "count(mrr)",
+    "account_age_max": "max(account_age)",
+    "earlier_purchases_max": "max(earlier_purchases)",
 }
 
 # Every gold column that the features depend on.
@@ -91,13 +95,10 @@ def user_summaries(gold: DataFrame, keys: Sequence[str] = ("user_id",)) -> DataF
 
 def split_into_facts(gold: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A row for each event's every known ``attribute`` and ``value``."""
-    measures = ", ".join(f"{source} AS {name}" for name, source in _MEASURES.items())
-    events = gold.selectExpr(
-        "*", "string(unix_date(date(ts))) AS day", f"'' AS {_ANY_EVENT}", f"struct({measures}) AS event"
-    )
-    attributes = list(dict.fromkeys([_ANY_EVENT, *DISTINCT_COUNTS.values(), *CATEGORY_COLUMNS]))
-    facts = events.unpivot([*keys, "event"], attributes, "attribute", "value").where("value IS NOT NULL")
-    return facts.withColumn("event", F.when(_is_about(_ANY_EVENT), F.col("event")))
+    events = gold.selectExpr("*", "string(unix_date(date(ts))) AS day", f"'' AS {_ANY_EVENT}")
+    facts = events.select("*", F.posexplode(F.array(*_ATTRIBUTES)).alias("attribute", "value"))
+    measures = [F.when(_is_about(_ANY_EVENT), F.expr(source)).alias(name) for name, source in _MEASURES.items()]
+    return facts.where("value IS NOT NULL").select(*keys, "attribute", "value", *measures)
 
 
 def count_facts(facts: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
@@ -129,7 +130,7 @@ def merge_summaries(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
 def modal_categories(gold: DataFrame) -> DataFrame:
     """Each user's most frequent tier, country, variant, device and source; ties go to the smallest."""
     counts = (
-        gold.unpivot("user_id", list(CATEGORY_COLUMNS), "attribute", "value")
+        gold.select("user_id", F.posexplode(F.array(*CATEGORY_COLUMNS)).alias("attribute", "value"))
         .groupBy("user_id", "attribute", "value")
         .agg(F.count("*").alias("events"))
     )
@@ -142,4 +143,4 @@ def modal_categories(gold: DataFrame) -> DataFrame:
 
 
 def _is_about(attribute: str) -> Column:
-    return F.col("attribute") == attribute
+    return F.expr(f"attribute = {_ATTRIBUTES.index(attribute)}")

@@ -8,8 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnflow.functions.categories import flag_name, one_hot_flags
-from tarnflow.functions.numbers import money_ratio
-from tarnflow.operators.columns import fill_numeric_nulls
 from tarnflow.operators.joins import Lookup
 from tarnflow.operators.ordering import preview
 from tarnflow.operators.vectors import Scaling, Vectors, standardize
@@ -20,6 +18,31 @@ from tarnflow.sources.lake import LoadTable, PartitionedTable, Table
 log = logging.getLogger(__name__)
 
 SHOWN_ROWS = 10
+
+# The numeric features, from the columns of a user's summary. Durations and revenue are averaged over events.
+_LIFESPAN = "bigint(datediff(last_day, first_day) + 1)"
+NUMBERS = {
+    "total_events": "events",
+    "unique_event_types": "unique_event_types",
+    "days_active": "days_active",
+    "user_lifespan_days": _LIFESPAN,
+    "purchase_events": "purchase_events",
+    "wishlist_events": "wishlist_events",
+    "rating_events": "rating_events",
+    "total_sessions": "total_sessions",
+    "avg_session_duration_ms": "try_divide(duration_sum, duration_count)",
+    "max_session_duration_ms": "duration_max",
+    "total_value": "(value_cents * 0.01)::decimal(38,2)",
+    "avg_event_value": "try_divide(value_cents, value_count * 100)",
+    "revenue_per_event": "value_cents / (events * 100)",
+    "device_types_used": "device_types_used",
+    "days_since_last_event": "bigint(datediff(today, last_day))",
+    "account_age_days": "account_age_max",
+    "prev_purchase_count": "earlier_purchases_max",
+    "mrr_value": "try_divide(mrr_cents, mrr_count * 100)",
+    "events_per_day": f"events / {_LIFESPAN}",
+    "sessions_per_day": f"total_sessions / {_LIFESPAN}",
+}
 # The flag that each family's values set.
 FLAGS = {
     (category.family, value): flag_name(category.family, value)
@@ -35,32 +58,10 @@ def user_features(gold: DataFrame, run_date: date | None = None) -> DataFrame:
 
 def features_of(summaries: DataFrame, keys: Sequence[str], run_date: Column) -> DataFrame:
     """Turn user summaries into features. A feature with nothing to go on is 0."""
-    lifespan = (F.datediff("last_day", "first_day") + 1).cast("bigint")
-    numbers = {
-        "total_events": F.col("events"),
-        "unique_event_types": F.col("unique_event_types"),
-        "days_active": F.col("days_active"),
-        "user_lifespan_days": lifespan,
-        "purchase_events": F.col("purchase_events"),
-        "wishlist_events": F.col("wishlist_events"),
-        "rating_events": F.col("rating_events"),
-        "total_sessions": F.col("total_sessions"),
-        "avg_session_duration_ms": F.try_divide("duration_sum", "duration_count"),
-        "max_session_duration_ms": F.col("duration_max"),
-        "total_value": F.col("value_sum"),
-        "avg_event_value": money_ratio(F.col("value_sum"), F.col("value_count")),
-        "revenue_per_event": money_ratio(F.col("value_sum"), F.col("events")),
-        "device_types_used": F.col("device_types_used"),
-        "days_since_last_event": F.datediff(run_date, "last_day").cast("bigint"),
-        "account_age_days": F.col("account_age_max"),
-        "prev_purchase_count": F.col("earlier_purchases_max"),
-        "mrr_value": money_ratio(F.col("mrr_sum"), F.col("mrr_count")),
-        "events_per_day": F.col("events") / lifespan,
-        "sessions_per_day": F.col("total_sessions") / lifespan,
-    }
-    flat = summaries.select(*keys, "totals.*", *DISTINCT_COUNTS, *[F.col(name).value.alias(name) for name in CATEGORIES])
-    features = flat.select(*keys, *[value.alias(name) for name, value in numbers.items()], *category_flags())
-    return fill_numeric_nulls(features, numbers)
+    usual_values = [f"{name}.value AS {name}" for name in CATEGORIES]
+    flat = summaries.withColumn("today", run_date).selectExpr(*keys, "today", "totals.*", *DISTINCT_COUNTS, *usual_values)
+    numbers = [F.expr(f"{formula} AS {name}") for name, formula in NUMBERS.items()]
+    return flat.select(*keys, *numbers, *category_flags()).fillna(0, list(NUMBERS))
 
 
 def category_flags() -> list[Column]:

@@ -106,7 +106,7 @@ def stored_mark(target: LoadTable, column: str, load: int) -> str:
     The answer is noted on the table, so the next run scans only the loads added since.
     """
     noted, column_type = target.properties(), target.read().schema[column].dataType
-    scope = f"{noted['edition']} {column}"
+    scope = f"{noted.get('edition')} {column}"
     usable = noted.get("mark_scope") == scope and int(noted["mark_load"]) <= load
     scanned, known = (int(noted["mark_load"]), noted["mark"]) if usable else (0, None)
 

@@ -9,7 +9,7 @@ class Layers:
     """Names every table that the batch jobs store, from raw events to user segments."""
 
     def __init__(self, lake: Lake):
-        self.lake = lake
+        self.lake, self.spark = lake, lake.spark
 
         self.bronze = LoadTable(lake, "bronze.events")
         self.batch_log = LoadTable(lake, "bronze.batch_log")
@@ -35,5 +35,9 @@ class Layers:
         """The tables of a new, empty lake."""
         return cls(Lake.scratch(spark))
 
+    def tables(self) -> list[Table]:
+        """All tables but the five metric tables."""
+        return [table for table in vars(self).values() if isinstance(table, Table)]
+
     def metric(self, name: str) -> Table:
         return Table(self.lake, f"metrics.{name}")

@@ -3,43 +3,48 @@
 from collections.abc import Mapping
 from functools import cached_property
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType, TimestampNTZType
 
 from tarnflow.functions.quoting import quote_name
 
-DEFAULT_CONNECTIONS = 8
-_READ_OPTIONS = {"fetchsize": "10000", "preferTimestampNTZ": "true", "readOnly": "true"}
+_READ_OPTIONS = {"numPartitions": "8", "fetchsize": "10000", "preferTimestampNTZ": "true", "readOnly": "true"}
+# The class of SQL states for a statement that names something unknown or forbidden.
+_UNKNOWN_OBJECT = "42"
 
 
 class DatabaseTable:
     """One source table.
 
     ``connection`` holds Spark's JDBC options, such as ``url``, ``user`` and ``password``. Reads are
-    spread over ``connections`` ranges of the whole-number ``split_column``, by default the table's
-    first such column. A table without one is read over a single connection.
+    spread over ``numPartitions`` ranges of the whole-number ``partitionColumn``, by default the
+    table's first such column. A table without one is read over a single connection.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        connection: Mapping[str, str],
-        namespace: str,
-        table: str,
-        split_column: str | None = None,
-        connections: int = DEFAULT_CONNECTIONS,
-    ):
+    def __init__(self, spark: SparkSession, connection: Mapping[str, object], namespace: str, table: str):
         self._spark = spark
         self._options = {**_READ_OPTIONS, **connection}
+        self._split_column = self._options.pop("partitionColumn", None)
         self._name = f"{_identifier(namespace)}.{_identifier(table)}"
-        self._split_column = split_column
-        self._connections = connections
 
     @cached_property
     def schema(self) -> StructType:
         return self._query(f"SELECT * FROM {self._name}").schema
 
+    def exists(self) -> bool:
+        """Whether the database knows the table. Failing to reach the database is an error."""
+        try:
+            return bool(self.schema)
+        except Py4JJavaError as error:
+            cause = error.java_exception
+            while cause is not None and "getSQLState" not in dir(cause):
+                cause = cause.getCause()
+            if cause is not None and str(cause.getSQLState()).startswith(_UNKNOWN_OBJECT):
+                return False
+            raise
+
     def read(self) -> DataFrame:
         """All rows."""
         return self._read_where("1 = 1")
@@ -71,9 +76,7 @@ class DatabaseTable:
         whole_numbers = (field.name for field in self.schema if isinstance(field.dataType, IntegralType))
         column = self._split_column or next(whole_numbers, None)
         low, high = self._extremes(column, condition) if column else (None, None)
-        if low is None:
-            return {}
-        return {"partitionColumn": column, "lowerBound": low, "upperBound": high, "numPartitions": self._connections}
+        return {} if low is None else {"partitionColumn": column, "lowerBound": low, "upperBound": high}
 
     def _extremes(self, column: str, condition: str) -> tuple:
         """The least and greatest value, found by the database: as numbers if whole, else as text."""

@@ -1,5 +1,6 @@
 """Input tables kept as ``NAME.parquet`` files or folders under one data folder."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -13,6 +14,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema: StructType
     return reader.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
 
 
+def find_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+    """The table, or None if the folder has none of that name."""
+    try:
+        return read_table(spark, data_dir, name)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -10,6 +10,7 @@ Appending jobs may overlap. A job that replaces or restates rows must be its tab
 import re
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from posixpath import dirname
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -78,7 +79,7 @@ class Table:
     def create(self, schema: StructType, **properties: object) -> None:
         """Create the namespace and an empty table, unless they exist."""
         if not self.exists():
-            self._define(self.name, schema, f"{self.home}/rows", properties)
+            self._define(self.name, schema, self._empty_folder(), properties)
 
     def read(self) -> DataFrame:
         if not self.exists():
@@ -102,9 +103,22 @@ class Table:
         details = self.spark.sql(f"DESCRIBE EXTENDED {self.name}").collect()
         return next(row.data_type for row in reversed(details) if row.col_name == "Location")
 
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced rows and of stopped runs. They can go once no job is using the table."""
+        files = self.spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
+        written, used = ({dirname(path) for path in rows.inputFiles()} for rows in (files.load(self.home), self.read()))
+        return sorted(written - used)
+
     def _new_folder(self) -> str:
         return f"{self.home}/{unique_name()}"
 
+    def _empty_folder(self) -> str:
+        """The location of a table that has no rows, or has them in its partitions' folders."""
+        folder = f"{self.home}/rows"
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).mkdirs(path)
+        return folder
+
     def _stage(self, rows: DataFrame) -> str:
         folder = self._new_folder()
         rows.write.parquet(folder)
@@ -167,7 +181,7 @@ class PartitionedTable(Table):
         return [None if value == _NULL_PARTITION else value for value in values]
 
     def replace(self, rows: DataFrame, **properties: object) -> None:
-        self._publish(rows.schema, f"{self.home}/rows", self.stage_partitions(rows), properties)
+        self._publish(rows.schema, self._empty_folder(), self.stage_partitions(rows), properties)
 
     def replace_partitions(self, rows: DataFrame, values: Iterable[object]) -> None:
         """Replace the partitions in ``values`` by ``rows``; one that gets no row is dropped."""
@@ -270,7 +284,7 @@ class LoadTable(PartitionedTable):
         """Replace all loads by one, numbered after the last unless ``load`` is given."""
         loads = {load or self.last_load() + 1: self._stage(rows)}
         properties = {**properties, "edition": unique_name()}
-        self._publish(_with_load_column(rows.schema), f"{self.home}/rows", loads, properties)
+        self._publish(_with_load_column(rows.schema), self._empty_folder(), loads, properties)
 
     def rewrite(self, loads: Mapping[int, DataFrame]) -> None:
         """Give existing loads new rows, each load all or none."""

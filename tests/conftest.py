@@ -5,6 +5,7 @@ import pytest
 
 from tarnflow import Lake, build_session
 from tarnflow.plans.layers import Layers
+from tests.shop import odd_tables, write_folder
 
 
 @pytest.fixture(scope="session")
@@ -31,6 +32,11 @@ def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def odd_folder(tmp_path_factory):
+    return write_folder(tmp_path_factory.mktemp("odd"), odd_tables())
+
+
 @pytest.fixture
 def lake(spark):
     return Lake.scratch(spark)
