@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tarnflow.functions.quoting import quote_name
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
 
 def object_fields(document: Column | str, keys: Iterable[str]) -> Column:
@@ -31,8 +31,13 @@ def is_object(document: Column | str) -> Column:
 
 
 def _parse_object(document: Column | str, shape: str) -> Column:
-    # On its own, from_json ignores text after the object and reads a broken document like an empty
-    # one. As the first of two array elements, the document has to be whole for the array to parse.
-    wrapped = F.concat(F.lit("["), document, F.lit(",null]"))
-    parsed = F.from_json(wrapped, f"array<{shape}>", _STANDARD_JSON)
-    return F.get(F.get(F.filter(F.array(parsed), lambda pair: F.size(pair) == 2), 0), 0)
+    """Parse more strictly than ``from_json``, which ignores text after an object and salvages broken ones.
+
+    As the first of two array elements, the document has to end where its object does. The wrapper
+    around that array has the field in which Spark flags whatever it could not read in full.
+    """
+    wrapped = F.concat(F.lit('{"pair":['), document, F.lit(",null]}"))
+    parsed = F.from_json(wrapped, f"pair array<{shape}>, broken string", _STANDARD_JSON)
+    # Filtering an array of one lets both checks and the result share a single parse.
+    whole = F.filter(F.array(parsed), lambda found: found["broken"].isNull() & (F.size(found["pair"]) == 2))
+    return F.get(whole, 0)["pair"][0]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tarnflow.functions.quoting import quote_name
 
-_DECIMAL_NUMBER = r"\A *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *\z"
+_DECIMAL_NUMBER = r"\A *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?{exponent})? *\z"
 _WHOLE_TYPES = {"int": "decimal(10,0)", "bigint": "decimal(19,0)"}
 
 
@@ -14,8 +14,11 @@ def parse_number(text: Column, number_type: str) -> Column:
 
     Anything else, and any number out of the type's range, gives null.
     """
-    exact = F.when(text.rlike(_DECIMAL_NUMBER), text).try_cast(_WHOLE_TYPES.get(number_type, number_type))
-    return exact.try_cast(number_type)
+    # Decimals take minutes over an exponent of many digits, and refuse 0e99. Such numbers are 0 or out of range.
+    ordinary = F.when(text.rlike(_DECIMAL_NUMBER.format(exponent="0*[0-9]{1,3}")), text)
+    zero = F.when(text.rlike(_DECIMAL_NUMBER.format(exponent="[0-9]++")) & (text.try_cast("double") == 0), "0")
+    exact_type = _WHOLE_TYPES.get(number_type, number_type)
+    return F.coalesce(ordinary.try_cast(exact_type), zero.try_cast(exact_type)).try_cast(number_type)
 
 
 def money_sum(column: str) -> Column:

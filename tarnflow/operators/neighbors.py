@@ -93,7 +93,9 @@ def _tiles(
     right = offered.withColumn("block", F.pmod(F.hash("neighbor"), blocks))
     right = right.where("block = 0") if first_block_only else right
     right = right.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-    return left.groupBy("cell", "slice", "block").cogroup(right.groupBy("cell", "slice", "block"))
+    # Both sides often stem from one table, and a cogroup mixes up columns that are not aliased afresh.
+    left, right = (side.toDF(*side.columns).groupBy("cell", "slice", "block") for side in (left, right))
+    return left.cogroup(right)
 
 
 def _rows_per_cell(rows: DataFrame, like: np.ndarray) -> np.ndarray:
