@@ -1,43 +1,58 @@
 """Strict reading of JSON objects held in string columns."""
 
-from collections.abc import Iterable
+import operator
+from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tarnflow.functions.quoting import quote_name
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
 
-def object_fields(document: Column | str, keys: Iterable[str]) -> Column:
-    """A struct with the text of the given top-level keys; null unless the document is an object.
+def object_fields(keys: Mapping[str, Iterable[str]]) -> Column:
+    """A struct that holds, for each document column, the text of its listed top-level keys.
 
-    Values that are not strings give their compact JSON text. Unquoted fractions are read at double
-    precision, as JSON readers commonly do.
+    A document that is no object gives null. Values that are not strings give their compact JSON
+    text; unquoted fractions are read at double precision, as JSON readers commonly do.
     """
-    fields = ", ".join(f"{quote_name(key)}: string" for key in keys)
-    return _parse_object(document, f"struct<{fields}>")
+    shapes = {
+        document: f"struct<{', '.join(f'{quote_name(key)}: string' for key in names)}>" for document, names in keys.items()
+    }
+    one_by_one = F.struct(*[_parse({document: shape})[document].alias(document) for document, shape in shapes.items()])
+    # Starting the parser costs more than a short document, so a row's documents are first tried together.
+    return F.coalesce(_parse(shapes), one_by_one) if len(shapes) > 1 else one_by_one
 
 
-def object_keys(document: Column | str) -> Column:
+def object_keys(document: str) -> Column:
     """The distinct top-level keys; null unless the document is an object."""
-    return F.array_distinct(F.map_keys(_parse_object(document, "map<string, string>")))
+    return F.array_distinct(F.map_keys(_parse({document: "map<string, string>"})[document]))
 
 
-def is_object(document: Column | str) -> Column:
+def is_object(document: str) -> Column:
     """Whether the document is one well-formed JSON object."""
-    return _parse_object(document, "struct<_: string>").isNotNull()
+    return _parse({document: "struct<_: string>"})[document].isNotNull()
 
 
-def _parse_object(document: Column | str, shape: str) -> Column:
-    """Parse more strictly than ``from_json``, which ignores text after an object and salvages broken ones.
+def _parse(shapes: Mapping[str, str]) -> Column:
+    """A struct of the documents in their shapes, or null if any is faulty.
 
-    As the first of two array elements, the document has to end where its object does. The wrapper
-    around that array has the field in which Spark flags whatever it could not read in full.
+    On its own, ``from_json`` ignores text after an object and salvages broken ones. So each document
+    becomes the first of two array elements, where it has to end with its object, in a wrapper whose
+    ``broken`` field flags whatever Spark could not read in full. A line break stops an unclosed string.
     """
-    wrapped = F.concat(F.lit('{"pair":['), document, F.lit(",null]}"))
-    parsed = F.from_json(wrapped, f"pair array<{shape}>, broken string", _STANDARD_JSON)
-    # Filtering an array of one lets both checks and the result share a single parse.
-    whole = F.filter(F.array(parsed), lambda found: found["broken"].isNull() & (F.size(found["pair"]) == 2))
-    return F.get(whole, 0)["pair"][0]
+    text = []
+    for at, document in enumerate(shapes):
+        text += [F.lit(f'{"," if at else "{"}"pair{at}":['), F.coalesce(document, F.lit("null")), F.lit("\n,null]")]
+    pairs = [f"pair{at} array<{shape}>" for at, shape in enumerate(shapes.values())]
+    wrapper = F.from_json(F.concat(*text, F.lit("}")), ", ".join([*pairs, "broken string"]), _STRICT_JSON)
+
+    def unwrap(parsed: Column) -> Column:
+        found = {document: parsed[f"pair{at}"] for at, document in enumerate(shapes)}
+        is_whole = reduce(operator.and_, [F.size(pair) == 2 for pair in found.values()], parsed["broken"].isNull())
+        return F.when(is_whole, F.struct(*[pair[0].alias(document) for document, pair in found.items()]))
+
+    # As the element of an array, the wrapper is parsed once for all its uses.
+    return F.transform(F.array(wrapper), unwrap)[0]

@@ -25,10 +25,9 @@ def parse_documents(rows: DataFrame, keys: Mapping[str, Iterable[str]]) -> DataF
     """Replace each JSON column by a struct holding the text of its listed keys."""
     if not keys:
         return rows
-    parsed = F.struct(*[object_fields(document, names).alias(document) for document, names in keys.items()])
     # Catalyst copies a projected expression into every filter on it, which would parse a document
     # once per condition. It leaves the output of a generator alone.
-    return rows.select(*[name for name in rows.columns if name not in keys], F.inline(F.array(parsed)))
+    return rows.select(*[name for name in rows.columns if name not in keys], F.inline(F.array(object_fields(keys))))
 
 
 def flatten_documents(rows: DataFrame, fields: Mapping[str, Mapping[str, str]]) -> DataFrame:

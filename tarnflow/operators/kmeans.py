@@ -21,7 +21,7 @@ STARTS = 10
 SEED = 42
 MAX_ROUNDS = 300
 # A fit is done once a round moves at most this share of the rows.
-SETTLED_SHARE = 0.002
+SETTLED_SHARE = 0.005
 SAMPLE_ROWS = 4096
 
 

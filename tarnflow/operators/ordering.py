@@ -81,6 +81,7 @@ def value_changes(rows: DataFrame, key: str, order: Sequence[str], column: str)
     linked = checkpoint(
         rows.repartitionByRange(key, *order)
         .withColumn("_range", F.spark_partition_id())
+        .repartitionById(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_range")
         .withColumns({"previous": F.lag(whole_row).over(inside), "_edge": is_edge})
         .where(changed | F.col("_edge"))
     )

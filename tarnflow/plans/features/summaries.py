@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from tarnflow.events import COUNTRIES, DEVICES, SOURCES, TIERS, VARIANTS
 from tarnflow.operators.versions import frequency_order, most_frequent
 
+USER = ("user_id",)
+
 
 class Category(NamedTuple):
     """An attribute whose most frequent value becomes a family of 0/1 flags."""
@@ -46,31 +48,23 @@ _ANY_EVENT = "any_event"
 # Facts name their attribute by its position here. A stream's saved state depends on this order.
 _ATTRIBUTES = tuple(dict.fromkeys([*CATEGORY_COLUMNS, *DISTINCT_COUNTS.values(), _ANY_EVENT]))
 
-# Money is added up in whole cents, which is exact and much quicker than wide decimals.
-_MEASURES = {
-    "type": "event_type",
-    "date": "date(ts)",
-    "duration": "payload_duration_ms",
-    "cents": "bigint(payload_value * 100)",
-    "mrr": "bigint(user_attributes_mrr_value * 100)",
-    "account_age": "user_attributes_signup_days_ago",
-    "earlier_purchases": "payload_previous_purchase_count",
-}
+# Each total, as what an event contributes and how contributions combine. Money is added up in
+# whole cents, which is exact and much quicker than wide decimals.
 _TOTALS = {
-    "purchase_events": "count_if(type = 'purchase')",
-    "wishlist_events": "count_if(type IN ('wishlist_add', 'wishlist_remove'))",
-    "rating_events": "count_if(type = 'rating')",
-    "first_day": "min(date)",
-    "last_day": "max(date)",
-    "duration_sum": "sum(duration)",
-    "duration_count": "count(duration)",
-    "duration_max": "max(duration)",
-    "value_cents": "sum(cents)",
-    "value_count": "count(cents)",
-    "mrr_cents": "sum(mrr)",
-    "mrr_count": "count(mrr)",
-    "account_age_max": "max(account_age)",
-    "earlier_purchases_max": "max(earlier_purchases)",
+    "purchase_events": ("int(event_type = 'purchase')", "sum"),
+    "wishlist_events": ("int(event_type IN ('wishlist_add', 'wishlist_remove'))", "sum"),
+    "rating_events": ("int(event_type = 'rating')", "sum"),
+    "first_day": ("date(ts)", "min"),
+    "last_day": ("date(ts)", "max"),
+    "duration_sum": ("payload_duration_ms", "sum"),
+    "duration_count": ("int(payload_duration_ms IS NOT NULL)", "sum"),
+    "duration_max": ("payload_duration_ms", "max"),
+    "value_cents": ("bigint(payload_value * 100)", "sum"),
+    "value_count": ("int(payload_value IS NOT NULL)", "sum"),
+    "mrr_cents": ("bigint(user_attributes_mrr_value * 100)", "sum"),
+    "mrr_count": ("int(user_attributes_mrr_value IS NOT NULL)", "sum"),
+    "account_age_max": ("user_attributes_signup_days_ago", "max"),
+    "earlier_purchases_max": ("payload_previous_purchase_count", "max"),
 }
 
 # Every gold column that the features depend on.
@@ -88,37 +82,48 @@ FEATURE_INPUTS = (
 )
 
 
-def user_summaries(gold: DataFrame, keys: Sequence[str] = ("user_id",)) -> DataFrame:
+def user_summaries(gold: DataFrame) -> DataFrame:
     """One summary per user: ``totals``, the distinct counts, and each category's leading value."""
-    return merge_summaries(fact_summaries(count_facts(split_into_facts(gold, keys), keys), keys), keys)
+    return merge_summaries(fact_summaries(count_facts(split_into_facts(gold))))
+
+
+def snapshot_summaries(gold: DataFrame, name: str, snapshots: Sequence) -> DataFrame:
+    """The users' summaries in each of several growing snapshots of the events.
+
+    The column ``name`` holds the first of the ``snapshots`` that an event is in. Facts are counted
+    before they are copied into the later ones, so each event is handled only once.
+    """
+    keys = (name, *USER)
+    additions = count_facts(split_into_facts(gold, keys), keys).withColumnRenamed(name, "since")
+    cumulative = additions.withColumn(name, F.explode(F.lit(list(snapshots)))).where(F.col("since") <= F.col(name))
+    return merge_summaries(fact_summaries(count_facts(cumulative, keys), keys), keys)
 
 
-def split_into_facts(gold: DataFrame, keys: Sequence[str]) -> DataFrame:
+def split_into_facts(gold: DataFrame, keys: Sequence[str] = USER) -> DataFrame:
     """A row for each event's every known ``attribute`` and ``value``."""
     events = gold.selectExpr("*", "string(unix_date(date(ts))) AS day", f"'' AS {_ANY_EVENT}")
     facts = events.select("*", F.posexplode(F.array(*_ATTRIBUTES)).alias("attribute", "value"))
-    measures = [F.when(_is_about(_ANY_EVENT), F.expr(source)).alias(name) for name, source in _MEASURES.items()]
-    return facts.where("value IS NOT NULL").select(*keys, "attribute", "value", *measures)
+    totals = [f"if({_is_about(_ANY_EVENT)}, {part}, NULL) AS {name}" for name, (part, _) in _TOTALS.items()]
+    return facts.where("value IS NOT NULL").selectExpr(*keys, "attribute", "value", "1 AS events", *totals)
 
 
-def count_facts(facts: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
-    """The number of ``events`` per user, attribute and value, for a batch or a stream."""
-    totals = [F.expr(f"{aggregate} AS {name}") for name, aggregate in _TOTALS.items()]
-    return facts.groupBy(*keys, "attribute", "value").agg(F.count("*").alias("events"), *totals, *more)
+def count_facts(facts: DataFrame, keys: Sequence[str] = USER, more: Sequence[Column] = ()) -> DataFrame:
+    """Add up the ``events`` and totals of equal facts, in a batch or a stream."""
+    totals = [F.expr(f"{combine}({name}) AS {name}") for name, (_, combine) in _TOTALS.items()]
+    return facts.groupBy(*keys, "attribute", "value").agg(F.sum("events").alias("events"), *totals, *more)
 
 
-def fact_summaries(facts: DataFrame, keys: Sequence[str], is_new: Column | bool = True) -> DataFrame:
+def fact_summaries(facts: DataFrame, keys: Sequence[str] = USER, is_new: str = "true") -> DataFrame:
     """Each counted fact as a summary of its own. Only a fact that ``is_new`` adds to a distinct count."""
-    standing = frequency_order(F.col("value"), F.col("events"))
-    return facts.select(
+    return facts.withColumn("standing", frequency_order(F.col("value"), F.col("events"))).selectExpr(
         *keys,
-        F.when(_is_about(_ANY_EVENT), F.struct("events", *_TOTALS)).alias("totals"),
-        *[(_is_about(attribute) & is_new).cast("bigint").alias(name) for name, attribute in DISTINCT_COUNTS.items()],
-        *[F.when(_is_about(category.gold_column), standing).alias(name) for name, category in CATEGORIES.items()],
+        f"if({_is_about(_ANY_EVENT)}, struct(events, {', '.join(_TOTALS)}), NULL) AS totals",
+        *[f"bigint({_is_about(attribute)} AND {is_new}) AS {name}" for name, attribute in DISTINCT_COUNTS.items()],
+        *[f"if({_is_about(kind.gold_column)}, standing, NULL) AS {name}" for name, kind in CATEGORIES.items()],
     )
 
 
-def merge_summaries(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
+def merge_summaries(summaries: DataFrame, keys: Sequence[str] = USER) -> DataFrame:
     """Combine each user's summaries. A fact counted anew over more events supersedes its earlier count."""
     return summaries.groupBy(*keys).agg(
         F.max("totals").alias("totals"),
@@ -136,11 +141,11 @@ def modal_categories(gold: DataFrame) -> DataFrame:
     )
     return counts.groupBy("user_id").agg(
         *[
-            most_frequent(F.when(_is_about(category.gold_column), F.col("value")), F.col("events")).alias(name)
-            for name, category in CATEGORIES.items()
+            most_frequent(F.expr(f"if({_is_about(kind.gold_column)}, value, NULL)"), F.col("events")).alias(name)
+            for name, kind in CATEGORIES.items()
         ]
     )
 
 
-def _is_about(attribute: str) -> Column:
-    return F.expr(f"attribute = {_ATTRIBUTES.index(attribute)}")
+def _is_about(attribute: str) -> str:
+    return f"attribute = {_ATTRIBUTES.index(attribute)}"

@@ -11,7 +11,7 @@ from tarnflow.functions.categories import flag_name, one_hot_flags
 from tarnflow.operators.joins import Lookup
 from tarnflow.operators.ordering import preview
 from tarnflow.operators.vectors import Scaling, Vectors, standardize
-from tarnflow.plans.features.summaries import CATEGORIES, DISTINCT_COUNTS, user_summaries
+from tarnflow.plans.features.summaries import CATEGORIES, DISTINCT_COUNTS, snapshot_summaries, user_summaries
 from tarnflow.session import show_report
 from tarnflow.sources.lake import LoadTable, PartitionedTable, Table
 
@@ -53,13 +53,14 @@ FLAGS = {
 
 def user_features(gold: DataFrame, run_date: date | None = None) -> DataFrame:
     """One row per user, anonymous visitors together as null. Recency counts to ``run_date``, by default today."""
-    return features_of(user_summaries(gold), ["user_id"], F.lit(run_date or date.today()))
+    return features_of(user_summaries(gold), F.lit(run_date or date.today()))
 
 
-def features_of(summaries: DataFrame, keys: Sequence[str], run_date: Column) -> DataFrame:
+def features_of(summaries: DataFrame, run_date: Column) -> DataFrame:
     """Turn user summaries into features. A feature with nothing to go on is 0."""
-    usual_values = [f"{name}.value AS {name}" for name in CATEGORIES]
-    flat = summaries.withColumn("today", run_date).selectExpr(*keys, "today", "totals.*", *DISTINCT_COUNTS, *usual_values)
+    keys = summaries.drop("totals", *DISTINCT_COUNTS, *CATEGORIES).columns
+    usual = [f"{name}.value AS {name}" for name in CATEGORIES]
+    flat = summaries.withColumn("today", run_date).selectExpr(*keys, "today", "totals.*", *DISTINCT_COUNTS, *usual)
     numbers = [F.expr(f"{formula} AS {name}") for name, formula in NUMBERS.items()]
     return flat.select(*keys, *numbers, *category_flags()).fillna(0, list(NUMBERS))
 
@@ -102,10 +103,10 @@ def update_features(gold: LoadTable, table: Table, run_date: date | None = None)
 
 def features_as_of(gold: DataFrame, run_dates: Sequence[date]) -> DataFrame:
     """The features as they stood at the start of each run date, from one pass over the events."""
-    day = F.col("ts").cast("date")
-    events = gold.withColumn("run_date", F.explode(F.lit(sorted(set(run_dates))))).where(day < F.col("run_date"))
-    keys = ["run_date", "user_id"]
-    return features_of(user_summaries(events, keys), keys, F.col("run_date"))
+    run_dates = sorted(set(run_dates))
+    first = F.coalesce(*[F.when(F.col("ts").cast("date") < run_date, run_date) for run_date in run_dates])
+    events = gold.withColumn("run_date", first).where("run_date IS NOT NULL")
+    return features_of(snapshot_summaries(events, "run_date", run_dates), F.col("run_date"))
 
 
 def backfill_features(gold: DataFrame, history: PartitionedTable, run_dates: Sequence[date]) -> None:

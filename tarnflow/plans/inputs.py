@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tarnflow.events import CORRECTION_SCHEMA, EVENT_SCHEMA, REQUEST_SCHEMA
 from tarnflow.operators.vectors import Vectors
-from tarnflow.plans.features.summaries import FEATURE_INPUTS, user_summaries
+from tarnflow.plans.features.summaries import FEATURE_INPUTS, snapshot_summaries
 from tarnflow.plans.features.table import features_of, user_features, user_vectors
 from tarnflow.plans.gold.build import GOLD_COLUMNS, flatten_events
 from tarnflow.plans.ingest.sync import mark_of, rows_after
@@ -68,10 +68,10 @@ def read_users(spark: SparkSession, data_dir: str) -> Vectors:
 
 def read_features_around_sync(spark: SparkSession, data_dir: str, earlier_date: date) -> tuple[DataFrame, DataFrame]:
     """The features before the next sync, on ``earlier_date``, and after it, from one pass over bronze."""
-    old = read_gold(spark, data_dir, *FEATURE_INPUTS).withColumn("synced", F.explode(F.lit([False, True])))
+    old = read_gold(spark, data_dir, *FEATURE_INPUTS).withColumn("synced", F.lit(False))
     new = read_new_gold(spark, data_dir, *FEATURE_INPUTS).withColumn("synced", F.lit(True))
-    keys, run_date = ["synced", "user_id"], F.when(F.col("synced"), SNAPSHOT_DATE).otherwise(earlier_date)
-    both = checkpoint(features_of(user_summaries(old.unionByName(new), keys), keys, run_date))
+    summaries = snapshot_summaries(old.unionByName(new), "synced", [False, True])
+    both = checkpoint(features_of(summaries, F.when(F.col("synced"), SNAPSHOT_DATE).otherwise(earlier_date)))
     return both.where("NOT synced").drop("synced"), both.where("synced").drop("synced")
 
 

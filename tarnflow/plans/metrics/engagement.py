@@ -1,11 +1,13 @@
 """Engagement by session, by day, and across tier, device and variant."""
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarnflow.functions.numbers import money_ratio, money_sum, or_zero
 from tarnflow.operators.versions import most_frequent
-from tarnflow.plans.metrics.measures import VISITOR_COLUMNS, purchase_events, unique_sessions, unique_users
+from tarnflow.plans.metrics.measures import VISITOR_COLUMNS, purchase_events, visitor_counts
 
 ACTIVITY_WINDOWS = (1, 7, 30)
 CUBE_DIMENSIONS = {"user_attributes_tier": "tier", "payload_device_type": "device", "metadata_ab_variant": "variant"}
@@ -79,25 +81,31 @@ def metrics_cube(gold: DataFrame) -> DataFrame:
     """The business measures for every subset of tier, device and variant.
 
     ``rolled_up`` adds 4, 2 and 1 for a tier, device and variant that is summed over, which tells
-    such a null from a null value. Events are reduced to visits before the cube multiplies them.
+    such a null from a null value. Events are reduced to one row per user and one per session in
+    each cell before the cube multiplies them.
     """
-    dimensions = list(CUBE_DIMENSIONS.values())
-    visits = (
+    dimensions, visitor = list(CUBE_DIMENSIONS.values()), ["kind", "visitor"]
+    cells = (
         gold.withColumnsRenamed(CUBE_DIMENSIONS)
-        .groupBy(*dimensions, *VISITOR_COLUMNS)
+        .unpivot([*dimensions, "payload_value", "payload_duration_ms"], list(VISITOR_COLUMNS), *visitor)
+        .groupBy(*visitor, *dimensions)
         .agg(
             F.count("*").alias("events"),
             money_sum("payload_value").alias("value"),
             F.sum("payload_duration_ms").alias("duration"),
-            F.count("payload_duration_ms").alias("timed_events"),
+            F.count("payload_duration_ms").alias("timed"),
         )
     )
-    cube = visits.cube(*dimensions).agg(
-        F.grouping_id().cast("int").alias("rolled_up"),
-        F.sum("events").alias("total_events"),
-        unique_users(),
-        unique_sessions(),
-        F.sum("value").alias("total_value"),
-        F.try_divide(F.sum("duration"), F.sum("timed_events")).alias("avg_duration_ms"),
+    sums = ("events", "value", "duration", "timed")
+    subsets = [[*visitor, *subset] for size in range(len(dimensions) + 1) for subset in combinations(dimensions, size)]
+    cube = cells.groupingSets(subsets, *visitor, *dimensions).agg(
+        F.grouping_id().cast("int").alias("rolled_up"), *[F.sum(name).alias(name) for name in sums]
+    )
+    # Each event is in a user's row, perhaps the null user's, and again in a session's.
+    events, value, duration, timed = (F.sum(F.when(F.col("kind") == "user_id", F.col(name))) for name in sums)
+    return cube.groupBy("rolled_up", *dimensions).agg(
+        events.alias("total_events"),
+        *visitor_counts(),
+        value.alias("total_value"),
+        F.try_divide(duration, timed).alias("avg_duration_ms"),
     )
-    return cube.select("rolled_up", *cube.drop("rolled_up").columns)

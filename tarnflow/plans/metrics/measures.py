@@ -43,5 +43,5 @@ def visitors(gold: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def visitor_counts() -> list[Column]:
     """The distinct counts, as aggregates over the rows of :func:`visitors`."""
-    user, session = (F.count_if(F.col("kind") == column) for column in VISITOR_COLUMNS)
+    user, session = (F.count(F.when(F.col("kind") == column, F.col("visitor"))) for column in VISITOR_COLUMNS)
     return [user.alias("unique_users"), session.alias("unique_sessions")]

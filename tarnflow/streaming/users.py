@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnflow.events import ANSWER_SCHEMA
+from tarnflow.operators.joins import join_with_nulls
 from tarnflow.plans.features.summaries import (
     FEATURE_INPUTS,
+    USER,
     count_facts,
     fact_summaries,
     merge_summaries,
@@ -20,36 +22,32 @@ from tarnflow.session import checkpoint
 from tarnflow.sources.lake import Table
 from tarnflow.streaming.sinks import KeyedTable, StreamTable, drain
 
-_USER = ["user_id"]
 
-
-def track_features(bronze: DataFrame, summaries: KeyedTable, features: KeyedTable, run_date: date | None = None) -> None:
+def track_features(
+    bronze: DataFrame, summaries: KeyedTable, features: KeyedTable, run_date: date | None = None
+) -> None:
     """Keep each user's features current, with recency counted to ``run_date``, by default today.
 
     The stream's state is one count per user, attribute and value. A batch merges the counts that
     it changed into those users' stored ``summaries``, so its cost does not grow with their history.
     """
     run_date = run_date or date.today()
-    facts = split_into_facts(flatten_events(bronze, FEATURE_INPUTS), _USER).withColumn("seen", F.current_timestamp())
+    facts = split_into_facts(flatten_events(bronze, FEATURE_INPUTS)).withColumn("seen", F.current_timestamp())
     # All rows of a micro-batch share one timestamp, so a fact is new if it has seen no other.
-    counted = count_facts(facts, _USER, (F.min("seen") == F.max("seen")).alias("is_new"))
-    changes = fact_summaries(counted, _USER, F.col("is_new"))
+    counted = count_facts(facts, more=[F.min("seen").alias("first_seen"), F.max("seen").alias("last_seen")])
+    changes = fact_summaries(counted, is_new="first_seen = last_seen")
 
     summaries.create(changes.schema)
-    features.create(features_of(summaries.read(), _USER, F.lit(run_date)).schema, run_date=run_date)
-    noted, last = features.changes.properties(), features.changes.last_load()
-    if last and noted["run_date"] != str(run_date):
-        features.changes.replace(features_of(summaries.read(), _USER, F.lit(run_date)), last, **noted)
-    features.changes.set_properties(run_date=run_date)
+    _move_to_date(summaries, features, run_date)
 
     def update(changed: DataFrame, load: int) -> None:
-        merged = merge_summaries(changed, _USER)
+        merged = merge_summaries(changed)
         if summaries.changes.loads():
             merged = checkpoint(merged)
-            earlier = summaries.read().join(merged.selectExpr("user_id AS active"), F.expr("user_id <=> active"), "semi")
-            merged = merge_summaries(merged.unionByName(earlier), _USER)
+            earlier = join_with_nulls(summaries.read(), merged.select(*USER), USER, "semi")
+            merged = merge_summaries(merged.unionByName(earlier))
         summaries.upsert(merged, load)
-        features.upsert(features_of(summaries.changes.read(load - 1, load), _USER, F.lit(run_date)), load)
+        features.upsert(features_of(summaries.changes.read(load - 1, load), F.lit(run_date)), load)
 
     drain(changes, features, update)
 
@@ -64,3 +62,13 @@ def answer_stream(requests: DataFrame, features: DataFrame, searched: Table, ans
     users = user_vectors(searched.read())
     answers.create(ANSWER_SCHEMA)
     drain(requests, answers, lambda batch, load: answers.append_once(answer_requests(batch, users), load))
+
+
+def _move_to_date(summaries: KeyedTable, features: KeyedTable, run_date: date) -> None:
+    """Create the feature table, or on a new day derive it afresh, so that idle users' recency moves on too."""
+    everyone = features_of(summaries.read(), F.lit(run_date))
+    features.create(everyone.schema, run_date=run_date)
+    noted, last = features.changes.properties(), features.changes.last_load()
+    if last and noted["run_date"] != str(run_date):
+        features.changes.replace(everyone, last, **noted)
+    features.changes.set_properties(run_date=run_date)

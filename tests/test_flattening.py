@@ -42,24 +42,40 @@ def test_text_is_unescaped_and_other_values_are_compact(spark):
     assert read_values(spark, cases, "string") == list(cases.values())
 
 
-def test_only_whole_objects_are_documents(spark):
+def as_object(text):
+    try:
+        parsed = json.loads(text)
+    except (TypeError, ValueError):
+        return None
+    return parsed if isinstance(parsed, dict) else None
+
+
+def damaged_documents():
     choose, sound = random.Random(1), '{"key": "a", "n": [1, {"key": "b"}], "KEY": null, "key": "a"}'
-    texts = [sound[:end] for end in range(len(sound) + 1)] + [f"[{sound}]", f"{sound},{sound}", f" {sound}\n"]
+    texts = [None, f"[{sound}]", f"{sound},{sound}", f" {sound}\n"]
+    texts += [part for cut in range(len(sound) + 1) for part in (sound[:cut], sound[cut:])]
     for _ in range(2000):
         cut = choose.randrange(len(sound) + 1)
-        texts.append(sound[:cut] + choose.choice(['"', "'", "}", "]", ",", " ", "\\", "\t", "0", ""]) + sound[cut + 1 :])
+        texts.append(sound[:cut] + choose.choice([*"\"'}], \\\t0", ""]) + sound[cut + 1 :])
+    return texts
+
 
-    documents = spark.createDataFrame([(text, text) for text in texts], "text string, doc string")
+def test_only_whole_objects_are_documents(spark):
+    documents = spark.createDataFrame([(text, text) for text in damaged_documents()], "text string, doc string")
     checked = documents.withColumns({"is_object": is_object("text"), "keys": object_keys("text")})
     for row in flatten_documents(checked, {"doc": {"key": "string"}}).collect():
-        try:
-            parsed = json.loads(row.text)
-        except ValueError:
-            parsed = None
-        expected = (True, list(parsed), parsed.get("key")) if isinstance(parsed, dict) else (False, None, None)
+        parsed = as_object(row.text)
+        expected = (False, None, None) if parsed is None else (True, list(parsed), parsed.get("key"))
         assert (row.is_object, row["keys"], row.doc_key) == expected, row.text
 
 
+def test_a_damaged_document_neither_spoils_nor_is_mended_by_the_next(spark):
+    texts = damaged_documents()[:150]
+    pairs = spark.createDataFrame([(a, b, a, b) for a in texts for b in texts], "x string, y string, a string, b string")
+    for row in flatten_documents(pairs, {"a": {"key": "string"}, "b": {"key": "string"}}).collect():
+        assert [row.a_key, row.b_key] == [(as_object(text) or {}).get("key") for text in (row.x, row.y)], row
+
+
 def test_core_casts_are_strict(spark):
     rows = spark.createDataFrame([("5000000000",), (None,)], "id string")
     assert [row.id for row in cast_columns(rows, {"id": "bigint"}).collect()] == [5_000_000_000, None]

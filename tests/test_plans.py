@@ -26,10 +26,11 @@ def operators(rows):
     return re.findall(r"^\(\d+\) (\w+)", plan_of(rows), re.MULTILINE)
 
 
-def test_gold_needs_no_shuffle_and_parses_each_document_once_even_under_a_filter(spark, shop):
+def test_gold_needs_no_shuffle_and_a_filter_adds_no_parsing(spark, shop):
     gold = read_gold(spark, shop).where("payload_value > 0 AND metadata_country = 'US'")
     assert "Exchange" not in operators(gold)
-    assert plan_of(gold).count("from_json") == 3
+    # One parse of a row's three documents together, and one of each for the rows where that fails.
+    assert plan_of(gold).count("from_json") == 1 + 3
 
 
 def test_a_report_scans_only_the_columns_that_it_needs(spark, shop):
