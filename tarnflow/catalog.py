@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,9 +18,14 @@ from tarnflow.streaming import queries as streams
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of the ``queries`` modules."""
+    return public_functions(ingest, gold, metrics, features, similarity, segments, streams, daily)
+
+
+def public_functions(*modules: ModuleType) -> dict[str, Callable]:
+    """The functions that the modules define, in their order there."""
     return {
-        name: query
-        for module in (ingest, gold, metrics, features, similarity, segments, streams, daily)
-        for name, query in inspect.getmembers(module, inspect.isfunction)
-        if query.__module__ == module.__name__ and not name.startswith("_")
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -7,14 +7,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from tarnflow.cli.jobs import JOBS
+from tarnflow.catalog import public_functions
+from tarnflow.cli import jobs, streams
 from tarnflow.cli.options import OPTIONS
 from tarnflow.cli.reports import query, report
-from tarnflow.cli.streams import STREAMS
 from tarnflow.plans.layers import Layers
 from tarnflow.session import build_session
 from tarnflow.sources.lake import Lake
 
+COMMANDS = {**public_functions(jobs, streams), "report": report, "query": query}
+
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run the named job. A failure ends the process with a non-zero status, and running it again is safe."""
@@ -36,8 +38,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--lake", help="absolute path or URI of the folder that holds the lake's files")
     parser.add_argument("--prefix", default="", help="start of the lake's namespace names, such as test_")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in (*JOBS, *STREAMS, report, query):
-        command = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
+    for job_name, job in COMMANDS.items():
+        command = commands.add_parser(job_name.replace("_", "-"), help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
         for name in list(inspect.signature(job).parameters)[1:]:
             command.add_argument(f"--{name.replace('_', '-')}", **OPTIONS[name])

@@ -158,12 +158,12 @@ def fit_segments(layers: Layers) -> None:
 
 def assign_segments(layers: Layers, output: str | None) -> None:
     """Place today's users in the stored segments."""
-    deliver(upkeep.assign_segments(layers.features.read(), layers.segment_model.read(), layers.segments.read()), output)
+    deliver(upkeep.assign_segments(layers.features.read(), layers.segment_model, layers.segments), output)
 
 
 def refit_segments(layers: Layers, output: str | None) -> None:
-    """Refit the segments from the stored ones, and tell who moves."""
-    deliver(upkeep.refit_segments(user_vectors(layers.features.read()), layers.segments.read()), output)
+    """Refit the segments from the stored ones, store them, and tell who moves."""
+    deliver(upkeep.refit_segments(layers.features.read(), layers.segment_model, layers.segments), output)
 
 
 def unused_folders(layers: Layers) -> None:
@@ -171,11 +171,3 @@ def unused_folders(layers: Layers) -> None:
     for table in (*layers.tables(), *map(layers.metric, METRIC_TABLES)):
         for folder in table.unused_folders() if table.exists() else []:
             print(folder)
-
-
-JOBS = (
-    *(daily, sync, sync_lookback, sync_live, sync_backlog, sync_configured, full_refresh),
-    *(reconcile, lateness, merge, deduplicate, correct, load_export),
-    *(gold, gold_by_day, correct_gold, metrics, pages, reach, features, backfill),
-    *(similarity, lookup, export_clusters, fit_segments, assign_segments, refit_segments, unused_folders),
-)

@@ -43,7 +43,9 @@ def stream_metrics(layers: Layers, source: str, table: str, files_per_batch: int
     track_sessions(events, live.sessions)
 
 
-def stream_features(layers: Layers, source: str, table: str, files_per_batch: int | None, run_date: date | None) -> None:
+def stream_features(
+    layers: Layers, source: str, table: str, files_per_batch: int | None, run_date: date | None
+) -> None:
     """Update the features of the users whose events have landed."""
     events, live = stream_table(layers.spark, source, table, EVENT_SCHEMA, files_per_batch), LiveLayers(layers.lake)
     track_features(events, live.user_summaries, live.features, run_date)
@@ -53,6 +55,3 @@ def stream_lookup(layers: Layers, source: str, table: str, files_per_batch: int
     """Answer the landed requests for similar users."""
     requests, live = stream_table(layers.spark, source, table, REQUEST_SCHEMA, files_per_batch), LiveLayers(layers.lake)
     answer_stream(requests, layers.features.read(), live.searched_features, live.answers)
-
-
-STREAMS = (stream_sync, stream_gold, stream_distinct, stream_corrections, stream_metrics, stream_features, stream_lookup)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tarnflow.functions.quoting import quote_name, quote_text
+from tarnflow.functions.literals import quote_name, quote_text
 
 
 def bucket_label(value: Column, upper_bounds: Sequence[float], labels: Sequence[str]) -> Column:

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tarnflow.functions.quoting import quote_name
+from tarnflow.functions.literals import quote_name
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
@@ -18,9 +18,7 @@ def object_fields(keys: Mapping[str, Iterable[str]]) -> Column:
     A document that is no object gives null. Values that are not strings give their compact JSON
     text; unquoted fractions are read at double precision, as JSON readers commonly do.
     """
-    shapes = {
-        document: f"struct<{', '.join(f'{quote_name(key)}: string' for key in names)}>" for document, names in keys.items()
-    }
+    shapes = {document: _text_struct(names) for document, names in keys.items()}
     one_by_one = F.struct(*[_parse({document: shape})[document].alias(document) for document, shape in shapes.items()])
     # Starting the parser costs more than a short document, so a row's documents are first tried together.
     return F.coalesce(_parse(shapes), one_by_one) if len(shapes) > 1 else one_by_one
@@ -33,7 +31,11 @@ def object_keys(document: str) -> Column:
 
 def is_object(document: str) -> Column:
     """Whether the document is one well-formed JSON object."""
-    return _parse({document: "struct<_: string>"})[document].isNotNull()
+    return _parse({document: _text_struct(["any"])})[document].isNotNull()
+
+
+def _text_struct(keys: Iterable[str]) -> str:
+    return "struct<" + ", ".join(f"{quote_name(key)}: string" for key in keys) + ">"
 
 
 def _parse(shapes: Mapping[str, str]) -> Column:
@@ -45,7 +47,8 @@ def _parse(shapes: Mapping[str, str]) -> Column:
     """
     text = []
     for at, document in enumerate(shapes):
-        text += [F.lit(f'{"," if at else "{"}"pair{at}":['), F.coalesce(document, F.lit("null")), F.lit("\n,null]")]
+        opening = "," if at else "{"
+        text += [F.lit(f'{opening}"pair{at}":['), F.coalesce(document, F.lit("null")), F.lit("\n,null]")]
     pairs = [f"pair{at} array<{shape}>" for at, shape in enumerate(shapes.values())]
     wrapper = F.from_json(F.concat(*text, F.lit("}")), ", ".join([*pairs, "broken string"]), _STRICT_JSON)
 

@@ -1,4 +1,4 @@
-"""Short stand-ins for wide rows."""
+"""Hashes that stand in for wide rows, and for random numbers."""
 
 from collections.abc import Iterable
 
@@ -17,3 +17,8 @@ def row_digest(columns: Iterable[str]) -> Column:
         text = F.col(column).cast("string")
         parts += [F.coalesce(F.octet_length(text), F.lit(-1)).cast("string"), text]
     return F.unhex(F.sha2(F.concat_ws(":", *parts), 256))
+
+
+def random_share(*columns: Column | str) -> Column:
+    """A number from 0 to 1 that looks random but follows from the columns, however the rows are partitioned."""
+    return F.xxhash64(*columns) / 2.0**64 + 0.5

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tarnflow.functions.quoting import quote_name
+from tarnflow.functions.literals import quote_name
 
 _DECIMAL_NUMBER = r"\A *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?{exponent})? *\z"
 _WHOLE_TYPES = {"int": "decimal(10,0)", "bigint": "decimal(19,0)"}

@@ -8,7 +8,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarnflow.operators.vectors import random_share, squared_lengths, to_matrix
+from tarnflow.functions.hashing import random_share
+from tarnflow.operators.vectors import squared_lengths, to_matrix
 from tarnflow.session import checkpoint
 
 MAX_CELLS = 8192

@@ -1,4 +1,4 @@
-"""Connected components of a graph, in a number of rounds that long chains hardly raise."""
+"""Connected components of a graph, in a number of passes that long chains hardly raise."""
 
 from collections.abc import Iterator
 
@@ -18,10 +18,10 @@ EDGES_AT_ONCE = 500_000
 def connected_components(edges: DataFrame) -> DataFrame:
     """Every ``node`` in the two columns of ``edges``, with the smallest node of its component as ``root``.
 
-    In each round, tasks resolve the components of their own edges. A node that got different roots
-    in different tasks links those roots, and only such links enter the next round.
+    In each pass, tasks resolve the components of their own edges. A node that got different roots
+    in different tasks links those roots, and only such links enter the next pass.
     """
-    edges, rounds = edges.toDF("node", "root"), []
+    edges, levels = edges.toDF("node", "root"), []
     while True:
         # Sorting makes a task that is run again after a failure cut its edges into the same shares.
         labels = edges.sortWithinPartitions("root", "node").mapInArrow(_local_roots, edges.schema.toNullable())
@@ -29,15 +29,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
         rivals = Window.partitionBy("node").orderBy("root")
         labels = labels.withColumns({"best": F.first("root").over(rivals), "place": F.row_number().over(rivals)})
         labels, measured = checkpoint_measured(labels, links=F.count_if(F.col("root") != F.col("best")))
-        rounds.append(labels.where("place = 1").select("node", "root"))
+        levels.append(labels.where("place = 1").select("node", "root"))
         if not measured["links"]:
             break
         edges = labels.where("root != best").select("root", "best").toDF("node", "root")
-        # Ranges keep runs of rising nodes together, which would otherwise lose one node per round.
+        # Ranges keep runs of rising nodes together, which would otherwise lose one node per pass.
         edges = edges.distinct().repartitionByRange("root", "node")
 
-    roots = rounds.pop()
-    for finer in reversed(rounds):
+    roots = levels.pop()
+    for finer in reversed(levels):
         merged = Lookup(roots.toDF("root", "final"), "root").join(finer, "left")
         roots = merged.select("node", F.coalesce("final", "root").alias("root"))
     return roots

@@ -2,12 +2,13 @@
 
 MLlib's ``KMeans`` makes one start per fit and cannot begin from given centers, so ten starts cost
 hundreds of passes. Here the starts are tried side by side, each in a task on a weighted sample of
-its own. One pass scores them all on every row, and Lloyd's rounds on every row then refine the best.
+its own. One pass scores them all on every row, and Lloyd's steps on every row then refine the best.
 """
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
+from itertools import zip_longest
 from typing import NamedTuple
 
 import numpy as np
@@ -15,14 +16,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarnflow.operators.vectors import Vectors, random_share, squared_lengths, sum_over, to_list_array, to_matrix
+from tarnflow.functions.hashing import random_share
+from tarnflow.operators.vectors import Vectors, squared_lengths, sum_over, to_list_array, to_matrix
 
 STARTS = 10
 SEED = 42
-MAX_ROUNDS = 300
-# A fit is done once a round moves at most this share of the rows.
+MAX_STEPS = 300
+# A fit is done once a step moves at most this share of the rows.
 SETTLED_SHARE = 0.005
 SAMPLE_ROWS = 4096
+# Vectors closer than this are not worth a cluster each.
+_SAME_VECTOR = 1e-4
 
 
 class Clustering(NamedTuple):
@@ -53,17 +57,16 @@ def fit_kmeans_range(vectors: Vectors, ks: Sequence[int], starts: int = STARTS,
         return [Clustering(nowhere, nowhere, np.empty(0, int), np.empty(0)) for _ in ks]
     trials = _try_starts(vectors, ks, starts, seed)
     with _cached(vectors) as rows:
-        scored = [fit for fit, _ in _round(rows, [(centers, None) for centers in trials])]
+        scored = [fit for fit, _ in _step(rows, trials)]
         best = [min(scored[at : at + starts], key=lambda fit: fit.inertia) for at in range(0, len(scored), starts)]
         settled = _settle(rows, best, SETTLED_SHARE)
         return [_fill_up(rows, fit, k) for fit, k in zip(settled, ks, strict=True)]
 
 
 def refit_kmeans(vectors: Vectors, centers: np.ndarray) -> Clustering:
-    """Lloyd's rounds from ``centers`` until no row moves. Clusters keep their numbers, also if they run empty."""
+    """Lloyd's steps from ``centers`` until no row moves. Clusters keep their numbers, also if they run empty."""
     with _cached(vectors) as rows:
-        [(first, _)] = _round(rows, [(centers, None)])
-        return _settle(rows, [first], 0.0)[0]
+        return _settle_from(rows, centers, 0.0)
 
 
 def nearest_center(centers: np.ndarray, vector: Column | str = "vector") -> Column:
@@ -112,35 +115,43 @@ def _try_starts(vectors: Vectors, ks: Sequence[int], starts: int, seed: int) ->
     return [np.array(centers) for _, centers in sorted(trials.collect())]
 
 
+def _settle_from(rows: DataFrame, centers: np.ndarray, share: float) -> Clustering:
+    [(first, _)] = _step(rows, [centers])
+    return _settle(rows, [first], share)[0]
+
+
 def _settle(rows: DataFrame, fits: list[Clustering], share: float) -> list[Clustering]:
-    """Run further rounds on each fit until the next would move at most ``share`` of the rows."""
+    """Take further steps with each fit until the next would move at most ``share`` of the rows."""
     fits, moving = list(fits), range(len(fits))
-    for _ in range(MAX_ROUNDS - 1):
+    for _ in range(MAX_STEPS - 1):
         moving = [at for at in moving if not np.allclose(fits[at].anchors, fits[at].centers, rtol=0, atol=1e-12)]
         if not moving:
             break
-        following = dict(zip(moving, _round(rows, [(fits[at].centers, fits[at].anchors) for at in moving]), strict=True))
-        moving = [at for at, (fit, moved) in following.items() if moved > share * fit.sizes.sum()]
-        for at in moving:
-            fits[at] = following[at][0]
+        following = _step(rows, [fits[at].centers for at in moving], [fits[at].anchors for at in moving])
+        improved = {at: fit for at, (fit, moved) in zip(moving, following) if moved > share * fit.sizes.sum()}
+        fits, moving = [improved.get(at, fit) for at, fit in enumerate(fits)], list(improved)
     return fits
 
 
-def _round(rows: DataFrame, steps: Sequence[tuple[np.ndarray, np.ndarray | None]]) -> list[tuple[Clustering, int]]:
-    """One pass. For each pair of anchors and earlier anchors: the clustering, and how many rows have moved."""
+def _step(
+    rows: DataFrame, anchor_sets: Sequence[np.ndarray], earlier_sets: Sequence[np.ndarray] = ()
+) -> list[tuple[Clustering, int]]:
+    """One pass. For each set of anchors: its clustering, and how many rows the earlier anchors put elsewhere."""
 
-    def measure(points: np.ndarray) -> np.ndarray:
-        terms, totals = np.column_stack([np.zeros(len(points)), np.ones(len(points)), squared_lengths(points), points]), []
-        for anchors, earlier in steps:
+    def sums_per_cluster(points: np.ndarray) -> np.ndarray:
+        terms = np.column_stack([np.zeros(len(points)), np.ones(len(points)), squared_lengths(points), points])
+        sums = []
+        for anchors, earlier in zip_longest(anchor_sets, earlier_sets):
             cluster = _nearest(points, anchors)
             terms[:, 0] = 0 if earlier is None else cluster != _nearest(points, earlier)
-            totals.append(np.eye(len(anchors))[cluster].T @ terms)
-        return np.concatenate(totals).ravel()
+            sums.append(np.eye(len(anchors))[cluster].T @ terms)
+        return np.concatenate(sums).ravel()
 
-    ends = np.cumsum([len(anchors) for anchors, _ in steps])
+    ends = np.cumsum([len(anchors) for anchors in anchor_sets])
+    totals = np.split(sum_over(rows, sums_per_cluster).reshape(ends[-1], -1), ends[:-1])
     results = []
-    for (anchors, _), totals in zip(steps, np.split(sum_over(rows, measure).reshape(ends[-1], -1), ends[:-1])):
-        moved, sizes, squares, sums = *totals[:, :3].T, totals[:, 3:]
+    for anchors, total in zip(anchor_sets, totals, strict=True):
+        (moved, sizes, squares), sums = total[:, :3].T, total[:, 3:]
         centers = np.divide(sums, sizes[:, None], out=anchors.copy(), where=sizes[:, None] > 0)
         errors = np.where(sizes > 1, np.maximum(squares - sizes * squared_lengths(centers), 0), 0.0)
         results.append((Clustering(anchors, centers, sizes.astype(int), errors), int(moved.sum())))
@@ -155,14 +166,13 @@ def _fill_up(rows: DataFrame, fit: Clustering, k: int) -> Clustering:
             return fit
         gaps = rows.select(F.array_min(center_distances(fit.centers)).alias("gap"), "vector")
         gap, vector = gaps.orderBy(F.desc("gap"), "vector").first()
-        if gap < 1e-4:
+        if gap < _SAME_VECTOR:
             return fit
-        [(widened, _)] = _round(rows, [(np.vstack([fit.centers, vector]), None)])
-        [fit] = _settle(rows, [widened], SETTLED_SHARE)
+        fit = _settle_from(rows, np.vstack([fit.centers, vector]), SETTLED_SHARE)
 
 
 def _fit_weighted(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """Greedy k-means++ (Arthur and Vassilvitskii, 2007), then Lloyd's rounds. The heaviest cluster comes first."""
+    """Greedy k-means++ (Arthur and Vassilvitskii, 2007), then Lloyd's steps. The heaviest cluster comes first."""
     chosen = [random.choice(len(points), p=weights / weights.sum())]
     costs = weights * squared_lengths(points - points[chosen[0]])
     while len(chosen) < k and costs.any():
@@ -172,7 +182,7 @@ def _fit_weighted(points: np.ndarray, weights: np.ndarray, k: int, random: np.ra
         chosen.append(best)
 
     centers = points[chosen]
-    for _ in range(MAX_ROUNDS):
+    for _ in range(MAX_STEPS):
         membership = np.eye(len(centers))[_nearest(points, centers)].T * weights
         mass = membership.sum(axis=1, keepdims=True)
         earlier, centers = centers, np.divide(membership @ points, mass, out=centers.copy(), where=mass > 0)

@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 from pyspark.sql.types import StructType
 
+from tarnflow.functions.literals import constant_array
 from tarnflow.functions.numbers import to_places
 from tarnflow.operators.cells import split_into_cells
 from tarnflow.operators.ordering import first_per_group
-from tarnflow.operators.vectors import Vectors, constant_array, squared_lengths, to_matrix
+from tarnflow.operators.vectors import Vectors, squared_lengths, to_matrix
 from tarnflow.session import checkpoint
 
 # Distances that agree to this many places tie, and the smaller key comes first.
@@ -65,7 +66,8 @@ def nearest_neighbors(queries: Vectors, targets: Vectors, k: int, reach: float =
     themselves = own.drop("vector").withColumns({"neighbor": F.col(key), "distance": F.lit(0.0)})
     is_other = F.col("neighbor") != F.col(key)
     candidates = found.where(is_other).unionByName(themselves, allowMissingColumns=True)
-    ranked = first_per_group(candidates, [key], [is_other, to_places("distance", TIE_PLACES), "neighbor"], k + 1, "rank")
+    order = [is_other, to_places("distance", TIE_PLACES), "neighbor"]
+    ranked = first_per_group(candidates, [key], order, k + 1, "rank")
     return ranked.withColumn("rank", F.col("rank") - 1).where("rank <= k").drop("k")
 
 

@@ -6,7 +6,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarnflow.operators.vectors import Vectors, constant_array, sum_over
+from tarnflow.functions.literals import constant_array
+from tarnflow.operators.vectors import Vectors, sum_over
 from tarnflow.session import small_table
 
 

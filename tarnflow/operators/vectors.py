@@ -1,6 +1,5 @@
 """Tables of standardized vectors, and sums over them."""
 
-import json
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
@@ -9,8 +8,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarnflow.functions.quoting import quote_name
-from tarnflow.session import checkpoint
+from tarnflow.functions.literals import constant_array, quote_name
+from tarnflow.session import checkpoint, checkpoint_measured
 
 # The most partial sums that are collected; more than that are first added up by tasks.
 COLLECTED_PARTIALS = 256
@@ -82,6 +81,11 @@ class Vectors:
         rows = self.rows.where(condition)
         return replace(self, rows=rows, count=rows.count())
 
+    def matching(self, chosen: DataFrame) -> "Vectors":
+        """The rows whose key is in ``chosen``, which has each at most once, with its other columns."""
+        rows, measured = checkpoint_measured(self.rows.join(chosen, self.key), count=F.count("*"))
+        return replace(self, rows=rows, count=measured["count"])
+
     def with_column(self, name: str, value: Column) -> "Vectors":
         return replace(self, rows=self.rows.withColumn(name, value))
 
@@ -150,13 +154,3 @@ def to_list_array(matrix: np.ndarray) -> pa.ListArray:
 
 def squared_lengths(matrix: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", matrix, matrix)
-
-
-def constant_array(values: Iterable[float], element_type: str) -> Column:
-    """An array literal. It is sent as one text, where ``lit`` would make a call for each element."""
-    return F.from_json(F.lit(json.dumps(np.asarray(values).tolist())), f"array<{element_type}>")
-
-
-def random_share(*columns: Column | str) -> Column:
-    """A number from 0 to 1 that looks random but follows from the columns, however the rows are partitioned."""
-    return F.xxhash64(*columns) / 2.0**64 + 0.5

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarnflow.functions.digests import row_digest
+from tarnflow.functions.hashing import row_digest
 from tarnflow.operators.joins import Lookup
 
 

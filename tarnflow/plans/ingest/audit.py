@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarnflow.functions.digests import row_digest
+from tarnflow.functions.hashing import row_digest
 from tarnflow.operators.ordering import earlier_rows, max_before
 from tarnflow.plans.ingest.sync import mark_of
 

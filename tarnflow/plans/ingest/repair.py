@@ -35,7 +35,8 @@ def merge_source(source: Source, bronze: LoadTable) -> DataFrame:
     rows, seen = snapshot(source), Observation()
     action = F.when(~F.col("in_source"), "deleted").when(F.col("copies") == 0, "inserted").otherwise("replaced")
     totals = [F.count_if(F.col("action") == name).alias(name) for name in MERGE_ACTIONS]
-    changes = Lookup(disagreements(rows, bronze.read()).select("id", action.alias("action")).observe(seen, *totals), "id")
+    actions = disagreements(rows, bronze.read()).select("id", action.alias("action"))
+    changes = Lookup(actions.observe(seen, *totals), "id")
     restate(bronze, changes, changes.join(rows, "semi"))
     log.info("merged the source into %s: %s", bronze.name, seen.get)
     return changes.join(bronze.read(), "left").fillna({"action": "kept"})

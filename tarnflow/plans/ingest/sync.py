@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampNTZType, TimestampType
 
-from tarnflow.functions.quoting import quote_name
+from tarnflow.functions.literals import quote_name
 from tarnflow.functions.timestamps import timestamp_text
 from tarnflow.session import checkpoint, checkpoint_measured
 from tarnflow.sources.database import DatabaseTable
@@ -66,7 +66,7 @@ def sync_with_lookback(
 
     def append_after(load: int) -> LookbackBatch:
         mark, seen = F.lit(stored_mark(target, column, load)).cast(column_type), Observation()
-        start = target.spark.sql("VALUES (0)").select(timestamp_text(mark - lookback, column_type)).first()[0]
+        [start] = target.spark.range(1).select(timestamp_text(mark - lookback, column_type)).collect()[0]
         batch, _ = without_known_keys(rows_after(source, column, start), target.read(until=load), key)
         late = F.count_if(F.col(quote_name(column)) <= mark).alias("late")
         return LookbackBatch(target.append(batch.observe(seen, late), load + 1), seen.get["late"])
@@ -125,7 +125,9 @@ def rows_after(source: Source, column: str, bound: str | int | None) -> DataFram
     if isinstance(source, DatabaseTable):
         return source.read_after(column, bound)
     value = F.col(quote_name(column))
-    return source.where(value.isNotNull() if bound is None else value > F.lit(bound).cast(source.schema[column].dataType))
+    if bound is None:
+        return source.where(value.isNotNull())
+    return source.where(value > F.lit(bound).cast(source.schema[column].dataType))
 
 
 def all_rows(source: Source) -> DataFrame:

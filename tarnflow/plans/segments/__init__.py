@@ -1 +1 @@
-"""User segments from k-means: fitting, describing, judging and refreshing them."""
+"""User segments from k-means: fitting, describing, scoring and refreshing them."""

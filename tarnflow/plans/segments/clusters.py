@@ -5,10 +5,11 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarnflow.functions.literals import constant_array
 from tarnflow.functions.numbers import money_sum, or_zero
 from tarnflow.operators.joins import Lookup
 from tarnflow.operators.kmeans import Clustering, center_distances, fit_kmeans, nearest_center
-from tarnflow.operators.vectors import Vectors, constant_array, standardize_vectors
+from tarnflow.operators.vectors import Vectors, standardize_vectors
 from tarnflow.plans.metrics.measures import purchase_events, total_events, unique_sessions
 from tarnflow.plans.similarity.lists import with_nearest_neighbor
 from tarnflow.session import small_table
@@ -59,7 +60,8 @@ def profiles(users: Vectors, segments: Clustering) -> DataFrame:
         for cluster, (size, center) in enumerate(zip(segments.sizes, segments.centers, strict=True))
         for feature, value, z in zip(users.features, users.scaling.restore(center), center, strict=True)
     ]
-    return small_table(users.spark, records, "cluster int, feature string, users bigint, mean_value double, mean_z double")
+    columns = "cluster int, feature string, users bigint, mean_value double, mean_z double"
+    return small_table(users.spark, records, columns)
 
 
 def business_metrics(gold: DataFrame, users: Vectors, segments: Clustering) -> DataFrame:

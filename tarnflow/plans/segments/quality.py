@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarnflow.functions.hashing import random_share
+from tarnflow.functions.literals import constant_array
 from tarnflow.operators.kmeans import SEED, Clustering, center_distances, fit_kmeans, fit_kmeans_range
-from tarnflow.operators.vectors import Vectors, constant_array, random_share
+from tarnflow.operators.vectors import Vectors
 from tarnflow.session import concurrently, small_table
 
 CLUSTER_COUNTS = range(2, 11)

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarnflow.plans.features.table import user_vectors
 from tarnflow.plans.inputs import SNAPSHOT_DATE, read_features_around_sync, read_gold, read_users
 from tarnflow.plans.layers import Layers
 from tarnflow.plans.metrics.measures import MEASURE_COLUMNS
@@ -22,8 +21,8 @@ def cluster_neighbors_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def embedding_cluster_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cluster and nearest neighbor of each usable row of ``embeddings``."""
-    embeddings = read_table(spark, data_dir, "embeddings")
-    return clusters.clusters_with_neighbors(clusters.embedding_vectors(embeddings, "vec_id", "embedding", EMBEDDING_WIDTH))
+    table = read_table(spark, data_dir, "embeddings")
+    return clusters.clusters_with_neighbors(clusters.embedding_vectors(table, "vec_id", "embedding", EMBEDDING_WIDTH))
 
 
 def kmeans_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +50,7 @@ def cluster_business_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kmeans_choose_k(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fits of 2 to 10 clusters, to judge whether five segments is the right number."""
+    """Fits of 2 to 10 clusters, to tell whether five segments is the right number."""
     return quality.compare_cluster_counts(read_users(spark, data_dir))
 
 
@@ -69,13 +68,18 @@ def cluster_stability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_assign_after_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store today's segments, then place the users of the next sync in them without refitting."""
-    before, after = read_features_around_sync(spark, data_dir, SNAPSHOT_DATE)
-    layers = Layers.scratch(spark)
-    upkeep.store_segments(before, layers.segment_model, layers.segments)
-    return upkeep.assign_segments(after, layers.segment_model.read(), layers.segments.read())
+    layers, features = _segments_before_sync(spark, data_dir)
+    return upkeep.assign_segments(features, layers.segment_model, layers.segments)
 
 
 def kmeans_warm_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's segment before the next sync, and after a refit that starts from those segments."""
-    before, after = map(user_vectors, read_features_around_sync(spark, data_dir, SNAPSHOT_DATE))
-    return upkeep.refit_segments(after, clusters.members(before, clusters.fit_segments(before)))
+    layers, features = _segments_before_sync(spark, data_dir)
+    return upkeep.refit_segments(features, layers.segment_model, layers.segments)
+
+
+def _segments_before_sync(spark: SparkSession, data_dir: str) -> tuple[Layers, DataFrame]:
+    """A scratch lake that holds the segments of bronze's users, and the features after the next sync."""
+    layers, (before, after) = Layers.scratch(spark), read_features_around_sync(spark, data_dir, SNAPSHOT_DATE)
+    upkeep.store_segments(before, layers.segment_model, layers.segments)
+    return layers, after

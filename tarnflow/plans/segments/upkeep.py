@@ -1,64 +1,80 @@
 """Keep segments meaningful from one sync to the next: place users by a saved model, or refit from it."""
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarnflow.functions.literals import constant_array
 from tarnflow.functions.numbers import to_places
 from tarnflow.operators.kmeans import center_distances, refit_kmeans
 from tarnflow.operators.neighbors import TIE_PLACES
-from tarnflow.operators.vectors import Scaling, Vectors
+from tarnflow.operators.vectors import Scaling
 from tarnflow.plans.features.table import user_vectors
-from tarnflow.plans.segments.clusters import fit_segments, members
+from tarnflow.plans.segments.clusters import fit_segments
 from tarnflow.session import checkpoint, small_table
 from tarnflow.sources.lake import Table
 
 _MODEL_COLUMNS = (
-    "features array<string>, means array<double>, deviations array<double>, users bigint, centers array<array<double>>"
+    "features array<string>, means array<double>, deviations array<double>, users bigint, "
+    "clusters array<int>, centers array<array<double>>"
 )
 
 
 def store_segments(features: DataFrame, model: Table, membership: Table) -> None:
     """Fit the segments. Store who is in which, and one row with the feature order, scaling and centers."""
     users = user_vectors(features)
-    segments, scaling = fit_segments(users), users.scaling
-    membership.replace(members(users, segments))
-    record = (scaling.features, scaling.means, scaling.deviations, scaling.count, segments.centers.tolist())
-    model.replace(small_table(users.spark, [record], _MODEL_COLUMNS))
+    segments = fit_segments(users)
+    membership.replace(users.rows.select("user_id", segments.cluster_of().alias("cluster")))
+    _store_model(model, users.scaling, range(len(segments.centers)), segments.centers)
 
 
-def assign_segments(features: DataFrame, model: DataFrame, membership: DataFrame) -> DataFrame:
+def assign_segments(features: DataFrame, model: Table, membership: Table) -> DataFrame:
     """Place users at the nearest stored center, under the stored scaling, beside their ``previous_cluster``."""
-    *scaling, centers = model.first()
+    *scaling, numbers, centers = model.read().first()
     users = user_vectors(features, Scaling(*scaling))
-    distances = center_distances(np.array(centers)) if centers else F.array().cast("array<double>")
-    nearest = F.array_min(
-        F.transform(
-            "distances", lambda gap, at: F.struct(to_places(gap, TIE_PLACES), at.alias("cluster"), gap.alias("gap"))
-        )
+    gaps = center_distances(np.array(centers)) if centers else constant_array([], "double")
+    options = F.zip_with(
+        "gaps",
+        constant_array(numbers, "int"),
+        lambda gap, number: F.struct(to_places(gap, TIE_PLACES), number.alias("cluster"), gap.alias("center_distance")),
     )
-    return _with_previous(users.rows.select("user_id", distances.alias("distances")), membership).select(
-        "user_id", "previous_cluster", nearest["cluster"].alias("cluster"), nearest["gap"].alias("center_distance")
+    placed = users.rows.withColumn("gaps", gaps).select("user_id", F.array_min(options).alias("nearest"))
+    return _with_previous(placed, membership).select(
+        "user_id", "previous_cluster", "nearest.cluster", "nearest.center_distance"
     )
 
 
-def refit_segments(users: Vectors, membership: DataFrame) -> DataFrame:
-    """Refit from where each segment's earlier members now are, so that cluster numbers keep their meaning."""
-    known = checkpoint(_with_previous(users.rows, membership))
+def refit_segments(features: DataFrame, model: Table, membership: Table) -> DataFrame:
+    """Refit from where each segment's stored members now are, so that cluster numbers keep their meaning.
+
+    Stores the new model and members, and returns each user's ``previous_cluster`` and ``cluster``.
+    """
+    users = user_vectors(features)
+    known = _with_previous(users.rows, membership)
     means = sorted(
         known.where("previous_cluster IS NOT NULL")
         .select("previous_cluster", F.posexplode("vector"))
         .groupBy("previous_cluster", "pos")
-        .avg("col")
+        .agg(F.avg("col").alias("mean"))
         .collect()
     )
-    cluster = F.lit(None).cast("int")
-    if means:
-        starts = np.array(means).reshape(-1, len(users.features), 3)
-        numbers, centers = starts[:, 0, 0].astype(int).tolist(), starts[:, :, 2]
-        cluster = F.lit(numbers)[refit_kmeans(users, centers).cluster_of()]
-    return known.select("user_id", "previous_cluster", cluster.alias("cluster"))
+    if not means:
+        return known.selectExpr("user_id", "previous_cluster", "previous_cluster AS cluster")
+    numbers = sorted({row.previous_cluster for row in means})
+    segments = refit_kmeans(users, np.array([row.mean for row in means]).reshape(len(numbers), -1))
+    cluster = constant_array(numbers, "int")[segments.cluster_of()]
+    moves = checkpoint(known.select("user_id", "previous_cluster", cluster.alias("cluster")))
+    membership.replace(moves.drop("previous_cluster"))
+    _store_model(model, users.scaling, numbers, segments.centers)
+    return moves
+
+
+def _store_model(model: Table, scaling: Scaling, numbers: Sequence[int], centers: np.ndarray) -> None:
+    record = (scaling.features, scaling.means, scaling.deviations, scaling.count, list(numbers), centers.tolist())
+    model.replace(small_table(model.spark, [record], _MODEL_COLUMNS))
 
 
-def _with_previous(rows: DataFrame, membership: DataFrame) -> DataFrame:
-    return rows.join(membership.selectExpr("user_id", "cluster AS previous_cluster"), "user_id", "left")
+def _with_previous(rows: DataFrame, membership: Table) -> DataFrame:
+    return rows.join(membership.read().withColumnRenamed("cluster", "previous_cluster"), "user_id", "left")

@@ -1,16 +1,16 @@
 """How far users are from their nearest others. A user's score is the mean distance to five of them."""
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarnflow.functions.hashing import random_share
+from tarnflow.functions.literals import constant_array
 from tarnflow.functions.numbers import to_places
 from tarnflow.operators.neighbors import TIE_PLACES, nearest_neighbors
 from tarnflow.operators.ordering import first_rows
-from tarnflow.operators.vectors import Vectors, constant_array, random_share
+from tarnflow.operators.vectors import Vectors
 from tarnflow.plans.similarity.lists import APPROXIMATE_REACH, NEIGHBORS, SHOWN_PLACES
-from tarnflow.session import checkpoint_measured
+from tarnflow.session import checkpoint, checkpoint_measured
 
 EXPLAINED_USERS = 100
 CONTRIBUTION_PLACES = 6
@@ -53,9 +53,7 @@ def estimate_summary(users: Vectors) -> DataFrame:
     sampled = random_share("user_id") * users.count <= CHECKED_SAMPLE
     outlying = F.col("estimate") > F.lit(measured["greatest"]) * (APPROXIMATE_REACH / ISOLATION_SHARE)
     chosen = estimates.where(sampled | outlying | (F.col("user_id") == measured["central"]))
-    rows, counted = checkpoint_measured(users.rows.join(chosen, "user_id"), count=F.count("*"))
-
-    exact = nearest_neighbors(replace(users, rows=rows, count=counted["count"]), users, NEIGHBORS)
+    exact = nearest_neighbors(users.matching(chosen), users, NEIGHBORS)
     bias = F.avg(F.when(sampled, F.col("estimate") - F.col("avg_distance")))
     return scores_of(exact, F.max("estimate").alias("estimate")).agg(
         F.lit(users.count).cast("bigint").alias("user_count"), *_summary(F.lit(measured["mean"]) - bias)
@@ -66,7 +64,7 @@ def explain_isolated(users: Vectors, count: int = EXPLAINED_USERS) -> DataFrame:
     """The most isolated users, each with the feature that adds most to the squared distances to their neighbors."""
     scores = scores_of(nearest_neighbors(users, users, NEIGHBORS), F.collect_list("neighbor").alias("listed"))
     order = [to_places("avg_distance", TIE_PLACES).desc(), "user_id"]
-    top = first_rows(scores.where("avg_distance IS NOT NULL"), order, count, "isolation_rank")
+    top = checkpoint(first_rows(scores.where("avg_distance IS NOT NULL"), order, count, "isolation_rank"))
     keys = ["isolation_rank", "user_id", "avg_distance"]
     # Six rows for each of the few top users: their own and their neighbors'.
     wanted = F.broadcast(top.select(*keys, F.explode("listed").alias("listed")))

@@ -10,7 +10,7 @@ from tarnflow.operators.components import connected_components
 from tarnflow.operators.joins import Lookup
 from tarnflow.operators.neighbors import nearest_neighbors
 from tarnflow.operators.vectors import Vectors
-from tarnflow.session import checkpoint, checkpoint_measured
+from tarnflow.session import checkpoint
 
 NEIGHBORS = 5
 SHOWN_PLACES = 4
@@ -34,6 +34,10 @@ def as_lists(neighbors: DataFrame) -> DataFrame:
     return neighbors.selectExpr("user_id", "rank + 1 AS neighbor_rank", "neighbor AS neighbor_user", "distance")
 
 
+def with_shown_distances(lists: DataFrame) -> DataFrame:
+    return lists.withColumn("distance", F.round("distance", SHOWN_PLACES))
+
+
 def with_nearest_neighbor(vectors: Vectors) -> DataFrame:
     """Each row, less its vector, with the closest other row and the distance to it; null for a lone row."""
     own = [name for name in vectors.rows.columns if name not in (vectors.key, "vector")]
@@ -57,11 +61,11 @@ def answer_requests(requests: DataFrame, users: Vectors) -> DataFrame:
     """
     length = F.least(F.coalesce("k", F.lit(NEIGHBORS)), F.lit(users.count)).cast("int")
     requests = requests.select("request_id", "user_id", length.alias("k")).where("k >= 1 AND user_id IS NOT NULL")
-    longest = requests.groupBy("user_id").agg((F.max("k") - 1).alias("k"))
-    asked, measured = checkpoint_measured(users.rows.join(longest, "user_id"), count=F.count("*"), k=or_zero(F.max("k")))
-    lists = as_lists(nearest_neighbors(replace(users, rows=asked, count=measured["count"]), users, measured["k"]))
+    asked = users.matching(requests.groupBy("user_id").agg((F.max("k") - 1).alias("k")))
+    [longest] = asked.rows.agg(or_zero(F.max("k"))).first()
+    lists = with_shown_distances(as_lists(nearest_neighbors(asked, users, longest)))
     slots = requests.select("request_id", "user_id", F.explode(F.sequence(F.lit(1), "k")).alias("neighbor_rank"))
-    return Lookup(lists.withColumn("distance", F.round("distance", SHOWN_PLACES)), "user_id", "neighbor_rank").join(slots)
+    return Lookup(lists, "user_id", "neighbor_rank").join(slots)
 
 
 def neighbor_groups(lists: DataFrame) -> DataFrame:

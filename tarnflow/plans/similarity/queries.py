@@ -2,13 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarnflow.operators.neighbors import nearest_neighbors
 from tarnflow.operators.pca import principal_components
 from tarnflow.plans.inputs import read_requests, read_users
 from tarnflow.plans.layers import Layers
 from tarnflow.plans.similarity import isolation, lists, tiers
 from tarnflow.plans.similarity.report import analyze_similarity, sample_lists
-from tarnflow.session import checkpoint
 
 
 def user_similarity_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,8 +21,7 @@ def similarity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_user_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The neighbor lists of the three users that the similarity report shows."""
-    users = read_users(spark, data_dir)
-    return sample_lists(checkpoint(nearest_neighbors(users, users, lists.NEIGHBORS)))
+    return sample_lists(read_users(spark, data_dir))
 
 
 def knn_self_join(spark: SparkSession, data_dir: str) -> DataFrame:

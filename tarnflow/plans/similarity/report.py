@@ -1,4 +1,4 @@
-"""The whole similarity report, from a single neighbor search."""
+"""The whole similarity report."""
 
 import logging
 
@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnflow.operators.neighbors import nearest_neighbors
-from tarnflow.operators.ordering import pick_by_position, sort_report
+from tarnflow.operators.ordering import pick_by_position
 from tarnflow.operators.pca import principal_components
 from tarnflow.operators.vectors import Vectors
-from tarnflow.plans.similarity.isolation import scores_of, summarize_scores
-from tarnflow.plans.similarity.lists import NEIGHBORS, SHOWN_PLACES, as_lists
-from tarnflow.session import checkpoint, show_report
+from tarnflow.plans.similarity.isolation import isolation_scores, summarize_scores
+from tarnflow.plans.similarity.lists import NEIGHBORS, as_lists, with_shown_distances
+from tarnflow.session import checkpoint, concurrently
 from tarnflow.sources.lake import Table
 
 log = logging.getLogger(__name__)
@@ -20,21 +20,25 @@ SAMPLE_POSITIONS = (0, 10, 25)
 
 
 def analyze_similarity(users: Vectors, user_map: Table) -> DataFrame:
-    """Show three users' neighbors, store every user's place on a flat map, and return the one-row summary."""
-    neighbors = checkpoint(nearest_neighbors(users, users, NEIGHBORS))
-    samples = sort_report(sample_lists(neighbors), "position", "neighbor_rank")
-    show_report(log, "neighbors of the sample users", samples, len(SAMPLE_POSITIONS) * NEIGHBORS)
+    """Log three users' neighbors, store every user's place on a flat map, and return the one-row summary."""
 
-    components = principal_components(users)
-    user_map.replace(components.project(users))
-    log.info("wrote %s; its axes explain these shares of variance: %s", user_map.name, components.variance_ratios)
+    def summarize() -> DataFrame:
+        return checkpoint(summarize_scores(isolation_scores(users)))
 
-    summary = summarize_scores(scores_of(neighbors))
+    def log_samples() -> None:
+        for user, rank, neighbor, distance in sorted(sample_lists(users).collect()):
+            log.info("neighbor %d of sample user %s: %s at %s", rank, user, neighbor, distance)
+
+    def store_map() -> None:
+        components = principal_components(users)
+        user_map.replace(components.project(users))
+        log.info("wrote %s; its axes explain these shares of variance: %s", user_map.name, components.variance_ratios)
+
+    summary, *_ = concurrently(users.spark, lambda step: step(), [summarize, log_samples, store_map])
     return summary.select("user_count", F.lit(len(users.features)).alias("feature_count"), *summary.columns[1:])
 
 
-def sample_lists(neighbors: DataFrame) -> DataFrame:
+def sample_lists(users: Vectors) -> DataFrame:
     """The five nearest users, self included, of the users at ``SAMPLE_POSITIONS`` in id order."""
-    chosen = pick_by_position(neighbors.where("rank = 0").select("user_id"), "user_id", SAMPLE_POSITIONS)
-    lists = as_lists(neighbors.where(F.col("rank") < NEIGHBORS)).join(F.broadcast(chosen), "user_id")
-    return lists.withColumn("distance", F.round("distance", SHOWN_PLACES))
+    chosen = pick_by_position(users.rows.select("user_id"), "user_id", SAMPLE_POSITIONS)
+    return with_shown_distances(as_lists(nearest_neighbors(users.matching(F.broadcast(chosen)), users, NEIGHBORS - 1)))

@@ -1,3 +1,3 @@
-SELECT * REPLACE (round(distance, 4) AS distance), (dense_rank() OVER (ORDER BY user_id) - 1)::INTEGER AS position
+SELECT * REPLACE (round(distance, 4) AS distance)
 FROM (${knn_self_join})
-QUALIFY position IN (0, 10, 25)
+QUALIFY dense_rank() OVER (ORDER BY user_id) - 1 IN (0, 10, 25)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType, TimestampNTZType
 
-from tarnflow.functions.quoting import quote_name
+from tarnflow.functions.literals import quote_name
 
 _READ_OPTIONS = {"numPartitions": "8", "fetchsize": "10000", "preferTimestampNTZ": "true", "readOnly": "true"}
 # The class of SQL states for a statement that names something unknown or forbidden.

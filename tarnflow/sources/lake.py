@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tarnflow.functions.quoting import quote_name, quote_text
+from tarnflow.functions.literals import quote_name, quote_text
 from tarnflow.session import concurrently, shared_folder, unique_name
 
 LOAD = "lake_load"

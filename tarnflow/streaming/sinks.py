@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from tarnflow.functions.quoting import quote_name
+from tarnflow.functions.literals import quote_name
 from tarnflow.session import apply_defaults
 from tarnflow.sources.lake import LOAD, Lake, LoadConflict, LoadTable, Table
 

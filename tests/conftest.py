@@ -11,6 +11,9 @@ from tests.shop import odd_tables, write_folder
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
+    # The tests run many short jobs, which finish before the optimizing compiler would pay off.
+    java_options = ["-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=512m", "-XX:+UseParallelGC"]
+    java_options.append(f"-Dderby.stream.error.file={folder / 'derby.log'}")
     session = build_session(
         "local[8]",
         {
@@ -19,7 +22,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={folder / 'derby.log'}",
+            "spark.driver.extraJavaOptions": " ".join(java_options),
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -4,13 +4,11 @@ import logging
 
 import pytest
 
-from tarnflow.cli import main
-from tarnflow.cli.jobs import JOBS
-from tarnflow.cli.streams import STREAMS
+from tarnflow.cli import COMMANDS, main
 from tarnflow.plans.ingest.sync import SyncRefused
 from tests.compare import assert_same_rows, run_definition
 
-COMMANDS = """
+SCRIPT = """
 sync --source {data} --table bronze_events
 sync-backlog --source {data} --table source_events
 sync-lookback --source {data} --table source_events --hours 24
@@ -64,14 +62,14 @@ def run(spark, lake, odd_folder, tmp_path):
 
 
 def test_all_commands(spark, run, layers, odd_folder, tmp_path, caplog):
-    assert {job.__name__ for job in (*JOBS, *STREAMS)} <= {command.split()[0].replace("-", "_") for command in COMMANDS}
-    for command in COMMANDS:
+    assert {command.split()[0].replace("-", "_") for command in SCRIPT} == set(COMMANDS)
+    for command in SCRIPT:
         run(command)
     assert_same_rows(layers.features.read(), run_definition(odd_folder, "user_features"))
     assert_same_rows(layers.metric("page_performance").read(), run_definition(odd_folder, "page_performance"))
     assert_same_rows(spark.read.parquet(str(tmp_path / "answers")), run_definition(odd_folder, "knn_lookup"))
     assert_same_rows(spark.read.parquet(str(tmp_path / "changes")), run_definition(odd_folder, "tier_changes"))
-    for reported in ("batch size", "of them late", "rows per cluster", "shares of variance", "sample users"):
+    for reported in ("batch size", "of them late", "rows per cluster", "shares of variance", "sample user"):
         assert reported in caplog.text
 
 

@@ -33,7 +33,8 @@ def test_reach_of_each_period(spark, folder):
     gold = run_definition(folder, "gold_events").to_pandas().dropna(subset="ts")
     periods = {("all", None): gold}
     for grain, frequency in {"day": "D", "week": "W-SUN", "month": "M"}.items():
-        periods |= {(grain, span.start_time.date()): rows for span, rows in gold.groupby(gold.ts.dt.to_period(frequency))}
+        for period, events in gold.groupby(gold.ts.dt.to_period(frequency)):
+            periods[grain, period.start_time.date()] = events
     for row in queries.approx_reach_rollup(spark, folder).collect():
         events = periods.pop((row.grain, row.period_start))
         assert row.total_events == len(events)

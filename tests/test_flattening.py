@@ -7,8 +7,8 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tarnflow.functions.digests import row_digest
 from tarnflow.functions.documents import is_object, object_keys
+from tarnflow.functions.hashing import row_digest
 from tarnflow.functions.numbers import rounded_ratio
 from tarnflow.operators.columns import cast_columns, flatten_documents
 
@@ -71,7 +71,7 @@ def test_only_whole_objects_are_documents(spark):
 
 def test_a_damaged_document_neither_spoils_nor_is_mended_by_the_next(spark):
     texts = damaged_documents()[:150]
-    pairs = spark.createDataFrame([(a, b, a, b) for a in texts for b in texts], "x string, y string, a string, b string")
+    pairs = spark.createDataFrame([(a, b, a, b) for a in texts for b in texts], ["x", "y", "a", "b"])
     for row in flatten_documents(pairs, {"a": {"key": "string"}, "b": {"key": "string"}}).collect():
         assert [row.a_key, row.b_key] == [(as_object(text) or {}).get("key") for text in (row.x, row.y)], row
 

@@ -115,7 +115,8 @@ def test_the_estimated_summary_is_close(monkeypatch, shop_users):
 def test_principal_components_match_a_singular_value_decomposition(spark, monkeypatch):
     monkeypatch.setattr(vectors, "COLLECTED_PARTIALS", 2)
     random = np.random.default_rng(4)
-    users = vectors_of(spark, np.column_stack([random.normal(size=(400, 6)) @ random.normal(size=(6, 6)), np.ones(400)]))
+    correlated = random.normal(size=(400, 6)) @ random.normal(size=(6, 6))
+    users = vectors_of(spark, np.column_stack([correlated, np.ones(400)]))
     points = keys_and_points(users)[1]
     _, spreads, directions = np.linalg.svd(points, full_matrices=False)
     signed = np.array([direction * np.sign(max(direction, key=abs)) for direction in directions[:2]])

@@ -9,6 +9,7 @@ from tarnflow.operators.kmeans import fit_kmeans, refit_kmeans
 from tarnflow.plans.segments import queries
 from tarnflow.plans.segments.clusters import members
 from tarnflow.plans.segments.quality import compare_cluster_counts, silhouettes, stability
+from tarnflow.plans.segments.upkeep import assign_segments, refit_segments
 from tests.brute_force import assert_good_clustering, distances, inertia, keys_and_points, lloyd, means
 from tests.compare import assert_same_rows, run_definition, run_sql
 from tests.shop import at, event, vectors_of, write_folder
@@ -29,8 +30,7 @@ def by_key(rows):
 
 
 def blobs(sizes):
-    random = np.random.default_rng(6)
-    return np.vstack([random.normal(20 * corner, size=(size, len(sizes))) for corner, size in zip(np.eye(len(sizes)), sizes)])
+    return np.random.default_rng(6).normal(20 * np.repeat(np.eye(len(sizes)), sizes, axis=0))
 
 
 @pytest.fixture(scope="module")
@@ -45,9 +45,10 @@ def points(shop):
 
 def test_small_samples_find_blobs_and_a_lone_outlier_however_the_rows_are_partitioned(spark, monkeypatch):
     monkeypatch.setattr(kmeans, "SAMPLE_ROWS", 128)
-    results = []
+    # Only the last point has the fifth feature.
+    cloud, results = np.column_stack([blobs([2000, 900, 500, 101]), np.arange(3501) == 3500]), []
     for partitions in (1, 6):
-        users = vectors_of(spark, blobs([2000, 900, 500, 100, 1]) * [1, 1, 1, 1, 0] + np.eye(3501, 5, -3496), partitions)
+        users = vectors_of(spark, cloud, partitions)
         fit = fit_kmeans(users, 5)
         assert sorted(fit.sizes) == [1, 100, 500, 900, 2000]
         results.append(members(users, fit))
@@ -78,9 +79,10 @@ def test_a_refit_keeps_an_empty_cluster_in_place(spark):
 
 
 def test_clear_clusters_are_stable_and_arbitrary_ones_are_not(spark):
-    clear, arbitrary = vectors_of(spark, blobs([80, 60, 40])), vectors_of(spark, np.random.default_rng(7).normal(size=(200, 8)))
+    sizes, noise = [80, 60, 40], np.random.default_rng(7).normal(size=(200, 8))
+    clear, arbitrary = vectors_of(spark, blobs(sizes)), vectors_of(spark, noise)
     recovered = by_key(stability(clear, fit_kmeans(clear, 3), refits=3))
-    assert recovered.to_numpy().tolist() == [[cluster, size, 3, 1, 1, 3, 0] for cluster, size in enumerate([80, 60, 40])]
+    assert recovered.to_numpy().tolist() == [[cluster, size, 3, 1, 1, 3, 0] for cluster, size in enumerate(sizes)]
     assert by_key(stability(arbitrary, fit_kmeans(arbitrary, 3), refits=3)).mean_overlap.max() < 0.75
 
 
@@ -89,7 +91,8 @@ def test_clusters_of_many_users(spark, data_root):
     result = by_key(queries.kmeans_clusters(spark, data_root / "sf0.1"))
     clusters = result.cluster.to_numpy()
     assert_good_clustering(points, clusters, 5, 1.07)
-    np.testing.assert_allclose(result.center_distance, np.linalg.norm(points - means(points, clusters)[clusters], axis=1), atol=1e-9)
+    gaps = np.linalg.norm(points - means(points, clusters)[clusters], axis=1)
+    np.testing.assert_allclose(result.center_distance, gaps, atol=1e-9)
 
 
 def test_the_export_holds_clusters_and_nearest_neighbors(spark, shop, points):
@@ -114,7 +117,8 @@ def test_profiles_and_sizes_describe_the_clusters(spark, shop, points):
     names = run_definition(shop, "user_features").column_names[1:]
     profiles = queries.cluster_profiles(spark, shop).toPandas().pivot(index="cluster", columns="feature")
     clusters = distances(points, profiles.mean_z[names].to_numpy()).argmin(axis=1)
-    np.testing.assert_allclose(profiles.mean_value[names], means(features(shop, "user_features")[1], clusters), atol=1e-9)
+    unscaled = features(shop, "user_features")[1]
+    np.testing.assert_allclose(profiles.mean_value[names], means(unscaled, clusters), atol=1e-9)
     assert profiles.users.total_events.tolist() == np.bincount(clusters).tolist()
     assert by_key(queries.cluster_sizes(spark, shop)).users.tolist() == np.bincount(clusters).tolist()
 
@@ -175,6 +179,15 @@ def test_users_after_a_sync_are_placed_by_the_stored_model_or_a_warm_refit(spark
     assert refitted.cluster.tolist() == lloyd(fresh, means(fresh[is_old], refitted.previous_cluster[is_old])).tolist()
 
 
+def test_a_refit_stores_its_model_and_keeps_cluster_numbers_with_gaps(spark, layers):
+    table = spark.createDataFrame([(f"u{x:02}", x) for x in (0, 1, 2, 10, 11, 12)], "user_id string, x int")
+    layers.segments.replace(spark.createDataFrame([("u00", 4), ("u02", 1), ("u12", 1)], "user_id string, cluster int"))
+    stored = layers.segment_model, layers.segments
+    assert by_key(refit_segments(table, *stored)).cluster.tolist() == [4, 4, 4, 1, 1, 1]
+    placed = by_key(assign_segments(table, *stored))
+    assert placed.cluster.tolist() == placed.previous_cluster.tolist() == [4, 4, 4, 1, 1, 1]
+
+
 def test_without_earlier_users_there_are_no_segments(spark, tmp_path):
     folder = write_folder(tmp_path, {"source_events": [event(1, at(days=1))]})
     assert queries.cluster_assign_after_sync(spark, folder).collect() == [("ann", None, None, None)]

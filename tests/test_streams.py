@@ -62,7 +62,8 @@ def test_streams_of_bronze(run_roughly, live, odd_folder, job, table, definition
 
 def test_features_also_follow_the_run_date(run_roughly, live, odd_folder):
     run_dates = iter([date(2024, 1, 20), date(2024, 1, 21), SNAPSHOT_DATE, SNAPSHOT_DATE])
-    run_roughly("bronze_events", lambda stream: track_features(stream, live.user_summaries, live.features, next(run_dates)))
+    tables = live.user_summaries, live.features
+    run_roughly("bronze_events", lambda stream: track_features(stream, *tables, next(run_dates)))
     assert_same_rows(live.features.read(), run_definition(odd_folder, "user_features"))
 
 
@@ -73,8 +74,8 @@ def test_corrections(spark, run_roughly, live, odd_folder):
 
 
 def test_requests(spark, run_roughly, live, odd_folder):
-    features = read_features(spark, odd_folder)
-    run_roughly("neighbor_requests", lambda stream: answer_stream(stream, features, live.searched_features, live.answers))
+    features, tables = read_features(spark, odd_folder), (live.searched_features, live.answers)
+    run_roughly("neighbor_requests", lambda stream: answer_stream(stream, features, *tables))
     assert_same_rows(live.answers.read(), run_definition(odd_folder, "knn_lookup"))
 
 

@@ -74,7 +74,8 @@ def test_a_run_that_is_overtaken_starts_from_the_other_runs_result(spark, lake,
 def test_schema_drift_is_refused_before_anything_is_written(spark, bronze):
     source = frame(spark, SOURCE)
     widened = source.withColumn("app", F.lit("1.0"))
-    for drifted, add_columns in [(widened, False), (source.drop("payload"), True), (widened.withColumn("id", F.lit("5")), True)]:
+    retyped = widened.withColumn("id", F.lit("5"))
+    for drifted, add_columns in [(widened, False), (source.drop("payload"), True), (retyped, True)]:
         with pytest.raises(SyncRefused):
             sync_table(drifted, bronze, add_columns=add_columns)
     assert (bronze.read().columns, ids(bronze.read())) == (source.columns, [1, 2])
@@ -106,12 +107,13 @@ def test_a_live_sync_waits_for_transactions_in_flight(spark, layers):
 
 @pytest.mark.parametrize("stop", [1, 2, 3, 6])
 def test_a_stopped_catch_up_resumes_to_the_same_log(spark, layers, bronze, stop):
-    source = frame(spark, [*SOURCE, event(8, at(hours=30)), event(9, at(hours=30, microseconds=1)), event(10, at(days=9))])
+    backlog = [event(8, at(hours=30)), event(9, at(hours=30, microseconds=1)), event(10, at(days=9))]
+    source = frame(spark, SOURCE + backlog)
     with stopped_at(LoadTable, "attach", stop):
         catch_up(source, bronze, layers.batch_log)
     catch_up(source, bronze, layers.batch_log)
     assert ids(bronze.read()) == [1, 2, 5, 8, 9, 10]
-    assert sorted(map(tuple, layers.batch_log.read().collect())) == [
+    assert sorted(layers.batch_log.read().collect()) == [
         (at(hours=30), 2, at(hours=11), at(hours=30), 4),
         (at(hours=54), 1, at(hours=30), at(hours=30, microseconds=1), 5),
         (at(days=9, hours=6), 1, at(hours=30, microseconds=1), at(days=9), 6),
@@ -125,5 +127,5 @@ def test_a_refused_config_creates_nothing_and_a_rerun_copies_nothing(spark, lake
     )
     for copied in (5, 0):
         report = sync_configured(configs, lambda _schema, _table: frame(spark, SOURCE), lake)
-        assert sorted(map(tuple, report.collect())) == [(1, "synced", copied, NEW["ts"]), (2, "not_timestamp", None, None)]
+        assert sorted(report.collect()) == [(1, "synced", copied, NEW["ts"]), (2, "not_timestamp", None, None)]
     assert not spark.catalog.databaseExists(f"{lake.prefix}bad")
