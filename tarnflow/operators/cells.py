@@ -86,13 +86,13 @@ class Cells:
 
 
 def split_into_cells(rows: DataFrame, count: int, cell_rows: int) -> tuple[DataFrame, Cells]:
-    """Give each of about ``count`` rows the ``cell`` of its vector, aiming at ``cell_rows`` rows in each.
+    """Give each of at most ``count`` rows the ``cell`` of its vector, aiming at ``cell_rows`` rows in each.
 
     The cuts come from a sample of bounded size. They only affect speed: the boxes are measured on all rows.
     """
-    wanted = SAMPLE_PER_CELL * min(count / cell_rows, MAX_CELLS)
-    sample = rows.select("vector").orderBy(random_share("vector")).limit(int(wanted) + 1).toArrow()
-    cuts = Cuts.from_sample(to_matrix(sample["vector"]))
+    share = SAMPLE_PER_CELL / max(cell_rows, count / MAX_CELLS)
+    sample = rows.where(random_share(*rows.columns) < share).select("vector").toArrow()["vector"]
+    cuts = Cuts.from_sample(to_matrix(sample) if len(sample) else np.empty((0, 0)))
     placed = checkpoint(rows.withColumn("cell", cuts.cell_of("vector")))
 
     extents = (

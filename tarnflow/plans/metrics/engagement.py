@@ -5,9 +5,16 @@ from itertools import combinations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarnflow.functions.numbers import money_ratio, money_sum, or_zero
+from tarnflow.functions.numbers import money_ratio, or_zero
 from tarnflow.operators.versions import most_frequent
-from tarnflow.plans.metrics.measures import VISITOR_COLUMNS, purchase_events, visitor_counts
+from tarnflow.plans.metrics.measures import (
+    ADDITIVE,
+    VISITOR_COLUMNS,
+    additive_measures,
+    purchase_events,
+    sums_of,
+    visitor_counts,
+)
 
 ACTIVITY_WINDOWS = (1, 7, 30)
 CUBE_DIMENSIONS = {"user_attributes_tier": "tier", "payload_device_type": "device", "metadata_ab_variant": "variant"}
@@ -18,25 +25,20 @@ def session_engagement_by_device(gold: DataFrame) -> DataFrame:
     by_device = (
         gold.where("metadata_session_id IS NOT NULL")
         .groupBy("metadata_session_id", "payload_device_type")
-        .agg(
-            F.count("*").alias("events"),
-            purchase_events(),
-            F.sum("payload_duration_ms").alias("duration"),
-            money_sum("payload_value").alias("value"),
-        )
+        .agg(*additive_measures(), purchase_events())
     )
     sessions = by_device.groupBy("metadata_session_id").agg(
-        most_frequent(F.col("payload_device_type"), F.col("events")).alias("device"),
-        *[F.sum(name).alias(name) for name in ("events", "purchase_events", "duration", "value")],
+        most_frequent(F.col("payload_device_type"), F.col("total_events")).alias("device"),
+        *sums_of(*ADDITIVE, "purchase_events"),
     )
     count = F.count("*")
     return sessions.groupBy("device").agg(
         count.alias("sessions"),
-        F.count_if(F.col("events") == 1).alias("single_event_sessions"),
+        F.count_if(F.col("total_events") == 1).alias("single_event_sessions"),
         F.count_if(F.col("purchase_events") > 0).alias("purchase_sessions"),
-        (F.sum("events") / count).alias("avg_events"),
-        (or_zero(F.sum("duration")) / count).alias("avg_duration_ms"),
-        money_ratio(or_zero(F.sum("value")), count).alias("avg_value"),
+        (F.sum("total_events") / count).alias("avg_events"),
+        (or_zero(F.sum("total_duration_ms")) / count).alias("avg_duration_ms"),
+        money_ratio(or_zero(F.sum("total_value")), count).alias("avg_value"),
     )
 
 
@@ -89,23 +91,16 @@ def metrics_cube(gold: DataFrame) -> DataFrame:
         gold.withColumnsRenamed(CUBE_DIMENSIONS)
         .unpivot([*dimensions, "payload_value", "payload_duration_ms"], list(VISITOR_COLUMNS), *visitor)
         .groupBy(*visitor, *dimensions)
-        .agg(
-            F.count("*").alias("events"),
-            money_sum("payload_value").alias("value"),
-            F.sum("payload_duration_ms").alias("duration"),
-            F.count("payload_duration_ms").alias("timed"),
-        )
+        .agg(*additive_measures())
     )
-    sums = ("events", "value", "duration", "timed")
     subsets = [[*visitor, *subset] for size in range(len(dimensions) + 1) for subset in combinations(dimensions, size)]
-    cube = cells.groupingSets(subsets, *visitor, *dimensions).agg(
-        F.grouping_id().cast("int").alias("rolled_up"), *[F.sum(name).alias(name) for name in sums]
-    )
+    rolled_up = F.grouping_id().cast("int").alias("rolled_up")
+    cube = cells.groupingSets(subsets, *visitor, *dimensions).agg(rolled_up, *sums_of(*ADDITIVE))
     # Each event is in a user's row, perhaps the null user's, and again in a session's.
-    events, value, duration, timed = (F.sum(F.when(F.col("kind") == "user_id", F.col(name))) for name in sums)
+    totals = {name: F.sum(F.when(F.col("kind") == "user_id", F.col(name))) for name in ADDITIVE}
     return cube.groupBy("rolled_up", *dimensions).agg(
-        events.alias("total_events"),
+        totals["total_events"].alias("total_events"),
         *visitor_counts(),
-        value.alias("total_value"),
-        F.try_divide(duration, timed).alias("avg_duration_ms"),
+        totals["total_value"].alias("total_value"),
+        F.try_divide(totals["total_duration_ms"], totals["timed_events"]).alias("avg_duration_ms"),
     )

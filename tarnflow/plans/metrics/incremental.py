@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarnflow.functions.numbers import money_sum, rounded_ratio
+from tarnflow.functions.numbers import rounded_ratio
 from tarnflow.operators.joins import join_with_nulls
-from tarnflow.plans.metrics.measures import total_events, visitor_counts, visitors
+from tarnflow.plans.metrics.measures import ADDITIVE, additive_measures, sums_of, visitor_counts, visits
 from tarnflow.sources.lake import LoadTable, Table
 
 
@@ -19,17 +19,17 @@ def update_page_metrics(gold: LoadTable, totals: Table, known_visitors: LoadTabl
     if backlog.is_empty:
         return
     events = backlog.read().withColumnRenamed("payload_page", "page")
-    seen = visitors(events, ["page"])
+    seen = visits(events, ["page"]).distinct()
     if backlog.needs_rebuild:
         known_visitors.replace(seen, backlog.until)
     elif known_visitors.last_load() < backlog.until:
         known_visitors.append(join_with_nulls(seen, known_visitors.read(), tuple(seen.columns), "anti"), backlog.until)
 
     newcomers = known_visitors.read(backlog.after).groupBy("page").agg(*visitor_counts())
-    parts = _sums(events).unionByName(newcomers, allowMissingColumns=True)
+    parts = events.groupBy("page").agg(*additive_measures()).unionByName(newcomers, allowMissingColumns=True)
     if not backlog.needs_rebuild:
         parts = parts.unionByName(totals.read())
-    merged = parts.groupBy("page").agg(*[F.sum(name).alias(name) for name in parts.columns if name != "page"])
+    merged = parts.groupBy("page").agg(*sums_of(*ADDITIVE, "unique_users", "unique_sessions"))
     totals.replace(merged.fillna(0, ["unique_users", "unique_sessions"]), **backlog.bookmark)
 
 
@@ -40,17 +40,7 @@ def page_metrics(totals: DataFrame) -> DataFrame:
         "total_events",
         "unique_users",
         "unique_sessions",
-        rounded_ratio(F.col("total_value_generated"), F.col("valued_events")).alias("avg_event_value"),
+        rounded_ratio(F.col("total_value"), F.col("valued_events")).alias("avg_event_value"),
         rounded_ratio(F.col("total_duration_ms"), F.col("timed_events")).alias("avg_duration_ms"),
-        "total_value_generated",
-    )
-
-
-def _sums(events: DataFrame) -> DataFrame:
-    return events.groupBy("page").agg(
-        total_events(),
-        money_sum("payload_value").alias("total_value_generated"),
-        F.count("payload_value").alias("valued_events"),
-        F.sum("payload_duration_ms").alias("total_duration_ms"),
-        F.count("payload_duration_ms").alias("timed_events"),
+        F.col("total_value").alias("total_value_generated"),
     )

@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from tarnflow.events import COHORT_LABELS, COHORT_LAST_DAYS
 from tarnflow.functions.categories import bucket_label
+from tarnflow.functions.numbers import money_sum
 
 # The gold columns behind reach, value and duration.
 VISITOR_COLUMNS = ("user_id", "metadata_session_id")
 MEASURE_COLUMNS = (*VISITOR_COLUMNS, "payload_value", "payload_duration_ms")
 
+ADDITIVE = ("total_events", "total_value", "valued_events", "total_duration_ms", "timed_events")
+
 
 def total_events() -> Column:
     return F.count("*").alias("total_events")
@@ -30,18 +33,33 @@ def purchase_events() -> Column:
     return F.count_if(F.col("event_type") == "purchase").alias("purchase_events")
 
 
+def additive_measures() -> list[Column]:
+    """Counts and sums that can be added up again over coarser groups, under the names in ``ADDITIVE``."""
+    return [
+        total_events(),
+        money_sum("payload_value").alias("total_value"),
+        F.count("payload_value").alias("valued_events"),
+        F.sum("payload_duration_ms").alias("total_duration_ms"),
+        F.count("payload_duration_ms").alias("timed_events"),
+    ]
+
+
+def sums_of(*columns: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in columns]
+
+
 def with_age_cohort(gold: DataFrame) -> DataFrame:
     """Label each event by its account's age at the time. Events without an age are dropped."""
     age = F.col("user_attributes_signup_days_ago")
     return gold.where(age.isNotNull()).withColumn("user_age_cohort", bucket_label(age, COHORT_LAST_DAYS, COHORT_LABELS))
 
 
-def visitors(gold: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per group and ``visitor``, a user or session seen in it: the state of an exact distinct count."""
-    return gold.unpivot(list(keys), list(VISITOR_COLUMNS), "kind", "visitor").where("visitor IS NOT NULL").distinct()
+def visits(gold: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each event's group with its user, and again with its session, as a ``visitor`` of that ``kind``."""
+    return gold.unpivot(list(keys), list(VISITOR_COLUMNS), "kind", "visitor").where("visitor IS NOT NULL")
 
 
 def visitor_counts() -> list[Column]:
-    """The distinct counts, as aggregates over the rows of :func:`visitors`."""
+    """The distinct counts, as aggregates over distinct :func:`visits`."""
     user, session = (F.count(F.when(F.col("kind") == column, F.col("visitor"))) for column in VISITOR_COLUMNS)
     return [user.alias("unique_users"), session.alias("unique_sessions")]

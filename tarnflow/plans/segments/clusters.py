@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnflow.functions.literals import constant_array
-from tarnflow.functions.numbers import money_sum, or_zero
+from tarnflow.functions.numbers import or_zero
 from tarnflow.operators.joins import Lookup
 from tarnflow.operators.kmeans import Clustering, center_distances, fit_kmeans, nearest_center
 from tarnflow.operators.vectors import Vectors, standardize_vectors
-from tarnflow.plans.metrics.measures import purchase_events, total_events, unique_sessions
+from tarnflow.plans.metrics.measures import VISITOR_COLUMNS, additive_measures, purchase_events, unique_sessions
 from tarnflow.plans.similarity.lists import with_nearest_neighbor
-from tarnflow.session import small_table
+from tarnflow.session import checkpoint, small_table
 from tarnflow.sources.lake import Table
 
 log = logging.getLogger(__name__)
@@ -67,16 +67,17 @@ def profiles(users: Vectors, segments: Clustering) -> DataFrame:
 def business_metrics(gold: DataFrame, users: Vectors, segments: Clustering) -> DataFrame:
     """Events, sessions, purchases and value of the users nearest to each segment's center."""
     clusters = Lookup(users.rows.select("user_id", nearest_center(segments.centers).alias("cluster")), "user_id")
+    visits = gold.where("user_id IS NOT NULL").groupBy(*VISITOR_COLUMNS).agg(*additive_measures(), purchase_events())
     return (
-        clusters.join(gold.where("user_id IS NOT NULL"))
+        clusters.join(checkpoint(visits))
         .groupBy("cluster")
         .agg(
             constant_array(segments.centers, "array<double>")[F.col("cluster")].alias("center"),
             F.count_distinct("user_id").alias("users"),
-            total_events(),
+            F.sum("total_events").alias("total_events"),
             unique_sessions(),
-            purchase_events(),
-            or_zero(money_sum("payload_value")).alias("total_value"),
-            F.avg("payload_duration_ms").alias("avg_duration_ms"),
+            F.sum("purchase_events").alias("purchase_events"),
+            or_zero(F.sum("total_value")).alias("total_value"),
+            F.try_divide(F.sum("total_duration_ms"), F.sum("timed_events")).alias("avg_duration_ms"),
         )
     )

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tarnflow.functions.numbers import money_sum, or_zero, rounded_mean, rounded_money_mean
 from tarnflow.functions.timestamps import hour_start
+from tarnflow.operators.versions import first_copies
 from tarnflow.plans.gold.build import flatten_events
-from tarnflow.plans.metrics.measures import VISITOR_COLUMNS, purchase_events, total_events, visitor_counts, visitors
+from tarnflow.plans.metrics.measures import VISITOR_COLUMNS, purchase_events, total_events, visitor_counts, visits
 from tarnflow.streaming.sinks import KeyedTable, upsert_stream
 
 _AMOUNTS = ("event_type", "payload_value", "payload_duration_ms")
@@ -23,7 +24,7 @@ def track_variants(bronze: DataFrame, table: KeyedTable) -> None:
     sessions through once, one state entry each, and the aggregate counts those beside the events.
     """
     keys = ["metadata_ab_variant", "event_type"]
-    first_visits = visitors(flatten_events(bronze, [*keys, *VISITOR_COLUMNS]), keys)
+    first_visits = first_copies(visits(flatten_events(bronze, [*keys, *VISITOR_COLUMNS]), keys))
     events = flatten_events(bronze, ["metadata_ab_variant", *_AMOUNTS])
     performance = (
         events.unionByName(first_visits, allowMissingColumns=True)

@@ -54,6 +54,14 @@ def test_lists_stay_exact_when_cells_are_too_few_and_crowded(monkeypatch, crowd)
     assert_same_rows(nearest_neighbors(crowd, crowd, 3), expected)
 
 
+def test_equal_vectors_all_list_the_first_of_them(spark, monkeypatch):
+    take_route(monkeypatch, "cells")
+    monkeypatch.setattr(neighbors, "CELL_ROWS", 10**6)
+    users = vectors_of(spark, np.ones((200, 2)))
+    listed = with_nearest_neighbor(users).groupBy("nearest_neighbor_1", "nn_distance_1").count()
+    assert sorted(listed.collect()) == [("u000000", 0.0, 199), ("u000001", 0.0, 1)]
+
+
 @pytest.mark.parametrize("route", ["tiles", "cells"])
 @pytest.mark.parametrize("name", ["knn_lookup", "lookalike_audience", "knn_tier_prediction"])
 def test_queries_with_unlike_sides_take_any_route(spark, monkeypatch, odd_folder, route, name):
