@@ -6,6 +6,7 @@ from functools import partial
 from tarnflow.cli.options import find_source, open_source
 from tarnflow.cli.reports import deliver
 from tarnflow.plans.daily import layer_totals, refresh_lake
+from tarnflow.plans.features.diagnostics import feature_drift
 from tarnflow.plans.features.table import backfill_features, rebuild_features, update_features, user_vectors
 from tarnflow.plans.gold.build import extend_gold, rebuild_gold
 from tarnflow.plans.gold.corrections import rebuild_daily_gold, restate_days
@@ -156,6 +157,18 @@ def fit_segments(layers: Layers) -> None:
     upkeep.store_segments(layers.features.read(), layers.segment_model, layers.segments)
 
 
+def drift(layers: Layers, output: str | None) -> None:
+    """Compare today's features with those that the stored segments were fitted on."""
+    scaling, _, _ = upkeep.load_model(layers.segment_model)
+    deliver(feature_drift(scaling, user_vectors(layers.features.read())), output)
+
+
+def segment_metrics(layers: Layers, output: str | None) -> None:
+    """Segment the users, and add up each segment's events, sessions, purchases and value."""
+    users = user_vectors(layers.features.read())
+    deliver(clusters.business_metrics(layers.gold.read(), users, clusters.fit_segments(users)), output)
+
+
 def assign_segments(layers: Layers, output: str | None) -> None:
     """Place today's users in the stored segments."""
     deliver(upkeep.assign_segments(layers.features.read(), layers.segment_model, layers.segments), output)

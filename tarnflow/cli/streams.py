@@ -1,4 +1,4 @@
-"""The streams as commands. Each reads the files that have landed since its last run, and stops."""
+"""The streams as commands. Each reads the files that have landed since its last run."""
 
 from datetime import date
 
@@ -11,47 +11,57 @@ from tarnflow.streaming.metrics import track_hours, track_sessions, track_varian
 from tarnflow.streaming.users import answer_stream, track_features
 
 
-def stream_sync(layers: Layers, source: str, table: str, files_per_batch: int | None) -> None:
+def stream_sync(layers: Layers, source: str, table: str, batch_files: int | None, every: str | None) -> None:
     """Append the landed source rows that are later than bronze's mark."""
-    events = stream_table(layers.spark, source, table, EVENT_SCHEMA, files_per_batch)
-    sync_stream(events, layers.bronze.read(), LiveLayers(layers.lake).new_events)
+    events = stream_table(layers.spark, source, table, EVENT_SCHEMA, batch_files)
+    sync_stream(events, layers.bronze.read(), LiveLayers(layers.lake).new_events, every)
 
 
-def stream_gold(layers: Layers, source: str, table: str, files_per_batch: int | None) -> None:
+def stream_gold(layers: Layers, source: str, table: str, batch_files: int | None, every: str | None) -> None:
     """Flatten landed events into gold rows."""
-    events = stream_table(layers.spark, source, table, EVENT_SCHEMA, files_per_batch)
-    flatten_stream(events, LiveLayers(layers.lake).gold)
+    events = stream_table(layers.spark, source, table, EVENT_SCHEMA, batch_files)
+    flatten_stream(events, LiveLayers(layers.lake).gold, every)
 
 
-def stream_distinct(layers: Layers, source: str, table: str, files_per_batch: int | None) -> None:
+def stream_distinct(layers: Layers, source: str, table: str, batch_files: int | None, every: str | None) -> None:
     """Pass on the landed events that are not copies of earlier ones."""
-    events = stream_table(layers.spark, source, table, EVENT_SCHEMA, files_per_batch)
-    deduplicate_stream(events, LiveLayers(layers.lake).distinct_events)
+    events = stream_table(layers.spark, source, table, EVENT_SCHEMA, batch_files)
+    deduplicate_stream(events, LiveLayers(layers.lake).distinct_events, every)
 
 
-def stream_corrections(layers: Layers, source: str, table: str, files_per_batch: int | None) -> None:
+def stream_corrections(layers: Layers, source: str, table: str, batch_files: int | None, every: str | None) -> None:
     """Apply landed corrections to a copy of bronze."""
-    corrections = stream_table(layers.spark, source, table, CORRECTION_SCHEMA, files_per_batch)
-    correct_stream(corrections, layers.bronze.read(), LiveLayers(layers.lake).corrected_events)
+    corrections = stream_table(layers.spark, source, table, CORRECTION_SCHEMA, batch_files)
+    correct_stream(corrections, layers.bronze.read(), LiveLayers(layers.lake).corrected_events, every)
 
 
-def stream_metrics(layers: Layers, source: str, table: str, files_per_batch: int | None) -> None:
-    """Bring the live A/B, hourly and session tables up to date with the landed events."""
-    events, live = stream_table(layers.spark, source, table, EVENT_SCHEMA, files_per_batch), LiveLayers(layers.lake)
-    track_variants(events, live.variants)
-    track_hours(events, live.hours)
-    track_sessions(events, live.sessions)
+def stream_variants(layers: Layers, source: str, table: str, batch_files: int | None, every: str | None) -> None:
+    """Update the live A/B table with the landed events."""
+    events = stream_table(layers.spark, source, table, EVENT_SCHEMA, batch_files)
+    track_variants(events, LiveLayers(layers.lake).variants, every)
+
+
+def stream_hours(layers: Layers, source: str, table: str, batch_files: int | None, every: str | None) -> None:
+    """Update the hourly engagement table with the landed events."""
+    events = stream_table(layers.spark, source, table, EVENT_SCHEMA, batch_files)
+    track_hours(events, LiveLayers(layers.lake).hours, every)
+
+
+def stream_sessions(layers: Layers, source: str, table: str, batch_files: int | None, every: str | None) -> None:
+    """Update the session summaries with the landed events."""
+    events = stream_table(layers.spark, source, table, EVENT_SCHEMA, batch_files)
+    track_sessions(events, LiveLayers(layers.lake).sessions, every)
 
 
 def stream_features(
-    layers: Layers, source: str, table: str, files_per_batch: int | None, run_date: date | None
+    layers: Layers, source: str, table: str, batch_files: int | None, every: str | None, run_date: date | None
 ) -> None:
     """Update the features of the users whose events have landed."""
-    events, live = stream_table(layers.spark, source, table, EVENT_SCHEMA, files_per_batch), LiveLayers(layers.lake)
-    track_features(events, live.user_summaries, live.features, run_date)
+    events, live = stream_table(layers.spark, source, table, EVENT_SCHEMA, batch_files), LiveLayers(layers.lake)
+    track_features(events, live.user_summaries, live.features, run_date, every)
 
 
-def stream_lookup(layers: Layers, source: str, table: str, files_per_batch: int | None) -> None:
+def stream_lookup(layers: Layers, source: str, table: str, batch_files: int | None, every: str | None) -> None:
     """Answer the landed requests for similar users."""
-    requests, live = stream_table(layers.spark, source, table, REQUEST_SCHEMA, files_per_batch), LiveLayers(layers.lake)
-    answer_stream(requests, layers.features.read(), live.searched_features, live.answers)
+    requests, live = stream_table(layers.spark, source, table, REQUEST_SCHEMA, batch_files), LiveLayers(layers.lake)
+    answer_stream(requests, layers.features.read(), live.searched_features, live.answers, every)

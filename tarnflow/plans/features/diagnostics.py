@@ -29,18 +29,16 @@ def flag_coverage(modal_categories: DataFrame) -> DataFrame:
     return counts.withColumns({"user_share": F.col("users") / measured["all_users"], "flag": F.coalesce(*flags)})
 
 
-def feature_drift(before: Vectors, after: Vectors) -> DataFrame:
-    """Each feature's mean and deviation on two dates, and the mean's ``shift`` in earlier deviations."""
+def feature_drift(before: Scaling, after: Vectors) -> DataFrame:
+    """Each feature's mean and deviation earlier and now, and the mean's ``shift`` in earlier deviations."""
 
-    def statistics(scaling: Scaling, position: int) -> tuple[float | None, float | None]:
+    def statistics(scaling: Scaling, feature: str) -> tuple[float | None, float | None]:
+        position = scaling.features.index(feature)
         return (scaling.means[position], scaling.deviations[position]) if scaling.count else (None, None)
 
     drift = small_table(
-        before.spark,
-        [
-            (feature, *statistics(before.scaling, position), *statistics(after.scaling, position))
-            for position, feature in enumerate(before.features)
-        ],
+        after.spark,
+        [(feature, *statistics(before, feature), *statistics(after.scaling, feature)) for feature in after.features],
         "feature string, mean_before double, deviation_before double, mean_after double, deviation_after double",
     )
     return drift.withColumn("shift", F.try_divide(F.col("mean_after") - F.col("mean_before"), "deviation_before"))

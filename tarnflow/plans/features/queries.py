@@ -120,7 +120,7 @@ def one_hot_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's scaling statistics on the day of the last sync and after the next one."""
     before, after = read_features_around_sync(spark, data_dir, LAST_SYNC_DATE)
-    return diagnostics.feature_drift(table.user_vectors(before), table.user_vectors(after))
+    return diagnostics.feature_drift(table.user_vectors(before).scaling, table.user_vectors(after))
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

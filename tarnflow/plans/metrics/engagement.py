@@ -2,7 +2,7 @@
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarnflow.functions.numbers import money_ratio, or_zero
@@ -45,36 +45,36 @@ def session_engagement_by_device(gold: DataFrame) -> DataFrame:
 def rolling_active_users(gold: DataFrame) -> DataFrame:
     """Per day with events: its events, its new users, and the users active in the last 1, 7 and 30 days.
 
-    No user is copied into every window. A user enters a window's count on their first day after a
-    long enough pause, and leaves when the next such pause has lasted the window's length. Running
-    sums of those steps give the exact counts.
+    On any date a user is represented by their latest active day, which stands until their next one.
+    Users whose day stands equally long are counted together, and only those counts are copied to
+    the dates that they cover.
     """
-    day = F.col("event_date")
-    user_days = (
-        gold.where("ts IS NOT NULL")
-        .groupBy("user_id", F.col("ts").cast("date").alias("event_date"))
-        .agg(F.count("*").alias("events"))
-    )
-    # Both windows here have at most one row per calendar day.
-    own_days, all_days = Window.partitionBy("user_id").orderBy(day), Window.orderBy(day)
-    user_days = user_days.withColumns(
-        {"since": F.datediff(day, F.lag(day).over(own_days)), "until": F.datediff(F.lead(day).over(own_days), day)}
+    day, longest = F.col("day"), max(ACTIVITY_WINDOWS)
+    user_days = gold.where("ts IS NOT NULL").groupBy("user_id", F.col("ts").cast("date").alias("day")).count()
+    # However active a user is, the calendar bounds their rows in this window.
+    own_days = Window.partitionBy("user_id").orderBy(day)
+    stands = F.least(F.datediff(F.lead(day).over(own_days), day), F.lit(longest))
+    spans = (
+        user_days.withColumns({"stands": stands, "is_first": F.lag(day).over(own_days).isNull()})
+        .groupBy(day, "stands")
+        .agg(
+            F.sum("count").alias("events"),
+            F.count("user_id").alias("users"),
+            F.count_if(F.isnotnull("user_id") & F.col("is_first")).alias("newcomers"),
+        )
     )
 
-    steps = ["event_date, 'total_events', events", "event_date, 'new_users', bigint(is_user AND since IS NULL)"]
-    for days in ACTIVITY_WINDOWS:
-        steps += [
-            f"event_date, 'active_{days}d', bigint(is_user AND (since < {days}) IS NOT TRUE)",
-            f"event_date + {days}, 'active_{days}d', -bigint(is_user AND (until < {days}) IS NOT TRUE)",
-        ]
-    active = [f"active_{days}d" for days in ACTIVITY_WINDOWS]
-    counters = ["total_events", "new_users", *active]
+    def within(days: int, column: str) -> Column:
+        return F.sum(F.when(F.col("days_ago") < days, F.col(column)))
+
     return (
-        user_days.withColumn("is_user", F.isnotnull("user_id"))
-        .selectExpr(f"stack({len(steps)}, {', '.join(steps)}) AS (event_date, counter, step)")
-        .groupBy(day)
-        .agg(*[F.sum(F.when(F.col("counter") == name, F.col("step"))).alias(name) for name in counters])
-        .withColumns({name: F.sum(name).over(all_days) for name in active})
+        spans.withColumn("days_ago", F.explode(F.sequence(F.lit(0), F.col("stands") - 1)))
+        .groupBy(F.date_add(day, F.col("days_ago")).alias("event_date"))
+        .agg(
+            within(1, "events").alias("total_events"),
+            within(1, "newcomers").alias("new_users"),
+            *[within(days, "users").alias(f"active_{days}d") for days in ACTIVITY_WINDOWS],
+        )
         .where("total_events > 0")
     )
 

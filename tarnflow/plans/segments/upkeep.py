@@ -32,9 +32,9 @@ def store_segments(features: DataFrame, model: Table, membership: Table) -> None
 
 def assign_segments(features: DataFrame, model: Table, membership: Table) -> DataFrame:
     """Place users at the nearest stored center, under the stored scaling, beside their ``previous_cluster``."""
-    *scaling, numbers, centers = model.read().first()
-    users = user_vectors(features, Scaling(*scaling))
-    gaps = center_distances(np.array(centers)) if centers else constant_array([], "double")
+    scaling, numbers, centers = load_model(model)
+    users = user_vectors(features, scaling)
+    gaps = center_distances(centers) if numbers else constant_array([], "double")
     options = F.zip_with(
         "gaps",
         constant_array(numbers, "int"),
@@ -71,6 +71,12 @@ def refit_segments(features: DataFrame, model: Table, membership: Table) -> Data
     return moves
 
 
+def load_model(model: Table) -> tuple[Scaling, list[int], np.ndarray]:
+    """The stored scaling, and the clusters' numbers and centers."""
+    *scaling, numbers, centers = model.read().first()
+    return Scaling(*scaling), numbers, np.array(centers)
+
+
 def _store_model(model: Table, scaling: Scaling, numbers: Sequence[int], centers: np.ndarray) -> None:
     record = (scaling.features, scaling.means, scaling.deviations, scaling.count, list(numbers), centers.tolist())
     model.replace(small_table(model.spark, [record], _MODEL_COLUMNS))

@@ -1 +1,4 @@
-"""Structured Streaming jobs that keep lake tables current as files land."""
+"""Structured Streaming jobs that keep lake tables current as files land.
+
+A job reads what has landed and returns, or keeps running if it is given an interval as ``every``.
+"""

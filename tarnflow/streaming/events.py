@@ -12,12 +12,12 @@ from tarnflow.plans.ingest.repair import corrections_in_force, restate
 from tarnflow.plans.ingest.sync import mark_of, rows_after
 from tarnflow.session import checkpoint
 from tarnflow.sources.lake import LoadTable
-from tarnflow.streaming.sinks import StreamTable, append_stream, drain
+from tarnflow.streaming.sinks import StreamTable, append_stream, run_stream
 
 log = logging.getLogger(__name__)
 
 
-def sync_stream(source: DataFrame, bronze: DataFrame, target: StreamTable) -> int:
+def sync_stream(source: DataFrame, bronze: DataFrame, target: StreamTable, every: str | None = None) -> int:
     """Append the landed rows that are later than bronze's mark, and return their number.
 
     The mark is taken when the target is created, and kept with it. If it moved between batches, a
@@ -25,22 +25,22 @@ def sync_stream(source: DataFrame, bronze: DataFrame, target: StreamTable) -> in
     """
     if not target.exists():
         target.create(source.schema, start_mark=mark_of(bronze))
-    count = append_stream(rows_after(source, "ts", target.properties()["start_mark"]), target)
+    count = append_stream(rows_after(source, "ts", target.properties()["start_mark"]), target, every)
     log.info("appended %d rows to %s", count, target.name)
     return count
 
 
-def flatten_stream(bronze: DataFrame, gold: StreamTable) -> int:
+def flatten_stream(bronze: DataFrame, gold: StreamTable, every: str | None = None) -> int:
     """Append a gold row for each landed bronze row. Bad JSON gives nulls and never stops the stream."""
-    return append_stream(flatten_events(bronze), gold)
+    return append_stream(flatten_events(bronze), gold, every)
 
 
-def deduplicate_stream(bronze: DataFrame, target: StreamTable) -> int:
+def deduplicate_stream(bronze: DataFrame, target: StreamTable, every: str | None = None) -> int:
     """Append each row unless an equal one has passed, however long ago. Hence there is no watermark."""
-    return append_stream(first_copies(bronze), target)
+    return append_stream(first_copies(bronze), target, every)
 
 
-def correct_stream(corrections: DataFrame, bronze: DataFrame, target: LoadTable) -> None:
+def correct_stream(corrections: DataFrame, bronze: DataFrame, target: LoadTable, every: str | None = None) -> None:
     """Apply corrections as they land to ``target``, which starts as a copy of ``bronze``.
 
     Each row notes the ``correction_id`` in force, and an older correction that comes later is
@@ -56,4 +56,4 @@ def correct_stream(corrections: DataFrame, bronze: DataFrame, target: LoadTable)
         accepted = checkpoint(offered.where("in_force IS NULL OR correction_id >= in_force").drop("in_force"))
         restate(target, Lookup(accepted.select("id"), "id"), accepted)
 
-    drain(corrections, target, apply)
+    run_stream(corrections, target, apply, every)

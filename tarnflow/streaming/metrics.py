@@ -17,7 +17,7 @@ from tarnflow.streaming.sinks import KeyedTable, upsert_stream
 _AMOUNTS = ("event_type", "payload_value", "payload_duration_ms")
 
 
-def track_variants(bronze: DataFrame, table: KeyedTable) -> None:
+def track_variants(bronze: DataFrame, table: KeyedTable, every: str | None = None) -> None:
     """Keep events, exact reach, value and duration per experiment variant and event type.
 
     A stream cannot count distinct values. Instead a first stateful step lets each group's users and
@@ -36,10 +36,10 @@ def track_variants(bronze: DataFrame, table: KeyedTable) -> None:
             rounded_mean("payload_duration_ms").alias("avg_duration_ms"),
         )
     )
-    upsert_stream(performance, table)
+    upsert_stream(performance, table, every)
 
 
-def track_hours(bronze: DataFrame, table: KeyedTable) -> None:
+def track_hours(bronze: DataFrame, table: KeyedTable, every: str | None = None) -> None:
     """Keep events, purchases, value and mean duration per hour and device."""
     hours = (
         flatten_events(bronze.where("ts IS NOT NULL"), ["ts", "payload_device_type", *_AMOUNTS])
@@ -51,10 +51,10 @@ def track_hours(bronze: DataFrame, table: KeyedTable) -> None:
             F.avg("payload_duration_ms").alias("avg_duration_ms"),
         )
     )
-    upsert_stream(hours, table)
+    upsert_stream(hours, table, every)
 
 
-def track_sessions(bronze: DataFrame, table: KeyedTable) -> None:
+def track_sessions(bronze: DataFrame, table: KeyedTable, every: str | None = None) -> None:
     """Keep each session's span, events, duration, value and first page."""
     visit = F.when(F.isnotnull("ts") & F.isnotnull("payload_page"), F.struct("ts", "id", "payload_page"))
     sessions = (
@@ -71,4 +71,4 @@ def track_sessions(bronze: DataFrame, table: KeyedTable) -> None:
             F.min(visit)["payload_page"].alias("entry_page"),
         )
     )
-    upsert_stream(sessions, table)
+    upsert_stream(sessions, table, every)

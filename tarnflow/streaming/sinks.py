@@ -55,8 +55,8 @@ class KeyedTable:
         self.changes = StreamTable(lake, f"{name}_changes")
         self.name, self.home = self._view.name, self._view.home
 
-    def create(self, schema: StructType, **properties: object) -> None:
-        self.changes.create(schema, **properties)
+    def create(self, schema: StructType) -> None:
+        self.changes.create(schema)
         columns, keys = (", ".join(map(quote_name, names)) for names in (schema.fieldNames(), self._keys))
         self._view.spark.sql(
             f"CREATE VIEW IF NOT EXISTS {self.name} AS SELECT {columns} FROM ("
@@ -75,34 +75,42 @@ class KeyedTable:
             self.changes.replace(self.read(), loads[-1], **self.changes.properties())
 
 
-def drain(stream: DataFrame, target: Table | KeyedTable, handle: Callable[[DataFrame, int], object]) -> None:
-    """Pass each micro-batch's new or changed rows and load number to ``handle``, until all landed files are read.
+def run_stream(
+    stream: DataFrame, target: Table | KeyedTable, handle: Callable[[DataFrame, int], object], every: str | None
+) -> None:
+    """Pass each micro-batch's new or changed rows, and its load number, to ``handle``.
 
-    The stream's checkpoint lies with the ``target`` table's files, so the next call resumes from it.
+    The stream ends when all landed files are read. Given an interval such as ``"1 minute"`` as
+    ``every``, it keeps looking for more instead. Its checkpoint lies with the ``target`` table's
+    files, so the next call resumes from it.
     """
     apply_defaults(stream.sparkSession, STREAM_DEFAULTS)
-    query = (
+    writer = (
         stream.writeStream.outputMode("update")
         .foreachBatch(lambda rows, batch_id: handle(rows, batch_id + 1))
         .option("checkpointLocation", f"{target.home}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
     )
+    query = (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-def append_stream(stream: DataFrame, target: StreamTable) -> int:
+def append_stream(stream: DataFrame, target: StreamTable, every: str | None) -> int:
     """Append the stream's rows, and return how many this call has added."""
     target.create(stream.schema)
-    counts = []
-    drain(stream, target, lambda rows, load: counts.append(target.append_once(rows, load)))
-    return sum(counts)
+    added = 0
+
+    def append(rows: DataFrame, load: int) -> None:
+        nonlocal added
+        added += target.append_once(rows, load)
+
+    run_stream(stream, target, append, every)
+    return added
 
 
-def upsert_stream(aggregate: DataFrame, target: KeyedTable) -> None:
+def upsert_stream(aggregate: DataFrame, target: KeyedTable, every: str | None) -> None:
     """Keep ``target`` equal to a streaming aggregate."""
     target.create(aggregate.schema)
-    drain(aggregate, target, target.upsert)
+    run_stream(aggregate, target, target.upsert, every)

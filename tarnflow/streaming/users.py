@@ -20,39 +20,45 @@ from tarnflow.plans.gold.build import flatten_events
 from tarnflow.plans.similarity.lists import answer_requests
 from tarnflow.session import checkpoint
 from tarnflow.sources.lake import Table
-from tarnflow.streaming.sinks import KeyedTable, StreamTable, drain
+from tarnflow.streaming.sinks import KeyedTable, StreamTable, run_stream
 
 
 def track_features(
-    bronze: DataFrame, summaries: KeyedTable, features: KeyedTable, run_date: date | None = None
+    bronze: DataFrame,
+    summaries: KeyedTable,
+    features: KeyedTable,
+    run_date: date | None = None,
+    every: str | None = None,
 ) -> None:
     """Keep each user's features current, with recency counted to ``run_date``, by default today.
 
     The stream's state is one count per user, attribute and value. A batch merges the counts that
     it changed into those users' stored ``summaries``, so its cost does not grow with their history.
     """
-    run_date = run_date or date.today()
     facts = split_into_facts(flatten_events(bronze, FEATURE_INPUTS)).withColumn("seen", F.current_timestamp())
     # All rows of a micro-batch share one timestamp, so a fact is new if it has seen no other.
     counted = count_facts(facts, more=[F.min("seen").alias("first_seen"), F.max("seen").alias("last_seen")])
     changes = fact_summaries(counted, is_new="first_seen = last_seen")
 
     summaries.create(changes.schema)
-    _move_to_date(summaries, features, run_date)
+    _move_to_date(summaries, features, run_date or date.today())
 
     def update(changed: DataFrame, load: int) -> None:
-        merged = merge_summaries(changed)
+        today, merged = run_date or date.today(), merge_summaries(changed)
+        _move_to_date(summaries, features, today)
         if summaries.changes.loads():
             merged = checkpoint(merged)
             earlier = join_with_nulls(summaries.read(), merged.select(*USER), USER, "semi")
             merged = merge_summaries(merged.unionByName(earlier))
         summaries.upsert(merged, load)
-        features.upsert(features_of(summaries.changes.read(load - 1, load), F.lit(run_date)), load)
+        features.upsert(features_of(summaries.changes.read(load - 1, load), F.lit(today)), load)
 
-    drain(changes, features, update)
+    run_stream(changes, features, update, every)
 
 
-def answer_stream(requests: DataFrame, features: DataFrame, searched: Table, answers: StreamTable) -> None:
+def answer_stream(
+    requests: DataFrame, features: DataFrame, searched: Table, answers: StreamTable, every: str | None = None
+) -> None:
     """Append the answer to each landed request for similar users.
 
     The first run stores ``features`` as ``searched``, so that the vectors stay the same across restarts.
@@ -61,14 +67,16 @@ def answer_stream(requests: DataFrame, features: DataFrame, searched: Table, ans
         searched.replace(features)
     users = user_vectors(searched.read())
     answers.create(ANSWER_SCHEMA)
-    drain(requests, answers, lambda batch, load: answers.append_once(answer_requests(batch, users), load))
+    run_stream(requests, answers, lambda batch, load: answers.append_once(answer_requests(batch, users), load), every)
 
 
 def _move_to_date(summaries: KeyedTable, features: KeyedTable, run_date: date) -> None:
     """Create the feature table, or on a new day derive it afresh, so that idle users' recency moves on too."""
+    noted = features.changes.properties()
+    if noted.get("run_date") == str(run_date):
+        return
     everyone = features_of(summaries.read(), F.lit(run_date))
-    features.create(everyone.schema, run_date=run_date)
-    noted, last = features.changes.properties(), features.changes.last_load()
-    if last and noted["run_date"] != str(run_date):
+    features.create(everyone.schema)
+    if last := features.changes.last_load():
         features.changes.replace(everyone, last, **noted)
     features.changes.set_properties(run_date=run_date)

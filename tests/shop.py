@@ -75,7 +75,9 @@ def land(folder: Path, table: str, rows: Iterable[dict]) -> None:
     """Add one more file to a table that is read as a stream."""
     files = folder / f"{table}.parquet"
     files.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(list(rows), _SCHEMAS[table]), files / f"{len(list(files.iterdir()))}.parquet")
+    # Spark ignores names that start with an underscore, so it never sees a file half written.
+    pq.write_table(pa.Table.from_pylist(list(rows), _SCHEMAS[table]), files / "_landing")
+    (files / "_landing").rename(files / f"{len(list(files.iterdir()))}.parquet")
 
 
 def write_folder(folder: Path, tables: Mapping[str, list[dict]]) -> Path:

@@ -34,14 +34,18 @@ similarity
 lookup --source {data} --table neighbor_requests --output {out}/answers
 export-clusters
 fit-segments
+drift
+segment-metrics
 assign-segments
 refit-segments
 unused-folders
 stream-sync --source {data} --table source_events
-stream-gold --source {data} --table bronze_events --files-per-batch 1
+stream-gold --source {data} --table bronze_events --batch-files 1
 stream-distinct --source {data} --table bronze_events
 stream-corrections --source {data} --table event_corrections
-stream-metrics --source {data} --table bronze_events
+stream-variants --source {data} --table bronze_events
+stream-hours --source {data} --table bronze_events
+stream-sessions --source {data} --table bronze_events
 stream-features --source {data} --table bronze_events
 stream-lookup --source {data} --table neighbor_requests
 report --name json_key_inventory

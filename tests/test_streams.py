@@ -1,5 +1,7 @@
 """Whatever the batching and the stops, each stream ends where its batch definition says."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 import pytest
@@ -87,6 +89,26 @@ def test_the_sync_mark_never_moves(spark, live, tmp_path):
     assert (counts, ids(live.new_events.read())) == ([1, 1, 0], [2, 9])
 
 
+def test_a_running_stream_follows_files_as_they_land(spark, live, tmp_path):
+    land(tmp_path, "bronze_events", [])
+    stream = stream_table(spark, tmp_path, "bronze_events", EVENT_SCHEMA)
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(track_sessions, stream, live.sessions, "100 milliseconds")
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.05)
+        [query] = spark.streams.active
+        try:
+            for events in (1, 2):
+                land(tmp_path, "bronze_events", [event(events, session_id="visit")])
+                # The first wait may end with a look for files that began before this one landed.
+                query.processAllAvailable()
+                query.processAllAvailable()
+                assert live.sessions.read().select("session_id", "total_events").collect() == [("visit", events)]
+        finally:
+            query.stop()
+        job.result()
+
+
 def test_a_keyed_table_shows_each_keys_last_row_before_and_after_compaction(spark, lake, monkeypatch):
     monkeypatch.setattr(sinks, "LOADS_BEFORE_COMPACTION", 3)
     table, expected = sinks.KeyedTable(lake, "live.counts", ["key"]), {}
