@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnflow.functions.hashing import row_digest
+from tarnflow.functions.numbers import or_zero
 from tarnflow.operators.ordering import earlier_rows, max_before
 from tarnflow.plans.ingest.sync import mark_of
 
@@ -14,8 +15,9 @@ LATENESS_LIMITS = {
     "over_one_hour": timedelta(hours=1),
     "over_three_days": timedelta(hours=72),
 }
-# Ids are unique, so those that agree in all but their last 20 bits are at most about a million rows.
-_ID_BLOCK_BITS = 20
+# The ids' range is cut into blocks. Ids are unique, so a block's width bounds its rows.
+_ID_BLOCKS = 4096
+_WIDEST_BLOCK = 2**20
 
 
 def disagreements(source: DataFrame, copy: DataFrame) -> DataFrame:
@@ -61,7 +63,9 @@ def lateness_by_day(source: DataFrame) -> DataFrame:
 
     That is how far a sync would have had to look back for them. ``id`` is the order of insertion.
     """
-    dated = source.where("ts IS NOT NULL").select("id", "ts", F.shiftright("id", _ID_BLOCK_BITS).alias("block"))
+    low, high = source.agg(or_zero(F.min("id")), or_zero(F.max("id"))).first()
+    width = min((high - low) // _ID_BLOCKS + 1, _WIDEST_BLOCK)
+    dated = source.where("ts IS NOT NULL").selectExpr("id", "ts", f"id DIV {width} AS block")
     block_ends = dated.groupBy("block").agg(F.max("ts").alias("latest"))
     # Each block starts with a row without an id, which carries the latest timestamp of all blocks before it.
     block_starts = max_before(block_ends, ["block"], F.col("latest"), "ts").select("block", "ts")
