@@ -70,6 +70,12 @@ def lateness(layers: Layers, source: str, schema: str, table: str, output: str |
     deliver(audit.lateness_by_day(snapshot(open_source(layers.spark, source, schema, table))), output)
 
 
+def lookback_coverage(layers: Layers, source: str, schema: str, table: str, output: str | None) -> None:
+    """Compare look-backs by the rows that a sync would fetch, append and still miss."""
+    rows = all_rows(open_source(layers.spark, source, schema, table))
+    deliver(audit.lookback_coverage(rows, layers.bronze.read()), output)
+
+
 def merge(layers: Layers, source: str, schema: str, table: str) -> None:
     """Insert, replace and delete bronze rows until they equal the source's."""
     repair.merge_source(open_source(layers.spark, source, schema, table), layers.bronze)
@@ -169,6 +175,11 @@ def segment_metrics(layers: Layers, output: str | None) -> None:
     deliver(clusters.business_metrics(layers.gold.read(), users, clusters.fit_segments(users)), output)
 
 
+def segment_moves(layers: Layers, output: str | None) -> None:
+    """Count the moves between the stored segments from each backfilled day to the next."""
+    deliver(upkeep.segment_moves(layers.feature_history.read(), layers.segment_model), output)
+
+
 def assign_segments(layers: Layers, output: str | None) -> None:
     """Place today's users in the stored segments."""
     deliver(upkeep.assign_segments(layers.features.read(), layers.segment_model, layers.segments), output)

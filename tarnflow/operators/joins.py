@@ -27,14 +27,14 @@ class Lookup:
     def __init__(self, rows: DataFrame, *keys: str):
         self.keys = keys
         self.rows, measured = checkpoint_measured(rows, bytes=or_zero(F.sum(_row_bytes(rows.schema))))
-        self.bytes = measured["bytes"]
+        self.is_small = measured["bytes"] <= BROADCAST_BYTES
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows`` to the lookup; null matches null. ``how`` is inner, left, semi or anti.
 
         ``rows`` may be read more than once, so they should come from a table or a checkpoint.
         """
-        if self.bytes <= BROADCAST_BYTES:
+        if self.is_small:
             return join_with_nulls(rows, F.broadcast(self.rows), self.keys, how)
         # The sample only decides which way a key goes; both ways are exact.
         sample = rows.select(*self.keys).sample(HOT_KEY_SAMPLE, seed=0)

@@ -1,7 +1,5 @@
 """The feature jobs and diagnostics, run on a data folder as of its snapshot date."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +8,7 @@ from tarnflow.operators.vectors import assemble
 from tarnflow.plans.features import diagnostics, table
 from tarnflow.plans.features.summaries import CATEGORY_COLUMNS, FEATURE_INPUTS, modal_categories
 from tarnflow.plans.inputs import (
+    BACKFILL_DATES,
     LAST_SYNC_DATE,
     SNAPSHOT_DATE,
     append_new_gold,
@@ -21,8 +20,6 @@ from tarnflow.plans.inputs import (
 )
 from tarnflow.plans.layers import Layers
 
-BACKFILL_DATES = (date(2023, 11, 1), date(2023, 12, 1), date(2024, 1, 1), SNAPSHOT_DATE)
-
 
 def user_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the feature table, 20 numbers and 23 flags per user, and return it."""

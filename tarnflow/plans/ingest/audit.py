@@ -1,5 +1,6 @@
 """How well the lake keeps up with its source."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,7 @@ LATENESS_LIMITS = {
     "over_one_hour": timedelta(hours=1),
     "over_three_days": timedelta(hours=72),
 }
+LOOKBACK_HOURS = (0, 1, 6, 24, 72, 168, 720)
 # The ids' range is cut into blocks. Ids are unique, so a block's width bounds its rows.
 _ID_BLOCKS = 4096
 _WIDEST_BLOCK = 2**20
@@ -58,6 +60,25 @@ def reconcile(source: DataFrame, bronze: DataFrame) -> DataFrame:
     return disagreements(source, bronze).select("id", status.alias("status"), F.col("copies").alias("bronze_rows"))
 
 
+def lookback_coverage(source: DataFrame, bronze: DataFrame, hours: Sequence[int] = LOOKBACK_HOURS) -> DataFrame:
+    """What a sync would cost and gain now with each look-back: the rows it would fetch, append and still miss."""
+    mark = F.lit(mark_of(bronze)).cast(bronze.schema["ts"].dataType)
+    synced = bronze.select("id", F.lit(True).alias("synced")).distinct()
+    is_missing, outcomes = F.isnull("synced"), []
+    for span in hours:
+        fetched = F.coalesce(F.col("ts") > mark - timedelta(hours=span), F.lit(False))
+        outcomes.append(
+            F.struct(
+                F.lit(span).alias("lookback_hours"),
+                F.count_if(fetched).alias("rows_fetched"),
+                F.count_if(fetched & is_missing).alias("rows_appended"),
+                F.count_if(~fetched & is_missing).alias("rows_missed"),
+            )
+        )
+    totals = source.select("id", "ts").join(synced, "id", "left").agg(F.array(*outcomes).alias("outcomes"))
+    return totals.select(F.inline("outcomes"))
+
+
 def lateness_by_day(source: DataFrame) -> DataFrame:
     """Per day, how far events lay behind the latest timestamp inserted before them.
 

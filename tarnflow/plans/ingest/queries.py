@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tarnflow.operators.versions import upsert
-from tarnflow.plans.ingest import sync
-from tarnflow.plans.ingest.audit import lateness_by_day, reconcile
+from tarnflow.plans.ingest import audit, sync
 from tarnflow.plans.ingest.catch_up import catch_up
 from tarnflow.plans.ingest.configured import sync_configured
 from tarnflow.plans.ingest.exports import load_export
@@ -100,12 +99,17 @@ def bronze_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sync_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event that is pending, missed, deleted, changed or doubled in bronze."""
-    return reconcile(read_source(spark, data_dir), read_bronze(spark, data_dir))
+    return audit.reconcile(read_source(spark, data_dir), read_bronze(spark, data_dir))
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each day's events reached the source, as a guide to choosing a look-back."""
-    return lateness_by_day(read_source(spark, data_dir))
+    return audit.lateness_by_day(read_source(spark, data_dir))
+
+
+def lookback_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For look-backs from none to 30 days, the rows that the next sync would fetch, append and still miss."""
+    return audit.lookback_coverage(read_source(spark, data_dir), read_bronze(spark, data_dir))
 
 
 def high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:

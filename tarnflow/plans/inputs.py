@@ -19,9 +19,10 @@ from tarnflow.plans.layers import Layers
 from tarnflow.session import checkpoint
 from tarnflow.sources.files import read_table
 
-# The day of the snapshot, and the day on which its bronze table was last synced.
+# The day of the snapshot, the day on which its bronze table was last synced, and the month starts in its history.
 SNAPSHOT_DATE = date(2024, 2, 1)
 LAST_SYNC_DATE = date(2024, 1, 25)
+BACKFILL_DATES = (date(2023, 11, 1), date(2023, 12, 1), date(2024, 1, 1), SNAPSHOT_DATE)
 
 
 def read_source(spark: SparkSession, data_dir: str) -> DataFrame:

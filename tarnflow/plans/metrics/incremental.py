@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnflow.functions.numbers import rounded_ratio
-from tarnflow.operators.joins import join_with_nulls
+from tarnflow.operators.joins import Lookup, join_with_nulls
 from tarnflow.plans.metrics.measures import ADDITIVE, additive_measures, sums_of, visitor_counts, visits
 from tarnflow.sources.lake import LoadTable, Table
 
@@ -23,7 +23,7 @@ def update_page_metrics(gold: LoadTable, totals: Table, known_visitors: LoadTabl
     if backlog.needs_rebuild:
         known_visitors.replace(seen, backlog.until)
     elif known_visitors.last_load() < backlog.until:
-        known_visitors.append(join_with_nulls(seen, known_visitors.read(), tuple(seen.columns), "anti"), backlog.until)
+        known_visitors.append(_first_visits(seen, known_visitors.read()), backlog.until)
 
     newcomers = known_visitors.read(backlog.after).groupBy("page").agg(*visitor_counts())
     parts = events.groupBy("page").agg(*additive_measures()).unionByName(newcomers, allowMissingColumns=True)
@@ -44,3 +44,9 @@ def page_metrics(totals: DataFrame) -> DataFrame:
         rounded_ratio(F.col("total_duration_ms"), F.col("timed_events")).alias("avg_duration_ms"),
         F.col("total_value").alias("total_value_generated"),
     )
+
+
+def _first_visits(seen: DataFrame, known: DataFrame) -> DataFrame:
+    """The visits that are not known. For a small batch, only its own visitors' known visits are shuffled."""
+    active = Lookup(seen.select("visitor").distinct(), "visitor")
+    return join_with_nulls(seen, active.join(known, "semi") if active.is_small else known, tuple(seen.columns), "anti")

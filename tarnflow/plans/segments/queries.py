@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarnflow.plans.inputs import SNAPSHOT_DATE, read_features_around_sync, read_gold, read_users
+from tarnflow.plans.features.summaries import FEATURE_INPUTS
+from tarnflow.plans.features.table import features_as_of
+from tarnflow.plans.inputs import BACKFILL_DATES, SNAPSHOT_DATE, read_features_around_sync, read_gold, read_users
 from tarnflow.plans.layers import Layers
 from tarnflow.plans.metrics.measures import MEASURE_COLUMNS
 from tarnflow.plans.segments import clusters, quality, upkeep
-from tarnflow.session import small_table
+from tarnflow.session import checkpoint, small_table
 from tarnflow.sources.files import read_table
 
 EMBEDDING_WIDTH = 64
@@ -78,6 +80,15 @@ def kmeans_warm_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.refit_segments(features, layers.segment_model, layers.segments)
 
 
+def segment_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users moved from each segment to each other one from month to month, by today's segments."""
+    layers = Layers.scratch(spark)
+    history = checkpoint(features_as_of(read_gold(spark, data_dir, *FEATURE_INPUTS), BACKFILL_DATES))
+    today = history.where(history.run_date == SNAPSHOT_DATE).drop("run_date")
+    upkeep.store_segments(today, layers.segment_model, layers.segments)
+    return upkeep.segment_moves(history, layers.segment_model)
+
+
 def _segments_before_sync(spark: SparkSession, data_dir: str) -> tuple[Layers, DataFrame]:
     """A scratch lake that holds the segments of bronze's users, and the features after the next sync."""
     layers, (before, after) = Layers.scratch(spark), read_features_around_sync(spark, data_dir, SNAPSHOT_DATE)

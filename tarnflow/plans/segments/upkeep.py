@@ -3,14 +3,14 @@
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarnflow.functions.literals import constant_array
 from tarnflow.functions.numbers import to_places
-from tarnflow.operators.kmeans import center_distances, refit_kmeans
+from tarnflow.operators.kmeans import center_distances, nearest_center, refit_kmeans
 from tarnflow.operators.neighbors import TIE_PLACES
-from tarnflow.operators.vectors import Scaling
+from tarnflow.operators.vectors import Scaling, assemble
 from tarnflow.plans.features.table import user_vectors
 from tarnflow.plans.segments.clusters import fit_segments
 from tarnflow.session import checkpoint, small_table
@@ -71,6 +71,20 @@ def refit_segments(features: DataFrame, model: Table, membership: Table) -> Data
     return moves
 
 
+def segment_moves(history: DataFrame, model: Table) -> DataFrame:
+    """The users who came into each segment from each other one, or as newcomers, by each ``run_date``.
+
+    All dates' features are placed by the one stored model, so a move means that the user has changed.
+    """
+    scaling, numbers, centers = load_model(model)
+    known = history.where("user_id IS NOT NULL").withColumn("state", F.struct("user_id", "run_date"))
+    cluster = constant_array(numbers, "int")[nearest_center(centers)] if numbers else F.lit(None).cast("int")
+    placed = scaling.apply(assemble(known, "state", scaling.features)).select("state.*", cluster.alias("to_cluster"))
+    earlier = F.lag("to_cluster").over(Window.partitionBy("user_id").orderBy("run_date"))
+    moves = placed.withColumn("from_cluster", earlier).groupBy("run_date", "from_cluster", "to_cluster")
+    return moves.agg(F.count("*").alias("users"))
+
+
 def load_model(model: Table) -> tuple[Scaling, list[int], np.ndarray]:
     """The stored scaling, and the clusters' numbers and centers."""
     *scaling, numbers, centers = model.read().first()

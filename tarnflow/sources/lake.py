@@ -137,7 +137,7 @@ class Table:
     def _publish(
         self, schema: StructType, folder: str, partitions: Mapping[object, str], properties: Mapping[str, object]
     ) -> None:
-        """Register written files as a draft table, and rename the draft into place."""
+        """Register written files as a draft table, and rename it into place. Dropping a table leaves its files."""
         replacing = self.exists()
         if not replacing and not partitions:
             self._define(self.name, schema, folder, properties)
@@ -149,6 +149,8 @@ class Table:
         if replacing:
             self.spark.sql(f"ALTER TABLE {self.name} RENAME TO {self._retired}")
         self._promote_draft()
+        if replacing:
+            self.spark.sql(f"DROP TABLE {self._retired}")
 
     def _promote_draft(self) -> None:
         """Rename the draft into place, unless a reader that found the table missing just did."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnflow.events import ANSWER_SCHEMA
-from tarnflow.operators.joins import join_with_nulls
+from tarnflow.operators.joins import Lookup
 from tarnflow.plans.features.summaries import (
     FEATURE_INPUTS,
     USER,
@@ -48,7 +48,7 @@ def track_features(
         _move_to_date(summaries, features, today)
         if summaries.changes.loads():
             merged = checkpoint(merged)
-            earlier = join_with_nulls(summaries.read(), merged.select(*USER), USER, "semi")
+            earlier = Lookup(merged.select(*USER), *USER).join(summaries.read(), "semi")
             merged = merge_summaries(merged.unionByName(earlier))
         summaries.upsert(merged, load)
         features.upsert(features_of(summaries.changes.read(load - 1, load), F.lit(today)), load)

@@ -16,6 +16,7 @@ sync-live --source {data} --table source_events
 sync-configured --source {data} --configs {data}/sync_configs.parquet
 reconcile --source {data} --table source_events
 lateness --source {data} --table source_events
+lookback-coverage --source {data} --table source_events
 deduplicate
 correct --source {data} --table event_corrections
 merge --source {data} --table source_events
@@ -36,6 +37,7 @@ export-clusters
 fit-segments
 drift
 segment-metrics
+segment-moves
 assign-segments
 refit-segments
 unused-folders

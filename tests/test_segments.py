@@ -1,13 +1,16 @@
 """K-means and the segment reports, against NumPy."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 
 from tarnflow.definitions import sql_definition
 from tarnflow.operators import kmeans
 from tarnflow.operators.kmeans import fit_kmeans, refit_kmeans
+from tarnflow.plans.features.table import user_vectors
 from tarnflow.plans.segments import queries
-from tarnflow.plans.segments.clusters import members
+from tarnflow.plans.segments.clusters import fit_segments, members
 from tarnflow.plans.segments.quality import compare_cluster_counts, silhouettes, stability
 from tarnflow.plans.segments.upkeep import assign_segments, refit_segments
 from tests.brute_force import assert_good_clustering, distances, inertia, keys_and_points, lloyd, means
@@ -188,6 +191,19 @@ def test_a_refit_stores_its_model_and_keeps_cluster_numbers_with_gaps(spark, lay
     assert placed.cluster.tolist() == placed.previous_cluster.tolist() == [4, 4, 4, 1, 1, 1]
 
 
+def test_moves_between_segments_follow_each_user_through_the_months(spark, shop):
+    history = run_definition(shop, "user_features_backfill").drop_null().sort_by("run_date").to_pandas()
+    unscaled = history.drop(columns=["run_date", "user_id"]).to_numpy(float)
+    is_latest = history.run_date == history.run_date.max()
+    centers = fit_segments(user_vectors(spark.createDataFrame(history[is_latest]).drop("run_date"))).centers
+    clusters = distances(scaled(unscaled, unscaled[is_latest]), centers).argmin(axis=1)
+    last_seen, expected = {}, Counter()
+    for run_date, user, cluster in zip(history.run_date, history.user_id, clusters, strict=True):
+        expected[run_date, last_seen.get(user), cluster] += 1
+        last_seen[user] = cluster
+    assert {tuple(move): users for *move, users in queries.segment_moves(spark, shop).collect()} == expected
+
+
 def test_without_earlier_users_there_are_no_segments(spark, tmp_path):
     folder = write_folder(tmp_path, {"source_events": [event(1, at(days=1))]})
     assert queries.cluster_assign_after_sync(spark, folder).collect() == [("ann", None, None, None)]
@@ -198,6 +214,7 @@ def test_without_earlier_users_there_are_no_segments(spark, tmp_path):
         queries.cluster_profiles,
         queries.cluster_silhouette,
         queries.cluster_stability,
+        queries.segment_moves,
         queries.cluster_business_metrics,
         queries.cluster_neighbors_export,
         queries.embedding_cluster_neighbors,
