@@ -24,7 +24,7 @@ OPTIONS = {
     "incremental": {"action": "store_true", "help": "take in only what is new, instead of rebuilding"},
     "run_date": {"type": date.fromisoformat, "help": "the day that recency counts to (default: today)"},
     "run_dates": {"type": date.fromisoformat, "nargs": "+", "required": True, "help": "the past days to rebuild"},
-    "batch_files": {"type": int, "help": "the most files in one micro-batch (default: all that have landed)"},
+    "batch_files": {"type": int, "help": "the most files in one micro-batch (default: as many as make 256 GiB)"},
     "every": {"help": "keep running, and look for new files at this interval, such as '1 minute'"},
     "name": {"required": True, "help": "what to compute; a wrong name lists the right ones"},
     "output": {"help": "a new folder to write the result to as Parquet (default: show its first rows)"},

@@ -44,6 +44,9 @@ class Clustering(NamedTuple):
     def cluster_of(self, vector: Column | str = "vector") -> Column:
         return nearest_center(self.anchors, vector)
 
+    def without_empty(self) -> "Clustering":
+        return Clustering(*(part[self.sizes > 0] for part in self))
+
 
 def fit_kmeans(vectors: Vectors, k: int, starts: int = STARTS, seed: int = SEED) -> Clustering:
     """``k`` non-empty clusters, or one per distinct vector if there are fewer."""
@@ -139,6 +142,7 @@ def _step(
     """One pass. For each set of anchors: its clustering, and how many rows the earlier anchors put elsewhere."""
 
     def sums_per_cluster(points: np.ndarray) -> np.ndarray:
+        # Each point adds to its cluster: whether it moved, 1, its squared length, and itself.
         terms = np.column_stack([np.zeros(len(points)), np.ones(len(points)), squared_lengths(points), points])
         sums = []
         for anchors, earlier in zip_longest(anchor_sets, earlier_sets):
@@ -160,15 +164,16 @@ def _step(
 
 def _fill_up(rows: DataFrame, fit: Clustering, k: int) -> Clustering:
     """Drop empty clusters, and start missing ones at the worst-placed row while any differs from its center."""
-    while True:
-        fit = Clustering(*(part[fit.sizes > 0] for part in fit))
+    fit = fit.without_empty()
+    for _ in range(2 * k):
         if len(fit.centers) == k:
-            return fit
+            break
         gaps = rows.select(F.array_min(center_distances(fit.centers)).alias("gap"), "vector")
         gap, vector = gaps.orderBy(F.desc("gap"), "vector").first()
         if gap < _SAME_VECTOR:
-            return fit
-        fit = _settle_from(rows, np.vstack([fit.centers, vector]), SETTLED_SHARE)
+            break
+        fit = _settle_from(rows, np.vstack([fit.centers, vector]), SETTLED_SHARE).without_empty()
+    return fit
 
 
 def _fit_weighted(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:

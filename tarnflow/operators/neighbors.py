@@ -29,10 +29,13 @@ from tarnflow.session import checkpoint
 # Distances that agree to this many places tie, and the smaller key comes first.
 TIE_PLACES = 9
 
+# Up to these counts a search takes the first route, or the second.
 BROADCAST_QUERIES = 4096
 UNPRUNED_COMPARISONS = 2**28
+
 TILE_ROWS = 4096
 CELL_ROWS = 2048
+# A task holds this many distances at a time, which fit the processor's cache.
 _SCORES_AT_ONCE = 2**18
 
 

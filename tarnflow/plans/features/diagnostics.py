@@ -50,7 +50,7 @@ def feature_correlations(users: Vectors) -> DataFrame:
     matrix = covariance(users)
     by_name = sorted((feature, position) for position, feature in enumerate(users.features))
     correlations = [
-        (name_a, name_b, round(float(matrix[a, b]), 6) + 0.0 if matrix[a, a] and matrix[b, b] else None)
+        (name_a, name_b, round(float(matrix[a, b]), 6) if matrix[a, a] and matrix[b, b] else None)
         for (name_a, a), (name_b, b) in combinations(by_name, 2)
     ]
     return small_table(users.spark, correlations, "feature_a string, feature_b string, correlation double")

@@ -6,6 +6,9 @@ from pyspark.sql.types import StructType
 
 from tarnflow.session import SQL_DEFAULTS, apply_defaults
 
+# A long backlog is streamed in batches of this size, so that a stop costs at most one of them.
+BYTES_PER_BATCH = 256 * 2**30
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str, schema: StructType | None = None) -> DataFrame:
     """Read a table. Declaring its schema saves the job that would infer it."""
@@ -33,5 +36,7 @@ def stream_table(
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
     # The file source takes a plain path only for a folder, but a pattern for a single file too.
     return reader.parquet(f"{str(data_dir).rstrip('/')}/{{{name}}}.parquet")
