@@ -1,15 +1,16 @@
-"""Strict reading of JSON objects held in string columns."""
+"""Strict reading of JSON objects held in string columns.
+
+The expressions are put together as SQL text, since building them call by call costs a third of a second.
+"""
 
-import operator
 from collections.abc import Iterable, Mapping
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tarnflow.functions.literals import quote_name
+from tarnflow.functions.literals import quote_name, quote_text
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'broken')"
 
 
 def object_fields(keys: Mapping[str, Iterable[str]]) -> Column:
@@ -18,44 +19,45 @@ def object_fields(keys: Mapping[str, Iterable[str]]) -> Column:
     A document that is no object gives null. Values that are not strings give their compact JSON
     text; unquoted fractions are read at double precision, as JSON readers commonly do.
     """
-    shapes = {document: _text_struct(names) for document, names in keys.items()}
-    one_by_one = F.struct(*[_parse({document: shape})[document].alias(document) for document, shape in shapes.items()])
-    # Starting the parser costs more than a short document, so a row's documents are first tried together.
-    return F.coalesce(_parse(shapes), one_by_one) if len(shapes) > 1 else one_by_one
+    shapes = {quote_name(document): _text_struct(names) for document, names in keys.items()}
+    one_by_one = "struct(" + ", ".join(f"{_parse_one(name, shape)} AS {name}" for name, shape in shapes.items()) + ")"
+    # Starting the parser is a good part of the cost, so a row's documents are first tried together.
+    return F.expr(f"coalesce({_parse(shapes)}, {one_by_one})" if len(shapes) > 1 else one_by_one)
 
 
 def object_keys(document: str) -> Column:
     """The distinct top-level keys; null unless the document is an object."""
-    return F.array_distinct(F.map_keys(_parse({document: "map<string, string>"})[document]))
+    return F.array_distinct(F.map_keys(F.expr(_parse_one(quote_name(document), "map<string, string>"))))
 
 
 def is_object(document: str) -> Column:
     """Whether the document is one well-formed JSON object."""
-    return _parse({document: _text_struct(["any"])})[document].isNotNull()
+    return F.expr(_parse_one(quote_name(document), _text_struct(["any"]))).isNotNull()
 
 
 def _text_struct(keys: Iterable[str]) -> str:
     return "struct<" + ", ".join(f"{quote_name(key)}: string" for key in keys) + ">"
 
 
-def _parse(shapes: Mapping[str, str]) -> Column:
+def _parse_one(document: str, shape: str) -> str:
+    return f"{_parse({document: shape})}.{document}"
+
+
+def _parse(shapes: Mapping[str, str]) -> str:
     """A struct of the documents in their shapes, or null if any is faulty.
 
-    On its own, ``from_json`` ignores text after an object and salvages broken ones. So each document
-    becomes the first of two array elements, where it has to end with its object, in a wrapper whose
-    ``broken`` field flags whatever Spark could not read in full. A line break stops an unclosed string.
+    On its own, ``from_json`` ignores text after an object and salvages broken ones. So the documents
+    are wrapped as ``{"pair0":[DOCUMENT,null],"pair1":[DOCUMENT,null]}``. There each has to end with its
+    object, and the wrapper's ``broken`` field flags whatever Spark could not read in full.
     """
-    text = []
-    for at, document in enumerate(shapes):
-        opening = "," if at else "{"
-        text += [F.lit(f'{opening}"pair{at}":['), F.coalesce(document, F.lit("null")), F.lit("\n,null]")]
-    pairs = [f"pair{at} array<{shape}>" for at, shape in enumerate(shapes.values())]
-    wrapper = F.from_json(F.concat(*text, F.lit("}")), ", ".join([*pairs, "broken string"]), _STRICT_JSON)
-
-    def unwrap(parsed: Column) -> Column:
-        found = {document: parsed[f"pair{at}"] for at, document in enumerate(shapes)}
-        is_whole = reduce(operator.and_, [F.size(pair) == 2 for pair in found.values()], parsed["broken"].isNull())
-        return F.when(is_whole, F.struct(*[pair[0].alias(document) for document, pair in found.items()]))
-
+    text, fields, checks, documents = [], ["broken string"], ["wrapper.broken IS NULL"], []
+    for at, (document, shape) in enumerate(shapes.items()):
+        opening = ("," if at else "{") + f'"pair{at}":['
+        # The line break keeps an unclosed string from running on into the next document.
+        text += [quote_text(opening), f"coalesce({document}, 'null')", quote_text("\n,null]")]
+        fields.append(f"pair{at} array<{shape}>")
+        checks.append(f"size(wrapper.pair{at}) = 2")
+        documents.append(f"wrapper.pair{at}[0] AS {document}")
+    parsed = f"from_json(concat({', '.join(text)}, '}}'), {quote_text(', '.join(fields))}, {_STRICT})"
     # As the element of an array, the wrapper is parsed once for all its uses.
-    return F.transform(F.array(wrapper), unwrap)[0]
+    return f"transform(array({parsed}), wrapper -> if({' AND '.join(checks)}, struct({', '.join(documents)}), NULL))[0]"

@@ -3,22 +3,24 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tarnflow.functions.literals import quote_name
+from tarnflow.functions.literals import quote_name, quote_text
 
 _DECIMAL_NUMBER = r"\A *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?{exponent})? *\z"
 _WHOLE_TYPES = {"int": "decimal(10,0)", "bigint": "decimal(19,0)"}
 
 
-def parse_number(text: Column, number_type: str) -> Column:
-    """Read decimal text as ``number_type``, rounding halves away from zero.
+def parse_number(text: str, number_type: str) -> Column:
+    """Read the SQL expression ``text`` as a decimal number of ``number_type``, rounding halves away from zero.
 
     Anything else, and any number out of the type's range, gives null.
     """
     # Decimals take minutes over an exponent of many digits, and refuse 0e99. Such numbers are 0 or out of range.
-    ordinary = F.when(text.rlike(_DECIMAL_NUMBER.format(exponent="0*[0-9]{1,3}")), text)
-    zero = F.when(text.rlike(_DECIMAL_NUMBER.format(exponent="[0-9]++")) & (text.try_cast("double") == 0), "0")
-    exact_type = _WHOLE_TYPES.get(number_type, number_type)
-    return F.coalesce(ordinary.try_cast(exact_type), zero.try_cast(exact_type)).try_cast(number_type)
+    is_ordinary, is_number = (
+        f"{text} RLIKE {quote_text(_DECIMAL_NUMBER.format(exponent=digits))}" for digits in ("0*[0-9]{1,3}", "[0-9]++")
+    )
+    ordinary = f"try_cast(if({is_ordinary}, {text}, NULL) AS {_WHOLE_TYPES.get(number_type, number_type)})"
+    zero = f"if({is_number} AND try_cast({text} AS double) = 0, 0, NULL)"
+    return F.expr(f"try_cast(coalesce({ordinary}, {zero}) AS {number_type})")
 
 
 def money_sum(column: str) -> Column:

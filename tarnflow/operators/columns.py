@@ -2,10 +2,11 @@
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnflow.functions.documents import object_fields
+from tarnflow.functions.literals import quote_name, quote_text
 from tarnflow.functions.numbers import parse_number
 
 
@@ -30,15 +31,21 @@ def parse_documents(rows: DataFrame, keys: Mapping[str, Iterable[str]]) -> DataF
     return rows.select(*[name for name in rows.columns if name not in keys], F.inline(F.array(object_fields(keys))))
 
 
+def typed_field(document: str, key: str, wanted: str = "string") -> Column:
+    """One key of a document that :func:`parse_documents` has parsed, as text or as a number."""
+    text = f"{quote_name(document)}[{quote_text(key)}]"
+    return F.expr(text) if wanted == "string" else parse_number(text, wanted)
+
+
 def flatten_documents(rows: DataFrame, fields: Mapping[str, Mapping[str, str]]) -> DataFrame:
     """Replace each JSON column by typed DOCUMENT_KEY columns, parsing it once.
 
     ``fields`` maps a document's column to its keys and their types. A bad document, a missing key
     and an unusable number all give null.
     """
-    flat = []
-    for document, types in fields.items():
-        for key, wanted in types.items():
-            text = F.col(document)[key]
-            flat.append((text if wanted == "string" else parse_number(text, wanted)).alias(f"{document}_{key}"))
+    flat = [
+        typed_field(document, key, wanted).alias(f"{document}_{key}")
+        for document, types in fields.items()
+        for key, wanted in types.items()
+    ]
     return parse_documents(rows, fields).select(*[name for name in rows.columns if name not in fields], *flat)

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from tarnflow.events import JSON_FIELDS
 from tarnflow.functions.documents import object_keys
-from tarnflow.functions.numbers import parse_number
-from tarnflow.operators.columns import parse_documents
+from tarnflow.operators.columns import parse_documents, typed_field
 
 
 def field_quality(bronze: DataFrame) -> DataFrame:
@@ -17,8 +16,7 @@ def field_quality(bronze: DataFrame) -> DataFrame:
     for document, types in JSON_FIELDS.items():
         survivors += [F.count_if(f"has_{document}").alias(f"has_{document}"), F.count(document).alias(document)]
         for key, wanted in types.items():
-            field, text = f"{document}_{key}", F.col(document)[key]
-            typed = text if wanted == "string" else parse_number(text, wanted)
+            field, text, typed = f"{document}_{key}", typed_field(document, key), typed_field(document, key, wanted)
             survivors += [F.count(text).alias(f"has_{field}"), F.count(typed).alias(field)]
             report.append(
                 f"struct('{field}' AS field, rows - has_{document} AS null_document, "
