@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from tarnflow.operators import joins
 from tarnflow.plans.daily import layer_totals, refresh_lake
 from tarnflow.plans.features.table import backfill_features, features_as_of, update_features, user_features
 from tarnflow.plans.gold.build import extend_gold, flatten_events
@@ -40,7 +41,10 @@ def test_gold_grows_without_rewriting_and_is_rebuilt_after_a_repair(layers):
     assert_same_rows(layers.gold.read(), flatten_events(layers.bronze.read()))
 
 
-def test_page_metrics_count_no_batch_twice(layers):
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0])
+def test_page_metrics_count_no_batch_twice(layers, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+
     def update():
         update_page_metrics(layers.gold, layers.page_totals, layers.page_visitors)
 
