@@ -1,6 +1,5 @@
 """The feature table, 20 numbers and 23 flags per user, and the jobs that keep it."""
 
-import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -15,8 +14,6 @@ from tarnflow.plans.features.summaries import CATEGORIES, DISTINCT_COUNTS, snaps
 from tarnflow.session import show_report
 from tarnflow.sources.lake import LoadTable, PartitionedTable, Table
 
-log = logging.getLogger(__name__)
-
 SHOWN_ROWS = 10
 
 # The numeric features, from the columns of a user's summary. Durations and revenue are averaged over events.
@@ -83,7 +80,7 @@ def rebuild_features(gold: DataFrame, table: Table, run_date: date | None = None
     """Replace the stored feature table, and show its first rows."""
     run_date = run_date or date.today()
     table.replace(user_features(gold, run_date), run_date=run_date, **bookmark)
-    show_report(log, f"first rows of {table.name}", preview(table.read(), "user_id", count=SHOWN_ROWS), SHOWN_ROWS)
+    show_report("user_features", preview(table.read(), "user_id", count=SHOWN_ROWS))
 
 
 def update_features(gold: LoadTable, table: Table, run_date: date | None = None) -> None:

@@ -4,7 +4,6 @@ Null is a group like any other, and repeated events count each time. Each table'
 gives its report order, since stored rows have none.
 """
 
-import logging
 from collections.abc import Callable
 from functools import reduce
 from typing import NamedTuple
@@ -20,10 +19,6 @@ from tarnflow.plans.layers import Layers
 from tarnflow.plans.metrics.measures import total_events, unique_sessions, unique_users, with_age_cohort
 from tarnflow.session import concurrently, show_report
 
-log = logging.getLogger(__name__)
-
-SHOWN_ROWS = 100
-
 
 def revenue_by_tier(gold: DataFrame) -> DataFrame:
     """Users, recurring revenue and events per tier. Revenue is summed and averaged over events, not users."""
@@ -95,7 +90,8 @@ class MetricTable(NamedTuple):
     report_order: tuple[str, ...]
     # The names that its columns take where all tables are stacked.
     stacked_names: dict[str, str]
-    shown_rows: int = SHOWN_ROWS
+    # How many rows the report shows, if not all.
+    shown_rows: int | None = None
 
 
 METRIC_TABLES = {
@@ -136,7 +132,7 @@ STACKED_COLUMNS = (
 
 
 def refresh_metrics(layers: Layers) -> None:
-    """Rebuild all five tables from the same loads of stored gold, and show the head of each."""
+    """Rebuild all five tables from the same loads of stored gold, and show each in its report order."""
     gold = layers.gold.read(until=layers.gold.last_load())
 
     def rebuild(name: str) -> None:
@@ -144,7 +140,8 @@ def refresh_metrics(layers: Layers) -> None:
 
     concurrently(gold.sparkSession, rebuild, METRIC_TABLES)
     for name, table in METRIC_TABLES.items():
-        show_report(log, name, sort_report(layers.metric(name).read(), *table.report_order), table.shown_rows)
+        report = sort_report(layers.metric(name).read(), *table.report_order)
+        show_report(name, report.limit(table.shown_rows) if table.shown_rows else report)
 
 
 def stacked_metrics(layers: Layers) -> DataFrame:

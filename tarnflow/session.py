@@ -1,8 +1,9 @@
 """Session settings, and the shared folder for intermediate results."""
 
 import atexit
-import logging
+import csv
 import shutil
+import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
@@ -95,11 +96,18 @@ def small_table(spark: SparkSession, records: Sequence[Sequence], columns: str)
     return spark.createDataFrame(pa.table(values), schema)
 
 
-def show_report(log: logging.Logger, title: str, rows: DataFrame, count: int) -> None:
-    """Print the first rows of a report, if the job's progress is being logged."""
-    if log.isEnabledFor(logging.INFO):
-        log.info("%s", title)
-        rows.show(count, truncate=80)
+def show_report(title: str, rows: DataFrame) -> None:
+    """Print all rows in their order as tab-separated text, fetching one partition at a time."""
+    print(f"== {title} ==")
+    lines = csv.writer(sys.stdout, "excel-tab", lineterminator="\n")
+    lines.writerow(rows.columns)
+    lines.writerows(["NULL" if value is None else value for value in row] for row in rows.toLocalIterator())
+
+
+def hadoop_path(spark: SparkSession, location: str) -> tuple[Any, Any]:
+    """Hadoop's file system and path objects for any location that Spark can reach."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
 
 
 def _temporary_folder() -> str:
