@@ -3,6 +3,7 @@
 The expressions are put together as SQL text, since building them call by call costs a third of a second.
 """
 
+import secrets
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
@@ -11,53 +12,67 @@ from pyspark.sql import functions as F
 from tarnflow.functions.literals import quote_name, quote_text
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'broken')"
+# Drawn anew in each process, so no document can contain it. It never appears in a result.
+_MARK = f"m{secrets.token_hex(8)}"
+
+# Spark reads an unquoted fraction as a double. That may change a number with an exponent, with eight digits on
+# one side of its point, or with three zeros after it. The first pattern is a quick test for the second.
+_MAY_BE_FRAGILE = r"[.eE](?:(?<=\d[eE])[-+\d]++[\s,}\]]|(?<=\d\.)(?:\d{8}|000|(?<=\d{8}\.)))"
+_FRAGILE = (
+    r"(?<=[\s:,\[])(?=-?(?:[\d.]++[eE]|\d{8,}+\.|\d++\.(?:\d{8}|000)))"
+    r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?(?=\s*+[,}\]])"
+)
+_UP_TO_FRAGILE = rf"""\G((?:"(?:[^"\\]++|\\.)*+"|(?!{_FRAGILE})[^"])*+)({_FRAGILE})"""
 
 
 def object_fields(keys: Mapping[str, Iterable[str]]) -> Column:
     """A struct that holds, for each document column, the text of its listed top-level keys.
 
-    A document that is no object gives null. Values that are not strings give their compact JSON
-    text; unquoted fractions are read at double precision, as JSON readers commonly do.
+    A document that is no object gives null, and no document affects another. Values that are not
+    strings give their compact JSON text, in which numbers keep their exact value.
     """
-    shapes = {quote_name(document): _text_struct(names) for document, names in keys.items()}
-    one_by_one = "struct(" + ", ".join(f"{_parse_one(name, shape)} AS {name}" for name, shape in shapes.items()) + ")"
-    # Starting the parser is a good part of the cost, so a row's documents are first tried together.
-    return F.expr(f"coalesce({_parse(shapes)}, {one_by_one})" if len(shapes) > 1 else one_by_one)
+    quoted = {quote_name(document): list(names) for document, names in keys.items()}
+    fields = [f"{_texts(document, names)} AS {document}" for document, names in quoted.items()]
+    return F.expr(f"struct({', '.join(fields)})")
 
 
 def object_keys(document: str) -> Column:
     """The distinct top-level keys; null unless the document is an object."""
-    return F.array_distinct(F.map_keys(F.expr(_parse_one(quote_name(document), "map<string, string>"))))
+    return F.array_distinct(F.map_keys(F.expr(_parse(quote_name(document), "map<string, string>"))))
 
 
 def is_object(document: str) -> Column:
     """Whether the document is one well-formed JSON object."""
-    return F.expr(_parse_one(quote_name(document), _text_struct(["any"]))).isNotNull()
+    return F.expr(_parse(quote_name(document), _text_struct([]))).isNotNull()
 
 
 def _text_struct(keys: Iterable[str]) -> str:
-    return "struct<" + ", ".join(f"{quote_name(key)}: string" for key in keys) + ">"
+    return "struct<" + ", ".join(f"{quote_name(key)}: string" for key in [*keys, _MARK]) + ">"
 
 
-def _parse_one(document: str, shape: str) -> str:
-    return f"{_parse({document: shape})}.{document}"
+def _texts(document: str, keys: list[str]) -> str:
+    """A struct of the keys' texts. Fragile numbers pass through the parser as marked strings."""
+    marked = f"""regexp_replace({document}, {quote_text(_UP_TO_FRAGILE)}, '$1"{_MARK}$2{_MARK}"')"""
+    protected = f"if({document} RLIKE {quote_text(_MAY_BE_FRAGILE)}, {marked}, {document})"
+    fields = []
+    for key in map(quote_name, keys):
+        text = f"wrapper.{_MARK}[0].{key}"
+        unmarked = f"""regexp_replace({text}, '"?{_MARK}([^m]+){_MARK}"?', '$1')"""
+        fields.append(f"if(contains({text}, '{_MARK}'), {unmarked}, {text}) AS {key}")
+    return _parse(protected, _text_struct(keys), f"struct({', '.join(fields)})")
 
 
-def _parse(shapes: Mapping[str, str]) -> str:
-    """A struct of the documents in their shapes, or null if any is faulty.
+def _parse(document: str, shape: str, result: str = f"wrapper.{_MARK}[0]") -> str:
+    """``result``, by default the document in its ``shape``, or null unless the document is exactly one object.
 
-    On its own, ``from_json`` ignores text after an object and salvages broken ones. So the documents
-    are wrapped as ``{"pair0":[DOCUMENT,null],"pair1":[DOCUMENT,null]}``. There each has to end with its
-    object, and the wrapper's ``broken`` field flags whatever Spark could not read in full.
+    On its own, ``from_json`` ignores text after an object and salvages broken ones. So the document is
+    wrapped as ``{"MARK":[DOCUMENT,{"MARK":""}]}``. A text that ends anywhere but with its object moves
+    the second mark out of its place, and the ``broken`` field flags whatever Spark could not read in full.
     """
-    text, fields, checks, documents = [], ["broken string"], ["wrapper.broken IS NULL"], []
-    for at, (document, shape) in enumerate(shapes.items()):
-        opening = ("," if at else "{") + f'"pair{at}":['
-        # The line break keeps an unclosed string from running on into the next document.
-        text += [quote_text(opening), f"coalesce({document}, 'null')", quote_text("\n,null]")]
-        fields.append(f"pair{at} array<{shape}>")
-        checks.append(f"size(wrapper.pair{at}) = 2")
-        documents.append(f"wrapper.pair{at}[0] AS {document}")
-    parsed = f"from_json(concat({', '.join(text)}, '}}'), {quote_text(', '.join(fields))}, {_STRICT})"
+    # The line break keeps an unclosed string from running on into the wrapper.
+    opening, closing = quote_text(f'{{"{_MARK}":['), quote_text(f'\n,{{"{_MARK}":""}}]}}')
+    schema = quote_text(f"broken string, {_MARK} array<{shape}>")
+    parsed, pair = f"from_json(concat({opening}, {document}, {closing}), {schema}, {_STRICT})", f"wrapper.{_MARK}"
+    is_whole = f"wrapper.broken IS NULL AND size({pair}) = 2 AND {pair}[0] IS NOT NULL AND {pair}[1].{_MARK} = ''"
     # As the element of an array, the wrapper is parsed once for all its uses.
-    return f"transform(array({parsed}), wrapper -> if({' AND '.join(checks)}, struct({', '.join(documents)}), NULL))[0]"
+    return f"transform(array({parsed}), wrapper -> if({is_whole}, {result}, NULL))[0]"

@@ -42,6 +42,15 @@ def test_text_is_unescaped_and_other_values_are_compact(spark):
     assert read_values(spark, cases, "string") == list(cases.values())
 
 
+def test_unquoted_numbers_keep_all_their_digits(spark):
+    assert read_values(spark, ["12.49999999999999999", "1249999999999999999e-17"], "int") == [12, 12]
+    assert read_values(spark, ["1.00499999999999999999"], "decimal(10,2)") == [Decimal("1.00")]
+    texts = ["12345678.5", "1e400", "-0.0001", '["a, 1e3, \\"",1e400,{"b":0.123456789012345678901}]']
+    assert read_values(spark, texts, "string") == texts
+    long = '1e400, "trace": "' + "é, 1e3," * 20_000 + '", "n": [' + "1, " * 20_000 + "1e3]"
+    assert read_values(spark, [long], "string") == ["1e400"]
+
+
 def as_object(text):
     try:
         parsed = json.loads(text)
@@ -53,6 +62,8 @@ def as_object(text):
 def damaged_documents():
     choose, sound = random.Random(1), '{"key": "a", "n": [1, {"key": "b"}], "KEY": null, "key": "a"}'
     texts = [None, f"[{sound}]", f"{sound},{sound}", f" {sound}\n"]
+    texts += [f"{sound},null]}}", f'{sound},null],"pair0":[{sound}', f'{sound}],"p":[{sound}', f'{sound},{{}}],"x":[1']
+    texts += ['{1e3: "a"}', '{"key": 01e3}', '{"key": "a", 1e3}']
     texts += [part for cut in range(len(sound) + 1) for part in (sound[:cut], sound[cut:])]
     for _ in range(2000):
         cut = choose.randrange(len(sound) + 1)
