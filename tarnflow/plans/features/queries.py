@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tarnflow.operators.ordering import preview
 from tarnflow.operators.vectors import assemble
 from tarnflow.plans.features import diagnostics, table
+from tarnflow.plans.features.families import family_inputs, feature_family
 from tarnflow.plans.features.summaries import CATEGORY_COLUMNS, FEATURE_INPUTS, modal_categories
 from tarnflow.plans.inputs import (
     BACKFILL_DATES,
@@ -57,34 +58,34 @@ def user_category_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's events, event types, active days and lifespan."""
     names = ("total_events", "unique_event_types", "days_active", "user_lifespan_days")
-    return read_features(spark, data_dir).select("user_id", *names)
+    return _family(spark, data_dir, *names)
 
 
 def user_event_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's purchases, wishlist changes and ratings."""
-    return read_features(spark, data_dir).select("user_id", "purchase_events", "wishlist_events", "rating_events")
+    return _family(spark, data_dir, "purchase_events", "wishlist_events", "rating_events")
 
 
 def user_behavior(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's sessions, mean and longest event, and number of device types."""
     names = ("total_sessions", "avg_session_duration_ms", "max_session_duration_ms", "device_types_used")
-    return read_features(spark, data_dir).select("user_id", *names)
+    return _family(spark, data_dir, *names)
 
 
 def user_monetary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's total value, and its mean over the events that have one and over all."""
-    return read_features(spark, data_dir).select("user_id", "total_value", "avg_event_value", "revenue_per_event")
+    return _family(spark, data_dir, "total_value", "avg_event_value", "revenue_per_event")
 
 
 def user_recency_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's days since their last event, account age, earlier purchases and recurring revenue."""
     names = ("days_since_last_event", "account_age_days", "prev_purchase_count", "mrr_value")
-    return read_features(spark, data_dir).select("user_id", *names)
+    return _family(spark, data_dir, *names)
 
 
 def user_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's events and sessions per day of their lifespan."""
-    return read_features(spark, data_dir).select("user_id", "events_per_day", "sessions_per_day")
+    return _family(spark, data_dir, "events_per_day", "sessions_per_day")
 
 
 def feature_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,8 +95,8 @@ def feature_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers of rows and of features in the feature table."""
-    features = read_features(spark, data_dir)
-    return features.agg(F.count("*").alias("user_count"), F.lit(len(features.columns) - 1).alias("feature_count"))
+    users, width = read_gold(spark, data_dir, "user_id").distinct(), len(table.NUMBERS) + len(table.FLAGS)
+    return users.agg(F.count("*").alias("user_count"), F.lit(width).alias("feature_count"))
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,3 +124,7 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of each two features, to find those that weigh twice in distances."""
     return diagnostics.feature_correlations(read_users(spark, data_dir))
+
+
+def _family(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
+    return feature_family(read_gold(spark, data_dir, *family_inputs(names)), names, SNAPSHOT_DATE)

@@ -50,7 +50,7 @@ _ATTRIBUTES = tuple(dict.fromkeys([*CATEGORY_COLUMNS, *DISTINCT_COUNTS.values(),
 
 # Each total, as what an event contributes and how contributions combine. Money is added up in
 # whole cents, which is exact and much quicker than wide decimals.
-_TOTALS = {
+TOTALS = {
     "purchase_events": ("int(event_type = 'purchase')", "sum"),
     "wishlist_events": ("int(event_type IN ('wishlist_add', 'wishlist_remove'))", "sum"),
     "rating_events": ("int(event_type = 'rating')", "sum"),
@@ -103,13 +103,13 @@ def split_into_facts(gold: DataFrame, keys: Sequence[str] = USER) -> DataFrame:
     """A row for each event's every known ``attribute`` and ``value``."""
     events = gold.selectExpr("*", "string(unix_date(date(ts))) AS day", f"'' AS {_ANY_EVENT}")
     facts = events.select("*", F.posexplode(F.array(*_ATTRIBUTES)).alias("attribute", "value"))
-    totals = [f"if({_is_about(_ANY_EVENT)}, {part}, NULL) AS {name}" for name, (part, _) in _TOTALS.items()]
+    totals = [f"if({_is_about(_ANY_EVENT)}, {part}, NULL) AS {name}" for name, (part, _) in TOTALS.items()]
     return facts.where("value IS NOT NULL").selectExpr(*keys, "attribute", "value", "1 AS events", *totals)
 
 
 def count_facts(facts: DataFrame, keys: Sequence[str] = USER, more: Sequence[Column] = ()) -> DataFrame:
     """Add up the ``events`` and totals of equal facts, in a batch or a stream."""
-    totals = [F.expr(f"{combine}({name}) AS {name}") for name, (_, combine) in _TOTALS.items()]
+    totals = [F.expr(f"{combine}({name}) AS {name}") for name, (_, combine) in TOTALS.items()]
     return facts.groupBy(*keys, "attribute", "value").agg(F.sum("events").alias("events"), *totals, *more)
 
 
@@ -117,7 +117,7 @@ def fact_summaries(facts: DataFrame, keys: Sequence[str] = USER, is_new: str = "
     """Each counted fact as a summary of its own. Only a fact that ``is_new`` adds to a distinct count."""
     return facts.withColumn("standing", frequency_order(F.col("value"), F.col("events"))).selectExpr(
         *keys,
-        f"if({_is_about(_ANY_EVENT)}, struct(events, {', '.join(_TOTALS)}), NULL) AS totals",
+        f"if({_is_about(_ANY_EVENT)}, struct(events, {', '.join(TOTALS)}), NULL) AS totals",
         *[f"bigint({_is_about(attribute)} AND {is_new}) AS {name}" for name, attribute in DISTINCT_COUNTS.items()],
         *[f"if({_is_about(kind.gold_column)}, standing, NULL) AS {name}" for name, kind in CATEGORIES.items()],
     )

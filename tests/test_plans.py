@@ -6,6 +6,7 @@ from io import StringIO
 
 import pytest
 
+from tarnflow.plans.features import queries as features
 from tarnflow.plans.inputs import read_features, read_gold
 from tarnflow.plans.metrics import queries as metrics
 from tarnflow.plans.similarity import queries as similarity
@@ -29,8 +30,7 @@ def operators(rows):
 def test_gold_needs_no_shuffle_and_a_filter_adds_no_parsing(spark, shop):
     gold = read_gold(spark, shop).where("payload_value > 0 AND metadata_country = 'US'")
     assert "Exchange" not in operators(gold)
-    # One parse of a row's three documents together, and one of each for the rows where that fails.
-    assert plan_of(gold).count("from_json") == 1 + 3
+    assert plan_of(gold).count("from_json") == 3
 
 
 def test_a_report_scans_only_the_columns_that_it_needs(spark, shop):
@@ -44,6 +44,25 @@ def test_features_take_one_scan_and_aggregate_before_each_shuffle(spark, shop):
     assert all(before.endswith("Aggregate") for before, step in zip(steps, steps[1:]) if step == "Exchange")
 
 
+@pytest.mark.parametrize(
+    ("query", "columns"),
+    [
+        (features.user_engagement, "user_id event_type ts"),
+        (features.user_event_mix, "user_id event_type"),
+        (features.user_behavior, "user_id payload metadata"),
+        (features.user_monetary, "user_id payload"),
+        (features.user_recency_profile, "user_id ts payload user_attributes"),
+        (features.user_frequency, "user_id ts metadata"),
+        (features.feature_table_shape, "user_id"),
+    ],
+)
+def test_a_family_of_features_reads_only_its_own_columns(spark, shop, query, columns):
+    plan, steps = plan_of(query(spark, shop)), operators(query(spark, shop))
+    assert re.findall(r"(\w+):", re.search("ReadSchema: (.*)", plan)[1]) == columns.split()
+    assert plan.count("from_json") == len({"payload", "metadata", "user_attributes"} & set(columns.split()))
+    assert all(before.endswith("Aggregate") for before, step in zip(steps, steps[1:]) if step == "Exchange")
+
+
 @pytest.mark.parametrize("query", [metrics.top_pages_by_cohort, similarity.knn_self_join])
 def test_top_lists_are_trimmed_before_their_shuffle(spark, shop, query):
     steps = operators(query(spark, shop))
