@@ -7,6 +7,8 @@ only each query's best few, which a window merges. How the two sides meet depend
 * Two small tables are cut into tiles.
 * Otherwise the targets are split into cells. A first search of its own cell tells each query a
   radius that is sure to hold its neighbors, and it then visits only the cells within that radius.
+
+All three give the same exact lists. An approximate search takes the last route at every size.
 """
 
 from collections.abc import Iterator
@@ -54,12 +56,13 @@ def nearest_neighbors(queries: Vectors, targets: Vectors, k: int, reach: float =
     offered = targets.rows.withColumnRenamed(targets.key, "neighbor")
     schema = StructType([*asking.select(key, "k").schema, *offered.drop("vector").schema]).add("distance", "double")
 
-    if queries.count <= BROADCAST_QUERIES:
+    is_exact = reach == 1 or not queries.count * targets.count
+    if is_exact and queries.count <= BROADCAST_QUERIES:
         found = offered.mapInArrow(partial(_scan, asking.toArrow()), schema.toNullable())
     else:
         # Of many equal vectors only the first few can be anyone's neighbors.
         offered = first_per_group(offered, [F.xxhash64("vector"), "vector"], ["neighbor"], k + 1, "copy").drop("copy")
-        if queries.count * targets.count <= UNPRUNED_COMPARISONS:
+        if is_exact and queries.count * targets.count <= UNPRUNED_COMPARISONS:
             asking, offered = (side.withColumn("cell", F.lit(0)) for side in (asking, offered))
             tiles = _tiles(asking, np.array([queries.count]), offered, np.array([targets.count]))
         else:

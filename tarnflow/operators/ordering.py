@@ -14,6 +14,8 @@ Order = Sequence[Column | str]
 
 # Tables counted to be at most this long are ordered in one window; longer ones in many.
 SINGLE_WINDOW_ROWS = 50_000
+# Spark trims groups before their shuffle only if at most this many rows of each are wanted.
+TRIMMED_ROWS = 1000
 
 
 def sum_before(rows: DataFrame, order: Order, value: Column, name: str) -> DataFrame:
@@ -26,6 +28,11 @@ def max_before(rows: DataFrame, order: Order, value: Column, name: str) -> DataF
     return _running(rows, order, value, name, F.max, F.greatest)
 
 
+def min_before(rows: DataFrame, order: Order, value: Column, name: str) -> DataFrame:
+    """Add the least ``value`` of all earlier rows, null for the first. ``order`` must leave no ties."""
+    return _running(rows, order, value, name, F.min, F.least)
+
+
 def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
     """Number all rows from 1. ``order`` must leave no ties."""
     return sum_before(rows, order, F.lit(1), name).withColumn(name, F.col(name) + 1)
@@ -55,8 +62,14 @@ def rank_descending(rows: DataFrame, measure: str, name: str, within: Sequence[s
 def first_per_group(rows: DataFrame, keys: Order, order: Order, count: int, name: str) -> DataFrame:
     """Each group's first ``count`` rows, numbered from 1.
 
-    Spark trims each group in every task before it shuffles, so a large group is no burden.
+    A large group is no burden. Up to ``TRIMMED_ROWS``, Spark trims it in every task before it shuffles.
+    Longer lists are numbered in ranges; then ``order`` must leave no ties.
     """
+    if count > TRIMMED_ROWS:
+        numbered = number_rows(rows.withColumn("_group", F.struct(*keys)), ["_group", *order], name)
+        starts = Lookup(numbered.groupBy("_group").agg(F.min(name).alias("_start")), "_group")
+        placed = starts.join(numbered).withColumn(name, F.col(name) - F.col("_start") + 1).drop("_group", "_start")
+        return placed.where(F.col(name) <= count).withColumn(name, F.col(name).cast("int"))
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(name, position).where(F.col(name) <= count)
 
@@ -90,6 +103,16 @@ def value_changes(rows: DataFrame, key: str, order: Sequence[str], column: str)
     return linked.where("NOT _edge").unionByName(edges.where(changed)).drop("_copy", "_range", "_edge")
 
 
+def medians(rows: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:
+    """The exact median of ``column`` in each group that has values. No group is gathered in one task."""
+    levels = rows.where(F.isnotnull(column)).groupBy(*keys, column).agg(F.count("*").alias("_rows"))
+    levels = sum_before(levels, [*keys, column], F.col("_rows"), "_before")
+    middle = F.min("_before") + (F.sum("_rows") - 1) / 2
+    placed = Lookup(levels.groupBy(*keys).agg(middle.alias("_middle")), *keys).join(levels)
+    central = placed.where("_before <= ceil(_middle) AND floor(_middle) < _before + _rows")
+    return central.groupBy(*keys).agg(F.avg(F.col(column).cast("double")).alias(name))
+
+
 def earlier_rows(keys: Order, order: Order) -> WindowSpec:
     """The window of a group's rows before the current one."""
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

@@ -9,6 +9,7 @@ from tarnflow.functions.numbers import or_zero
 from tarnflow.operators.components import connected_components
 from tarnflow.operators.joins import Lookup
 from tarnflow.operators.neighbors import nearest_neighbors
+from tarnflow.operators.ordering import TRIMMED_ROWS
 from tarnflow.operators.vectors import Vectors
 from tarnflow.session import checkpoint
 
@@ -63,7 +64,13 @@ def answer_requests(requests: DataFrame, users: Vectors) -> DataFrame:
     requests = requests.select("request_id", "user_id", length.alias("k")).where("k >= 1 AND user_id IS NOT NULL")
     asked = users.matching(requests.groupBy("user_id").agg((F.max("k") - 1).alias("k")))
     [longest] = asked.rows.agg(or_zero(F.max("k"))).first()
-    lists = with_shown_distances(as_lists(nearest_neighbors(asked, users, longest)))
+    if longest < TRIMMED_ROWS:
+        found = nearest_neighbors(asked, users, longest)
+    else:
+        # Long lists are searched for apart, so that the short ones are still trimmed before their shuffle.
+        short, long = asked.where(F.col("k") < TRIMMED_ROWS), asked.where(F.col("k") >= TRIMMED_ROWS)
+        found = nearest_neighbors(short, users, TRIMMED_ROWS - 1).unionByName(nearest_neighbors(long, users, longest))
+    lists = with_shown_distances(as_lists(found))
     slots = requests.select("request_id", "user_id", F.explode(F.sequence(F.lit(1), "k")).alias("neighbor_rank"))
     return Lookup(lists, "user_id", "neighbor_rank").join(slots)
 

@@ -8,11 +8,13 @@ from tarnflow.operators import cells, neighbors, vectors
 from tarnflow.operators.neighbors import nearest_neighbors
 from tarnflow.operators.pca import principal_components
 from tarnflow.plans.inputs import read_users
-from tarnflow.plans.similarity import isolation, queries
-from tarnflow.plans.similarity.lists import APPROXIMATE_REACH, approximate_neighbor_lists, with_nearest_neighbor
+from tarnflow.plans.similarity import isolation, lists, queries
+from tarnflow.plans.similarity.lists import APPROXIMATE_REACH, answer_requests, with_nearest_neighbor
+from tarnflow.plans.similarity.report import analyze_similarity
 from tests.brute_force import keys_and_points, neighbor_order
 from tests.compare import assert_same_rows, run_definition
 from tests.shop import vectors_of
+from tests.test_plans import operators
 
 # Limits that send a small table down each route.
 ROUTES = {
@@ -76,6 +78,17 @@ def test_without_targets_each_query_has_only_itself(monkeypatch, crowd, route):
     assert ranks.collect() == [(0, crowd.count)]
 
 
+def test_one_long_request_is_answered_in_full_while_the_others_stay_trimmed(spark, monkeypatch):
+    users, searches = vectors_of(spark, np.arange(6000.0)[:, None]), []
+    numbered = lists.as_lists
+    monkeypatch.setattr(lists, "as_lists", lambda found: searches.append(found) or numbered(found))
+    asked = [(1, "u000000", 5000), (2, "u005999", 3)]
+    requests = spark.createDataFrame(asked, "request_id long, user_id string, k int")
+    answers = answer_requests(requests, users).orderBy("request_id", "neighbor_rank").collect()
+    assert [int(row.neighbor_user[1:]) for row in answers] == [*range(5000), 5999, 5998, 5997]
+    assert "WindowGroupLimit" in operators(searches[0])
+
+
 def test_a_lone_user_has_no_neighbor(spark):
     lone = vectors_of(spark, np.array([[1.0, 2.0]]))
     assert with_nearest_neighbor(lone).collect() == [("u000000", None, None)]
@@ -97,11 +110,11 @@ def shop_users(spark, data_root):
     return users, keys, points, neighbor_order(points)[1][:, 1:6]
 
 
-def test_approximate_lists_are_full_and_mostly_right(monkeypatch, shop_users):
-    users, keys, points, true_gaps = shop_users
-    monkeypatch.setattr(neighbors, "UNPRUNED_COMPARISONS", 0)
-    monkeypatch.setattr(neighbors, "CELL_ROWS", 256)
-    found = approximate_neighbor_lists(users).orderBy("user_id", "neighbor_rank").toArrow()
+@pytest.mark.parametrize("cell_rows", [neighbors.CELL_ROWS, 256])
+def test_approximate_lists_are_full_and_mostly_right(spark, monkeypatch, data_root, shop_users, cell_rows):
+    _, keys, points, true_gaps = shop_users
+    monkeypatch.setattr(neighbors, "CELL_ROWS", cell_rows)
+    found = queries.approx_knn_self_join(spark, data_root / "sf0.1").orderBy("user_id", "neighbor_rank").toArrow()
     gaps = found["distance"].to_numpy().reshape(-1, 5)
     listed = np.searchsorted(keys, found["neighbor_user"].to_pylist()).reshape(-1, 5)
     np.testing.assert_allclose(gaps, np.linalg.norm(points[listed] - points[:, None], axis=2))
@@ -109,11 +122,11 @@ def test_approximate_lists_are_full_and_mostly_right(monkeypatch, shop_users):
     assert (gaps * APPROXIMATE_REACH <= true_gaps + 1e-9).all()
 
 
-def test_the_estimated_summary_is_close(monkeypatch, shop_users):
-    users, keys, _, true_gaps = shop_users
-    monkeypatch.setattr(neighbors, "UNPRUNED_COMPARISONS", 0)
-    monkeypatch.setattr(neighbors, "CELL_ROWS", 256)
-    scores, summary = true_gaps.mean(axis=1), isolation.estimate_summary(users).first()
+@pytest.mark.parametrize("cell_rows", [neighbors.CELL_ROWS, 256])
+def test_the_estimated_summary_is_close(spark, monkeypatch, data_root, shop_users, cell_rows):
+    _, keys, _, true_gaps = shop_users
+    monkeypatch.setattr(neighbors, "CELL_ROWS", cell_rows)
+    scores, summary = true_gaps.mean(axis=1), queries.approx_similarity_summary(spark, data_root / "sf0.1").first()
     isolated, central = (scores[keys.index(user)] for user in (summary.most_isolated_user, summary.most_central_user))
     assert isolated >= 0.9 * scores.max() and (scores < central).mean() <= 0.01
     assert (summary.most_isolated_distance, summary.most_central_distance) == (isolated.round(4), central.round(4))
@@ -135,6 +148,18 @@ def test_principal_components_match_a_singular_value_decomposition(spark, monkey
     np.testing.assert_allclose(components.variance_ratios, spreads[:2] ** 2 / (spreads**2).sum())
 
 
+def test_the_map_of_the_shops_users_matches_a_singular_value_decomposition(spark, layers, data_root):
+    shop = data_root / "sf0.01"
+    users = read_users(spark, shop)
+    left, spreads, _ = np.linalg.svd(keys_and_points(users)[1], full_matrices=False)
+    analyze_similarity(users, layers.user_map)
+    for placed in (queries.pca_project(spark, shop), layers.user_map.read()):
+        coordinates = placed.orderBy("user_id").drop("user_id").collect()
+        np.testing.assert_allclose(np.abs(coordinates), np.abs(left[:, :2] * spreads[:2]), atol=1e-8)
+    ratios = [ratio for _, ratio in sorted(queries.pca_explained_variance(spark, shop).collect())]
+    np.testing.assert_allclose(ratios, spreads[:2] ** 2 / (spreads**2).sum())
+
+
 def test_equal_vectors_have_no_components(spark):
     users = vectors_of(spark, np.full((7, 3), 0.1))
     components = principal_components(users)
