@@ -10,7 +10,7 @@ from tarnflow.operators.joins import Lookup
 from tarnflow.operators.versions import latest_per_key
 from tarnflow.plans.ingest.audit import disagreements
 from tarnflow.plans.ingest.sync import Source, prepare_target, snapshot
-from tarnflow.sources.lake import LOAD, LoadTable
+from tarnflow.sources.lake import LOAD, PART, LoadTable
 
 log = logging.getLogger(__name__)
 
@@ -57,13 +57,12 @@ def remove_repeats(bronze: LoadTable) -> DataFrame:
 def restate(table: LoadTable, stale: Lookup, replacements: DataFrame) -> int:
     """Delete the rows with a ``stale`` key, insert the ``replacements``, and return how many those are.
 
-    Only loads that hold a stale key are rewritten. The replacements go in first, so a stop loses
+    Only parts that hold a stale key are rewritten. The replacements go in first, so a stop loses
     no event; it may leave some in two versions, until the job is run again.
     """
     last = table.last_load()
-    holders = stale.join(table.read_with_loads(until=last).select(*stale.keys, LOAD), "semi").select(LOAD).distinct()
-    touched = [load for (load,) in holders.collect()]
+    holders = stale.join(table.read_with_loads(until=last).select(*stale.keys, LOAD, PART), "semi")
+    touched = holders.select(LOAD, PART).distinct().collect()
     count = table.append(replacements, last + 1)
-    if touched:
-        table.rewrite({load: stale.join(table.read(load - 1, load), "anti") for load in touched})
+    table.rewrite(touched, lambda rows: stale.join(rows, "anti"))
     return count

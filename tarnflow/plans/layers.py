@@ -2,7 +2,7 @@
 
 from pyspark.sql import SparkSession
 
-from tarnflow.sources.lake import Lake, LoadTable, PartitionedTable, Table
+from tarnflow.sources.lake import BucketedTable, Lake, LoadTable, PartitionedTable, RangedTable, Table
 
 
 class Layers:
@@ -11,7 +11,7 @@ class Layers:
     def __init__(self, lake: Lake):
         self.lake, self.spark = lake, lake.spark
 
-        self.bronze = LoadTable(lake, "bronze.events")
+        self.bronze = RangedTable(lake, "bronze.events")
         self.batch_log = LoadTable(lake, "bronze.batch_log")
         self.exported_events = Table(lake, "bronze.exported_events")
         self.quarantine = Table(lake, "bronze.export_quarantine")
@@ -20,7 +20,7 @@ class Layers:
         self.gold_by_day = PartitionedTable(lake, "gold.events_by_day", "event_date")
 
         self.page_totals = Table(lake, "metrics.page_totals")
-        self.page_visitors = LoadTable(lake, "metrics.page_visitors")
+        self.page_visitors = BucketedTable(lake, "metrics.page_visitors", "visit")
         self.daily_reach = Table(lake, "metrics.daily_reach")
 
         self.features = Table(lake, "users.features")

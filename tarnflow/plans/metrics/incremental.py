@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarnflow.functions.hashing import row_digest
 from tarnflow.functions.numbers import rounded_ratio
-from tarnflow.operators.joins import Lookup, join_with_nulls
 from tarnflow.plans.metrics.measures import ADDITIVE, additive_measures, sums_of, visitor_counts, visits
-from tarnflow.sources.lake import LoadTable, Table
+from tarnflow.sources.lake import BucketedTable, LoadTable, Table
 
 
-def update_page_metrics(gold: LoadTable, totals: Table, known_visitors: LoadTable) -> None:
+def update_page_metrics(gold: LoadTable, totals: Table, known_visitors: BucketedTable) -> None:
     """Merge the gold loads that ``totals`` lacks, without reading earlier events.
 
     ``totals`` holds each page's counts and sums, and ``known_visitors`` who has been counted on it.
@@ -20,10 +20,11 @@ def update_page_metrics(gold: LoadTable, totals: Table, known_visitors: LoadTabl
         return
     events = backlog.read().withColumnRenamed("payload_page", "page")
     seen = visits(events, ["page"]).distinct()
+    seen = seen.withColumn(known_visitors.column, row_digest(seen.columns))
     if backlog.needs_rebuild:
         known_visitors.replace(seen, backlog.until)
     elif known_visitors.last_load() < backlog.until:
-        known_visitors.append(_first_visits(seen, known_visitors.read()), backlog.until)
+        known_visitors.append(first_visits(seen, known_visitors), backlog.until)
 
     newcomers = known_visitors.read(backlog.after).groupBy("page").agg(*visitor_counts())
     parts = events.groupBy("page").agg(*additive_measures()).unionByName(newcomers, allowMissingColumns=True)
@@ -46,7 +47,6 @@ def page_metrics(totals: DataFrame) -> DataFrame:
     )
 
 
-def _first_visits(seen: DataFrame, known: DataFrame) -> DataFrame:
-    """The visits that are not known. For a small batch, only its own visitors' known visits are shuffled."""
-    active = Lookup(seen.select("visitor").distinct(), "visitor")
-    return join_with_nulls(seen, active.join(known, "semi") if active.is_small else known, tuple(seen.columns), "anti")
+def first_visits(seen: DataFrame, known: BucketedTable) -> DataFrame:
+    """The visits that are not known. Only they are shuffled, to the buckets of the known ones."""
+    return seen.join(known.read().select(known.column), known.column, "anti").select(seen.columns)

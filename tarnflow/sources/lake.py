@@ -8,7 +8,7 @@ Appending jobs may overlap. A job that replaces or restates rows must be its tab
 """
 
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass
 from posixpath import dirname
 
@@ -18,9 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tarnflow.functions.literals import quote_name, quote_text
-from tarnflow.session import concurrently, shared_folder, unique_name
+from tarnflow.session import apply_defaults, concurrently, hadoop_path, shared_folder, unique_name
 
-LOAD = "lake_load"
+LOAD, PART = "lake_load", "lake_part"
+# A table that gets corrections stores a load in parts of this many rows, as long as that makes no more than so many.
+PART_ROWS = 2**20
+MOST_PARTS = 4096
 _PROPERTY_PREFIX = "tarnflow."
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -114,9 +117,11 @@ class Table:
 
     def _empty_folder(self) -> str:
         """The location of a table that has no rows, or has them in its partitions' folders."""
-        folder = f"{self.home}/rows"
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
-        path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).mkdirs(path)
+        return self._made(f"{self.home}/rows")
+
+    def _made(self, folder: str) -> str:
+        files, path = hadoop_path(self.spark, folder)
+        files.mkdirs(path)
         return folder
 
     def _stage(self, rows: DataFrame) -> str:
@@ -124,16 +129,21 @@ class Table:
         rows.write.parquet(folder)
         return folder
 
-    def _define(self, name: str, schema: StructType, folder: str, properties: Mapping[str, object]) -> None:
+    def _create_namespace(self) -> None:
         if not self.spark.catalog.databaseExists(self._namespace):
             location = quote_text(self._namespace_folder)
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._namespace} LOCATION {location}")
-        partitioning = f"PARTITIONED BY ({quote_name(self.partition_column)})" if self.partition_column else ""
+
+    def _define(self, name: str, schema: StructType, folder: str, properties: Mapping[str, object]) -> None:
+        self._create_namespace()
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({schema.toNullable().toDDL()}) USING parquet {partitioning} "
+            f"CREATE TABLE IF NOT EXISTS {name} ({schema.toNullable().toDDL()}) USING parquet {self._layout()} "
             f"LOCATION {quote_text(folder)} {_properties_clause(properties)}"
         )
 
+    def _layout(self) -> str:
+        return f"PARTITIONED BY ({quote_name(self.partition_column)})" if self.partition_column else ""
+
     def _publish(
         self, schema: StructType, folder: str, partitions: Mapping[object, str], properties: Mapping[str, object]
     ) -> None:
@@ -179,7 +189,7 @@ class PartitionedTable(Table):
     def partitions(self) -> list[str | None]:
         """The partition values, as text."""
         listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect() if self.exists() else []
-        values = [row.partition.partition("=")[2] for row in listed]
+        values = dict.fromkeys(row.partition.partition("/")[0].partition("=")[2] for row in listed)
         return [None if value == _NULL_PARTITION else value for value in values]
 
     def replace(self, rows: DataFrame, **properties: object) -> None:
@@ -235,7 +245,7 @@ class Backlog:
 
 
 class LoadTable(PartitionedTable):
-    """A table that grows by numbered loads, each a partition.
+    """A table that grows by numbered loads. A load is one or more partitions, its parts, numbered from 0.
 
     The catalog refuses a partition that exists. Of two runs that start from the same state and
     append the next number, exactly one succeeds.
@@ -256,7 +266,7 @@ class LoadTable(PartitionedTable):
 
     def read(self, after: int = 0, until: int | None = None) -> DataFrame:
         """The rows of the loads numbered above ``after`` and up to ``until``."""
-        return self.read_with_loads(after, until).drop(LOAD)
+        return self.read_with_loads(after, until).drop(LOAD, PART)
 
     def read_with_loads(self, after: int = 0, until: int | None = None) -> DataFrame:
         rows = super().read()
@@ -275,8 +285,10 @@ class LoadTable(PartitionedTable):
 
     def attach(self, folder: str, load: int) -> None:
         """Add an already written folder as the given load."""
+        # Spark would otherwise add a long list of partitions in several steps.
+        apply_defaults(self.spark, {"spark.sql.addPartitionInBatch.size": str(MOST_PARTS)})
         try:
-            self._add_partitions(self.name, {load: folder})
+            self._add_partitions(self.name, self._parts(folder, load))
         except AnalysisException as error:
             if load in self.loads():
                 raise LoadConflict(f"{self.name} already has load {load}") from error
@@ -284,15 +296,21 @@ class LoadTable(PartitionedTable):
 
     def replace(self, rows: DataFrame, load: int | None = None, **properties: object) -> None:
         """Replace all loads by one, numbered after the last unless ``load`` is given."""
-        loads = {load or self.last_load() + 1: self._stage(rows)}
+        loads = self._parts(self._stage(rows), load or self.last_load() + 1)
         properties = {**properties, "edition": unique_name()}
         self._publish(_with_load_column(rows.schema), self._empty_folder(), loads, properties)
 
-    def rewrite(self, loads: Mapping[int, DataFrame]) -> None:
-        """Give existing loads new rows, each load all or none."""
+    def rewrite(self, parts: Collection[tuple[int, int]], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Pass the rows of the given (load, part) pairs through ``change``, in one write. Each changes all or none."""
+        if not parts:
+            return
+        chosen = (F.col(LOAD) * MOST_PARTS + F.col(PART)).isin([load * MOST_PARTS + part for load, part in parts])
+        folder, changed = self._new_folder(), change(self.read_with_loads().where(chosen))
+        changed.hint("rebalance", LOAD, PART).write.partitionBy(LOAD, PART).parquet(folder)
+        places = {(load, part): self._made(f"{folder}/{LOAD}={load}/{PART}={part}") for load, part in parts}
         # A reader in mid-change notes the first edition, and so starts over on seeing the second.
         self.set_properties(edition=unique_name())
-        concurrently(self.spark, lambda load: self._move_partition(load, self._stage(loads[load])), loads)
+        concurrently(self.spark, lambda part: self._move_partition(part, places[part]), places)
         self.set_properties(edition=unique_name())
 
     def edition(self) -> str:
@@ -305,9 +323,64 @@ class LoadTable(PartitionedTable):
         after = int(noted["source_load"]) if noted.get("source_edition") == edition else 0
         return Backlog(self, edition, after, self.last_load())
 
+    def _parts(self, folder: str, load: int) -> dict[tuple[int, int], str]:
+        """A written load's partitions: its subfolders, or else the folder itself."""
+        files, path = hadoop_path(self.spark, folder)
+        names = sorted(entry.getPath().getName() for entry in files.listStatus(path) if entry.isDirectory())
+        inner = [f"{folder}/{name}" for name in names if name.startswith(f"{PART}=")]
+        return {(load, part): place for part, place in enumerate(inner or [folder])}
+
+    def _layout(self) -> str:
+        return f"PARTITIONED BY ({LOAD}, {PART})"
+
+    def _partition(self, value: tuple[int, int]) -> str:
+        return f"PARTITION ({LOAD} = {value[0]:d}, {PART} = {value[1]:d})"
+
+
+class RangedTable(LoadTable):
+    """A table whose loads are cut into runs of consecutive rows, so that a correction rewrites little.
+
+    Ids rise with insertion, so each run is roughly a range of ids, and no shuffle is needed to form it.
+    """
+
+    def _stage(self, rows: DataFrame) -> str:
+        folder, run = self._new_folder(), F.expr(f"monotonically_increasing_id() div {PART_ROWS}")
+        rows.withColumn(PART, F.pmod(F.xxhash64(run), F.lit(MOST_PARTS))).write.partitionBy(PART).parquet(folder)
+        return folder
+
+
+class BucketedTable(LoadTable):
+    """A table whose loads are bucketed by ``column``, so that a join on it never shuffles them.
+
+    It gets one bucket for each shuffle partition of the session that first writes it.
+    """
+
+    def __init__(self, lake: Lake, name: str, column: str):
+        super().__init__(lake, name)
+        self.column = column
+
+    def _buckets(self) -> int:
+        return int(self.properties().get("buckets") or self.spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def _define(self, name: str, schema: StructType, folder: str, properties: Mapping[str, object]) -> None:
+        super()._define(name, schema, folder, {**properties, "buckets": self._buckets()})
+
+    def _layout(self) -> str:
+        return f"{super()._layout()} CLUSTERED BY ({quote_name(self.column)}) INTO {self._buckets()} BUCKETS"
+
+    def _stage(self, rows: DataFrame) -> str:
+        """Spark writes buckets only to a table. Dropping that external table leaves its files."""
+        self._create_namespace()
+        folder, carrier, buckets = self._new_folder(), f"{self._namespace}.staged_{unique_name()}", self._buckets()
+        writer = rows.repartition(buckets, self.column).write.bucketBy(buckets, self.column)
+        writer.saveAsTable(carrier, "parquet", path=folder)
+        self.spark.sql(f"DROP TABLE {carrier}")
+        return folder
+
 
 def _with_load_column(schema: StructType) -> StructType:
-    return StructType([*(field for field in schema if field.name != LOAD), StructField(LOAD, LongType())])
+    own = [field for field in schema if field.name not in (LOAD, PART)]
+    return StructType([*own, StructField(LOAD, LongType()), StructField(PART, LongType())])
 
 
 def _properties_clause(properties: Mapping[str, object]) -> str:

@@ -1,5 +1,6 @@
 """Tables that are kept up batch by batch equal those built at once, also after reruns and stops."""
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -10,12 +11,14 @@ from tarnflow.plans.features.table import backfill_features, features_as_of, upd
 from tarnflow.plans.gold.build import extend_gold, flatten_events
 from tarnflow.plans.ingest.repair import remove_repeats
 from tarnflow.plans.inputs import SNAPSHOT_DATE, read_source, with_bronze
-from tarnflow.plans.metrics.incremental import page_metrics, update_page_metrics
+from tarnflow.plans.layers import Layers
+from tarnflow.plans.metrics.incremental import first_visits, page_metrics, update_page_metrics
 from tarnflow.plans.metrics.tables import page_performance
 from tarnflow.sources.lake import Table
 from tests.compare import assert_same_rows, run_definition
 from tests.shop import frame, odd_tables
 from tests.stops import stopped_at
+from tests.test_plans import operators, plan_of
 
 EVENTS = odd_tables()["bronze_events"]
 BATCHES = [EVENTS[:300], EVENTS[300:310], EVENTS[310:]]
@@ -59,6 +62,17 @@ def test_page_metrics_count_no_batch_twice(layers, monkeypatch, broadcast_bytes)
     assert_same_rows(page_metrics(layers.page_totals.read()), page_performance(layers.gold.read()).drop("sort_rank"))
 
 
+def test_a_batch_does_not_shuffle_the_stored_visitors(spark, layers):
+    for number in (0, 1):
+        add_batch(layers, number)
+        update_page_metrics(layers.gold, layers.page_totals, layers.page_visitors)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    known = Layers(replace(layers.lake, spark=session)).page_visitors
+    new = first_visits(session.range(9).selectExpr("binary(string(id)) AS visit"), known)
+    assert operators(new).count("Exchange") == 1 and "Bucketed: true" in plan_of(new)
+
+
 def test_features_follow_new_events_and_the_run_date(layers):
     add_batch(layers, 0)
     update_features(layers.gold, layers.features, date(2024, 1, 25))

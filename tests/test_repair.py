@@ -52,6 +52,16 @@ def test_a_stopped_repair_loses_no_event_and_a_rerun_completes_it(spark, bronze,
     assert reconcile(frame(spark, REPAIRED), bronze.read()).isEmpty()
 
 
+def test_one_correction_rewrites_one_range_of_a_large_load(spark, layers, monkeypatch):
+    monkeypatch.setattr("tarnflow.sources.lake.PART_ROWS", 100)
+    events = [event(number) for number in range(1000)]
+    layers.bronze.replace(frame(spark, events).coalesce(1))
+    before = set(layers.bronze.read().inputFiles())
+    JOBS["correct"](layers.bronze)
+    assert (len(before), len(before & set(layers.bronze.read().inputFiles()))) == (10, 9)
+    assert_same_rows(layers.bronze.read(), frame(spark, [*events[:2], MOVED, *events[3:]]))
+
+
 def test_corrections_rewrite_only_the_days_that_they_affect(spark, layers):
     gold, corrections = layers.gold_by_day, frame(spark, CORRECTIONS, CORRECTION_SCHEMA)
     rebuild_daily_gold(frame(spark, [event(1), event(2), event(2, None), event(3, at(days=5))]), gold)
