@@ -3,16 +3,12 @@
 import logging
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tarnflow.operators.joins import Lookup
 from tarnflow.operators.versions import first_copies
 from tarnflow.plans.gold.build import flatten_events
-from tarnflow.plans.ingest.repair import corrections_in_force, restate
+from tarnflow.plans.ingest.repair import corrections_in_force
 from tarnflow.plans.ingest.sync import mark_of, rows_after
-from tarnflow.session import checkpoint
-from tarnflow.sources.lake import LoadTable
-from tarnflow.streaming.sinks import StreamTable, append_stream, run_stream
+from tarnflow.streaming.sinks import CorrectedTable, StreamTable, append_stream, run_stream
 
 log = logging.getLogger(__name__)
 
@@ -40,20 +36,16 @@ def deduplicate_stream(bronze: DataFrame, target: StreamTable, every: str | None
     return append_stream(first_copies(bronze), target, every)
 
 
-def correct_stream(corrections: DataFrame, bronze: DataFrame, target: LoadTable, every: str | None = None) -> None:
+def correct_stream(corrections: DataFrame, bronze: DataFrame, target: CorrectedTable, every: str | None = None) -> None:
     """Apply corrections as they land to ``target``, which starts as a copy of ``bronze``.
 
-    Each row notes the ``correction_id`` in force, and an older correction that comes later is
-    ignored. An equal one is applied again, which changes nothing but completes a stopped batch.
+    Each row notes the ``correction_id`` in force, and a correction that is no newer is ignored. So a
+    batch that is repeated after a stop changes nothing.
     """
-    if not target.exists():
-        target.replace(bronze.withColumn("correction_id", F.lit(None).cast("bigint")))
+    target.create(bronze)
 
     def apply(batch: DataFrame, _load: int) -> None:
-        corrected = target.read().where("correction_id IS NOT NULL")
-        in_force = corrected.groupBy("id").agg(F.max("correction_id").alias("in_force"))
-        offered = corrections_in_force(batch).join(in_force, "id", "left")
-        accepted = checkpoint(offered.where("in_force IS NULL OR correction_id >= in_force").drop("in_force"))
-        restate(target, Lookup(accepted.select("id"), "id"), accepted)
+        offered = corrections_in_force(batch).join(target.in_force(), "id", "left")
+        target.upsert(offered.where("in_force IS NULL OR correction_id > in_force").drop("in_force"))
 
     run_stream(corrections, target, apply, every)

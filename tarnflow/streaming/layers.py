@@ -2,8 +2,8 @@
 
 from pyspark.sql import SparkSession
 
-from tarnflow.sources.lake import Lake, LoadTable, Table
-from tarnflow.streaming.sinks import KeyedTable, StreamTable
+from tarnflow.sources.lake import Lake, Table
+from tarnflow.streaming.sinks import CorrectedTable, KeyedTable, StreamTable
 
 
 class LiveLayers:
@@ -12,7 +12,7 @@ class LiveLayers:
     def __init__(self, lake: Lake):
         self.new_events = StreamTable(lake, "live.new_events")
         self.distinct_events = StreamTable(lake, "live.distinct_events")
-        self.corrected_events = LoadTable(lake, "live.corrected_events")
+        self.corrected_events = CorrectedTable(lake, "live.corrected_events")
         self.gold = StreamTable(lake, "live.gold_events")
 
         self.variants = KeyedTable(lake, "live.ab_variant_performance", ["variant", "event_type"])
@@ -28,3 +28,7 @@ class LiveLayers:
     def scratch(cls, spark: SparkSession) -> "LiveLayers":
         """The tables of a new, empty lake."""
         return cls(Lake.scratch(spark))
+
+    def tables(self) -> list[Table]:
+        """All tables that hold files; for a view, the table below it."""
+        return [getattr(table, "changes", table) for table in vars(self).values()]

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from tarnflow.functions.numbers import money_sum, or_zero, rounded_mean, rounded_money_mean
 from tarnflow.functions.timestamps import hour_start
-from tarnflow.operators.versions import first_copies
+from tarnflow.operators.joins import join_with_nulls
 from tarnflow.plans.gold.build import flatten_events
-from tarnflow.plans.metrics.measures import VISITOR_COLUMNS, purchase_events, total_events, visitor_counts, visits
-from tarnflow.streaming.sinks import KeyedTable, upsert_stream
+from tarnflow.plans.metrics.measures import VISITOR_COLUMNS, purchase_events, total_events, visitor_counts
+from tarnflow.streaming.sinks import KeyedTable, run_stream, upsert_stream
 
 _AMOUNTS = ("event_type", "payload_value", "payload_duration_ms")
 
@@ -20,23 +20,35 @@ _AMOUNTS = ("event_type", "payload_value", "payload_duration_ms")
 def track_variants(bronze: DataFrame, table: KeyedTable, every: str | None = None) -> None:
     """Keep events, exact reach, value and duration per experiment variant and event type.
 
-    A stream cannot count distinct values. Instead a first stateful step lets each group's users and
-    sessions through once, one state entry each, and the aggregate counts those beside the events.
+    A stream cannot count distinct values. Its state has one entry for each user and each session of a
+    group, and one for the group's events. A batch adds the entries that are new to the stored counts.
     """
-    keys = ["metadata_ab_variant", "event_type"]
-    first_visits = first_copies(visits(flatten_events(bronze, [*keys, *VISITOR_COLUMNS]), keys))
-    events = flatten_events(bronze, ["metadata_ab_variant", *_AMOUNTS])
-    performance = (
-        events.unionByName(first_visits, allowMissingColumns=True)
-        .groupBy(F.col("metadata_ab_variant").alias("variant"), "event_type")
-        .agg(
-            F.count_if(F.isnull("visitor")).alias("event_count"),
-            *visitor_counts(),
-            rounded_money_mean("payload_value").alias("avg_event_value"),
-            rounded_mean("payload_duration_ms").alias("avg_duration_ms"),
-        )
+    keys, reach = ("variant", "event_type"), ("unique_users", "unique_sessions")
+    events = flatten_events(bronze, ["metadata_ab_variant", *VISITOR_COLUMNS, *_AMOUNTS])
+    events = events.selectExpr("*", "metadata_ab_variant AS variant", "'' AS anyone", "current_timestamp() AS seen")
+    entries = events.unpivot(["variant", *_AMOUNTS, "seen"], [*VISITOR_COLUMNS, "anyone"], "kind", "visitor")
+    counted = entries.where("visitor IS NOT NULL").groupBy(*keys, "kind", "visitor").agg(
+        # All rows of a micro-batch share one timestamp, so an entry is new if it has seen no other.
+        (F.min("seen") == F.max("seen")).alias("is_new"),
+        F.count("*").alias("event_count"),
+        rounded_money_mean("payload_value").alias("avg_event_value"),
+        rounded_mean("payload_duration_ms").alias("avg_duration_ms"),
+    )
+    events_so_far, *means = (
+        F.max(F.when(F.col("kind") == "anyone", F.col(name))).alias(name) for name in counted.columns[-3:]
     )
-    upsert_stream(performance, table, every)
+
+    def by_group(changed: DataFrame) -> DataFrame:
+        return changed.where("is_new OR kind = 'anyone'").groupBy(*keys).agg(events_so_far, *visitor_counts(), *means)
+
+    def update(changed: DataFrame, load: int) -> None:
+        earlier = table.read().select(*keys, F.struct(*reach).alias("earlier"))
+        merged = join_with_nulls(by_group(changed), earlier, keys, "left")
+        totals = {name: F.col(name) + or_zero(F.col("earlier")[name]) for name in reach}
+        table.upsert(merged.withColumns(totals).drop("earlier"), load)
+
+    table.create(by_group(counted).schema)
+    run_stream(counted, table, update, every)
 
 
 def track_hours(bronze: DataFrame, table: KeyedTable, every: str | None = None) -> None:

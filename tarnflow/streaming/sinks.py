@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from tarnflow.functions.literals import quote_name
+from tarnflow.operators.joins import Lookup
 from tarnflow.session import apply_defaults
-from tarnflow.sources.lake import LOAD, Lake, LoadConflict, LoadTable, Table
+from tarnflow.sources.lake import LOAD, PART, Lake, LoadConflict, LoadTable, RangedTable, Table
 
 # No key ever expires, so state must be able to outgrow the executors' memory.
 STREAM_DEFAULTS = {
@@ -75,8 +76,52 @@ class KeyedTable:
             self.changes.replace(self.read(), loads[-1], **self.changes.properties())
 
 
+class CorrectedTable:
+    """Events with corrections applied: a view that hides the rows of an id which a later load has corrected.
+
+    A batch of corrections writes only its own rows. After every ``LOADS_BEFORE_COMPACTION`` batches, the
+    hidden rows are removed by rewriting the parts that hold any.
+    """
+
+    def __init__(self, lake: Lake, name: str):
+        self._view = Table(lake, name)
+        self.changes = RangedTable(lake, f"{name}_changes")
+        self.name, self.home = self._view.name, self._view.home
+        self._latest = f"SELECT id, max({LOAD}) AS latest FROM {self.changes.name} WHERE {LOAD} > 1 GROUP BY id"
+
+    def create(self, events: DataFrame) -> None:
+        """Start as a copy of ``events``, unless that has been done."""
+        if not self.changes.exists():
+            self.changes.replace(events.selectExpr("*", "bigint(NULL) AS correction_id"), 1)
+        self._view.spark.sql(
+            f"CREATE VIEW IF NOT EXISTS {self.name} AS "
+            f"SELECT * EXCEPT ({LOAD}, {PART}) FROM {self.changes.name} AS stored "
+            f"ANTI JOIN ({self._latest}) AS corrected ON stored.id = corrected.id AND {LOAD} < latest"
+        )
+
+    def read(self) -> DataFrame:
+        return self._view.read()
+
+    def in_force(self) -> DataFrame:
+        """Each corrected ``id``, and the number of its last correction as ``in_force``."""
+        return self.changes.read(after=1).groupBy("id").max("correction_id").toDF("id", "in_force")
+
+    def upsert(self, corrections: DataFrame) -> None:
+        """Put each correction in the place of all rows of its id, all or none."""
+        load = self.changes.last_load() + 1
+        if self.changes.append(corrections, load) and load % LOADS_BEFORE_COMPACTION == 0:
+            latest, is_hidden = Lookup(self._view.spark.sql(self._latest), "id"), f"({LOAD} < latest) IS TRUE"
+            hidden = latest.join(self.changes.read_with_loads().select("id", LOAD, PART)).where(is_hidden)
+            parts = hidden.select(LOAD, PART).distinct().collect()
+            stays = f"NOT ({is_hidden})"
+            self.changes.rewrite(parts, lambda rows: latest.join(rows, "left").where(stays).drop("latest"))
+
+
 def run_stream(
-    stream: DataFrame, target: Table | KeyedTable, handle: Callable[[DataFrame, int], object], every: str | None
+    stream: DataFrame,
+    target: Table | KeyedTable | CorrectedTable,
+    handle: Callable[[DataFrame, int], object],
+    every: str | None,
 ) -> None:
     """Pass each micro-batch's new or changed rows, and its load number, to ``handle``.
 

@@ -16,7 +16,7 @@ from tarnflow.streaming.layers import LiveLayers
 from tarnflow.streaming.metrics import track_hours, track_sessions, track_variants
 from tarnflow.streaming.users import answer_stream, track_features
 from tests.compare import assert_same_rows, run_definition
-from tests.shop import at, event, frame, ids, land, odd_tables
+from tests.shop import at, correction, event, frame, ids, land, odd_tables
 from tests.stops import stopped_at
 
 TABLES = odd_tables()
@@ -75,6 +75,16 @@ def test_corrections(spark, run_roughly, live, odd_folder):
     assert_same_rows(live.corrected_events.read(), run_definition(odd_folder, "stream_upsert_corrections"))
 
 
+def test_batches_of_corrections_write_only_their_own_rows(spark, live, tmp_path):
+    for batch in range(4):
+        land(tmp_path, "event_corrections", [correction(batch, event(batch * 25, None))])
+    stream = stream_table(spark, tmp_path, "event_corrections", CORRECTION_SCHEMA, files_per_batch=1)
+    correct_stream(stream, frame(spark, map(event, range(100))), live.corrected_events)
+    on_disk = spark.read.parquet(live.corrected_events.changes.home, recursiveFileLookup=True)
+    assert (on_disk.count(), live.corrected_events.read().count()) == (104, 100)
+    assert ids(live.corrected_events.read().where("ts IS NULL")) == [0, 25, 50, 75]
+
+
 def test_requests(spark, run_roughly, live, odd_folder):
     features, tables = read_features(spark, odd_folder), (live.searched_features, live.answers)
     run_roughly("neighbor_requests", lambda stream: answer_stream(stream, features, *tables))
