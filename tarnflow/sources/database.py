@@ -1,18 +1,21 @@
 """Read-only, parallel access to a table of a relational database over JDBC."""
 
 from collections.abc import Mapping
+from datetime import datetime
 from functools import cached_property
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructType, TimestampNTZType
+from pyspark.sql.types import IntegralType, StructType, TimestampNTZType, TimestampType
 
 from tarnflow.functions.literals import quote_name
 
 _READ_OPTIONS = {"numPartitions": "8", "fetchsize": "10000", "preferTimestampNTZ": "true", "readOnly": "true"}
 # The class of SQL states for a statement that names something unknown or forbidden.
 _UNKNOWN_OBJECT = "42"
+_TIMESTAMPS = (TimestampNTZType, TimestampType)
+_SPLIT_VALUE = '"tarnflow_split"'
 
 
 class DatabaseTable:
@@ -20,7 +23,8 @@ class DatabaseTable:
 
     ``connection`` holds Spark's JDBC options, such as ``url``, ``user`` and ``password``. Reads are
     spread over ``numPartitions`` ranges of the whole-number ``partitionColumn``, by default the
-    table's first such column. A table without one is read over a single connection.
+    table's first such column. A table without one is split on the timestamp that marks the sync's
+    progress, or on its first; only a table with neither kind is read over a single connection.
     """
 
     def __init__(self, spark: SparkSession, connection: Mapping[str, object], namespace: str, table: str):
@@ -58,9 +62,10 @@ class DatabaseTable:
         name = _identifier(column)
         condition = f"{name} IS NOT NULL" if bound is None else f"{name} > {_literal(bound)}"
         _, ceiling = self._extremes(column, condition)
-        return self._read_where("1 = 0" if ceiling is None else f"{condition} AND {name} <= {_literal(ceiling)}")
+        condition = "1 = 0" if ceiling is None else f"{condition} AND {name} <= {_literal(ceiling)}"
+        return self._read_where(condition, column)
 
-    def _read_where(self, condition: str) -> DataFrame:
+    def _read_where(self, condition: str, watermark: str | None = None) -> DataFrame:
         # Timestamps without a zone travel as text, which the JVM's own time zone cannot shift.
         sent = [
             f"{_as_text(_identifier(field.name))} AS {_identifier(field.name)}"
@@ -68,15 +73,29 @@ class DatabaseTable:
             else _identifier(field.name)
             for field in self.schema
         ]
-        rows = self._query(f"SELECT {', '.join(sent)} FROM {self._name} WHERE {condition}", **self._ranges(condition))
+        column = self._split_column or self._first(IntegralType) or watermark or self._first(_TIMESTAMPS)
+        low, high = self._extremes(column, condition) if column else (None, None)
+        if low is not None:
+            sent.append(f"{_identifier(column)} AS {_SPLIT_VALUE}")
+        statement = f"(SELECT {', '.join(sent)} FROM {self._name} WHERE {condition}) selected"
+        options = {key: str(value) for key, value in self._options.items()}
+        rows = self._spark.read.jdbc(options["url"], statement, predicates=self._ranges(low, high), properties=options)
         return rows.select(*[F.col(quote_name(field.name)).cast(field.dataType) for field in self.schema])
 
-    def _ranges(self, condition: str) -> dict[str, object]:
-        """Options that split the wanted rows evenly; the whole table's bounds would put a batch in one range."""
-        whole_numbers = (field.name for field in self.schema if isinstance(field.dataType, IntegralType))
-        column = self._split_column or next(whole_numbers, None)
-        low, high = self._extremes(column, condition) if column else (None, None)
-        return {} if low is None else {"partitionColumn": column, "lowerBound": low, "upperBound": high}
+    def _first(self, kinds: type | tuple[type, ...]) -> str | None:
+        return next((field.name for field in self.schema if isinstance(field.dataType, kinds)), None)
+
+    def _ranges(self, low: int | str | None, high: int | str | None) -> list[str]:
+        """Conditions that split the wanted rows evenly; the whole table's bounds would put a batch in one range."""
+        count = int(self._options["numPartitions"])
+        if low is None or count == 1:
+            return ["1 = 1"]
+        if isinstance(low, str):
+            low, high = (datetime.fromisoformat(text[: len("2000-01-01 00:00:00")]) for text in (low, high))
+        cuts = [low + (high - low) * step // count for step in range(1, count)]
+        below = [f"{_SPLIT_VALUE} <= {_literal(cut if isinstance(cut, int) else str(cut))}" for cut in cuts]
+        between = [f"NOT ({lower}) AND {upper}" for lower, upper in zip(below, below[1:])]
+        return [f"({below[0]} OR {_SPLIT_VALUE} IS NULL)", *between, f"NOT ({below[-1]})"]
 
     def _extremes(self, column: str, condition: str) -> tuple:
         """The least and greatest value, found by the database: as numbers if whole, else as text."""

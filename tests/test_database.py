@@ -38,6 +38,15 @@ def test_a_batch_arrives_intact_over_any_number_of_connections(spark, connection
     assert batch.selectExpr("spark_partition_id()").distinct().count() == connections
 
 
+def test_a_table_without_whole_numbers_is_split_on_its_timestamp(spark, connection):
+    rows = frame(spark, EVENTS[:41]).selectExpr("string(id) AS id", "ts")
+    rows.write.format("jdbc").options(dbtable="BY_TEXT", **connection).save()
+    table = DatabaseTable(spark, {**connection, "numPartitions": 4}, "SHOP", "BY_TEXT")
+    batch = table.read_after("ts", str(at(hours=10)))
+    assert_same_rows(table.read(), rows)
+    assert (batch.count(), batch.selectExpr("spark_partition_id()").distinct().count()) == (30, 4)
+
+
 def test_all_connections_stop_where_the_table_ended_when_the_read_began(spark, connection):
     rows = DatabaseTable(spark, connection, "SHOP", "EVENTS").read_after("ts", str(at(hours=40)))
     insert(frame(spark, [event(3, at(days=3))]), connection)
