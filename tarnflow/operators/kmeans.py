@@ -1,13 +1,12 @@
 """K-means with several starts, in few passes over the rows.
 
 MLlib's ``KMeans`` makes one start per fit and cannot begin from given centers, so ten starts cost
-hundreds of passes. Here the starts are tried side by side, each in a task on a weighted sample of
-its own. One pass scores them all on every row, and Lloyd's steps on every row then refine the best.
+hundreds of passes. Here all starts share their passes, each of which covers every row: first to draw
+their centers, then for Lloyd's steps. The best start is chosen once all have settled.
 """
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from functools import partial
 from itertools import zip_longest
 from typing import NamedTuple
 
@@ -17,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnflow.functions.hashing import random_share
+from tarnflow.operators.seeding import cheapest, seed_centers
 from tarnflow.operators.vectors import Vectors, squared_lengths, sum_over, to_list_array, to_matrix
 
 STARTS = 10
@@ -24,7 +24,6 @@ SEED = 42
 MAX_STEPS = 300
 # A fit is done once a step moves at most this share of the rows.
 SETTLED_SHARE = 0.005
-SAMPLE_ROWS = 4096
 # Vectors closer than this are not worth a cluster each.
 _SAME_VECTOR = 1e-4
 
@@ -49,7 +48,7 @@ class Clustering(NamedTuple):
 
 
 def fit_kmeans(vectors: Vectors, k: int, starts: int = STARTS, seed: int = SEED) -> Clustering:
-    """``k`` non-empty clusters, or one per distinct vector if there are fewer."""
+    """``k`` non-empty clusters, the largest first, or one per distinct vector if there are fewer."""
     return fit_kmeans_range(vectors, [k], starts, seed)[0]
 
 
@@ -58,12 +57,14 @@ def fit_kmeans_range(vectors: Vectors, ks: Sequence[int], starts: int = STARTS,
     if not vectors.count:
         nowhere = np.empty((0, len(vectors.features)))
         return [Clustering(nowhere, nowhere, np.empty(0, int), np.empty(0)) for _ in ks]
-    trials = _try_starts(vectors, ks, starts, seed)
-    with _cached(vectors) as rows:
-        scored = [fit for fit, _ in _step(rows, trials)]
-        best = [min(scored[at : at + starts], key=lambda fit: fit.inertia) for at in range(0, len(scored), starts)]
-        settled = _settle(rows, best, SETTLED_SHARE)
-        return [_fill_up(rows, fit, k) for fit, k in zip(settled, ks, strict=True)]
+    with _cached(vectors, random_share(vectors.key, F.lit(seed)).alias("lot")) as rows:
+        seeds = seed_centers(rows, max(ks), starts)
+        trials = _settle(rows, [fit for fit, _ in _step(rows, [own[:k] for k in ks for own in seeds])], SETTLED_SHARE)
+        inertias = np.reshape([fit.inertia for fit in trials], (len(ks), starts))
+        best = [trials[at * starts + cheapest(own)] for at, own in enumerate(inertias)]
+        # A row that is equally near to two anchors may change sides when they are renumbered, hence one more pass.
+        ordered = _step(rows, [fit.anchors[np.argsort(-fit.sizes, kind="stable")] for fit in best])
+        return [_fill_up(rows, fit, k) for (fit, _), k in zip(ordered, ks, strict=True)]
 
 
 def refit_kmeans(vectors: Vectors, centers: np.ndarray) -> Clustering:
@@ -93,31 +94,6 @@ def center_distances(centers: np.ndarray, vector: Column | str = "vector") -> Co
     return distances(vector)
 
 
-def _try_starts(vectors: Vectors, ks: Sequence[int], starts: int, seed: int) -> list[np.ndarray]:
-    """The centers that each start reaches on its sample, by k and then by start.
-
-    The samples are lightweight coresets (Bachem, Lucic and Krause, 2018): a row's chance grows with
-    its distance from the mean, so an outlier that deserves a cluster of its own is not missed.
-    """
-    varying = max(np.count_nonzero(vectors.scaling.deviations), 1)
-    remoteness = F.aggregate("vector", F.lit(0.0), lambda total, value: total + value * value) / varying
-    chance = F.least((1 + remoteness) * (SAMPLE_ROWS / 2 / vectors.count), F.lit(1.0))
-    samples = (
-        vectors.rows.select(F.col(vectors.key).alias("key"), "vector", chance.alias("chance"))
-        .withColumn("start", F.explode(F.sequence(F.lit(0), F.lit(starts - 1))))
-        .where(random_share("key", "start", F.lit(seed)) < F.col("chance"))
-    )
-
-    def fit_sample(sample: pa.Table) -> pa.Table:
-        sample, start = sample.sort_by("key"), sample["start"][0].as_py()
-        fit = partial(_fit_weighted, to_matrix(sample["vector"]), 1 / sample["chance"].to_numpy())
-        centers = [fit(k, np.random.default_rng([seed, start, k])).tolist() for k in ks]
-        return pa.table({"trial": np.arange(len(ks)) * starts + start, "centers": centers})
-
-    trials = samples.groupBy("start").applyInArrow(fit_sample, "trial bigint, centers array<array<double>>")
-    return [np.array(centers) for _, centers in sorted(trials.collect())]
-
-
 def _settle_from(rows: DataFrame, centers: np.ndarray, share: float) -> Clustering:
     [(first, _)] = _step(rows, [centers])
     return _settle(rows, [first], share)[0]
@@ -176,34 +152,14 @@ def _fill_up(rows: DataFrame, fit: Clustering, k: int) -> Clustering:
     return fit
 
 
-def _fit_weighted(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """Greedy k-means++ (Arthur and Vassilvitskii, 2007), then Lloyd's steps. The heaviest cluster comes first."""
-    chosen = [random.choice(len(points), p=weights / weights.sum())]
-    costs = weights * squared_lengths(points - points[chosen[0]])
-    while len(chosen) < k and costs.any():
-        drawn = random.choice(len(points), 2 + int(np.log(k)), p=costs / costs.sum())
-        options = [(np.minimum(costs, weights * squared_lengths(points - points[at])), at) for at in drawn]
-        costs, best = min(options, key=lambda option: option[0].sum())
-        chosen.append(best)
-
-    centers = points[chosen]
-    for _ in range(MAX_STEPS):
-        membership = np.eye(len(centers))[_nearest(points, centers)].T * weights
-        mass = membership.sum(axis=1, keepdims=True)
-        earlier, centers = centers, np.divide(membership @ points, mass, out=centers.copy(), where=mass > 0)
-        if np.array_equal(earlier, centers):
-            break
-    return centers[np.argsort(-mass.ravel(), kind="stable")]
-
-
 def _nearest(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
     """Rounding makes true ties tie, whatever order the matrix product adds in."""
     return (squared_lengths(centers) - 2 * (points @ centers.T)).round(9).argmin(axis=1)
 
 
 @contextmanager
-def _cached(vectors: Vectors) -> Iterator[DataFrame]:
-    rows = vectors.rows.select("vector").persist()
+def _cached(vectors: Vectors, *more: Column) -> Iterator[DataFrame]:
+    rows = vectors.rows.select("vector", *more).persist()
     try:
         yield rows
     finally:

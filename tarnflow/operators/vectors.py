@@ -2,6 +2,8 @@
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -121,13 +123,16 @@ def standardize_vectors(raw: DataFrame, key: str, features: Sequence[str], scali
     return Vectors((scaling or own).apply(raw), key, own.count, scaling or own)
 
 
-def sum_over(rows: DataFrame, measure: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """Apply ``measure`` to batches of the vectors, as matrices, and add up its flat results."""
+def sum_over(
+    rows: DataFrame,
+    measure: Callable[[np.ndarray], np.ndarray],
+    add: Callable[[np.ndarray, np.ndarray], np.ndarray] = np.add,
+) -> np.ndarray:
+    """Apply ``measure`` to batches of the vectors, as matrices, and ``add`` up its flat results."""
 
-    def partial_sum(terms: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        total = sum(terms)
-        if np.ndim(total):
-            yield pa.record_batch({"vector": to_list_array(total.reshape(1, -1))})
+    def partial_sum(terms: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        if (first := next(terms, None)) is not None:
+            yield pa.record_batch({"vector": to_list_array(reduce(add, terms, first).reshape(1, -1))})
 
     def matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         return (to_matrix(batch["vector"]) for batch in batches if batch.num_rows)
@@ -136,9 +141,9 @@ def sum_over(rows: DataFrame, measure: Callable[[np.ndarray], np.ndarray]) -> np
     partials = vectors.mapInArrow(lambda batches: partial_sum(map(measure, matrices(batches))), "vector array<double>")
     if rows.rdd.getNumPartitions() > COLLECTED_PARTIALS:
         partials = partials.repartition(COLLECTED_PARTIALS).mapInArrow(
-            lambda batches: partial_sum(matrix.sum(axis=0) for matrix in matrices(batches)), partials.schema
+            lambda batches: partial_sum(chain.from_iterable(matrices(batches))), partials.schema
         )
-    return to_matrix(partials.toArrow()["vector"]).sum(axis=0)
+    return reduce(add, to_matrix(partials.toArrow()["vector"]))
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
