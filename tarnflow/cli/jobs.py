@@ -19,6 +19,8 @@ from tarnflow.plans.metrics.tables import METRIC_TABLES, refresh_metrics
 from tarnflow.plans.segments import clusters, upkeep
 from tarnflow.plans.similarity.lists import answer_requests
 from tarnflow.plans.similarity.report import analyze_similarity
+from tarnflow.sources.files import publish_parquet
+from tarnflow.streaming.layers import LiveLayers
 
 
 def daily(layers: Layers, source: str, schema: str, table: str, run_date: date | None, incremental: bool) -> None:
@@ -153,9 +155,11 @@ def lookup(layers: Layers, source: str, schema: str, table: str, output: str | N
     deliver(answer_requests(requests, user_vectors(layers.features.read())), output)
 
 
-def export_clusters(layers: Layers) -> None:
+def export_clusters(layers: Layers, path: str | None) -> None:
     """Export each user's cluster and nearest neighbor as Parquet."""
     clusters.export_clusters(user_vectors(layers.features.read()), layers.cluster_neighbors)
+    if path:
+        publish_parquet(layers.cluster_neighbors.read(), path)
 
 
 def fit_segments(layers: Layers) -> None:
@@ -191,7 +195,7 @@ def refit_segments(layers: Layers, output: str | None) -> None:
 
 
 def unused_folders(layers: Layers) -> None:
-    """List the folders that the batch jobs' tables no longer use. No job deletes any."""
-    for table in (*layers.tables(), *map(layers.metric, METRIC_TABLES)):
+    """List the folders that the lake's tables no longer use. No job deletes any."""
+    for table in (*layers.tables(), *map(layers.metric, METRIC_TABLES), *LiveLayers(layers.lake).tables()):
         for folder in table.unused_folders() if table.exists() else []:
             print(folder)

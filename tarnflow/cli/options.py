@@ -27,6 +27,7 @@ OPTIONS = {
     "batch_files": {"type": int, "help": "the most files in one micro-batch (default: as many as make 256 GiB)"},
     "every": {"help": "keep running, and look for new files at this interval, such as '1 minute'"},
     "name": {"required": True, "help": "what to compute; a wrong name lists the right ones"},
+    "path": {"help": "also publish the export at this fixed path, in place of the one before"},
     "output": {"help": "a new folder to write the result to as Parquet (default: show its first rows)"},
 }
 

@@ -3,13 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tarnflow.plans.features.summaries import FEATURE_INPUTS
-from tarnflow.plans.features.table import features_as_of
-from tarnflow.plans.inputs import BACKFILL_DATES, SNAPSHOT_DATE, read_features_around_sync, read_gold, read_users
+from tarnflow.plans.features.table import features_as_of, user_features, user_vectors
+from tarnflow.plans.inputs import (
+    BACKFILL_DATES,
+    SNAPSHOT_DATE,
+    read_features_around_sync,
+    read_gold,
+    read_users,
+    with_gold,
+)
 from tarnflow.plans.layers import Layers
-from tarnflow.plans.metrics.measures import MEASURE_COLUMNS
 from tarnflow.plans.segments import clusters, quality, upkeep
 from tarnflow.session import checkpoint, small_table
-from tarnflow.sources.files import read_table
+from tarnflow.sources.files import publish_parquet, read_table
+from tarnflow.sources.lake import Lake
 
 EMBEDDING_WIDTH = 64
 
@@ -21,6 +28,14 @@ def cluster_neighbors_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return export.read()
 
 
+def export_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the clusters and neighbors at one path before and after a sync, and return what is then found there."""
+    path = f"{Lake.scratch(spark).root}/cluster_neighbors"
+    for features in read_features_around_sync(spark, data_dir, SNAPSHOT_DATE):
+        publish_parquet(clusters.clusters_with_neighbors(user_vectors(features)), path)
+    return spark.read.parquet(path)
+
+
 def embedding_cluster_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cluster and nearest neighbor of each usable row of ``embeddings``."""
     table = read_table(spark, data_dir, "embeddings")
@@ -47,7 +62,8 @@ def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_business_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events, sessions, purchases and value of each segment's users."""
-    users, gold = read_users(spark, data_dir), read_gold(spark, data_dir, *MEASURE_COLUMNS, "event_type")
+    gold = with_gold(spark, data_dir, *FEATURE_INPUTS).gold.read()
+    users = user_vectors(user_features(gold, SNAPSHOT_DATE))
     return clusters.business_metrics(gold, users, clusters.fit_segments(users))
 
 

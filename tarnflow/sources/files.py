@@ -1,13 +1,15 @@
-"""Input tables kept as ``NAME.parquet`` files or folders under one data folder."""
+"""Plain Parquet: input tables kept as ``NAME.parquet`` under one data folder, and exports to a fixed path."""
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tarnflow.session import SQL_DEFAULTS, apply_defaults
+from tarnflow.session import SQL_DEFAULTS, apply_defaults, hadoop_path, unique_name
 
 # A long backlog is streamed in batches of this size, so that a stop costs at most one of them.
 BYTES_PER_BATCH = 256 * 2**30
+# Parquet readers skip names that start with an underscore.
+EXPORT_MARKER = "_EXPORT"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, schema: StructType | None = None) -> DataFrame:
@@ -40,3 +42,21 @@ def stream_table(
         reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
     # The file source takes a plain path only for a folder, but a pattern for a single file too.
     return reader.parquet(f"{str(data_dir).rstrip('/')}/{{{name}}}.parquet")
+
+
+def publish_parquet(rows: DataFrame, path: str) -> None:
+    """Make ``rows`` the only thing that a Parquet reader finds at ``path``.
+
+    They are written beside it and renamed into place. An earlier export is not deleted but kept as
+    ``PATH.replaced-*``; anything else at the path is refused. After a stop, publishing again completes the change.
+    """
+    spark, path, run = rows.sparkSession, str(path).rstrip("/"), unique_name()
+    files, target = hadoop_path(spark, path)
+    if files.exists(target) and len(files.listStatus(target)) and not files.exists(target.suffix(f"/{EXPORT_MARKER}")):
+        raise FileExistsError(f"{path} holds something other than an earlier export")
+    draft = target.suffix(f".draft-{run}")
+    rows.write.parquet(draft.toString())
+    files.createNewFile(draft.suffix(f"/{EXPORT_MARKER}"))
+    is_free = not files.exists(target) or files.rename(target, target.suffix(f".replaced-{run}"))
+    if not (is_free and files.rename(draft, target)):
+        raise OSError(f"could not move the new export to {path}")

@@ -33,14 +33,13 @@ features --run-date 2024-02-01
 backfill --run-dates 2023-12-01 2024-01-01
 similarity
 lookup --source {data} --table neighbor_requests --output {out}/answers
-export-clusters
+export-clusters --path {out}/clusters
 fit-segments
 drift
 segment-metrics
 segment-moves
 assign-segments
 refit-segments
-unused-folders
 stream-sync --source {data} --table source_events
 stream-gold --source {data} --table bronze_events --batch-files 1
 stream-distinct --source {data} --table bronze_events
@@ -50,6 +49,7 @@ stream-hours --source {data} --table bronze_events
 stream-sessions --source {data} --table bronze_events
 stream-features --source {data} --table bronze_events
 stream-lookup --source {data} --table neighbor_requests
+unused-folders
 report --name json_key_inventory
 report --name tier_changes --output {out}/changes
 report --name cluster_profiles
@@ -75,6 +75,7 @@ def test_all_commands(spark, run, layers, odd_folder, tmp_path, caplog):
     assert_same_rows(layers.metric("page_performance").read(), run_definition(odd_folder, "page_performance"))
     assert_same_rows(spark.read.parquet(str(tmp_path / "answers")), run_definition(odd_folder, "knn_lookup"))
     assert_same_rows(spark.read.parquet(str(tmp_path / "changes")), run_definition(odd_folder, "tier_changes"))
+    assert_same_rows(spark.read.parquet(str(tmp_path / "clusters")), layers.cluster_neighbors.read())
     for reported in ("batch size", "of them late", "rows per cluster", "shares of variance", "sample user"):
         assert reported in caplog.text
 

@@ -5,7 +5,8 @@ from urllib.parse import urlparse
 
 import pytest
 
-from tarnflow.sources.lake import LoadConflict, LoadTable, PartitionedTable, Table
+from tarnflow.sources.files import publish_parquet
+from tarnflow.sources.lake import LOAD, PART, LoadConflict, LoadTable, PartitionedTable, Table
 from tests.shop import ids
 from tests.stops import stopped_at
 
@@ -69,10 +70,19 @@ def test_a_derived_table_starts_over_when_rows_are_restated(spark, lake):
     assert source.backlog(derived).is_empty
     source.append(spark.range(5, 6), 2)
     assert ids(source.backlog(derived).read()) == [5]
-    source.rewrite({1: spark.range(1)})
+    parts = source.read_with_loads().select(LOAD, PART).distinct().collect()
+    source.rewrite(parts, lambda rows: rows.where("id != 1"))
     assert ids(source.backlog(derived).read()) == [0, 5]
 
 
+def test_a_path_holds_only_the_last_export_and_never_loses_other_files(spark, tmp_path):
+    for rows in (spark.range(9), spark.range(20, 22), spark.range(0)):
+        publish_parquet(rows, tmp_path / "export")
+        assert ids(spark.read.parquet(str(tmp_path / "export"))) == ids(rows)
+    with pytest.raises(FileExistsError):
+        publish_parquet(spark.range(1), tmp_path)
+
+
 def test_bad_names_and_missing_tables_are_refused(lake):
     with pytest.raises(ValueError, match="not a table name"):
         Table(lake, "../elsewhere.events")

@@ -6,8 +6,7 @@ import numpy as np
 import pytest
 
 from tarnflow.definitions import sql_definition
-from tarnflow.operators import kmeans
-from tarnflow.operators.kmeans import fit_kmeans, refit_kmeans
+from tarnflow.operators.kmeans import fit_kmeans, fit_kmeans_range, refit_kmeans
 from tarnflow.plans.features.table import user_vectors
 from tarnflow.plans.segments import queries
 from tarnflow.plans.segments.clusters import fit_segments, members
@@ -46,8 +45,7 @@ def points(shop):
     return features(shop, "standardized_features")[1]
 
 
-def test_small_samples_find_blobs_and_a_lone_outlier_however_the_rows_are_partitioned(spark, monkeypatch):
-    monkeypatch.setattr(kmeans, "SAMPLE_ROWS", 128)
+def test_blobs_and_a_lone_outlier_are_found_however_the_rows_are_partitioned(spark):
     # Only the last point has the fifth feature.
     cloud, results = np.column_stack([blobs([2000, 900, 500, 101]), np.arange(3501) == 3500]), []
     for partitions in (1, 6):
@@ -67,8 +65,24 @@ def test_few_distinct_vectors_get_a_cluster_each(spark, distinct):
     assert by_key(silhouettes(users, fit)).silhouette.tolist() == pytest.approx([float(distinct > 1)] * 30 * distinct)
 
 
-def test_a_vector_that_the_samples_miss_still_gets_its_cluster(spark, monkeypatch):
-    monkeypatch.setattr(kmeans, "SAMPLE_ROWS", 32)
+@pytest.mark.parametrize(("kind", "allowances"), [("users", {5: 1.07, 2: 1.1, 10: 1.1}), ("noise", {5: 1.02})])
+def test_all_starts_on_many_rows_match_ten_converged_ones(spark, points, kind, allowances):
+    random = np.random.default_rng(8)
+    cloud = random.normal(random.choice(points[:, :16], 20_000), 0.1) if kind == "users" else random.random((20_000, 4))
+    users = vectors_of(spark, cloud)
+    for (k, allowance), fit in zip(allowances.items(), fit_kmeans_range(users, list(allowances)), strict=True):
+        assert fit.sizes.sum() == len(cloud)
+        assert_good_clustering(scaled(cloud, cloud), by_key(members(users, fit)).cluster.to_numpy(), k, allowance)
+
+
+def test_stability_is_scored_for_every_segment(spark, shop):
+    scored = by_key(queries.cluster_stability(spark, shop))
+    assert scored.users.tolist() == by_key(queries.cluster_sizes(spark, shop)).users.tolist()
+    assert ((0 < scored.min_overlap) & (scored.min_overlap <= scored.mean_overlap + 1e-12)).all()
+    assert (scored.times_recovered + scored.times_dissolved <= scored.refits).all() and set(scored.refits) == {8}
+
+
+def test_a_rare_vector_between_two_crowds_gets_its_cluster(spark):
     users = vectors_of(spark, np.array([[-1.0]] * 3000 + [[0.0]] + [[1.0]] * 3000))
     assert sorted(fit_kmeans(users, 3, starts=1).sizes) == [1, 3000, 3000]
 
@@ -104,6 +118,14 @@ def test_the_export_holds_clusters_and_nearest_neighbors(spark, shop, points):
     assert_same_rows(export.drop("cluster"), run_definition(shop, "nearest_neighbor"))
 
 
+def test_the_published_export_describes_the_users_after_the_sync(spark, shop):
+    keys, after = features(shop, "user_features_incremental")
+    export, points = by_key(queries.export_parquet(spark, shop)), scaled(after, after)
+    assert export.user_id.tolist() == keys
+    assert_good_clustering(points, export.cluster.to_numpy(), 5, 1.07)
+    np.testing.assert_allclose(export.nn_distance_1, np.sort(distances(points, points))[:, 1], atol=1e-9)
+
+
 def test_embeddings_of_another_width_leave_out_unusable_rows(spark, shop, odd_folder):
     for folder in (shop, odd_folder):
         usable = "len(embedding) = 64 AND len(list_filter(embedding, lambda value: isfinite(value))) = 64"
