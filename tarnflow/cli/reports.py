@@ -8,9 +8,9 @@ from tarnflow.catalog import all_queries
 from tarnflow.plans.features import diagnostics
 from tarnflow.plans.features.summaries import modal_categories
 from tarnflow.plans.features.table import user_vectors
-from tarnflow.plans.gold.quality import field_quality, key_inventory
+from tarnflow.plans.gold.quality import field_agreement, field_quality, key_inventory
 from tarnflow.plans.layers import Layers
-from tarnflow.plans.metrics import cohorts, engagement, estimates, experiments, revenue
+from tarnflow.plans.metrics import cohorts, engagement, estimates, experiments, purchases, revenue
 from tarnflow.plans.segments import clusters, quality
 from tarnflow.plans.similarity import isolation, lists, tiers
 
@@ -20,6 +20,9 @@ BRONZE_REPORTS = {"json_field_quality": field_quality, "json_key_inventory": key
 GOLD_REPORTS = {
     "current_mrr_by_tier": revenue.current_mrr_by_tier,
     "tier_changes": revenue.tier_changes,
+    "purchase_funnel": purchases.purchase_funnel,
+    "purchase_attribution": purchases.purchase_attribution,
+    "duplicate_field_agreement": field_agreement,
     "session_engagement_by_device": engagement.session_engagement_by_device,
     "rolling_active_users": engagement.rolling_active_users,
     "metrics_cube": engagement.metrics_cube,

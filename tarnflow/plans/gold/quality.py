@@ -5,8 +5,16 @@ from pyspark.sql import functions as F
 
 from tarnflow.events import JSON_FIELDS
 from tarnflow.functions.documents import object_keys
+from tarnflow.functions.numbers import or_zero
 from tarnflow.operators.columns import parse_documents, typed_field
 
+# What both documents of an event tell, and the gold column of each.
+DUPLICATE_FIELDS = {
+    "tier": ("metadata_user_tier", "user_attributes_tier"),
+    "country": ("metadata_country", "user_attributes_country"),
+    "account_age": ("metadata_days_since_signup", "user_attributes_signup_days_ago"),
+}
+
 
 def field_quality(bronze: DataFrame) -> DataFrame:
     """Per gold field, the rows lost at each step from raw document to typed value, and those filled."""
@@ -39,3 +47,22 @@ def key_inventory(bronze: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("events"), F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen"))
         .withColumn("extracted", extracted)
     )
+
+
+def field_agreement(gold: DataFrame) -> DataFrame:
+    """For each field that an event tells twice, how often the two agree, and how many users they disagree on."""
+    by_user, report = [], []
+    for field, (one, other) in DUPLICATE_FIELDS.items():
+        outcomes = {
+            "both_null": f"{one} IS NULL AND {other} IS NULL",
+            "only_metadata": f"{one} IS NOT NULL AND {other} IS NULL",
+            "only_user_attributes": f"{one} IS NULL AND {other} IS NOT NULL",
+            "agree": f"{one} = {other}",
+            "disagree": f"{one} != {other}",
+        }
+        by_user += [F.expr(f"count_if({test}) AS {field}_{name}") for name, test in outcomes.items()]
+        totals = {name: or_zero(F.sum(f"{field}_{name}")) for name in outcomes}
+        totals["disagreement_rate"] = F.try_divide(totals["disagree"], totals["agree"] + totals["disagree"])
+        totals["disagreeing_users"] = F.count(F.when(F.col(f"{field}_disagree") > 0, F.col("user_id")))
+        report.append(F.struct(F.lit(field).alias("field"), *(total.alias(name) for name, total in totals.items())))
+    return gold.groupBy("user_id").agg(*by_user).agg(F.array(*report).alias("report")).select(F.inline("report"))

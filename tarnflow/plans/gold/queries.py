@@ -1,11 +1,13 @@
 """The gold jobs and reports, run on a data folder."""
 
+from itertools import chain
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tarnflow.events import CORE_TYPES
 from tarnflow.plans.gold.build import DOCUMENT_COLUMNS, extend_gold, rebuild_gold
 from tarnflow.plans.gold.corrections import rebuild_daily_gold, restate_days
-from tarnflow.plans.gold.quality import field_quality, key_inventory
+from tarnflow.plans.gold.quality import DUPLICATE_FIELDS, field_agreement, field_quality, key_inventory
 from tarnflow.plans.ingest.sync import sync_table
 from tarnflow.plans.inputs import read_bronze, read_corrections, read_gold, read_source, with_bronze, with_gold
 from tarnflow.plans.layers import Layers
@@ -42,6 +44,11 @@ def json_key_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return key_inventory(read_bronze(spark, data_dir))
 
 
+def duplicate_field_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often an event's metadata and user attributes disagree on tier, country and account age."""
+    return field_agreement(read_gold(spark, data_dir, "user_id", *chain(*DUPLICATE_FIELDS.values())))
+
+
 def cast_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four core columns of every event, under gold's strict types."""
     return read_gold(spark, data_dir, *CORE_TYPES)

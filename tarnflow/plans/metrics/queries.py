@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tarnflow.plans.inputs import append_new_gold, read_gold, with_gold
-from tarnflow.plans.metrics import cohorts, engagement, estimates, revenue, tables
+from tarnflow.plans.metrics import cohorts, engagement, estimates, purchases, revenue, tables
 from tarnflow.plans.metrics.experiments import conversion_test
 from tarnflow.plans.metrics.incremental import page_metrics, update_page_metrics
 from tarnflow.plans.metrics.measures import MEASURE_COLUMNS, VISITOR_COLUMNS, with_age_cohort
@@ -68,6 +68,16 @@ def tier_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.tier_changes(read_gold(spark, data_dir, *revenue.SUBSCRIPTION_COLUMNS))
 
 
+def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each variant loses its sessions between page view, cart and purchase."""
+    return purchases.purchase_funnel(read_gold(spark, data_dir, *purchases.FUNNEL_COLUMNS))
+
+
+def purchase_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases and their value by the referrer that first, and that last, brought the buyer within 30 days."""
+    return purchases.purchase_attribution(read_gold(spark, data_dir, *purchases.ATTRIBUTION_COLUMNS))
+
+
 def session_engagement_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
     """Engagement per device, measured over whole sessions."""
     return engagement.session_engagement_by_device(read_gold(spark, data_dir, *MEASURE_COLUMNS, _DEVICE, "event_type"))
