@@ -13,7 +13,9 @@ ROW_BYTES = 64
 GOLDEN, MIX_A, MIX_B = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+def slices(
+    batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, so that each holds at most ``size`` bytes of ``column`` plus one row."""
     for batch in batches:
         lengths = pc.binary_length(batch[column]).fill_null(0).to_numpy().astype(np.int64) + ROW_BYTES

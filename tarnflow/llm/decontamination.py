@@ -78,7 +78,8 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, leak: Leak) -> DataFrame:
         matched, coverage = F.size("positions"), F.size("positions") / F.col("item.tokens")
         held = covered.where((matched >= leak.enough_tokens) | (coverage >= leak.enough_share))
 
-        found = F.struct("item.item_id", coverage.alias("coverage"), (F.size("literal") < matched).alias("reparameterised"))
+        reparameterised = (F.size("literal") < matched).alias("reparameterised")
+        found = F.struct("item.item_id", coverage.alias("coverage"), reparameterised)
         best = F.min_by(found, F.struct(-coverage, "item")).alias("best")
         return checkpoint(held.groupBy(*KEY).agg(F.count("*").alias("n_items"), best)).hint("merge")
 
@@ -91,7 +92,8 @@ def _matches(work: Workspace, docs: DataFrame, benchmark: DataFrame, leak: Leak)
     counts = dict(items.groupBy(F.size("values")).count().collect())
     known = docs.sparkSession.sparkContext.broadcast(BloomFilter.of(items, "hash", sum(counts.values())))
 
-    windows = _windows(docs.select(*key_columns(), text_of(docs)), list(counts), lambda hashes: known.value.holds(hashes))
+    texts = docs.select(*key_columns(), text_of(docs))
+    windows = _windows(texts, list(counts), lambda hashes: known.value.holds(hashes))
     windows = windows.select(*KEY, "hash", "as_template", F.col("position").alias("at"), F.col("values").alias("new"))
     joined = windows.join(items.withColumnsRenamed({"values": "old", "kinds": "kind"}), ["hash", "as_template"])
     return joined.select(

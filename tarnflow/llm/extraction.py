@@ -34,7 +34,8 @@ def host_paths(pages: DataFrame) -> DataFrame:
     votes = hosted.mapInArrow(vote, "host string, path string").dropna().groupBy("host", "path").count()
     agreed = votes.where(F.col("count") >= FEWEST_VOTES)
     leading = first_per_group(agreed, ["host"], [F.desc("count"), "path"], WINNERS_PER_HOST, "place")
-    ranked = leading.groupBy("host").agg(F.sort_array(F.collect_list(F.struct("place", "count", "path"))).alias("ranked"))
+    entries = F.sort_array(F.collect_list(F.struct("place", "count", "path")))
+    ranked = leading.groupBy("host").agg(entries.alias("ranked"))
     winners = F.filter("ranked", lambda entry: entry["count"] >= RUNNER_UP_SHARE * F.col("ranked")[0]["count"])
     return ranked.select("host", winners["path"].alias("paths"))
 

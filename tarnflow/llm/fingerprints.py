@@ -63,7 +63,8 @@ class PrefixHashes:
 
     def extension_before(self, end: int, other: "PrefixHashes", other_end: int) -> int:
         """The number of code points in which the texts agree just before the two positions."""
-        return _longest(min(end, other_end), lambda length: self.span_equals(end - length, other, other_end - length, length))
+        most = min(end, other_end)
+        return _longest(most, lambda length: self.span_equals(end - length, other, other_end - length, length))
 
     def likeness(self, other: "PrefixHashes") -> float:
         """The share of the longer text that lies in the common beginning or the common end; 1 for equal texts."""

@@ -90,7 +90,7 @@ def shortened(grams: Columns, counts: np.ndarray, width: int) -> tuple[list[np.n
 
 
 def history_terms(figures: Figures, grams: Columns, counts: np.ndarray) -> list[np.ndarray]:
-    """What each of a shard's n-grams adds to its history: its count, what it gives up, and what its shorter form keeps."""
+    """What each n-gram of a shard adds to its history: its count, what it gives up, what its shorter form keeps."""
     width = len(grams)
     shorter = figures.kept(width - 1, _shorter_counts(figures, grams, counts))
     return [counts, counts * UNIT - figures.kept(width, counts), shorter]

@@ -55,7 +55,9 @@ def fit_language_model(docs: DataFrame, folder: str, order: int = ORDER) -> Lang
         return estimate(work, docs, F.lit(False), folder, order)[0]
 
 
-def estimate(work: Workspace, docs: DataFrame, held_out: Column, folder: str, order: int) -> tuple[LanguageModel, DataFrame]:
+def estimate(
+    work: Workspace, docs: DataFrame, held_out: Column, folder: str, order: int
+) -> tuple[LanguageModel, DataFrame]:
     """The model of the documents that are not ``held_out``, and all documents as blocks of its ids."""
     if order < 2:
         raise ValueError("a backoff model needs an order of at least 2")

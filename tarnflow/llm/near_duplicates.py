@@ -160,7 +160,8 @@ class _Linker:
         merged = visits.select("node", "label", F.pmod("tile", F.lit(shards)).alias("tile")).distinct()
         tiles = merged.join(self.texts.select("node", "buckets", "text"), "node").groupBy("tile")
         width, threshold = self.likeness.shingle_words, self.likeness.threshold
-        return self.work.save(tiles.applyInArrow(lambda tile: link_tile(tile, width, threshold), "label long, other long"))
+        links = tiles.applyInArrow(lambda tile: link_tile(tile, width, threshold), "label long, other long")
+        return self.work.save(links)
 
 
 def _labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:

@@ -21,7 +21,9 @@ from tarnflow.llm.vocabulary import END, Block, split_into_blocks, with_ids
 from tarnflow.llm.workspace import Workspace
 from tarnflow.session import checkpoint
 
-_SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+_SCORES = (
+    "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+)
 _WEIGHT_ONE = np.float32(1).view(np.int32)
 
 
@@ -87,7 +89,8 @@ def _answers(model: LanguageModel, questions: DataFrame, part: int) -> DataFrame
                 else:
                     yield parcel_rows([(number, pack(shard.answer(unpack(row["parcel"]))))], row["width"], row["block"])
 
-    ngrams, histories = (table.where(F.col("part") == part).select(questions.columns) for table in (model.ngrams, model.histories))
+    tables = (model.ngrams, model.histories)
+    ngrams, histories = (table.where(F.col("part") == part).select(questions.columns) for table in tables)
     rows = questions.union(ngrams).union(histories).repartition("shard")
     return rows.sortWithinPartitions("shard", F.asc_nulls_first("block")).mapInArrow(answer, PARCELS)
 

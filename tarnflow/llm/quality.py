@@ -118,7 +118,9 @@ def _soft_labels(rows: pa.Table) -> np.ndarray:
     return np.where(good, (good.sum() + 1) / (good.sum() + 2), 1 / ((~good).sum() + 2))
 
 
-def _surest(unlabelled: DataFrame, views: dict[str, Linear], used: np.ndarray, good_share: float, plan: CoTraining) -> pa.Table:
+def _surest(
+    unlabelled: DataFrame, views: dict[str, Linear], used: np.ndarray, good_share: float, plan: CoTraining
+) -> pa.Table:
     """For each ``teacher`` and ``label``, the unused documents of which that view is surest, among all."""
     quotas = [math.ceil(plan.examples_per_round * share) for share in (1 - good_share, good_share)]
     least = math.log(plan.confidence / (1 - plan.confidence))
@@ -132,7 +134,8 @@ def _surest(unlabelled: DataFrame, views: dict[str, Linear], used: np.ndarray, g
                 for label, sureness in enumerate([-margin, margin]):
                     best = np.argsort(-sureness, kind="stable")[: min(quotas[label], np.sum(sureness >= least))]
                     told = [np.full(len(best), teacher), np.full(len(best), label, np.int32), sureness[best]]
-                    yield pa.record_batch([*batch.take(best), *told], [*batch.column_names, "teacher", "label", "sureness"])
+                    names = [*batch.column_names, "teacher", "label", "sureness"]
+                    yield pa.record_batch([*batch.take(best), *told], names)
 
     rows = unlabelled.select("example", *VIEWS)
     offers = rows.mapInArrow(offer, f"{rows.schema.toNullable().toDDL()}, teacher string, label int, sureness double")
@@ -149,4 +152,5 @@ def _score(described: DataFrame, model: QualityModel) -> DataFrame:
             by_view = {f"{view}_score": sigmoid(margin) for view, margin in zip(VIEWS, margins)}
             yield pa.record_batch({"doc_id": batch["doc_id"], "score": scores, "keep": scores >= 0.5, **by_view})
 
-    return described.mapInArrow(score, "doc_id long, score double, keep boolean, content_score double, metadata_score double")
+    columns = "doc_id long, score double, keep boolean, content_score double, metadata_score double"
+    return described.mapInArrow(score, columns)

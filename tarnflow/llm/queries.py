@@ -1,4 +1,4 @@
-"""The operators with their default settings, on a data folder of ``documents``, ``pages``, ``labels`` and ``benchmark``."""
+"""The operators with their defaults, on a data folder of ``documents``, ``pages``, ``labels`` and ``benchmark``."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -40,7 +40,8 @@ def find_segments(texts: DataFrame, length: int, anchor_length: int) -> DataFram
             contents = _spans(data, starts, windows + length - 1)
             digests = np.fromiter(map(xxhash.xxh3_64_intdigest, contents), np.uint64, len(rows))
             found = [starts - offsets[rows], windows, anchors.view(np.int64), digests.view(np.int64), recurs]
-            yield pa.record_batch([*batch.select(KEY).take(rows), *found], [*KEY, "start", "windows", *CONTENT, "recurs"])
+            names = [*KEY, "start", "windows", *CONTENT, "recurs"]
+            yield pa.record_batch([*batch.select(KEY).take(rows), *found], names)
 
     return texts.mapInArrow(cut, f"{KEY_COLUMNS}, start long, windows long, anchor long, digest long, recurs boolean")
 
@@ -74,7 +75,8 @@ def _segments_from(
     """Row, start, number of windows, anchor and recurrence of the segments in one stretch."""
     hashes = _substring_hashes(data[begin : begin + STRETCH + length - 1], anchor_length)
     place_bits = np.uint64(2 ** (STRETCH + length).bit_length() - 1)
-    lowest = _sliding_minimum(hashes & ~place_bits | np.arange(len(hashes), dtype=np.uint64), length - anchor_length + 1)
+    placed = hashes & ~place_bits | np.arange(len(hashes), dtype=np.uint64)
+    lowest = _sliding_minimum(placed, length - anchor_length + 1)
 
     text_edges = np.concatenate([offsets, offsets - length + 1]) - begin
     is_cut = changes(lowest)

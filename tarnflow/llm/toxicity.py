@@ -99,9 +99,11 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 def _count_ballots(texts: DataFrame, voters: Voters) -> pa.Table:
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            yield batch.select(["label"]).append_column("ballot", _ballots(voters, batch["text"], Words.of(batch["text"])))
+            ballots = _ballots(voters, batch["text"], Words.of(batch["text"]))
+            yield batch.select(["label"]).append_column("ballot", ballots)
 
-    counted = texts.select("label", "text").mapInArrow(vote, "label int, ballot long").groupBy("ballot", "label").count()
+    voted = texts.select("label", "text").mapInArrow(vote, "label int, ballot long")
+    counted = voted.groupBy("ballot", "label").count()
     return counted.toArrow().sort_by([("ballot", "ascending"), ("label", "ascending")])
 
 

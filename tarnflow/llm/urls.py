@@ -91,7 +91,8 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = (), th
     host, path = F.col("host"), F.col("path")
     judged = parts.withColumns({"fits": _best_rule(host, path, rules), "chance": model.block_probability(host, path)})
     verdict = F.coalesce("fits.verdict", F.when(F.col("chance") > threshold, BLOCK).otherwise(ALLOW))
-    return judged.select(*parts.columns, "fits.rule", verdict.alias("verdict"), F.col("chance").alias("block_probability"))
+    chance = F.col("chance").alias("block_probability")
+    return judged.select(*parts.columns, "fits.rule", verdict.alias("verdict"), chance)
 
 
 def _url_part(url: Column, group: int) -> Column:

@@ -27,7 +27,8 @@ def describe(docs: DataFrame, metadata: Sequence[str]) -> DataFrame:
         for batch in slices(batches):
             values = batch["values"].flatten().to_numpy().reshape(len(batch), -1)
             views = (_content(batch["text"]), _metadata(batch["text"], values))
-            arrays = [list_array(view.astype(np.float32).ravel(), np.arange(len(batch) + 1) * view.shape[1]) for view in views]
+            rows = np.arange(len(batch) + 1)
+            arrays = [list_array(view.astype(np.float32).ravel(), rows * view.shape[1]) for view in views]
             yield pa.record_batch([batch["doc_id"], *arrays], ["doc_id", *VIEWS])
 
     values = F.array(*(F.pmod(F.xxhash64(F.lit(name), name), F.lit(VALUE_BUCKETS)) for name in metadata))

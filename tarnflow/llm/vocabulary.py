@@ -49,8 +49,8 @@ def split_into_blocks(docs: DataFrame, held_out: Column) -> DataFrame:
             coded = pa.array(hashes.view(np.int64)).dictionary_encode()
             places = coded.indices.to_numpy()
             counted = places[~np.repeat(np.asarray(batch["held_out"]), lengths)]
-            lists = {"doc_ids": batch["doc_id"], "held_out": batch["held_out"], "lengths": lengths + 1}
-            lists = {"words": coded.dictionary, "counts": np.bincount(counted, minlength=len(coded.dictionary)), **lists}
+            lists = {"words": coded.dictionary, "counts": np.bincount(counted, minlength=len(coded.dictionary))}
+            lists |= {"doc_ids": batch["doc_id"], "held_out": batch["held_out"], "lengths": lengths + 1}
             row = {name: list_array(values, [0, len(values)]) for name, values in lists.items()}
             yield pa.record_batch({**row, "tokens": [pack([places])]})
 

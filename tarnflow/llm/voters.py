@@ -114,5 +114,7 @@ def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             terms = pa.array(_terms(words, stem).view(np.int64)).dictionary_encode()
             pairs = np.sort(words.rows << 32 | terms.indices.to_numpy())
             pairs, distinct = pairs[changes(pairs)], len(terms.dictionary)
-            clean, toxic = np.bincount(labels[pairs >> 32] * distinct + (pairs & 2**32 - 1), minlength=2 * distinct).reshape(2, -1)
-            yield pa.record_batch({"stem": np.full(distinct, stem), "term": terms.dictionary, "toxic": toxic, "clean": clean})
+            cells = labels[pairs >> 32] * distinct + (pairs & 2**32 - 1)
+            clean, toxic = np.bincount(cells, minlength=2 * distinct).reshape(2, -1)
+            columns = [np.full(distinct, stem), terms.dictionary, toxic, clean]
+            yield pa.record_batch(columns, ["stem", "term", "toxic", "clean"])

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarnflow.session import shared_folder, unique_name
+from tarnflow.session import hadoop_path, shared_folder, unique_name
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Rows may be megabytes long. Small row groups, measured at every row, keep their readers' memory small.
@@ -46,8 +46,8 @@ class Workspace:
             self._remove(self._paths.pop(table))
 
     def _remove(self, own_folder: str) -> None:
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(own_folder)
-        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+        files, path = hadoop_path(self.spark, own_folder)
+        files.delete(path, True)
 
 
 def write_table(rows: DataFrame, path: str, *partition_columns: str) -> DataFrame:

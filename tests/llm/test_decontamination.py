@@ -14,7 +14,7 @@ BENCHMARK += [(7, ""), (None, prose("unnumbered", 20))]
 CASES = {
     "verbatim": (QUESTION, 1, False),
     "other_case_and_marks": (QUESTION.upper().replace(" ", ",\n"), 1, False),
-    "other_values": (WALK.format("Émile", "1,200.5", "km", "Mia", "twenty-five", "km", "Émile", "Mia", "Émile"), 1, True),
+    "other_values": (WALK.format("Éva", "1,200.5", "km", "Mia", "twenty-five", "km", "Éva", "Mia", "Éva"), 1, True),
     "inconsistent_values": (WALK.format("Bob", 4, "km", "Eva", 9, "hours", "Kim", "Lea", "Max"), None, False),
     "part_of_an_item": (" ".join(PASSAGE.split()[20:33]), 2, False),
     "a_common_phrase": (" ".join(PASSAGE.split()[20:29]), None, False),
@@ -26,7 +26,7 @@ CASES = {
 
 @pytest.fixture(scope="module")
 def judged(spark):
-    rows = [(number, f"{prose(number, 30)} {case[0]} {prose(-number, 30)}") for number, case in enumerate(CASES.values())]
+    rows = [(n, f"{prose(n, 30)} {case[0]} {prose(-n, 30)}") for n, case in enumerate(CASES.values())]
     rows += [(100, f"{prose('long', 300_000)} {QUESTION}"), (101, prose("unnumbered", 20)), *odd_rows(100)]
     return find_contamination(documents(spark, rows), items(spark, BENCHMARK)).collect()
 

@@ -30,7 +30,7 @@ def pages(spark, rows):
         ("<p> one\n\t<b>t</b>wo<br>three <p><b>four<P>five", "one two three\nfour\nfive"),
         ("<div>a<script>x = '</div><p>no';</script>b<!-- <p>no</p> -->c</div>", "abc"),
         ('<div title="a > b">1 < 2 <img alt=\'>\'> ok</div>', "1 < 2 ok"),
-        ("<article><header><h1>Head</h1></header><div>long body text</div><footer>tags</footer>", "Head\nlong body text"),
+        ("<article><header><h1>H</h1></header><div>long body text</div><footer>tags</footer>", "H\nlong body text"),
         ("<div>before<ul><li>one<li class=ad>no<li>two</ul>after</div>", "before\none\ntwo\nafter"),
         ("<div><p class=notice>no<p>yes<span hidden>no</span><svg/> too<button>no</button></div>", "yes too"),
         ("<div><a href=x>a very long list of links</a></div><div class=x>text</div>", "text"),
@@ -47,7 +47,8 @@ def test_a_page_by_itself(markup, text):
 
 def test_the_host_outvotes_a_misleading_page(spark):
     stories = [prose(number, 100) for number in range(4)] + ["Short."]
-    rows = [(n, f"https://News.example/{n}", TEMPLATE.format(n, story, prose("more", 20))) for n, story in enumerate(stories)]
+    more = prose("more", 20)
+    rows = [(n, f"https://News.example/{n}", TEMPLATE.format(n, story, more)) for n, story in enumerate(stories)]
     site = pages(spark, [*rows, (5, "https://other.example/", rows[4][2])])
     assert list(map(tuple, host_paths(site).collect())) == [("news.example", ["body>div.has-sidebar.page>div.story"])]
     texts = {row.page_id: row.text for row in extract_main_text(site).collect()}
@@ -58,10 +59,11 @@ def test_the_host_outvotes_a_misleading_page(spark):
 def test_odd_pages(spark):
     long = prose("long", 300_000)
     rows = [(1, None, "<p>é😀"), (2, "http://a/", None), (None, "junk", ""), (3, "http://a/", "<nav>only a menu</nav>")]
-    rows += [(4, "http://a/", "<main>twice")] * 2 + [(5, "http://a/", "<div>tied")] * 2 + [(6, "http://a/", f"<p>{long}")]
-    expected = ["é😀", "", "", "", "twice", "twice", "tied", "tied", long]
+    rows += [(4, "http://a/", "<main>twice"), (5, "http://a/", "<div>tied")] * 2 + [(6, "http://a/", f"<p>{long}")]
+    expected = ["é😀", "", "", "", "twice", "tied", "twice", "tied", long]
     found = extract_main_text(pages(spark, rows)).select("page_id", "url", "text", "n_chars")
-    assert Counter(map(tuple, found.collect())) == Counter((*row[:2], text, len(text)) for row, text in zip(rows, expected))
+    wanted = Counter((*row[:2], text, len(text)) for row, text in zip(rows, expected))
+    assert Counter(map(tuple, found.collect())) == wanted
     assert extract_main_text(pages(spark, [])).collect() == []
 
 

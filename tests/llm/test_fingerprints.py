@@ -4,7 +4,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tarnflow.llm.fingerprints import MODULI, PrefixHashes, common_extensions, compare_versions, fingerprint, spans_equal
+from tarnflow.llm.fingerprints import (
+    MODULI,
+    PrefixHashes,
+    common_extensions,
+    compare_versions,
+    fingerprint,
+    spans_equal,
+)
 from tests.llm.corpus import documents, odd_rows
 
 TEXT, POSITION = st.text("a\x00😀", max_size=25), st.integers(0, 25)
@@ -28,7 +35,8 @@ def test_fingerprints_are_the_polynomial_of_the_whole_text(spark):
     for text, found in rows:
         expected = [len(text or ""), 0, 0, 0]
         for character in reversed(text or ""):
-            expected[1:] = [(value * base + ord(character) + 1) % prime for value, (prime, base) in zip(expected[1:], MODULI)]
+            code = ord(character) + 1
+            expected[1:] = [(value * base + code) % prime for value, (prime, base) in zip(expected[1:], MODULI)]
         assert found == "".join(f"{value:08x}" for value in expected)
 
 

@@ -63,6 +63,7 @@ def test_empty_tables(spark):
 
 def test_the_query_is_accurate_on_held_out_labels(spark, data_root):
     folder = data_root / "sf0.1"
-    rows = toxicity_scores(spark, str(folder)).where("held_out").join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
-    hits, predicted, toxic = rows.agg(F.sum(F.col("predicted") * F.col("toxic")), F.sum("predicted"), F.sum("toxic")).first()
+    given = spark.read.parquet(f"{folder}/labels.parquet")
+    rows = toxicity_scores(spark, str(folder)).where("held_out").join(given, "doc_id")
+    hits, predicted, toxic = rows.agg(F.expr("sum(predicted * toxic)"), F.sum("predicted"), F.sum("toxic")).first()
     assert hits >= 0.95 * predicted and hits >= 0.85 * toxic
