@@ -22,8 +22,8 @@ from tarnflow.operators.vectors import Vectors, squared_lengths, sum_over, to_li
 STARTS = 10
 SEED = 42
 MAX_STEPS = 300
-# A fit is done once a step moves at most this share of the rows.
-SETTLED_SHARE = 0.005
+# A start has settled once a step moves at most the first share of the rows. The best goes on to the second.
+SETTLED_SHARE, POLISHED_SHARE = 0.005, 0.0002
 # Vectors closer than this are not worth a cluster each.
 _SAME_VECTOR = 1e-4
 
@@ -62,9 +62,9 @@ def fit_kmeans_range(vectors: Vectors, ks: Sequence[int], starts: int = STARTS,
         trials = _settle(rows, [fit for fit, _ in _step(rows, [own[:k] for k in ks for own in seeds])], SETTLED_SHARE)
         inertias = np.reshape([fit.inertia for fit in trials], (len(ks), starts))
         best = [trials[at * starts + cheapest(own)] for at, own in enumerate(inertias)]
-        # A row that is equally near to two anchors may change sides when they are renumbered, hence one more pass.
-        ordered = _step(rows, [fit.anchors[np.argsort(-fit.sizes, kind="stable")] for fit in best])
-        return [_fill_up(rows, fit, k) for (fit, _), k in zip(ordered, ks, strict=True)]
+        ordered = _step(rows, [fit.centers[np.argsort(-fit.sizes, kind="stable")] for fit in best])
+        polished = _settle(rows, [fit for fit, _ in ordered], POLISHED_SHARE)
+        return [_fill_up(rows, fit, k) for fit, k in zip(polished, ks, strict=True)]
 
 
 def refit_kmeans(vectors: Vectors, centers: np.ndarray) -> Clustering:
