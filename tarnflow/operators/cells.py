@@ -1,19 +1,28 @@
-"""Cut vector space into cells, so that a neighbor search can be partitioned and most cells skipped."""
+"""Cut vector space into cells, so that a neighbor search can be partitioned and most cells skipped.
 
-from collections.abc import Iterator
+The cuts that every task gets are bounded in number. Where that leaves the cells crowded, tasks cut each cell
+again; those inner cuts stay in a table, and go only to the rows of their own cell.
+"""
+
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnflow.functions.hashing import random_share
+from tarnflow.functions.literals import constant_array
 from tarnflow.operators.vectors import squared_lengths, to_matrix
 from tarnflow.session import checkpoint
 
 MAX_CELLS = 8192
 SAMPLE_PER_CELL = 32
+# A cell's number is that of its outer cell times this, plus that of its inner cell.
+_INNER_CELLS = 2**24
+_ROUTED_AT_ONCE = 2**16
 
 
 @dataclass(frozen=True)
@@ -39,76 +48,155 @@ class Cuts:
                 parts += [points[~above], points[above]]
         return cls(*map(np.array, zip(*nodes, strict=True)))
 
+    def leaves(self, points: np.ndarray) -> np.ndarray:
+        node = np.zeros(len(points), np.int64)
+        while (inner := np.flatnonzero(self.first_child[node])).size:
+            at = node[inner]
+            node[inner] = self.first_child[at] + (points[inner, self.feature[at]] > self.threshold[at])
+        return node
+
     def cell_of(self, vector: Column | str) -> Column:
         @F.arrow_udf("bigint")
         def descend(vectors: pa.Array) -> pa.Array:
-            points = to_matrix(vectors)
-            node = np.zeros(len(points), np.int64)
-            while (inner := np.flatnonzero(self.first_child[node])).size:
-                at = node[inner]
-                node[inner] = self.first_child[at] + (points[inner, self.feature[at]] > self.threshold[at])
-            return pa.array(node)
+            return pa.array(self.leaves(to_matrix(vectors)))
 
         return descend(vector)
 
 
 @dataclass(frozen=True)
 class Cells:
-    """The cuts, with each cell's number of rows and, for every node, the box around the rows below it."""
+    """The cuts, with the box around the rows below every node."""
 
     cuts: Cuts
-    sizes: np.ndarray
     low: np.ndarray
     high: np.ndarray
 
+    @classmethod
+    def measured(cls, cuts: Cuts, extents: pa.Table) -> "Cells":
+        """From the rows of :func:`_extents`."""
+        cell, feature, least, greatest = (column.to_numpy() for column in extents.columns)
+        shape, leaf = (len(cuts.first_child), feature.max() + 1), cell % _INNER_CELLS
+        low, high = np.full(shape, np.inf), np.full(shape, -np.inf)
+        low[leaf, feature], high[leaf, feature] = least, greatest
+        for node in np.flatnonzero(cuts.first_child)[::-1]:
+            children = slice(cuts.first_child[node], cuts.first_child[node] + 2)
+            low[node], high[node] = low[children].min(axis=0), high[children].max(axis=0)
+        return cls(cuts, low, high)
+
+    def reached(self, points: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Positions of points, in order, and cells whose box comes within their radius; no other has a row so near.
+
+        A point also reaches the cell that it falls into.
+        """
+        home, pending, pairs = self.cuts.leaves(points), [(0, np.arange(len(points)))], []
+        while pending:
+            node, rows = pending.pop()
+            gaps = points[rows] - points[rows].clip(self.low[node], self.high[node])
+            rows, child = rows[squared_lengths(gaps) <= radii[rows] ** 2], self.cuts.first_child[node]
+            if child and rows.size:
+                pending += [(child, rows), (child + 1, rows)]
+            else:
+                pairs.append(rows[home[rows] != node] * _INNER_CELLS + node)
+        return np.divmod(np.sort(np.concatenate([np.arange(len(points)) * _INNER_CELLS + home, *pairs])), _INNER_CELLS)
+
     def within(self, vector: Column | str, radius: Column) -> Column:
-        """The array of cells whose box comes within ``radius`` of the vector. No other holds a row that near."""
-
-        def reached(points: np.ndarray, limits: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-            pending = [(0, np.arange(len(points)))]
-            while pending:
-                node, rows = pending.pop()
-                gaps = points[rows] - points[rows].clip(self.low[node], self.high[node])
-                rows, child = rows[squared_lengths(gaps) <= limits[rows]], self.cuts.first_child[node]
-                if child and rows.size:
-                    pending += [(child, rows), (child + 1, rows)]
-                else:
-                    yield node, rows
+        """The array of cells that a vector has :meth:`reached`."""
 
         @F.arrow_udf("array<bigint>")
         def near_cells(vectors: pa.Array, radii: pa.Array) -> pa.Array:
-            cells, visitors = zip(*reached(to_matrix(vectors), radii.to_numpy() ** 2), strict=True)
-            rows = np.concatenate(visitors)
-            offsets = np.bincount(rows + 1, minlength=len(vectors) + 1).cumsum().astype(np.int32)
-            return pa.ListArray.from_arrays(offsets, np.repeat(cells, list(map(len, visitors)))[rows.argsort()])
+            rows, cells = self.reached(to_matrix(vectors), radii.to_numpy())
+            return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(vectors) + 1)).astype(np.int32), cells)
 
         return near_cells(vector, radius)
 
 
-def split_into_cells(rows: DataFrame, count: int, cell_rows: int) -> tuple[DataFrame, Cells]:
+@dataclass(frozen=True)
+class Grid:
+    """Rows with the ``cell`` of their vector, and the means to send other rows to those cells."""
+
+    rows: DataFrame
+    outer: Cells
+    inner: DataFrame | None = None
+
+    def at_home(self, others: DataFrame) -> DataFrame:
+        """Each row with the ``cell`` that its vector falls into."""
+        placed = others.withColumn("cell", self.outer.cuts.cell_of("vector"))
+        return self._inward(placed, lambda cells, rows: _falling_into(cells.cuts, rows))
+
+    def nearby(self, others: DataFrame, reach: float) -> DataFrame:
+        """Each row once for its own ``cell`` and for every other within ``reach`` times its ``radius``."""
+        placed = others.withColumn("cell", F.explode(self.outer.within("vector", F.col("radius") * reach)))
+        return self._inward(
+            placed, lambda cells, rows: cells.reached(to_matrix(rows["vector"]), rows["radius"].to_numpy() * reach)
+        )
+
+    def _inward(self, placed: DataFrame, choose: Callable) -> DataFrame:
+        placed = checkpoint(placed)
+        return placed if self.inner is None else _into_inner_cells(placed, self.inner, choose)
+
+
+def split_into_cells(rows: DataFrame, count: int, cell_rows: int) -> Grid:
     """Give each of at most ``count`` rows the ``cell`` of its vector, aiming at ``cell_rows`` rows in each.
 
-    The cuts come from a sample of bounded size. They only affect speed: the boxes are measured on all rows.
+    The cuts come from samples of bounded size. They only affect speed: the boxes are measured on all rows.
     """
-    share = SAMPLE_PER_CELL / max(cell_rows, count / MAX_CELLS)
-    sample = rows.where(random_share(*rows.columns) < share).select("vector").toArrow()["vector"]
+    lot = random_share(*rows.columns)
+    sample = rows.where(lot < _sampled_share(count, cell_rows)).select("vector").toArrow()["vector"]
     cuts = Cuts.from_sample(to_matrix(sample) if len(sample) else np.empty((0, 0)))
     placed = checkpoint(rows.withColumn("cell", cuts.cell_of("vector")))
+    outer = Cells.measured(cuts, _extents(placed).toArrow())
+    if count <= MAX_CELLS * cell_rows:
+        return Grid(placed, outer)
+
+    def cut(sampled: pa.Table) -> pa.Table:
+        tree = Cuts.from_sample(to_matrix(sampled["vector"]))
+        return pa.table({"outer": sampled["cell"][:1], "tree": [cloudpickle.dumps(tree)]})
+
+    def measure(own: pa.Table, extents: pa.Table) -> pa.Table:
+        trees = [Cells.measured(cloudpickle.loads(tree.as_py()), extents.drop("around")) for tree in own["tree"]]
+        return own.set_column(1, "tree", pa.array(map(cloudpickle.dumps, trees), pa.binary()))
+
+    shares = constant_array(_sampled_share(_rows_per_cell(placed), cell_rows), "double")
+    trees = placed.where(lot < shares[F.col("cell")]).groupBy("cell").applyInArrow(cut, "outer long, tree binary")
+    trees = checkpoint(trees)
+    placed = _into_inner_cells(placed, trees, _falling_into)
+    extents = _extents(placed).withColumn("around", F.expr(f"cell div {_INNER_CELLS}")).groupBy("around")
+    return Grid(placed, outer, checkpoint(trees.groupBy("outer").cogroup(extents).applyInArrow(measure, trees.schema)))
+
+
+def _into_inner_cells(placed: DataFrame, trees: DataFrame, choose: Callable) -> DataFrame:
+    """Bring bounded shares of each outer cell's rows to its tree. ``choose`` gives positions and inner cells."""
+
+    def send(rows: pa.Table, own: pa.Table) -> pa.Table:
+        positions, inner = np.arange(len(rows)), 0
+        if len(rows) and len(own):
+            positions, inner = choose(cloudpickle.loads(own["tree"][0].as_py()), rows)
+        cells = rows["cell"].to_numpy()[positions] * _INNER_CELLS + inner
+        return rows.drop("share").take(positions).set_column(rows.column_names.index("cell"), "cell", [cells])
+
+    shares = constant_array(_rows_per_cell(placed) // _ROUTED_AT_ONCE + 1, "int")
+    shared = placed.withColumn("share", F.pmod(F.hash(*placed.columns), shares[F.col("cell")]))
+    copies = trees.withColumn("copy", F.explode(F.sequence(F.lit(0), F.get(shares, F.col("outer").cast("int")) - 1)))
+    together = shared.groupBy("cell", "share").cogroup(copies.groupBy("outer", "copy"))
+    return checkpoint(together.applyInArrow(send, placed.schema.toNullable()))
+
+
+def _falling_into(cuts: Cuts, rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return np.arange(len(rows)), cuts.leaves(to_matrix(rows["vector"]))
+
+
+def _sampled_share(count: int | np.ndarray, cell_rows: int) -> float | np.ndarray:
+    return SAMPLE_PER_CELL / np.maximum(cell_rows, count / MAX_CELLS)
+
+
+def _extents(placed: DataFrame) -> DataFrame:
+    return placed.select("cell", F.posexplode("vector")).groupBy("cell", "pos").agg(F.min("col"), F.max("col"))
+
 
-    extents = (
-        placed.select("cell", F.posexplode("vector"))
-        .groupBy("cell", "pos")
-        .agg(F.min("col"), F.max("col"), F.count("*"))
-        .toArrow()
-    )
-    cell, feature, least, greatest, size = (column.to_numpy() for column in extents.columns)
-    shape = (len(cuts.first_child), feature.max() + 1)
-    low, high, sizes = np.full(shape, np.inf), np.full(shape, -np.inf), np.zeros(shape[0], np.int64)
-    low[cell, feature], high[cell, feature], sizes[cell] = least, greatest, size
-    for node in np.flatnonzero(cuts.first_child)[::-1]:
-        children = slice(cuts.first_child[node], cuts.first_child[node] + 2)
-        low[node], high[node] = low[children].min(axis=0), high[children].max(axis=0)
-    return placed, Cells(cuts, sizes, low, high)
+def _rows_per_cell(placed: DataFrame) -> np.ndarray:
+    """The size of each outer cell."""
+    cells, counts = placed.groupBy("cell").count().toArrow().columns
+    return np.bincount(cells, counts).astype(np.int64)
 
 
 def _best_cut(points: np.ndarray) -> tuple[int, float] | None:

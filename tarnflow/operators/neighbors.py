@@ -21,12 +21,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 from pyspark.sql.types import StructType
 
-from tarnflow.functions.literals import constant_array
 from tarnflow.functions.numbers import to_places
 from tarnflow.operators.cells import split_into_cells
+from tarnflow.operators.joins import Lookup
 from tarnflow.operators.ordering import first_per_group
 from tarnflow.operators.vectors import Vectors, squared_lengths, to_matrix
-from tarnflow.session import checkpoint
 
 # Distances that agree to this many places tie, and the smaller key comes first.
 TIE_PLACES = 9
@@ -63,8 +62,8 @@ def nearest_neighbors(queries: Vectors, targets: Vectors, k: int, reach: float =
         # Of many equal vectors only the first few can be anyone's neighbors.
         offered = first_per_group(offered, [F.xxhash64("vector"), "vector"], ["neighbor"], k + 1, "copy").drop("copy")
         if is_exact and queries.count * targets.count <= UNPRUNED_COMPARISONS:
-            asking, offered = (side.withColumn("cell", F.lit(0)) for side in (asking, offered))
-            tiles = _tiles(asking, np.array([queries.count]), offered, np.array([targets.count]))
+            whole = {"cell": F.lit(0), "visits": F.lit(queries.count), "size": F.lit(targets.count)}
+            tiles = _tiles(asking.withColumns(whole), offered.withColumns(whole))
         else:
             tiles = _nearby_tiles(asking, offered, targets.count, reach)
         found = tiles.applyInArrow(_search, schema.toNullable())
@@ -79,40 +78,38 @@ def nearest_neighbors(queries: Vectors, targets: Vectors, k: int, reach: float =
 
 def _nearby_tiles(asking: DataFrame, offered: DataFrame, count: int, reach: float) -> PandasCogroupedOps:
     """Tiles in which each query meets the cells that may hold its neighbors."""
-    offered, cells = split_into_cells(offered, count, CELL_ROWS)
-    at_home = checkpoint(asking.withColumn("cell", cells.cuts.cell_of("vector")))
-    home_tiles = _tiles(at_home, _rows_per_cell(at_home, cells.sizes), offered, cells.sizes, first_block_only=True)
+    grid = split_into_cells(offered, count, CELL_ROWS)
+    at_home = grid.at_home(asking)
+    home_tiles = _tiles(*_with_counts(at_home, grid.rows), first_block_only=True)
     bounded = home_tiles.applyInArrow(_with_radius, at_home.schema.toNullable())
-    nearby = F.array_union(cells.within("vector", F.col("radius") * reach), F.array("cell"))
-    visits = checkpoint(bounded.withColumn("cell", F.explode(nearby)))
-    return _tiles(visits, _rows_per_cell(visits, cells.sizes), offered, cells.sizes)
+    return _tiles(*_with_counts(grid.nearby(bounded, reach), grid.rows))
 
 
-def _tiles(
-    asking: DataFrame, visits: np.ndarray, offered: DataFrame, sizes: np.ndarray, first_block_only: bool = False
-) -> PandasCogroupedOps:
+def _with_counts(asking: DataFrame, offered: DataFrame) -> list[DataFrame]:
+    """Both sides, with the numbers of queries (``visits``) and of targets (``size``) in each row's cell."""
+    both = asking.select("cell", F.lit(True).alias("asks")).union(offered.select("cell", F.lit(False)))
+    counted = both.groupBy("cell").agg(F.expr("count_if(asks) AS visits"), F.expr("count_if(NOT asks) AS size"))
+    counts = Lookup(counted, "cell")
+    return [counts.join(asking), counts.join(offered)]
+
+
+def _tiles(asking: DataFrame, offered: DataFrame, first_block_only: bool = False) -> PandasCogroupedOps:
     """Salt each cell's queries into slices and its targets into blocks, and group every slice with every block.
 
     Both hold about ``TILE_ROWS`` at most, however crowded the cell.
     """
-    slices, blocks = (constant_array(rows // TILE_ROWS + 1, "int")[F.col("cell")] for rows in (visits, sizes))
+    slices, blocks = (F.expr(f"int({rows} div {TILE_ROWS}) + 1") for rows in ("visits", "size"))
     left = asking.withColumn("slice", F.pmod(F.hash(asking.columns[0]), slices))
     left = left.withColumn("block", F.lit(0) if first_block_only else F.explode(F.sequence(F.lit(0), blocks - 1)))
     right = offered.withColumn("block", F.pmod(F.hash("neighbor"), blocks))
     right = right.where("block = 0") if first_block_only else right
     right = right.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+    left, right = (side.drop("visits", "size") for side in (left, right))
     # Both sides often stem from one table, and a cogroup mixes up columns that are not aliased afresh.
     left, right = (side.toDF(*side.columns).groupBy("cell", "slice", "block") for side in (left, right))
     return left.cogroup(right)
 
 
-def _rows_per_cell(rows: DataFrame, like: np.ndarray) -> np.ndarray:
-    counts = np.zeros_like(like)
-    for cell, count in rows.groupBy("cell").count().collect():
-        counts[cell] = count
-    return counts
-
-
 def _scan(asking: pa.Table, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Search batch after batch, each within the radius that the earlier ones have established."""
     for batch in batches:

@@ -120,7 +120,7 @@ def standardize_vectors(raw: DataFrame, key: str, features: Sequence[str], scali
     """As :func:`standardize`, for rows that already have a ``vector``. They are computed only once."""
     raw = checkpoint(raw)
     own = Scaling.fit(raw, features)
-    return Vectors((scaling or own).apply(raw), key, own.count, scaling or own)
+    return Vectors(checkpoint((scaling or own).apply(raw)), key, own.count, scaling or own)
 
 
 def sum_over(

@@ -49,6 +49,14 @@ def test_lists_are_exact(monkeypatch, crowd, route, k):
     np.testing.assert_allclose(found["distance"], gaps[:, : k + 1].ravel(), rtol=1e-12)
 
 
+def test_crowded_cells_are_cut_again(spark, monkeypatch):
+    monkeypatch.setattr(cells, "MAX_CELLS", 8)
+    users = vectors_of(spark, np.random.default_rng(5).random((4000, 2)))
+    grid = cells.split_into_cells(users.rows, users.count, 64)
+    assert grid.rows.groupBy("cell").count().agg(F.max("count")).first()[0] < 2 * 64
+    assert grid.nearby(users.rows.withColumn("radius", F.lit(0.05)), 1.0).count() < 2 * users.count
+
+
 def test_lists_stay_exact_when_cells_are_too_few_and_crowded(monkeypatch, crowd):
     expected = nearest_neighbors(crowd, crowd, 3).toArrow()
     take_route(monkeypatch, "cells")
