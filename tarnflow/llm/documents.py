@@ -6,18 +6,16 @@ A document has a whole-number ``doc_id`` and a ``text``. Either may be null, and
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarnflow.session import apply_defaults
+from tarnflow.llm.workers import prepare_workers
 
 # Rows with the same key have the same text. The id in it keeps a large group of copies from sharing one.
 KEY = ["key_id", "key_hash"]
 KEY_COLUMNS = "key_id long, key_hash long"
-# Tuning that applies unless the cluster or the caller has chosen a value. No result depends on it.
-TEXT_DEFAULTS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(8 * 2**20)}
 
 
 def text_of(rows: DataFrame, column: str = "text") -> Column:
     """A column of texts as the tasks take it: null is empty, and invalid UTF-8 is replaced."""
-    apply_defaults(rows.sparkSession, TEXT_DEFAULTS)
+    prepare_workers(rows.sparkSession)
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit(""))).alias(column)
 
 

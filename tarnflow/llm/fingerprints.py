@@ -15,11 +15,13 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from tarnflow.llm.workers import prepare_workers
+
 # The three greatest primes below 2 ** 31, each with an arbitrary base.
 MODULI = ((2147483647, 1103515245), (2147483629, 1540483477), (2147483587, 1812433253))
 
@@ -128,6 +130,7 @@ def _answer_each(ask: Callable) -> Callable:
 
 def _per_row(function: Callable, result: str, *columns: Column) -> Column:
     """Apply ``function`` to one row of each Arrow batch at a time, so that only that row's arrays are in memory."""
+    prepare_workers(SparkSession.active())
     arrow_type = to_arrow_type(DataType.fromDDL(result))
 
     def apply(*arrays: pa.Array) -> pa.Array:

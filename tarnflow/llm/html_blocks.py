@@ -32,7 +32,7 @@ FURNITURE_WORDS = frozenset(
     pagination popup promo related replies reply share sharing sidebar social sponsor sponsored subscribe toolbar
     widget""".split()
 )
-# First words of class names that describe a page or its topic, as in has-sidebar.
+# Words of class names that describe a page or its topic, as in has-sidebar.
 DESCRIBING_WORDS = frozenset("category has layout no tag with".split())
 # A container is credited with its own text, and with this share of what the containers in it are credited with.
 INHERITED_SHARE = 0.8
@@ -173,7 +173,7 @@ def _describe(tag: str, source: str, in_article: bool) -> tuple[str, bool]:
     step = tag + "".join(f"#{name}" for name in _general(ids)) + "".join(f".{name}" for name in _general(classes))
 
     names = [re.split(r"[-_\d]+", name) for name in classes + ids + roles]
-    marks = {word for words in names if words[0] not in DESCRIBING_WORDS for word in words} & FURNITURE_WORDS
+    marks = {word for words in names if DESCRIBING_WORDS.isdisjoint(words) for word in words} & FURNITURE_WORDS
     if tag in FURNITURE or tag in WIDGETS:
         marks.add(tag)
     if in_article:
