@@ -9,7 +9,7 @@ from tarnflow.plans.ingest.catch_up import catch_up
 from tarnflow.plans.ingest.configured import sync_configured
 from tarnflow.plans.ingest.live import sync_live
 from tarnflow.plans.ingest.sync import SyncRefused, refresh_table, sync_table, sync_with_lookback
-from tarnflow.sources.lake import LoadTable
+from tarnflow.sources.lake import LOAD, PART, LoadTable
 from tests.shop import EPOCH, at, event, frame, ids
 from tests.stops import stopped_at
 
@@ -43,7 +43,8 @@ def test_a_full_refresh_copies_everything_and_leaves_nothing_to_sync(spark, bron
 
 def test_the_mark_falls_when_the_latest_row_is_taken_out(spark, bronze):
     assert sync_table(frame(spark, SYNCED), bronze) == 0
-    bronze.rewrite({1: frame(spark, SYNCED[:1])})
+    parts = bronze.read_with_loads().select(LOAD, PART).distinct().collect()
+    bronze.rewrite(parts, lambda rows: rows.where("id = 1"))
     assert sync_table(frame(spark, SYNCED), bronze) == 1
 
 
