@@ -7,7 +7,7 @@ their centers, then for Lloyd's steps. The best start is chosen once all have se
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from itertools import zip_longest
+from itertools import islice, zip_longest
 from typing import NamedTuple
 
 import numpy as np
@@ -24,6 +24,8 @@ SEED = 42
 MAX_STEPS = 300
 # A start has settled once a step moves at most the first share of the rows. The best goes on to the second.
 SETTLED_SHARE, POLISHED_SHARE = 0.005, 0.0002
+# Lloyd's steps creep, and a pass costs far more than its arithmetic, so longer steps are tried beside them.
+STRIDES = (1, 2, 4)
 # Vectors closer than this are not worth a cluster each.
 _SAME_VECTOR = 1e-4
 
@@ -59,11 +61,12 @@ def fit_kmeans_range(vectors: Vectors, ks: Sequence[int], starts: int = STARTS,
         return [Clustering(nowhere, nowhere, np.empty(0, int), np.empty(0)) for _ in ks]
     with _cached(vectors, random_share(vectors.key, F.lit(seed)).alias("lot")) as rows:
         seeds = seed_centers(rows, max(ks), starts)
-        trials = _settle(rows, [fit for fit, _ in _step(rows, [own[:k] for k in ks for own in seeds])], SETTLED_SHARE)
+        seeded = [fit for fit, _ in _step(rows, [own[:k] for k in ks for own in seeds])]
+        trials = _settle(rows, seeded, SETTLED_SHARE, STRIDES)
         inertias = np.reshape([fit.inertia for fit in trials], (len(ks), starts))
         best = [trials[at * starts + cheapest(own)] for at, own in enumerate(inertias)]
         ordered = _step(rows, [fit.centers[np.argsort(-fit.sizes, kind="stable")] for fit in best])
-        polished = _settle(rows, [fit for fit, _ in ordered], POLISHED_SHARE)
+        polished = _settle(rows, [fit for fit, _ in ordered], POLISHED_SHARE, STRIDES)
         return [_fill_up(rows, fit, k) for fit, k in zip(polished, ks, strict=True)]
 
 
@@ -99,16 +102,25 @@ def _settle_from(rows: DataFrame, centers: np.ndarray, share: float) -> Clusteri
     return _settle(rows, [first], share)[0]
 
 
-def _settle(rows: DataFrame, fits: list[Clustering], share: float) -> list[Clustering]:
-    """Take further steps with each fit until the next would move at most ``share`` of the rows."""
+def _settle(rows: DataFrame, fits: list[Clustering], share: float, strides: Sequence[float] = (1,)) -> list[Clustering]:
+    """Take further steps with each fit until a plain one would move at most ``share`` of the rows.
+
+    A pass tries each of the ``strides``, as multiples of Lloyd's step, and the one with the least inertia is taken.
+    """
     fits, moving = list(fits), range(len(fits))
     for _ in range(MAX_STEPS - 1):
         moving = [at for at in moving if not np.allclose(fits[at].anchors, fits[at].centers, rtol=0, atol=1e-12)]
         if not moving:
             break
-        following = _step(rows, [fits[at].centers for at in moving], [fits[at].anchors for at in moving])
-        improved = {at: fit for at, (fit, moved) in zip(moving, following) if moved > share * fit.sizes.sum()}
-        fits, moving = [improved.get(at, fit) for at, fit in enumerate(fits)], list(improved)
+        tried = [(fits[at], stride) for at in moving for stride in strides]
+        anchors = [fit.centers + (stride - 1) * (fit.centers - fit.anchors) for fit, stride in tried]
+        results = iter(_step(rows, anchors, [fit.anchors if stride == 1 else None for fit, stride in tried]))
+        for at in list(moving):
+            following, moves = zip(*islice(results, len(strides)))
+            if max(moves) > share * fits[at].sizes.sum():
+                fits[at] = following[cheapest(np.array([fit.inertia for fit in following]))]
+            else:
+                moving.remove(at)
     return fits
 
 
