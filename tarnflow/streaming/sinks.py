@@ -87,17 +87,12 @@ class CorrectedTable:
         self._view = Table(lake, name)
         self.changes = RangedTable(lake, f"{name}_changes")
         self.name, self.home = self._view.name, self._view.home
-        self._latest = f"SELECT id, max({LOAD}) AS latest FROM {self.changes.name} WHERE {LOAD} > 1 GROUP BY id"
 
     def create(self, events: DataFrame) -> None:
         """Start as a copy of ``events``, unless that has been done."""
         if not self.changes.exists():
             self.changes.replace(events.selectExpr("*", "bigint(NULL) AS correction_id"), 1)
-        self._view.spark.sql(
-            f"CREATE VIEW IF NOT EXISTS {self.name} AS "
-            f"SELECT * EXCEPT ({LOAD}, {PART}) FROM {self.changes.name} AS stored "
-            f"ANTI JOIN ({self._latest}) AS corrected ON stored.id = corrected.id AND {LOAD} < latest"
-        )
+        self._define_view()
 
     def read(self) -> DataFrame:
         return self._view.read()
@@ -110,11 +105,26 @@ class CorrectedTable:
         """Put each correction in the place of all rows of its id, all or none."""
         load = self.changes.last_load() + 1
         if self.changes.append(corrections, load) and load % LOADS_BEFORE_COMPACTION == 0:
-            latest, is_hidden = Lookup(self._view.spark.sql(self._latest), "id"), f"({LOAD} < latest) IS TRUE"
-            hidden = latest.join(self.changes.read_with_loads().select("id", LOAD, PART)).where(is_hidden)
-            parts = hidden.select(LOAD, PART).distinct().collect()
-            stays = f"NOT ({is_hidden})"
-            self.changes.rewrite(parts, lambda rows: latest.join(rows, "left").where(stays).drop("latest"))
+            self._sweep(load)
+
+    def _sweep(self, last_load: int) -> None:
+        latest, is_hidden = Lookup(self._view.spark.sql(self._unswept()), "id"), F.expr(f"({LOAD} < latest) IS TRUE")
+        hidden = latest.join(self.changes.read_with_loads().select("id", LOAD, PART)).where(is_hidden)
+        parts = hidden.select(LOAD, PART).distinct().collect()
+        self.changes.rewrite(parts, lambda rows: latest.join(rows, "left").where(~is_hidden).drop("latest"))
+        self.changes.set_properties(swept_load=last_load)
+        self._define_view()
+
+    def _unswept(self) -> str:
+        """SQL for each ``id`` corrected since the last sweep, and the ``latest`` load that did so."""
+        swept = int(self.changes.properties().get("swept_load", 1))
+        return f"SELECT id, max({LOAD}) AS latest FROM {self.changes.name} WHERE {LOAD} > {swept} GROUP BY id"
+
+    def _define_view(self) -> None:
+        self._view.spark.sql(
+            f"CREATE OR REPLACE VIEW {self.name} AS SELECT * EXCEPT ({LOAD}, {PART}) FROM {self.changes.name} stored "
+            f"ANTI JOIN ({self._unswept()}) corrected ON stored.id = corrected.id AND {LOAD} < latest"
+        )
 
 
 def run_stream(
