@@ -48,6 +48,8 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# Python refuses to read a number of thousands of digits.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{1000,};?")
 _BLOCKS = CONTAINERS | TEXT_BLOCKS | FURNITURE
 
 
@@ -155,7 +157,7 @@ class Page:
 
     def _add_text(self, source: str) -> None:
         if source and not self._open[-1].hidden:
-            self._parts.append(unescape(source))
+            self._parts.append(unescape(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", source)))
             self._link_chars += len(self._parts[-1].strip()) * self._open[-1].in_link
 
     def _end_block(self) -> None:

@@ -36,6 +36,8 @@ def pages(spark, rows):
         ("<div><a href=x>a very long list of links</a></div><div class=x>text</div>", "text"),
         ("<p>cut off <a href='", "cut off"),
         ("<div>" * 5000 + "deep", "deep"),
+        ("<p>&#" + "9" * 5000 + "; &#xD800;", "\ufffd \ufffd"),
+        ("<div class=content-with-sidebar>text</div>", "text"),
         ("plain text", "plain text"),
     ],
     ids=lambda value: value[:20],
