@@ -4,12 +4,11 @@ One suffix array of a whole corpus would shuffle many bytes for each byte of tex
 into segments and dealt into small shards so that equal windows share a shard (see ``segments``), and each
 shard's suffix array is built blockwise (see ``suffix_array``). Equal windows are neighbors there.
 
-Two things keep the shards small without losing a repeat. A segment whose anchor occurs once in the corpus
-cannot match anything and stays behind. Equal segments travel once, with their number.
+Three things keep the shards small without losing a repeat. A segment whose anchor occurs once in the corpus
+cannot match anything and stays behind. Equal segments travel once, with their number. And a frequent anchor is
+split over several shards, whose distinct windows then meet in a second search, with whole windows for anchors.
 """
 
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -26,6 +25,9 @@ from tarnflow.session import checkpoint
 REPEAT_BYTES = 200
 SHORTEST_REPEAT_BYTES = 8
 SHARD_BYTES = 2**21
+# An anchor whose segments would fill more than this share of a shard is split.
+ANCHOR_SHARE = 0.25
+_RUNS = "anchor long, digest long, copies long, at long, run long, witness binary"
 
 
 def find_repeats(docs: DataFrame, length: int = REPEAT_BYTES, shard_bytes: int = SHARD_BYTES) -> DataFrame:
@@ -69,53 +71,72 @@ def _with_repeats(docs: DataFrame, carried: Column, length: int, shard_bytes: in
     return texts.join(repeats.hint("merge"), KEY, "left")
 
 
-def _repeated_windows(work: Workspace, texts: DataFrame, length: int, anchor_length: int, shard_bytes: int) -> DataFrame:
+def _repeated_windows(work: Workspace, texts: DataFrame, length: int, anchor_bytes: int, shard_bytes: int) -> DataFrame:
     """Runs of repeated windows: a text's key, the ``start`` of the first and the number of ``windows``."""
-    segments = work.save(find_segments(texts, length, anchor_length))
+    segments = work.save(find_segments(texts, length, anchor_bytes))
     anchors = segments.groupBy("anchor").agg(
         (F.count("*") + F.count_if("recurs")).alias("places"), F.sum(F.col("windows") + length).alias("bytes")
     )
-    is_crowded = (F.col("bytes") > shard_bytes) & F.lit(anchor_length < length)
-    shared = work.save(anchors.where("places > 1").select("anchor", is_crowded.alias("crowded")))
+    parts = F.ceil(F.col("bytes") / (ANCHOR_SHARE * shard_bytes)) if anchor_bytes < length else F.lit(1)
+    shared = work.save(anchors.where("places > 1").select("anchor", parts.alias("parts")))
     candidates = work.save(segments.drop("recurs").join(shared, "anchor"))
     work.drop(segments, shared)
 
-    distinct = candidates.groupBy(*CONTENT, "windows", "crowded").agg(
+    distinct = candidates.groupBy(*CONTENT, "windows", "parts").agg(
         F.count("*").alias("copies"), F.min(F.struct(*KEY, "start")).alias("first")
     )
     distinct = work.save(with_bytes(distinct.select("*", "first.*").drop("first"), texts, length))
-    sizes = dict(distinct.groupBy("crowded").agg(F.sum(F.col("windows") + length)).collect())
-
-    shard = F.pmod("anchor", F.lit(shard_count(work.spark, sizes.get(False), shard_bytes)))
-    shards = distinct.where("NOT crowded").withColumn("shard", shard).groupBy("shard")
-    found = shards.applyInArrow(lambda rows: _search_shard(rows, length), "anchor long, digest long, at long, run long")
-    if True in sizes:
-        # Too many segments share these anchors. With whole windows for anchors, each has one distinct segment.
-        crowded = distinct.where("crowded")
-        finer = _repeated_windows(work, crowded.select(*CONTENT, "data").toDF(*KEY, "data"), length, length, shard_bytes)
-        found = found.union(finer).union(crowded.where("copies > 1").select(*CONTENT, F.lit(0), "windows"))
-    placed = candidates.join(work.save(found), CONTENT)
+    size, any_split = distinct.agg(F.sum(F.col("windows") + length), F.max("parts") > 1).first()
+
+    part = F.xxhash64("anchor", F.pmod("digest", "parts"))
+    shards = distinct.withColumn("shard", F.pmod(part, F.lit(shard_count(work.spark, size, shard_bytes))))
+    searched = work.save(shards.groupBy("shard").applyInArrow(lambda rows: _search_shard(rows, length), _RUNS))
+    found = searched.where("witness IS NULL").select(*CONTENT, "at", "run")
+    if any_split:
+        witnesses = searched.where("witness IS NOT NULL")
+        as_texts = witnesses.select(*CONTENT, "witness").toDF(*KEY, "data")
+        across = _repeated_windows(work, as_texts, length, length, shard_bytes).toDF(*CONTENT, "start", "windows")
+        # A segment with copies has been found to be repeated in full already.
+        across = across.join(witnesses.where("copies = 1"), CONTENT)
+        found = found.union(across.select(*CONTENT, F.col("at") + F.col("start"), "windows"))
+    placed = candidates.join(found, CONTENT)
     return placed.select(*KEY, (F.col("start") + F.col("at")).alias("start"), F.col("run").alias("windows"))
 
 
 def _search_shard(segments: pa.Table, length: int) -> pa.Table:
-    """Walk the shard's suffix array, and report the runs of windows whose interval in it holds two copies or more."""
+    """Walk the shard's suffix array, and report the runs of windows whose interval in it holds two copies or more.
+
+    For an anchor that is split, further rows carry the text around one ``witness`` of each distinct window.
+    """
     data, offsets = text_bytes(segments["data"].combine_chunks())
     copies = np.repeat(np.minimum(segments["copies"].to_numpy(), 2).astype(np.uint8), np.diff(offsets))
-    windows, repeated = overlapping(data, f"S{length}"), np.zeros(len(data), bool)
+    windows, (repeated, is_witness) = overlapping(data, f"S{length}"), np.zeros((2, len(data)), bool)
     for suffixes in SuffixSorter(data).buckets(ranges(offsets[:-1], segments["windows"].to_numpy())):
-        _, sizes = runs(windows[suffixes])
+        intervals, sizes = runs(windows[suffixes])
         repeated[suffixes] = np.repeat(sizes, sizes) * copies[suffixes] > 1
+        is_witness[np.minimum.reduceat(suffixes, intervals)] = True
+
+    def report(starts: np.ndarray, sizes: np.ndarray, witnesses: pa.Array) -> pa.Table:
+        rows = np.searchsorted(offsets, starts, "right") - 1
+        columns = [*segments.select([*CONTENT, "copies"]).take(rows), starts - offsets[rows], sizes, witnesses]
+        return pa.table(columns, [*CONTENT, "copies", "at", "run", "witness"])
+
     starts, sizes = runs(repeated)
     starts, sizes = starts[repeated[starts]], sizes[repeated[starts]]
-    rows = np.searchsorted(offsets, starts, "right") - 1
-    return pa.table([*segments.select(CONTENT).take(rows), starts - offsets[rows], sizes], [*CONTENT, "at", "run"])
+    sent = np.flatnonzero(is_witness & np.repeat(segments["parts"].to_numpy() > 1, np.diff(offsets)))
+    first, count = runs(np.searchsorted(offsets, sent, "right"))
+    low, high = sent[first], sent[first + count - 1]
+    texts = pa.array([data[start:end].tobytes() for start, end in zip(low, high + length)], pa.binary())
+    repeats = report(starts, sizes, pa.nulls(len(starts), pa.binary()))
+    return pa.concat_tables([repeats, report(low, high - low + 1, texts)])
 
 
 def _cut(whole_characters: bool) -> Column:
-    cut = partial(_cut_batch, whole_characters=whole_characters)
-    result = "spans array<struct<start: long, end: long>>, kept binary"
-    return F.arrow_udf(lambda texts, repeats: cut(texts, repeats), result)("data", "repeats").alias("cut")
+    @F.arrow_udf("spans array<struct<start: long, end: long>>, kept binary")
+    def cut(texts: pa.Array, repeats: pa.Array) -> pa.Array:
+        return _cut_batch(texts, repeats, whole_characters)
+
+    return cut("data", "repeats").alias("cut")
 
 
 def _cut_batch(texts: pa.Array, repeats: pa.ListArray, whole_characters: bool) -> pa.StructArray:
