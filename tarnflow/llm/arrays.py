@@ -1,5 +1,7 @@
 """Array helpers for tasks that work on many texts at once."""
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -21,6 +23,14 @@ def slices(
         lengths = pc.binary_length(batch[column]).fill_null(0).to_numpy().astype(np.int64) + ROW_BYTES
         for start, length in zip(*runs(offsets_of(lengths)[:-1] // size)):
             yield batch.slice(start, length)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system. Workers outlive their tasks, and would each keep their peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(library := ctypes.CDLL(None), "malloc_trim"):
+        library.malloc_trim(0)
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -23,7 +23,7 @@ from tarnflow.llm.tokenization import worker_encoder
 from tarnflow.session import checkpoint_measured
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-ENCODED_AT_ONCE = 10 * 2**20
+ENCODED_AT_ONCE = 4_500_000
 _PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, ids array<int>"
 
 

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from tarnflow.llm.arrays import text_bytes
 
-CACHE_BYTES = 32 * 2**20
+CACHE_BYTES = 16 * 2**20
 TEXTS_PER_CALL = 2048
 # In UTF-8, every white space character beyond ASCII has one of these as its last byte but one.
 _WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xC2]
@@ -20,8 +20,8 @@ _WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xC2]
 class BatchEncoder:
     """Encodes texts without adding special tokens.
 
-    A byte-level tokenizer never merges a word with the space after it. Its texts are therefore cut there, and
-    a word is encoded only when it is not among those remembered. Other tokenizers get whole texts.
+    A byte-level tokenizer never merges a word with the space, comma or point after it. Its texts are therefore
+    cut there, and a word is encoded only when it is not among those remembered. Other tokenizers get whole texts.
     """
 
     def __init__(self, definition: str):
@@ -77,15 +77,21 @@ def _splits_at_spaces(definition: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and not definition["model"].get("dropout")
-        and not any(" " in token["content"] or token["rstrip"] for token in definition["added_tokens"])
+        and not any(_needs_context(token) for token in definition["added_tokens"])
     )
 
 
+def _needs_context(added_token: dict) -> bool:
+    return bool(set(" ,.") & set(added_token["content"])) or added_token["rstrip"] or added_token["single_word"]
+
+
 def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The edges of the texts, and the spaces that certainly follow something other than white space."""
+    """The edges of the texts, spaces that certainly follow no white space, and commas and points after a to z."""
     spaces = np.flatnonzero(data[2:] == 0x20) + 2
     spaces = spaces[data[spaces - 1] > 0x20]
+    marks = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord("."))) + 1
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[spaces] = (data[spaces - 1] < 0x80) | ~np.isin(data[spaces - 2], _WIDE_SPACE_BYTES)
+    is_cut[marks] = (data[marks - 1] >= ord("a")) & (data[marks - 1] <= ord("z"))
     is_cut[offsets] = True
     return np.flatnonzero(is_cut)

@@ -51,7 +51,7 @@ def filled(pieces, capacity):
     return list(used.values())
 
 
-@given(st.lists(st.none() | st.lists(st.sampled_from([*FRAGMENTS, "<|endoftext|>"])).map("".join), min_size=1))
+@given(st.lists(st.none() | st.lists(st.sampled_from([*FRAGMENTS, ".", ",", "<|endoftext|>"])).map("".join), min_size=1))
 @settings(deadline=None, database=None, max_examples=300)
 def test_ids_are_those_of_the_tokenizer(encoders, texts):
     assert_same_ids(encoders, texts)
