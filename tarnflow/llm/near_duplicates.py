@@ -134,13 +134,17 @@ class _Linker:
         texts = self.texts.join(entries.select("node", "label").distinct(), "node")
         # A passage that many unlike texts share fills large buckets. This takes such texts out, at a linear cost.
         hopeless = too_unusual(texts, self.likeness.shingle_words, self.likeness.threshold)
-        texts = self.work.save(texts.join(hopeless, "node", "anti").select("node", "label", "home", "bytes"))
+        texts = self.work.save(texts.join(hopeless, "node", "anti").select("node", "label", "bytes"))
 
-        # A large class gets blocks of its own, which need not meet each other.
+        # A large class gets blocks of its own, which need not meet each other. The small ones around it share theirs.
         classes = self.work.save(texts.groupBy("label").agg(F.sum("bytes").alias("class_bytes")))
+        weighed = self.work.save(entries.select("node", "bucket").join(texts.join(classes, "label"), "node"))
+        leaders = self.work.save(weighed.groupBy("bucket").agg(F.max(F.struct("class_bytes", "label")).alias("leader")))
+        by_text = weighed.join(leaders, "bucket").groupBy(*texts.columns, "class_bytes")
+        led = by_text.agg(F.max("leader").alias("leader"))
         is_large = F.col("class_bytes") > self.likeness.block_bytes / 4
-        group = F.when(is_large, F.bitwise_not("label")).otherwise(F.col("home"))
-        placed = entries.join(self._blocks(texts.join(classes, "label"), group), "node")
+        group = F.when(is_large, F.bitwise_not("label")).otherwise(F.col("leader.label"))
+        placed = entries.join(self._blocks(led, group), "node")
         present = placed.groupBy("bucket", "block").agg(F.min("label"), F.max("label"))
         rivals = placed.join(self.work.save(present.toDF("bucket", "rival", "lowest", "highest")), "bucket")
         tile = F.xxhash64(F.least("block", "rival"), F.greatest("block", "rival")).alias("tile")
