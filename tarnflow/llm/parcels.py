@@ -53,17 +53,33 @@ def pack_by_shard(shards: np.ndarray, *columns: np.ndarray) -> Iterator[tuple[in
 
 
 def sort_order(keys: Columns) -> np.ndarray:
-    """As ``numpy.lexsort`` with the first key leading, but by plain sorts of keys joined to positions."""
-    positions = np.arange(len(keys[0]))
-    order, bits = positions, len(positions).bit_length()
-    for key in reversed(keys):
-        if int(key.max(initial=0)).bit_length() + bits > 63:
-            order = order[np.argsort(key[order], kind="stable")]
-        else:
-            order = order[np.sort(key[order] << bits | positions) & (2**bits - 1)]
+    """As ``numpy.lexsort`` with the first key leading: a radix sort whose digits are sorted joined to positions."""
+    positions, order = np.arange(len(keys[0])), None
+    bits = len(positions).bit_length()
+    for digit in _digits(keys, 63 - bits):
+        joined = digit if order is None else digit[order]
+        joined <<= bits
+        joined |= positions
+        joined.sort()
+        joined &= 2**bits - 1
+        order = joined if order is None else order[joined]
     return order
 
 
+def _digits(keys: Columns, size: int) -> Iterator[np.ndarray]:
+    """The keys' bits end to end, cut into digits of ``size`` bits, the least significant first."""
+    digit, used = np.zeros(len(keys[0]), np.int64), 0
+    for key in reversed(keys):
+        left = int(key.max(initial=0)).bit_length()
+        while used + left > size:
+            room = size - used
+            yield digit | (key & 2**room - 1) << used
+            digit, used, key, left = np.zeros_like(digit), 0, key >> room, left - room
+        digit |= key << used
+        used += left
+    yield digit
+
+
 def tally(keys: Columns, values: Columns = ()) -> list[np.ndarray]:
     """The distinct rows of ``keys`` in order, followed by the sums of ``values`` for each."""
     order = sort_order(keys)

@@ -5,6 +5,7 @@ the n-grams and of their shorter forms, in the order asked, and the block then b
 """
 
 from collections.abc import Iterator
+from functools import cached_property, reduce
 from itertools import groupby
 
 import numpy as np
@@ -37,22 +38,25 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     null id is kept. Other columns are ignored, and no rows give no rows.
     """
     with Workspace(docs.sparkSession) as work:
-        blocks = with_ids(work.save(split_into_blocks(docs, F.lit(True))), model.vocabulary)
-        return _score(work, work.save(blocks), model).drop("held_out")
+        blocks = work.save(with_ids(work.save(split_into_blocks(docs, F.lit(True))), model.vocabulary))
+        return _score(blocks, _look_up(work, blocks, model), model.figures).drop("held_out")
 
 
 def fit_and_score(docs: DataFrame, held_out: Column, order: int = ORDER) -> DataFrame:
     """As :func:`score_documents`, by a model of the rows that are not ``held_out``; the texts are read once."""
     with Workspace(docs.sparkSession) as work:
-        model, blocks = estimate(work, docs, held_out, work.new_path(), order)
-        return _score(work, blocks, model)
+        with Workspace(docs.sparkSession) as tables:
+            model, blocks = estimate(work, docs, held_out, tables.new_path(), order)
+            answers = _look_up(work, blocks, model)
+        return _score(blocks, answers, model.figures)
 
 
-def _score(work: Workspace, blocks: DataFrame, model: LanguageModel) -> DataFrame:
-    figures, answers = model.figures, None
-    for part in range(TABLE_PARTS):
-        answered = work.save(_answers(model, _questions(blocks, figures, part), part))
-        answers = answers.union(answered) if part else answered
+def _look_up(work: Workspace, blocks: DataFrame, model: LanguageModel) -> DataFrame:
+    parts = [work.save(_answers(model, _questions(blocks, model.figures, part), part)) for part in range(TABLE_PARTS)]
+    return reduce(DataFrame.union, parts)
+
+
+def _score(blocks: DataFrame, answers: DataFrame, figures: Figures) -> DataFrame:
     together = blocks.groupBy("block").cogroup(answers.groupBy("block"))
     scores = checkpoint(together.applyInArrow(lambda block, told: _evaluate(figures, Block.of(block), told), _SCORES))
     return scores.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
@@ -69,7 +73,7 @@ def _questions(blocks: DataFrame, figures: Figures, part: int) -> DataFrame:
         for batch in batches:
             for row, block in enumerate(batch["block"].to_pylist()):
                 for asked in _asked(figures, Block.of(batch, row)):
-                    here = np.flatnonzero(asked[0] % TABLE_PARTS == part)
+                    here = np.flatnonzero((np.arange(figures.shards) % TABLE_PARTS == part)[asked[0]])
                     yield parcel_rows(pack_by_shard(*tally([column[here] for column in asked])), len(asked) - 1, block)
 
     return blocks.mapInArrow(ask, PARCELS)
@@ -96,25 +100,39 @@ def _answers(model: LanguageModel, questions: DataFrame, part: int) -> DataFrame
 
 
 class _Shard:
-    """One shard of a model. After its entries stands the value for those it lacks, where place -1 finds it."""
+    """One shard of a model."""
 
     def __init__(self, figures: Figures):
-        self._figures, self._ngrams, self._counts, self._histories = figures, None, {}, {}
+        self._figures, self._ngrams, self._histories = figures, None, {}
 
     def load(self, *columns: np.ndarray) -> None:
         *grams, values = columns
-        trie = Trie(self._figures, grams)
         if len(grams) < self._figures.order:
-            self._histories[len(grams)] = trie, np.append(values, _WEIGHT_ONE)
+            self._histories[len(grams)] = Trie(self._figures, grams), np.append(values, _WEIGHT_ONE)
         else:
-            self._ngrams = trie
-            self._counts = {n: np.append(katz.shortened(grams, values, n)[1], 0) for n in range(2, len(grams) + 1)}
+            self._ngrams = Trie(self._figures, grams), grams, values
 
     def answer(self, grams: Columns) -> list[np.ndarray]:
         counted, weighted = _answered_widths(len(grams))
-        places = self._ngrams.find(grams) if self._ngrams and counted else None
-        counts = [self._counts[width][places[width - 1]] if places else np.zeros_like(grams[0]) for width in counted]
-        return counts + [self._weights(grams[:width]) for width in weighted]
+        if not (self._ngrams and counted):
+            return [np.zeros_like(grams[0]) for _ in counted] + [self._weights(grams[:width]) for width in weighted]
+        places = dict(enumerate(self._ngrams[0].find(grams), 1))
+        told = [self._entries[width][0][places[width]] for width in counted]
+        for width in weighted:
+            # The start of a text is a history that need not be an n-gram.
+            weights, unseen = self._entries[width][1][places[width]], places[width] < 0
+            weights[unseen] = self._weights([column[unseen] for column in grams[:width]])
+            told.append(weights)
+        return told
+
+    @cached_property
+    def _entries(self) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+        """By width, each n-gram's count and weight. Lastly come those of an unseen one, where place -1 finds them."""
+        entries = {}
+        for width in range(2, self._figures.order + 1):
+            grams, counts = katz.shortened(*self._ngrams[1:], width)
+            entries[width] = np.append(counts, 0), np.append(self._weights(grams), _WEIGHT_ONE)
+        return entries
 
     def _weights(self, histories: Columns) -> np.ndarray:
         if len(histories) not in self._histories:
