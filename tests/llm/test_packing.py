@@ -18,6 +18,7 @@ from tarnflow.llm.tokenization import BatchEncoder
 from tests.llm.corpus import documents, odd_rows, prose
 
 FRAGMENTS = [" ", " ", "\n", "\t", " ", " ", "　", "\x85", "\x1c", "'s", "'", "the", "é", "42", "!", "😀"]
+FRAGMENTS += [".", ",", "<|endoftext|>"]
 
 
 def definition(name=DEFAULT_TOKENIZER):
@@ -51,7 +52,7 @@ def filled(pieces, capacity):
     return list(used.values())
 
 
-@given(st.lists(st.none() | st.lists(st.sampled_from([*FRAGMENTS, ".", ",", "<|endoftext|>"])).map("".join), min_size=1))
+@given(st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1))
 @settings(deadline=None, database=None, max_examples=300)
 def test_ids_are_those_of_the_tokenizer(encoders, texts):
     assert_same_ids(encoders, texts)
