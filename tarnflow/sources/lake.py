@@ -306,7 +306,7 @@ class LoadTable(PartitionedTable):
             return
         chosen = (F.col(LOAD) * MOST_PARTS + F.col(PART)).isin([load * MOST_PARTS + part for load, part in parts])
         folder, changed = self._new_folder(), change(self.read_with_loads().where(chosen))
-        changed.hint("rebalance", LOAD, PART).write.partitionBy(LOAD, PART).parquet(folder)
+        changed.write.partitionBy(LOAD, PART).parquet(folder)
         places = {(load, part): self._made(f"{folder}/{LOAD}={load}/{PART}={part}") for load, part in parts}
         # A reader in mid-change notes the first edition, and so starts over on seeing the second.
         self.set_properties(edition=unique_name())
