@@ -27,11 +27,13 @@ IMPLIED_ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td
 IMPLIED_ENDS["tr"] = {"td", "th", "tr"}
 # Words in a class, id or role that mark menus, sidebars, notices, adverts and reader comments.
 FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation newsletter notice
-    pagination popup promo related replies reply share sharing sidebar social sponsor sponsored subscribe toolbar
-    widget""".split()
+    """ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment
+    commentlist comments complementary consent contentinfo cookie cookies dialog disqus footer gdpr header masthead
+    menu menubar modal nav navbar navigation newsletter notice pagination popup promo related replies reply respond
+    share sharing sidebar social sponsor sponsored subscribe toolbar topbar widget widgets""".split()
 )
+# Headings of the text itself. They may be called headers, and their ids repeat their words, as in related-work.
+HEADINGS = frozenset("caption h1 h2 h3 h4 h5 h6 th thead".split())
 # Words of class names that describe a page or its topic, as in has-sidebar.
 DESCRIBING_WORDS = frozenset("category has layout no tag with".split())
 # A container is credited with its own text, and with this share of what the containers in it are credited with.
@@ -39,6 +41,8 @@ INHERITED_SHARE = 0.8
 # As in browsers, deeper elements give their content to their parent.
 DEEPEST = 256
 BODY = 0
+# What an element's content is. The main element is text even within furniture, such as a form around the whole page.
+IS_TEXT, IS_FURNITURE, IS_INVISIBLE = range(3)
 
 _MARKUP = re.compile(
     rf"""<!--.*?(?:-->|\Z)
@@ -48,6 +52,9 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_MAIN_ROLE = re.compile(r"""(?<![\w-])role\s*=\s*["']?main(?![\w-])""", re.IGNORECASE)
+_INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|(?<!-)visibility\s*:\s*hidden", re.IGNORECASE)
+_WORD_BREAK = re.compile(r"[-_\d]+|(?<=[a-z])(?=[A-Z])")
 # Python refuses to read a number of thousands of digits.
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{1000,};?")
 _BLOCKS = CONTAINERS | TEXT_BLOCKS | FURNITURE
@@ -58,7 +65,7 @@ class _Open(NamedTuple):
 
     tag: str
     path: int
-    hidden: bool
+    content: int
     in_link: bool
     article: int | None
 
@@ -76,7 +83,7 @@ class Page:
         self._articles: list[int | None] = [None]
         self._blocks: list[tuple[int, str]] = []
         self._credit: Counter[int] = Counter()
-        self._open, self._parts, self._link_chars = [_Open("body", BODY, False, False, None)], [], 0
+        self._open, self._parts, self._link_chars = [_Open("body", BODY, IS_TEXT, False, None)], [], 0
         done = 0
         for markup in _MARKUP.finditer(html):
             self._add_text(html[done : markup.start()])
@@ -122,13 +129,13 @@ class Page:
         is_empty = tag in VOID or tag not in _BLOCKS and attributes.endswith("/")
         if is_empty or tag in ("html", "head", "body") or len(self._open) >= DEEPEST:
             return
-        _, path, hidden, in_link, article = self._open[-1]
-        if not hidden:
-            step, hidden = _describe(tag, attributes, article is not None)
+        _, path, content, in_link, article = self._open[-1]
+        if content == IS_TEXT or content == IS_FURNITURE and _is_main(tag, attributes):
+            step, content = _describe(tag, attributes, article is not None)
             if tag in CONTAINERS:
                 path = self._path(path, step)
                 article = self._articles[path] = article or (path if tag == "article" else None)
-        self._open.append(_Open(tag, path, hidden, in_link or tag == "a", article))
+        self._open.append(_Open(tag, path, content, in_link or tag == "a", article))
 
     def _end(self, tag: str) -> None:
         """Close the innermost such element. The end of an inline element does not reach beyond its block."""
@@ -156,7 +163,7 @@ class Page:
         return self._paths[parent, step]
 
     def _add_text(self, source: str) -> None:
-        if source and not self._open[-1].hidden:
+        if source and self._open[-1].content == IS_TEXT:
             self._parts.append(unescape(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", source)))
             self._link_chars += len(self._parts[-1].strip()) * self._open[-1].in_link
 
@@ -168,21 +175,28 @@ class Page:
 
 
 @lru_cache(maxsize=1024)
-def _describe(tag: str, source: str, in_article: bool) -> tuple[str, bool]:
-    """An element's step in a path, and whether it is furniture or invisible."""
-    attributes = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(source.lower())}
+def _describe(tag: str, source: str, in_article: bool) -> tuple[str, int]:
+    """An element's step in a path, and what its content is."""
+    attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(source)}
     classes, ids, roles = (re.findall(r"[\w-]+", attributes.get(name, "")) for name in ("class", "id", "role"))
     step = tag + "".join(f"#{name}" for name in _general(ids)) + "".join(f".{name}" for name in _general(classes))
+    if tag in WIDGETS or "hidden" in attributes or _INVISIBLE_STYLE.search(attributes.get("style", "")):
+        return step, IS_INVISIBLE
 
-    names = [re.split(r"[-_\d]+", name) for name in classes + ids + roles]
-    marks = {word for words in names if DESCRIBING_WORDS.isdisjoint(words) for word in words} & FURNITURE_WORDS
-    if tag in FURNITURE or tag in WIDGETS:
-        marks.add(tag)
-    if in_article:
+    marks = _furniture_words(classes + roles + ([] if tag in HEADINGS else ids)) | {tag} & FURNITURE
+    if in_article or tag in HEADINGS:
         marks.discard("header")
-    invisible = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
-    return step, invisible or bool(marks)
+    return step, IS_FURNITURE if marks and not _is_main(tag, source) else IS_TEXT
+
+
+def _is_main(tag: str, source: str) -> bool:
+    return tag == "main" or tag in CONTAINERS and bool(_MAIN_ROLE.search(source))
+
+
+def _furniture_words(names: Iterable[str]) -> set[str]:
+    worded = [{word.lower() for word in _WORD_BREAK.split(name)} for name in names]
+    return {word for words in worded if DESCRIBING_WORDS.isdisjoint(words) for word in words & FURNITURE_WORDS}
 
 
 def _general(names: Iterable[str]) -> list[str]:
-    return sorted({name for name in names if not re.search(r"\d", name)})
+    return sorted({name.lower() for name in names if not re.search(r"\d", name)})

@@ -38,6 +38,12 @@ def pages(spark, rows):
         ("<div>" * 5000 + "deep", "deep"),
         ("<p>&#" + "9" * 5000 + "; &#xD800;", "\ufffd \ufffd"),
         ("<div class=content-with-sidebar>text</div>", "text"),
+        ("<form id=page><p>Log in<main><p>text<aside>no</aside></main><p>Imprint</form>", "text"),
+        ("<div class=content-sidebar-wrap><div ROLE='main' class=sidebar-left>text</div><div>no</div></div>", "text"),
+        ("<div hidden><main>a long hidden text</main></div><template><main>no</main></template><p>text", "text"),
+        ("<div>text<div class=cookieBanner>no</div><ol class=commentlist><li><article>no</ol></div>", "text"),
+        ("<h2 id=related-work class=section-header>Related work</h2><p>text", "Related work\ntext"),
+        ("<p style='Visibility: hidden'>no<p style='backface-visibility:hidden'>text", "text"),
         ("plain text", "plain text"),
     ],
     ids=lambda value: value[:20],
