@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 from tarnflow.functions.literals import quote_name, quote_text
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'broken')"
-# Drawn anew in each process, so no document can contain it. It never appears in a result.
+# Drawn anew in each process, so no document can contain it. It never appears in a value.
 _MARK = f"m{secrets.token_hex(8)}"
+# Where a parsed wrapper holds the document and the note behind it.
+_PAIR = f"wrapper.{_MARK}"
+_DOCUMENT, _NOTE = f"{_PAIR}[0]", f"{_PAIR}[1].{_MARK}"
 
 # Spark reads an unquoted fraction as a double. That may change a number with an exponent, with eight digits on
 # one side of its point, or with three zeros after it. The first pattern is a quick test for the second.
-_MAY_BE_FRAGILE = r"[.eE](?:(?<=\d[eE])[-+\d]++[\s,}\]]|(?<=\d\.)(?:\d{8}|000|(?<=\d{8}\.)))"
+_MAY_BE_FRAGILE = r"\d[.eE](?:(?<=[eE])[-+\d]++[\s,}\]]|(?<=\.)(?:\d{8}|000|(?<=\d{8}\.)))"
 _FRAGILE = (
     r"(?<=[\s:,\[])(?=-?(?:[\d.]++[eE]|\d{8,}+\.|\d++\.(?:\d{8}|000)))"
     r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?(?=\s*+[,}\]])"
@@ -29,7 +32,8 @@ def object_fields(keys: Mapping[str, Iterable[str]]) -> Column:
     """A struct that holds, for each document column, the text of its listed top-level keys.
 
     A document that is no object gives null, and no document affects another. Values that are not
-    strings give their compact JSON text, in which numbers keep their exact value.
+    strings give their compact JSON text, in which numbers keep their exact value. Each document's
+    struct ends with a field of the parser's own, which is null.
     """
     quoted = {quote_name(document): list(names) for document, names in keys.items()}
     fields = [f"{_texts(document, names)} AS {document}" for document, names in quoted.items()]
@@ -38,12 +42,12 @@ def object_fields(keys: Mapping[str, Iterable[str]]) -> Column:
 
 def object_keys(document: str) -> Column:
     """The distinct top-level keys; null unless the document is an object."""
-    return F.array_distinct(F.map_keys(F.expr(_parse(quote_name(document), "map<string, string>"))))
+    return F.array_distinct(F.map_keys(F.expr(_parse(_wrap(quote_name(document)), "map<string, string>"))))
 
 
 def is_object(document: str) -> Column:
     """Whether the document is one well-formed JSON object."""
-    return F.expr(_parse(quote_name(document), _text_struct([]))).isNotNull()
+    return F.expr(_parse(_wrap(quote_name(document)), _text_struct([]))).isNotNull()
 
 
 def _text_struct(keys: Iterable[str]) -> str:
@@ -51,28 +55,33 @@ def _text_struct(keys: Iterable[str]) -> str:
 
 
 def _texts(document: str, keys: list[str]) -> str:
-    """A struct of the keys' texts. Fragile numbers pass through the parser as marked strings."""
+    """A struct of the keys' texts. Fragile numbers pass through the parser as marked strings.
+
+    The wrapper notes whether there are any, so that only those rare documents are searched for marks.
+    """
     marked = f"""regexp_replace({document}, {quote_text(_UP_TO_FRAGILE)}, '$1"{_MARK}$2{_MARK}"')"""
-    protected = f"if({document} RLIKE {quote_text(_MAY_BE_FRAGILE)}, {marked}, {document})"
-    fields = []
-    for key in map(quote_name, keys):
-        text = f"wrapper.{_MARK}[0].{key}"
-        unmarked = f"""regexp_replace({text}, '"?{_MARK}([^m]+){_MARK}"?', '$1')"""
-        fields.append(f"if(contains({text}, '{_MARK}'), {unmarked}, {text}) AS {key}")
-    return _parse(protected, _text_struct(keys), f"struct({', '.join(fields)})")
+    wrapped = f"if({document} RLIKE {quote_text(_MAY_BE_FRAGILE)}, {_wrap(marked, 'marked')}, {_wrap(document)})"
+    names = map(quote_name, [*keys, _MARK])
+    unmarked = [f"""regexp_replace({_DOCUMENT}.{key}, '"?{_MARK}([^m]+){_MARK}"?', '$1') AS {key}""" for key in names]
+    return _parse(wrapped, _text_struct(keys), f"if({_NOTE} = '', {_DOCUMENT}, struct({', '.join(unmarked)}))")
+
+
+def _wrap(document: str, note: str = "") -> str:
+    """The text ``{"MARK":[DOCUMENT,{"MARK":"NOTE"}]}``."""
+    # The line break keeps an unclosed string from running on into the wrapper.
+    opening, closing = quote_text(f'{{"{_MARK}":['), quote_text(f'\n,{{"{_MARK}":"{note}"}}]}}')
+    return f"concat({opening}, {document}, {closing})"
 
 
-def _parse(document: str, shape: str, result: str = f"wrapper.{_MARK}[0]") -> str:
+def _parse(wrapped: str, shape: str, result: str = _DOCUMENT) -> str:
     """``result``, by default the document in its ``shape``, or null unless the document is exactly one object.
 
-    On its own, ``from_json`` ignores text after an object and salvages broken ones. So the document is
-    wrapped as ``{"MARK":[DOCUMENT,{"MARK":""}]}``. A text that ends anywhere but with its object moves
-    the second mark out of its place, and the ``broken`` field flags whatever Spark could not read in full.
+    On its own, ``from_json`` ignores text after an object and salvages broken ones, hence the wrapper.
+    A text that ends anywhere but with its object moves the second mark out of its place, and the
+    ``broken`` field flags whatever Spark could not read in full.
     """
-    # The line break keeps an unclosed string from running on into the wrapper.
-    opening, closing = quote_text(f'{{"{_MARK}":['), quote_text(f'\n,{{"{_MARK}":""}}]}}')
     schema = quote_text(f"broken string, {_MARK} array<{shape}>")
-    parsed, pair = f"from_json(concat({opening}, {document}, {closing}), {schema}, {_STRICT})", f"wrapper.{_MARK}"
-    is_whole = f"wrapper.broken IS NULL AND size({pair}) = 2 AND {pair}[0] IS NOT NULL AND {pair}[1].{_MARK} = ''"
+    parsed = f"from_json({wrapped}, {schema}, {_STRICT})"
+    is_whole = f"wrapper.broken IS NULL AND size({_PAIR}) = 2 AND {_DOCUMENT} IS NOT NULL AND {_NOTE} IS NOT NULL"
     # As the element of an array, the wrapper is parsed once for all its uses.
     return f"transform(array({parsed}), wrapper -> if({is_whole}, {result}, NULL))[0]"
