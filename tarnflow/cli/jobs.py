@@ -10,7 +10,7 @@ from tarnflow.plans.features.diagnostics import feature_drift
 from tarnflow.plans.features.table import backfill_features, rebuild_features, update_features, user_vectors
 from tarnflow.plans.gold.build import extend_gold, rebuild_gold
 from tarnflow.plans.gold.corrections import rebuild_daily_gold, restate_days
-from tarnflow.plans.ingest import audit, catch_up, configured, exports, live, repair
+from tarnflow.plans.ingest import audit, catch_up, compaction, configured, exports, live, repair
 from tarnflow.plans.ingest.sync import all_rows, refresh_table, snapshot, sync_table, sync_with_lookback
 from tarnflow.plans.layers import Layers
 from tarnflow.plans.metrics.estimates import reach_by_period, update_daily_reach
@@ -93,6 +93,11 @@ def correct(layers: Layers, source: str, schema: str, table: str) -> None:
     repair.apply_corrections(snapshot(open_source(layers.spark, source, schema, table)), layers.bronze)
 
 
+def compact(layers: Layers, file_mb: float) -> None:
+    """Merge bronze's small files, and report its files and bytes before and after."""
+    deliver(compaction.compact(layers.bronze, int(file_mb * 2**20)))
+
+
 def load_export(layers: Layers, source: str, schema: str, table: str) -> None:
     """Load a text export under strict types, and quarantine its faulty lines."""
     lines = all_rows(open_source(layers.spark, source, schema, table))

@@ -6,6 +6,7 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from tarnflow.plans.ingest.compaction import FILE_BYTES
 from tarnflow.plans.ingest.sync import Source, SyncRefused
 from tarnflow.sources.database import DatabaseTable
 from tarnflow.sources.files import find_table
@@ -20,6 +21,7 @@ OPTIONS = {
     "column": {"default": "ts", "help": "the timestamp column that marks progress (default: %(default)s)"},
     "add_columns": {"action": "store_true", "help": "give bronze the source's new columns instead of refusing them"},
     "hours": {"type": float, "default": 72, "help": "how far to look back (default: %(default)s)"},
+    "file_mb": {"type": float, "default": FILE_BYTES / 2**20, "help": "the wanted file size (default: %(default)s)"},
     "configs": {"required": True, "help": "path of the Parquet table of sync settings"},
     "incremental": {"action": "store_true", "help": "take in only what is new, instead of rebuilding"},
     "run_date": {"type": date.fromisoformat, "help": "the day that recency counts to (default: today)"},

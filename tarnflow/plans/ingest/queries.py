@@ -5,11 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tarnflow.operators.versions import upsert
 from tarnflow.plans.ingest import audit, sync
 from tarnflow.plans.ingest.catch_up import catch_up
+from tarnflow.plans.ingest.compaction import compact
 from tarnflow.plans.ingest.configured import sync_configured
 from tarnflow.plans.ingest.exports import load_export
 from tarnflow.plans.ingest.repair import apply_corrections, corrections_in_force, merge_source, remove_repeats
 from tarnflow.plans.inputs import read_bronze, read_corrections, read_new_events, read_source, with_bronze
 from tarnflow.plans.layers import Layers
+from tarnflow.session import show_report
 from tarnflow.sources.files import read_table
 from tarnflow.sources.lake import Lake
 
@@ -97,6 +99,15 @@ def bronze_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeats(with_bronze(spark, data_dir).bronze)
 
 
+def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze after daily batches and corrections have left it in many small files, and those have been merged."""
+    layers = with_bronze(spark, data_dir)
+    catch_up(read_source(spark, data_dir), layers.bronze, layers.batch_log)
+    apply_corrections(read_corrections(spark, data_dir), layers.bronze)
+    show_report("bronze files", compact(layers.bronze))
+    return layers.bronze.read()
+
+
 def sync_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event that is pending, missed, deleted, changed or doubled in bronze."""
     return audit.reconcile(read_source(spark, data_dir), read_bronze(spark, data_dir))

@@ -11,9 +11,10 @@ import re
 from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass
 from posixpath import dirname
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -106,10 +107,14 @@ class Table:
         details = self.spark.sql(f"DESCRIBE EXTENDED {self.name}").collect()
         return next(row.data_type for row in reversed(details) if row.col_name == "Location")
 
+    def files_on_disk(self) -> DataFrame:
+        """The ``path`` and ``length`` of every data file that was written for the table, in use or not."""
+        files = self.spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
+        return files.load(self.home).select("path", "length")
+
     def unused_folders(self) -> list[str]:
         """The folders of replaced rows and of stopped runs. They can go once no job is using the table."""
-        files = self.spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
-        written, used = ({dirname(path) for path in rows.inputFiles()} for rows in (files.load(self.home), self.read()))
+        written, used = ({dirname(path) for path in rows.inputFiles()} for rows in (self.files_on_disk(), self.read()))
         return sorted(written - used)
 
     def _new_folder(self) -> str:
@@ -304,8 +309,7 @@ class LoadTable(PartitionedTable):
         """Pass the rows of the given (load, part) pairs through ``change``, in one write. Each changes all or none."""
         if not parts:
             return
-        chosen = (F.col(LOAD) * MOST_PARTS + F.col(PART)).isin([load * MOST_PARTS + part for load, part in parts])
-        folder, changed = self._new_folder(), change(self.read_with_loads().where(chosen))
+        folder, changed = self._new_folder(), change(self.read_with_loads().where(_is_among(parts)))
         changed.write.partitionBy(LOAD, PART).parquet(folder)
         places = {(load, part): self._made(f"{folder}/{LOAD}={load}/{PART}={part}") for load, part in parts}
         # A reader in mid-change notes the first edition, and so starts over on seeing the second.
@@ -313,6 +317,19 @@ class LoadTable(PartitionedTable):
         concurrently(self.spark, lambda part: self._move_partition(part, places[part]), places)
         self.set_properties(edition=unique_name())
 
+    def merge(
+        self, parts: Collection[tuple[int, int]], arrange: Callable[[DataFrame], DataFrame], **properties: object
+    ) -> None:
+        """Move the rows of the given parts to a new load, all or none, with a file for each task of ``arrange``."""
+        rows, folder = self.read_with_loads(), self._new_folder()
+        arranged = arrange(rows.where(_is_among(parts)).drop(LOAD, PART))
+        arranged.withColumn(PART, F.spark_partition_id() % MOST_PARTS).write.partitionBy(PART).parquet(folder)
+        others = rows.where(~_is_among(parts)).groupBy(LOAD, PART).agg(F.min("_metadata.file_path")).collect()
+        places = {(load, part): unquote(dirname(file)) for load, part, file in others}
+        places |= self._parts(folder, self.last_load() + 1)
+        properties = {**self.properties(), **properties, "edition": unique_name()}
+        self._publish(rows.schema, self._empty_folder(), places, properties)
+
     def edition(self) -> str:
         """A token that stays the same while the table only grows, and changes when rows are restated."""
         return self.properties().get("edition", "")
@@ -378,6 +395,10 @@ class BucketedTable(LoadTable):
         return folder
 
 
+def _is_among(parts: Collection[tuple[int, int]]) -> Column:
+    return (F.col(LOAD) * MOST_PARTS + F.col(PART)).isin([load * MOST_PARTS + part for load, part in parts])
+
+
 def _with_load_column(schema: StructType) -> StructType:
     own = [field for field in schema if field.name not in (LOAD, PART)]
     return StructType([*own, StructField(LOAD, LongType()), StructField(PART, LongType())])

@@ -18,6 +18,7 @@ reconcile --source {data} --table source_events
 lateness --source {data} --table source_events
 lookback-coverage --source {data} --table source_events
 deduplicate
+compact
 correct --source {data} --table event_corrections
 merge --source {data} --table source_events
 load-export --source {data} --table exported_events
