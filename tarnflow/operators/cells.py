@@ -4,7 +4,7 @@ The cuts that every task gets are bounded in number. Where that leaves the cells
 again; those inner cuts stay in a table, and go only to the rows of their own cell.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -88,15 +88,8 @@ class Cells:
 
         A point also reaches the cell that it falls into.
         """
-        home, pending, pairs = self.cuts.leaves(points), [(0, np.arange(len(points)))], []
-        while pending:
-            node, rows = pending.pop()
-            gaps = points[rows] - points[rows].clip(self.low[node], self.high[node])
-            rows, child = rows[squared_lengths(gaps) <= radii[rows] ** 2], self.cuts.first_child[node]
-            if child and rows.size:
-                pending += [(child, rows), (child + 1, rows)]
-            else:
-                pairs.append(rows[home[rows] != node] * _INNER_CELLS + node)
+        home = self.cuts.leaves(points)
+        pairs = [rows[home[rows] != cell] * _INNER_CELLS + cell for cell, rows in self._visits(points, radii)]
         return np.divmod(np.sort(np.concatenate([np.arange(len(points)) * _INNER_CELLS + home, *pairs])), _INNER_CELLS)
 
     def within(self, vector: Column | str, radius: Column) -> Column:
@@ -109,6 +102,29 @@ class Cells:
 
         return near_cells(vector, radius)
 
+    def more_within(self, most: int, vector: Column | str, radius: Column) -> Column:
+        """Whether more than ``most`` cells come within a vector's radius."""
+
+        @F.arrow_udf("boolean")
+        def reaches_more(vectors: pa.Array, radii: pa.Array) -> pa.Array:
+            visitors = [rows for _, rows in self._visits(to_matrix(vectors), radii.to_numpy(), most)]
+            return pa.array(np.bincount(np.concatenate(visitors), minlength=len(vectors)) > most)
+
+        return reaches_more(vector, radius)
+
+    def _visits(self, points: np.ndarray, radii: np.ndarray, most: float = np.inf) -> Iterator[tuple[int, np.ndarray]]:
+        """Cells with the positions of the points that reach them. A point is followed until it exceeds ``most``."""
+        pending, visits = [(0, np.arange(len(points)))], np.zeros(len(points), int)
+        while pending:
+            node, rows = pending.pop()
+            rows, child = rows[visits[rows] <= most], self.cuts.first_child[node]
+            rows = rows[reaches_box(points[rows], radii[rows], self.low[node], self.high[node])]
+            if child and rows.size:
+                pending += [(child, rows), (child + 1, rows)]
+            else:
+                visits[rows] += 1
+                yield node, rows
+
 
 @dataclass(frozen=True)
 class Grid:
@@ -164,6 +180,11 @@ def split_into_cells(rows: DataFrame, count: int, cell_rows: int) -> Grid:
     return Grid(placed, outer, checkpoint(trees.groupBy("outer").cogroup(extents).applyInArrow(measure, trees.schema)))
 
 
+def reaches_box(points: np.ndarray, radii: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Whether the box from ``low`` to ``high`` comes within each point's radius."""
+    return squared_lengths(points - points.clip(low, high)) <= radii**2
+
+
 def _into_inner_cells(placed: DataFrame, trees: DataFrame, choose: Callable) -> DataFrame:
     """Bring bounded shares of each outer cell's rows to its tree. ``choose`` gives positions and inner cells."""
 

@@ -7,6 +7,9 @@ only each query's best few, which a window merges. How the two sides meet depend
 * Two small tables are cut into tiles.
 * Otherwise the targets are split into cells. A first search of its own cell tells each query a
   radius that is sure to hold its neighbors, and it then visits only the cells within that radius.
+  A query is copied to its cells only if they are few. Where vectors spread in many directions, it
+  reaches most of them. Such queries and the cells are stored once, in packs of bounded size, and
+  each task reads one pack of either kind.
 
 All three give the same exact lists. An approximate search takes the last route at every size.
 """
@@ -16,16 +19,18 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 from pyspark.sql.types import StructType
 
 from tarnflow.functions.numbers import to_places
-from tarnflow.operators.cells import split_into_cells
+from tarnflow.operators.cells import reaches_box, split_into_cells
 from tarnflow.operators.joins import Lookup
 from tarnflow.operators.ordering import first_per_group
 from tarnflow.operators.vectors import Vectors, squared_lengths, to_matrix
+from tarnflow.session import checkpoint, checkpoint_measured
 
 # Distances that agree to this many places tie, and the smaller key comes first.
 TIE_PLACES = 9
@@ -36,6 +41,9 @@ UNPRUNED_COMPARISONS = 2**28
 
 TILE_ROWS = 4096
 CELL_ROWS = 2048
+# A query that reaches more cells than this goes into a pack. A pack's vectors have about so many values, or 32 MiB.
+MOST_VISITS = 16
+PACK_VALUES = 2**22
 # A task holds this many distances at a time, which fit the processor's cache.
 _SCORES_AT_ONCE = 2**18
 
@@ -64,9 +72,9 @@ def nearest_neighbors(queries: Vectors, targets: Vectors, k: int, reach: float =
         if is_exact and queries.count * targets.count <= UNPRUNED_COMPARISONS:
             whole = {"cell": F.lit(0), "visits": F.lit(queries.count), "size": F.lit(targets.count)}
             tiles = _tiles(asking.withColumns(whole), offered.withColumns(whole))
+            found = tiles.applyInArrow(_search, schema.toNullable())
         else:
-            tiles = _nearby_tiles(asking, offered, targets.count, reach)
-        found = tiles.applyInArrow(_search, schema.toNullable())
+            found = _search_cells(asking, offered, targets, reach, schema.toNullable())
 
     themselves = own.drop("vector").withColumns({"neighbor": F.col(key), "distance": F.lit(0.0)})
     is_other = F.col("neighbor") != F.col(key)
@@ -76,13 +84,42 @@ def nearest_neighbors(queries: Vectors, targets: Vectors, k: int, reach: float =
     return ranked.withColumn("rank", F.col("rank") - 1).where("rank <= k").drop("k")
 
 
-def _nearby_tiles(asking: DataFrame, offered: DataFrame, count: int, reach: float) -> PandasCogroupedOps:
-    """Tiles in which each query meets the cells that may hold its neighbors."""
-    grid = split_into_cells(offered, count, CELL_ROWS)
+def _search_cells(
+    asking: DataFrame, offered: DataFrame, targets: Vectors, reach: float, schema: StructType
+) -> DataFrame:
+    """Each query's best targets in the cells that may hold its neighbors."""
+    grid = split_into_cells(offered, targets.count, CELL_ROWS)
     at_home = grid.at_home(asking)
     home_tiles = _tiles(*_with_counts(at_home, grid.rows), first_block_only=True)
     bounded = home_tiles.applyInArrow(_with_radius, at_home.schema.toNullable())
-    return _tiles(*_with_counts(grid.nearby(bounded, reach), grid.rows))
+    is_wide = grid.outer.more_within(MOST_VISITS, "vector", F.col("radius") * reach)
+    bounded, counts = checkpoint_measured(
+        bounded.withColumn("wide", is_wide), wide=F.count_if("wide"), narrow=F.count_if(~F.col("wide"))
+    )
+    wide, narrow = (bounded.where(kind).drop("wide") for kind in ("wide", "NOT wide"))
+
+    found = asking.sparkSession.createDataFrame([], schema).limit(0)
+    if counts["narrow"]:
+        tiles = _tiles(*_with_counts(grid.nearby(narrow, reach), grid.rows))
+        found = found.union(tiles.applyInArrow(_search, schema))
+    if counts["wide"]:
+        pack_rows = max(PACK_VALUES // len(targets.features), 1)
+        pairs = _pack_pairs(wide, counts["wide"], grid.rows, targets.count, pack_rows)
+        found = found.union(pairs.mapInArrow(partial(_search_packs, reach), schema))
+    return found
+
+
+def _pack_pairs(asking: DataFrame, queries: int, offered: DataFrame, targets: int, pack_rows: int) -> DataFrame:
+    """Every pack of queries beside every pack of cells. Each pair is a task that reads its packs without a shuffle."""
+    cell_packs = targets // pack_rows + 1
+    query_packs = max(queries // pack_rows, 2 * asking.sparkSession.sparkContext.defaultParallelism // cell_packs) + 1
+    # A cell stays whole unless it outgrows a pack.
+    sized = Lookup(offered.groupBy("cell").agg(F.count("*").alias("size")), "cell").join(offered)
+    piece = F.pmod(F.hash("neighbor"), F.expr(f"size div {pack_rows}") + 1)
+    left = asking.repartitionByRange(query_packs, "cell", asking.columns[0])
+    right = sized.repartition(cell_packs, "cell", piece).drop("size")
+    left, right = (checkpoint(side.mapInArrow(_pack, "pack binary")) for side in (left, right))
+    return left.toDF("asking").crossJoin(right.toDF("offered").hint("shuffle_replicate_nl"))
 
 
 def _with_counts(asking: DataFrame, offered: DataFrame) -> list[DataFrame]:
@@ -121,6 +158,37 @@ def _search(asking: pa.Table, offered: pa.Table) -> pa.Table:
     return _match(asking, offered.drop_columns(["cell", "slice", "block"]))[0]
 
 
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's rows as one value, in the order of their cells."""
+    if filled := [batch for batch in batches if batch.num_rows]:
+        yield pa.record_batch({"pack": [cloudpickle.dumps(pa.Table.from_batches(filled).sort_by("cell"))]})
+
+
+def _search_packs(reach: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for pair in (pair for batch in batches for pair in zip(*batch.columns, strict=True)):
+        asking, offered = (cloudpickle.loads(pack.as_buffer()) for pack in pair)
+        numbers, starts, sizes = np.unique(offered["cell"].to_numpy(), return_index=True, return_counts=True)
+        members = map(offered.drop_columns("cell").slice, starts, sizes)
+        lows, highs = (extreme.reduceat(to_matrix(offered["vector"]), starts) for extreme in (np.minimum, np.maximum))
+        cells = list(zip(numbers, members, lows, highs, strict=True))
+        for start in range(0, asking.num_rows, TILE_ROWS):
+            if found := list(_visit(asking.slice(start, TILE_ROWS), cells, reach)):
+                yield from pa.concat_tables(found).combine_chunks().to_batches()
+
+
+def _visit(asking: pa.Table, cells: list[tuple], reach: float) -> Iterator[pa.Table]:
+    """Search cell after cell for the queries that reach it, within the radius that earlier cells have established."""
+    points, home, radius = to_matrix(asking["vector"]), asking["cell"].to_numpy(), asking["radius"].to_numpy().copy()
+    farthest = radius * reach
+    for number, members, low, high in cells:
+        near = np.flatnonzero(reaches_box(points, np.minimum(radius, farthest), low, high) | (home == number))
+        if near.size:
+            visitors = asking.take(near).set_column(asking.column_names.index("radius"), "radius", [radius[near]])
+            found, visitors = _match(visitors, members)
+            radius[near] = visitors["radius"].to_numpy()
+            yield found
+
+
 def _with_radius(asking: pa.Table, offered: pa.Table) -> pa.Table:
     return _match(asking.drop_columns(["slice", "block"]), offered)[1]
 

@@ -13,6 +13,7 @@ from tarnflow.plans.similarity.lists import APPROXIMATE_REACH, answer_requests,
 from tarnflow.plans.similarity.report import analyze_similarity
 from tests.brute_force import keys_and_points, neighbor_order
 from tests.compare import assert_same_rows, run_definition
+from tests.metrics import step_metrics
 from tests.shop import vectors_of
 from tests.test_plans import operators
 
@@ -64,6 +65,26 @@ def test_lists_stay_exact_when_cells_are_too_few_and_crowded(monkeypatch, crowd)
     assert_same_rows(nearest_neighbors(crowd, crowd, 3), expected)
 
 
+def test_vectors_that_reach_every_cell_are_not_shuffled_to_each(spark, monkeypatch):
+    take_route(monkeypatch, "cells")
+    spread = vectors_of(spark, np.random.default_rng(6).normal(size=(1200, 64)))
+    keys, points = keys_and_points(spread)
+    found = nearest_neighbors(spread, spread, 1)
+    assert sum(step_metrics(found, "Exchange", "dataSize")) < points.nbytes
+    nearest = sorted((row.user_id, row.neighbor) for row in found.collect() if row.rank == 1)
+    assert nearest == [(key, keys[at]) for key, at in zip(keys, neighbor_order(points)[0][:, 1], strict=True)]
+
+
+@pytest.mark.parametrize(("reach", "most_visits"), [(1.0, 0), (1.0, 3), (APPROXIMATE_REACH, 1)])
+def test_packed_queries_get_the_same_lists_as_copied_ones(monkeypatch, crowd, reach, most_visits):
+    take_route(monkeypatch, "cells")
+    monkeypatch.setattr(neighbors, "MOST_VISITS", crowd.count)
+    expected = nearest_neighbors(crowd, crowd, 5, reach).toArrow()
+    monkeypatch.setattr(neighbors, "MOST_VISITS", most_visits)
+    monkeypatch.setattr(neighbors, "PACK_VALUES", 1000)
+    assert_same_rows(nearest_neighbors(crowd, crowd, 5, reach), expected)
+
+
 def test_equal_vectors_all_list_the_first_of_them(spark, monkeypatch):
     take_route(monkeypatch, "cells")
     monkeypatch.setattr(neighbors, "CELL_ROWS", 10**6)
