@@ -1,7 +1,7 @@
 """Joins that hold up when one key has a large share of the rows."""
 
 import operator
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,20 +14,27 @@ BROADCAST_BYTES = 64 * 2**20
 ROW_OVERHEAD_BYTES = 32
 HOT_KEYS = 1000
 HOT_KEY_SAMPLE = 0.01
+# The Bloom filter has a row for this many keys, but no more than so many rows. Beyond that it lets more through.
+FILTER_ROW_KEYS = 32
+MOST_FILTER_ROWS = 2**19
+# A row of the filter has a word for each of these places. The six bits there in a key's hash choose a bit in it.
+_BIT_PLACES = (28, 34, 40, 46, 52, 58)
 
 
 class Lookup:
     """A table with one row per key, checkpointed and measured, to be joined to skewed tables.
 
     It is broadcast only if its measured size allows. Otherwise the rows of the ``HOT_KEYS``
-    commonest keys stay in place and receive their lookup rows by broadcast, and only the others
-    are shuffled.
+    commonest keys stay in place and receive their lookup rows by broadcast. So do the rows whose key
+    a Bloom filter of the lookup rules out, which have none to receive. Only the others are shuffled.
     """
 
     def __init__(self, rows: DataFrame, *keys: str):
         self.keys = keys
-        self.rows, measured = checkpoint_measured(rows, bytes=or_zero(F.sum(_row_bytes(rows.schema))))
+        size = or_zero(F.sum(_row_bytes(rows.schema)))
+        self.rows, measured = checkpoint_measured(rows, bytes=size, keys=F.count("*"))
         self.is_small = measured["bytes"] <= BROADCAST_BYTES
+        self._filter_rows = min(measured["keys"] // FILTER_ROW_KEYS + 1, MOST_FILTER_ROWS)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows`` to the lookup; null matches null. ``how`` is inner, left, semi or anti.
@@ -39,12 +46,38 @@ class Lookup:
         # The sample only decides which way a key goes; both ways are exact.
         sample = rows.select(*self.keys).sample(HOT_KEY_SAMPLE, seed=0)
         commonest = sample.groupBy(*self.keys).agg(F.count("*").alias("_rows")).orderBy(F.desc("_rows"))
-        hot = F.broadcast(checkpoint(commonest.limit(HOT_KEYS).drop("_rows")))
-        hot_rows, hot_lookup = (join_with_nulls(side, hot, self.keys, "semi") for side in (rows, self.rows))
-        in_place = join_with_nulls(hot_rows, F.broadcast(hot_lookup), self.keys, how)
-        others = join_with_nulls(rows, hot, self.keys, "anti")
+        hot = F.broadcast(checkpoint(commonest.limit(HOT_KEYS)))
+        hot_lookup = join_with_nulls(self.rows, hot, self.keys, "semi")
+        marked = join_with_nulls(self._screened(rows), hot, self.keys, "left")
+        moves = F.col("_may_match") & F.isnull("_rows")
+        staying, others = (marked.where(way).drop("_may_match", "_rows") for way in (~moves, moves))
+        in_place = join_with_nulls(staying, F.broadcast(hot_lookup), self.keys, how)
         return in_place.unionByName(join_with_nulls(others, self.rows.hint("merge"), self.keys, how))
 
+    def _screened(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with ``_may_match``: true for all whose key is in the lookup, and for few others."""
+        own, other = (side.select(*self.keys).schema.simpleString() for side in (self.rows, rows))
+        if own != other or " collate " in own:
+            # Such keys can be equal while their hashes differ.
+            return rows.withColumn("_may_match", F.lit(True))
+        slot, bits = self._filter_bits()
+        has_all = reduce(operator.and_, [F.col(word).bitwiseAND(bit) != 0 for word, bit in bits.items()])
+        beside = rows.join(F.broadcast(self._filter), slot == F.col("_slot"), "left")
+        return beside.withColumn("_may_match", F.coalesce(has_all, F.lit(False))).drop("_slot", *bits)
+
+    @cached_property
+    def _filter(self) -> DataFrame:
+        slot, bits = self._filter_bits()
+        words = [F.bit_or(bit).alias(word) for word, bit in bits.items()]
+        return checkpoint(self.rows.groupBy(slot.alias("_slot")).agg(*words))
+
+    def _filter_bits(self) -> tuple[Column, dict[str, Column]]:
+        """A key's row of the filter, and its bit in each word of that row."""
+        hashed, one = F.xxhash64(*self.keys), F.lit(1).cast("bigint")
+        chosen = {f"_word_{place}": F.shiftright(hashed, place).bitwiseAND(63).cast("int") for place in _BIT_PLACES}
+        bits = {word: F.call_function("shiftleft", one, position) for word, position in chosen.items()}
+        return F.pmod(hashed, F.lit(self._filter_rows)), bits
+
 
 def join_with_nulls(left: DataFrame, right: DataFrame, keys: tuple[str, ...], how: str) -> DataFrame:
     """Join on equally named keys, where null matches null, keeping the left side's key columns."""

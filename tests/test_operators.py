@@ -36,6 +36,21 @@ def test_a_large_lookup_joins_like_a_small_one(spark, skewed, how):
     assert_same_rows(Lookup(labels, "key").join(skewed, how), join_with_nulls(skewed, labels, ("key",), how))
 
 
+@pytest.mark.parametrize(
+    ("own", "other"),
+    [("int(id)", "id"), ("collate('k' || id, 'UTF8_LCASE')", "collate('K' || id, 'UTF8_LCASE')")],
+)
+def test_a_large_lookup_finds_equal_keys_that_are_stored_differently(spark, own, other):
+    known, rows = spark.range(50).selectExpr(f"{own} AS key"), spark.range(80).selectExpr("id", f"{other} AS key")
+    assert sorted(row.id for row in Lookup(known, "key").join(rows, "semi").collect()) == list(range(50))
+
+
+def test_an_overfull_filter_loses_no_match(spark, monkeypatch, skewed):
+    monkeypatch.setattr(joins, "MOST_FILTER_ROWS", 1)
+    labels = spark.range(0, 400, 2).selectExpr("id AS key", "string(id) AS label")
+    assert_same_rows(Lookup(labels, "key").join(skewed, "left"), join_with_nulls(skewed, labels, ("key",), "left"))
+
+
 def test_a_hot_key_is_never_gathered_in_one_task(spark, skewed):
     joined = Lookup(spark.range(101).toDF("key"), "key").join(skewed).withColumn("task", F.spark_partition_id())
     assert joined.where("key = 0").select("task").distinct().count() == 5

@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from tarnflow.events import CORRECTION_SCHEMA, EVENT_SCHEMA
+from tarnflow.operators import joins
 from tarnflow.plans.gold.corrections import rebuild_daily_gold, restate_days
 from tarnflow.plans.ingest.audit import reconcile
 from tarnflow.plans.ingest.exports import load_export
@@ -12,6 +13,7 @@ from tarnflow.plans.ingest.repair import apply_corrections, merge_source, remove
 from tarnflow.sources.files import read_table
 from tarnflow.sources.lake import PartitionedTable
 from tests.compare import assert_same_rows
+from tests.metrics import step_metrics
 from tests.shop import at, correction, event, frame, ids
 from tests.stops import stopped_at
 
@@ -62,6 +64,17 @@ def test_one_correction_rewrites_one_range_of_a_large_load(spark, layers, monkey
     assert_same_rows(layers.bronze.read(), frame(spark, [*events[:2], MOVED, *events[3:]]))
 
 
+def test_a_merge_with_too_many_changes_to_broadcast_does_not_shuffle_the_kept_rows(spark, layers, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    events = [event(number) for number in range(2000)]
+    layers.bronze.replace(frame(spark, events[:1900]))
+    source = frame(spark, [MOVED, *events[3:]])
+    merged = merge_source(source, layers.bronze)
+    assert sum(step_metrics(merged, "Exchange", "shuffleRecordsWritten")) < 300
+    assert dict(merged.groupBy("action").count().collect()) == {"kept": 1897, "replaced": 1, "inserted": 100}
+    assert_same_rows(layers.bronze.read(), source)
+
+
 def test_corrections_rewrite_only_the_days_that_they_affect(spark, layers):
     gold, corrections = layers.gold_by_day, frame(spark, CORRECTIONS, CORRECTION_SCHEMA)
     rebuild_daily_gold(frame(spark, [event(1), event(2), event(2, None), event(3, at(days=5))]), gold)
