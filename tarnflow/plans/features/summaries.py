@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 
 from tarnflow.events import COUNTRIES, DEVICES, SOURCES, TIERS, VARIANTS
 from tarnflow.operators.versions import frequency_order, most_frequent
+from tarnflow.session import checkpoint_measured
 
 USER = ("user_id",)
+# About the most facts that a task holds once it has copied its share into the snapshots.
+TASK_FACTS = 2**19
 
 
 class Category(NamedTuple):
@@ -92,10 +95,17 @@ def snapshot_summaries(gold: DataFrame, name: str, snapshots: Sequence) -> DataF
 
     The column ``name`` holds the first of the ``snapshots`` that an event is in. Facts are counted
     before they are copied into the later ones, so each event is handled only once.
+
+    Spark sizes a task by what it reads, not by the copies that it makes, so the counted facts are
+    measured and cut into ranges. A range keeps a fact's copies together, and most users' facts too;
+    a very active user spans several.
     """
     keys = (name, *USER)
     additions = count_facts(split_into_facts(gold, keys), keys).withColumnRenamed(name, "since")
-    cumulative = additions.withColumn(name, F.explode(F.lit(list(snapshots)))).where(F.col("since") <= F.col(name))
+    additions, measured = checkpoint_measured(additions, facts=F.count("*"))
+    tasks = max(measured["facts"] * len(snapshots) // TASK_FACTS + 1, gold.sparkSession.sparkContext.defaultParallelism)
+    ranges = additions.repartitionByRange(tasks, *USER, "attribute", "value")
+    cumulative = ranges.withColumn(name, F.explode(F.lit(list(snapshots)))).where(F.col("since") <= F.col(name))
     return merge_summaries(fact_summaries(count_facts(cumulative, keys), keys), keys)
 
 

@@ -7,6 +7,7 @@ import pytest
 
 from tarnflow.operators import joins
 from tarnflow.plans.daily import layer_totals, refresh_lake
+from tarnflow.plans.features import summaries
 from tarnflow.plans.features.table import backfill_features, features_as_of, update_features, user_features
 from tarnflow.plans.gold.build import extend_gold, flatten_events
 from tarnflow.plans.ingest.repair import remove_repeats
@@ -16,6 +17,7 @@ from tarnflow.plans.metrics.incremental import first_visits, page_metrics, updat
 from tarnflow.plans.metrics.tables import page_performance
 from tarnflow.sources.lake import Table
 from tests.compare import assert_same_rows, run_definition
+from tests.metrics import step_metrics
 from tests.shop import frame, odd_tables
 from tests.stops import stopped_at
 from tests.test_plans import operators, plan_of
@@ -91,6 +93,17 @@ def test_backfilling_one_date_leaves_the_others(spark, layers):
     assert_same_rows(layers.feature_history.read().select(expected.columns), expected)
 
 
+def test_a_backfill_of_more_dates_takes_more_tasks_and_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(summaries, "TASK_FACTS", 300, raising=False)
+    gold, run_dates = flatten_events(frame(spark, EVENTS)), [date(2024, 1, day) for day in range(4, 29, 3)]
+    few, many = features_as_of(gold, run_dates[-3:]), features_as_of(gold, run_dates)
+    tasks = [max(step_metrics(features, "Exchange", "numPartitions")) for features in (few, many)]
+    assert tasks[1] > 2 * tasks[0]
+    for run_date in (run_dates[0], run_dates[-1]):
+        expected = user_features(gold.where(f"date(ts) < '{run_date}'"), run_date)
+        assert_same_rows(many.where(many.run_date == run_date).drop("run_date"), expected)
+
+
 @pytest.mark.parametrize("incremental", [False, True])
 def test_the_daily_chain_stops_at_a_failed_stage_and_can_be_run_again(spark, odd_folder, incremental):
     layers, source = with_bronze(spark, odd_folder), read_source(spark, odd_folder)
