@@ -7,6 +7,7 @@ import pytest
 
 from tarnflow.definitions import sql_definition
 from tarnflow.operators.kmeans import fit_kmeans, fit_kmeans_range, refit_kmeans
+from tarnflow.plans.features import summaries
 from tarnflow.plans.features.table import user_vectors
 from tarnflow.plans.segments import queries
 from tarnflow.plans.segments.clusters import fit_segments, members
@@ -14,6 +15,7 @@ from tarnflow.plans.segments.quality import compare_cluster_counts, silhouettes,
 from tarnflow.plans.segments.upkeep import assign_segments, refit_segments
 from tests.brute_force import assert_good_clustering, distances, inertia, keys_and_points, lloyd, means
 from tests.compare import assert_same_rows, run_definition, run_sql
+from tests.metrics import step_metrics
 from tests.shop import at, event, vectors_of, write_folder
 
 
@@ -226,6 +228,14 @@ def test_moves_between_segments_follow_each_user_through_the_months(spark, shop)
     assert {tuple(move): users for *move, users in queries.segment_moves(spark, shop).collect()} == expected
 
 
+def test_moves_stay_the_same_when_the_history_is_built_in_many_small_tasks(spark, monkeypatch, odd_folder):
+    expected, histories, save = queries.segment_moves(spark, odd_folder).toArrow(), [], queries.checkpoint
+    monkeypatch.setattr(summaries, "TASK_FACTS", 100, raising=False)
+    monkeypatch.setattr(queries, "checkpoint", lambda history: histories.append(history.alias("copy")) or save(history))
+    assert_same_rows(queries.segment_moves(spark, odd_folder), expected)
+    assert max(step_metrics(histories[0], "Exchange", "numPartitions")) > spark.sparkContext.defaultParallelism
+
+
 def test_without_earlier_users_there_are_no_segments(spark, tmp_path):
     folder = write_folder(tmp_path, {"source_events": [event(1, at(days=1))]})
     assert queries.cluster_assign_after_sync(spark, folder).collect() == [("ann", None, None, None)]
