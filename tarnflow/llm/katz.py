Language model scoring: reuse the counting pass for training texts

Symptom: lm_scoring took 844 CPU seconds a GB on 0.51 GB of documents, 571 of them in Python, and shuffled 3,955 MB.
Evidence: training texts sorted and sent their trigrams a second time to look them up, and fetched backoff weights that a seen trigram never uses; the lookup stages took 182 of 598 task seconds and wrote 1,051 MB of shuffle.
Fix: a shard tells each block its counts while it adds them up. Only held-out texts are looked up, plus the trigrams of a shard too crowded to merge in one step, so a hot word pair is still merged in bounded memory.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1010 -> 686 s, shuffle 4.33 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 4.10 -> 3.92 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 285 -> 134 MB; at 6 GB of input CPU 8635 -> 6376 s, shuffle 45.08 -> 32.99 GB, spill 0.00 -> 0.00 GB, read 40.31 -> 39.12 GB, longest task 37 -> 38 s, peak JVM execution memory of a task 302 -> 135 MB; with hot keys, at 0.6 GB of input CPU 479 -> 392 s, shuffle 1.32 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.14 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 109 -> 76 MB.

@@ -89,6 +89,12 @@ def shortened(grams: Columns, counts: np.ndarray, width: int) -> tuple[list[np.n
     return [column[starts] for column in grams[:width]], np.add.reduceat(counts, starts)
 
 
+def ending_counts(grams: Columns, counts: np.ndarray, width: int) -> np.ndarray:
+    """For each of the sorted n-grams, the count of its last ``width`` words."""
+    starts, sizes = runs(*grams[:width])
+    return np.repeat(np.add.reduceat(counts, starts), sizes)
+
+
 def history_terms(figures: Figures, grams: Columns, counts: np.ndarray) -> list[np.ndarray]:
     """What each n-gram of a shard adds to its history: its count, what it gives up, what its shorter form keeps."""
     width = len(grams)
@@ -109,6 +115,7 @@ def log_probabilities(
     """The log10 probability of each token.
 
     ``counts[n]`` and ``weights[n]`` describe the n words that end in each token, and lastly the start of a text.
+    Weights are read only where an n-gram is unseen.
     """
     previous = np.arange(len(block.ids)) - 1
     previous[offsets_of(block.lengths)[:-1]] = -1
@@ -119,7 +126,8 @@ def log_probabilities(
         history, count = previous[tokens], counts[width][tokens]
         history_count = np.where(history < 0, counts[1][-1], counts[width - 1][history])
         chances, unseen = figures.kept(width, count) / UNIT / np.maximum(history_count, 1), count == 0
-        chances[unseen] = weights[width - 1][history[unseen]] * probability(width - 1, tokens[unseen])
+        if unseen.any():
+            chances[unseen] = weights[width - 1][history[unseen]] * probability(width - 1, tokens[unseen])
         return chances
 
     return np.log10(probability(figures.order, np.arange(len(block.ids))))
@@ -150,8 +158,7 @@ def _shorter_counts(figures: Figures, grams: Columns, counts: np.ndarray) -> np.
     """The count of each sorted n-gram without its oldest word. Beyond two words, its shard holds all that add to it."""
     if len(grams) <= 2:
         return figures.word_counts(grams[0]) if len(grams) == 2 else figures.tokens
-    starts, sizes = runs(*grams[:-1])
-    return np.repeat(np.add.reduceat(counts, starts), sizes)
+    return ending_counts(grams, counts, len(grams) - 1)
 
 
 def _word_probabilities(figures: Figures, ids: np.ndarray, counts: np.ndarray) -> np.ndarray:

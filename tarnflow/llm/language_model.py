@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tarnflow.llm import katz
 from tarnflow.llm.katz import RELIABLE, Figures
-from tarnflow.llm.parcels import merge, pack, pack_by_shard, tally, unpack
+from tarnflow.llm.parcels import merge, merge_with_places, pack, pack_by_shard, tally, unpack
 from tarnflow.llm.vocabulary import END, UNKNOWN, Block, count_words, split_into_blocks, with_ids
 from tarnflow.llm.workspace import Workspace, shard_count, write_table
 from tarnflow.session import small_table
@@ -25,6 +25,8 @@ ORDER = 3
 SHARD_TOKENS = 2**20
 # The tables' shards lie in this many partitions, which scoring joins one at a time to bound its shuffle files.
 TABLE_PARTS = 3
+# The partition of the parcels that are addressed to blocks. It is no part of a model.
+_REPLY_PART = -1
 PARCELS = "block long, shard long, width long, parcel binary"
 _PARCEL_SCHEMA = pa.schema({"block": pa.int64(), "shard": pa.int64(), "width": pa.int64(), "parcel": pa.binary()})
 
@@ -56,9 +58,13 @@ def fit_language_model(docs: DataFrame, folder: str, order: int = ORDER) -> Lang
 
 
 def estimate(
-    work: Workspace, docs: DataFrame, held_out: Column, folder: str, order: int
-) -> tuple[LanguageModel, DataFrame]:
-    """The model of the documents that are not ``held_out``, and all documents as blocks of its ids."""
+    work: Workspace, docs: DataFrame, held_out: Column, folder: str, order: int, reply: bool = False
+) -> tuple[LanguageModel, DataFrame, DataFrame]:
+    """The model of the documents that are not ``held_out``, all documents as blocks of its ids, and the replies.
+
+    With ``reply``, a shard tells each block the corpus's counts of the n-grams that it sent, from two words up and in
+    the order sent. A shard that gets too many to merge them at once replies to no block.
+    """
     if order < 2:
         raise ValueError("a backoff model needs an order of at least 2")
     words = work.save(split_into_blocks(docs, held_out))
@@ -67,14 +73,16 @@ def estimate(
     work.drop(words)
 
     figures = _word_figures(blocks, vocabulary, order)
-    ngrams = _store(_count_ngrams(blocks, figures), f"{folder}/ngrams")
+    counted = _store(_count_ngrams(blocks, figures, reply), f"{folder}/ngrams")
+    is_reply = F.col("part") == _REPLY_PART
+    ngrams, replies = counted.where(~is_reply), counted.where(is_reply).drop("having", "part")
     having = np.zeros((order - 1, RELIABLE + 2), np.int64)
     for place, total in ngrams.select(F.posexplode("having")).groupBy("pos").sum("col").collect():
         having.flat[place] = total
     figures = replace(figures, given=[*figures.given, *map(katz.good_turing, having)])
     histories = _store(_weigh_histories(ngrams, figures), f"{folder}/histories")
     write_table(small_table(work.spark, [[json.dumps(asdict(figures))]], "json string"), f"{folder}/figures")
-    return LanguageModel(figures, vocabulary, ngrams, histories), blocks
+    return LanguageModel(figures, vocabulary, ngrams, histories), blocks, replies
 
 
 def parcel_rows(parcels: Iterable[tuple[int, bytes]], width: int, block: int | None = None) -> pa.RecordBatch:
@@ -86,7 +94,8 @@ def parcel_rows(parcels: Iterable[tuple[int, bytes]], width: int, block: int | N
 def _store(shards: DataFrame, path: str) -> DataFrame:
     """An empty table is stored as one row without entries, since it would otherwise have no file and no schema."""
     marker = small_table(shards.sparkSession, [[TABLE_PARTS]], "part int")
-    parted = shards.withColumn("part", (F.col("shard") % TABLE_PARTS).cast("int"))
+    part = F.when(F.isnull("block"), F.col("shard") % TABLE_PARTS).otherwise(_REPLY_PART)
+    parted = shards.withColumn("part", part.cast("int"))
     return write_table(parted.unionByName(marker, allowMissingColumns=True), path, "part")
 
 
@@ -100,21 +109,39 @@ def _word_figures(blocks: DataFrame, vocabulary: DataFrame, order: int) -> Figur
     return replace(figures, shards=shards, given=[katz.good_turing(having)])
 
 
-def _count_ngrams(blocks: DataFrame, figures: Figures) -> DataFrame:
-    """Each shard's longest n-grams with their counts, and for every width how many n-grams have each low count."""
+def _count_ngrams(blocks: DataFrame, figures: Figures, reply: bool) -> DataFrame:
+    """Each shard's longest n-grams with their counts, and for every width how many n-grams have each low count.
+
+    Rows with a ``block`` are the replies to it.
+    """
     order = figures.order
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (Block.of(batch, row) for batch in batches for row in range(len(batch))):
-            learned = ~np.repeat(block.held_out, block.lengths)
-            grams = [column[learned] for column in katz.ngrams(block, order)]
-            yield parcel_rows(pack_by_shard(*tally([figures.shard_of(grams), *grams], [np.ones_like(grams[0])])), order)
+        for batch in batches:
+            for row, block in enumerate(batch["block"].to_pylist()):
+                grams = katz.ngrams(Block.of(batch, row).only(held_out=False), order)
+                parcels = pack_by_shard(*tally([figures.shard_of(grams), *grams], [np.ones_like(grams[0])]))
+                yield parcel_rows(parcels, order, block)
 
     def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        *grams, counts = merge(_parcels(batches), order)
+        shard, senders = key[0].as_py(), []
+
+        def received() -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                senders.extend(batch["block"].to_pylist())
+                yield batch
+
+        (*grams, counts), places = merge_with_places(_parcels(received()), order)
         by_width = (katz.shortened(grams, counts, width)[1] for width in range(2, order + 1))
         having = np.concatenate([np.bincount(own[own <= RELIABLE + 1], minlength=RELIABLE + 2) for own in by_width])
-        yield parcel_rows([(key[0].as_py(), pack([*grams, counts]))], order).append_column("having", pa.array([having]))
+        yield parcel_rows([(shard, pack([*grams, counts]))], order).append_column("having", pa.array([having]))
+        if reply and places:
+            told = [*(katz.ending_counts(grams, counts, width) for width in range(2, order)), counts]
+            rows = pa.concat_batches(
+                parcel_rows([(shard, pack([column[own] for column in told]))], order, block)
+                for block, own in zip(senders, places, strict=True)
+            )
+            yield rows.append_column("having", pa.nulls(len(rows), pa.list_(pa.int64())))
 
     return blocks.mapInArrow(count, PARCELS).groupBy("shard").applyInArrow(add_up, f"{PARCELS}, having array<long>")
 

@@ -5,6 +5,7 @@ the text; sorted and compressed column by column, they take a few bytes each.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import zstandard
@@ -82,10 +83,14 @@ def _digits(keys: Columns, size: int) -> Iterator[np.ndarray]:
 
 def tally(keys: Columns, values: Columns = ()) -> list[np.ndarray]:
     """The distinct rows of ``keys`` in order, followed by the sums of ``values`` for each."""
-    order = sort_order(keys)
+    return _tally_in_order(keys, values, sort_order(keys))[0]
+
+
+def _tally_in_order(keys: Columns, values: Columns, order: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """The tally, and how many rows went into each of its entries."""
     keys = [key[order] for key in keys]
-    starts, _ = runs(*keys)
-    return [*(key[starts] for key in keys), *(np.add.reduceat(value[order], starts) for value in values)]
+    starts, sizes = runs(*keys)
+    return [*(key[starts] for key in keys), *(np.add.reduceat(value[order], starts) for value in values)], sizes
 
 
 def merge(parcels: Iterable[bytes], width: int) -> list[np.ndarray]:
@@ -104,3 +109,26 @@ def merge(parcels: Iterable[bytes], width: int) -> list[np.ndarray]:
             held.append(merged())
             waiting = 0
     return merged()
+
+
+def merge_with_places(parcels: Iterable[bytes], width: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """As :func:`merge`, and for each parcel the places of its rows in the result.
+
+    More than ``MERGED_AT_ONCE`` rows are never held together, so for those no places are given.
+    """
+    parcels, first, held, ends = iter(parcels), [], [], [0]
+    for parcel in parcels:
+        first.append(parcel)
+        held.append(unpack(parcel))
+        ends.append(ends[-1] + len(held[-1][0]))
+        if ends[-1] > MERGED_AT_ONCE:
+            parcels = chain(iter(first), parcels)
+            del first, held
+            return merge(parcels, width), []
+    columns = [np.concatenate(parts) for parts in zip(*held)]
+    del first, held
+    order = sort_order(columns[:width])
+    summed, sizes = _tally_in_order(columns[:width], columns[width:], order)
+    places = np.empty_like(order)
+    places[order] = np.repeat(np.arange(len(sizes)), sizes)
+    return summed, np.split(places, ends[1:-1])

@@ -2,10 +2,13 @@
 
 Each block of text asks the shards about its distinct n-grams. A shard answers with the counts and backoff weights of
 the n-grams and of their shorter forms, in the order asked, and the block then backs off token by token.
+
+The texts that a model was fitted on never back off, so they need counts alone. The shards tell them those while they
+count; only a shard that was too crowded for that is asked afterwards.
 """
 
-from collections.abc import Iterator
-from functools import cached_property, reduce
+from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
 from itertools import groupby
 
 import numpy as np
@@ -25,6 +28,7 @@ from tarnflow.session import checkpoint
 _SCORES = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 )
+_MESSAGES = f"{PARCELS}, about_held_out boolean"
 _WEIGHT_ONE = np.float32(1).view(np.int32)
 
 
@@ -46,14 +50,22 @@ def fit_and_score(docs: DataFrame, held_out: Column, order: int = ORDER) -> Data
     """As :func:`score_documents`, by a model of the rows that are not ``held_out``; the texts are read once."""
     with Workspace(docs.sparkSession) as work:
         with Workspace(docs.sparkSession) as tables:
-            model, blocks = estimate(work, docs, held_out, tables.new_path(), order)
-            answers = _look_up(work, blocks, model)
+            model, blocks, replies = estimate(work, docs, held_out, tables.new_path(), order, reply=True)
+            answers = _look_up(work, blocks, model, _crowded_shards(model, replies))
+            answers = answers.union(work.save(replies.withColumn("about_held_out", F.lit(False))))
         return _score(blocks, answers, model.figures)
 
 
-def _look_up(work: Workspace, blocks: DataFrame, model: LanguageModel) -> DataFrame:
-    parts = [work.save(_answers(model, _questions(blocks, model.figures, part), part)) for part in range(TABLE_PARTS)]
-    return reduce(DataFrame.union, parts)
+def _crowded_shards(model: LanguageModel, replies: DataFrame) -> list[int]:
+    """The shards that have n-grams, but have replied to no block."""
+    rows = model.ngrams.select("shard", "block").dropna(subset="shard").union(replies.select("shard", "block"))
+    silent = rows.groupBy("shard").agg(F.count("block").alias("replies")).where("replies = 0")
+    return [row.shard for row in silent.collect()]
+
+
+def _look_up(work: Workspace, blocks: DataFrame, model: LanguageModel, crowded: Sequence[int] = ()) -> DataFrame:
+    parts = [_answers(model, _questions(blocks, model.figures, part, crowded), part) for part in range(TABLE_PARTS)]
+    return reduce(DataFrame.union, map(work.save, parts))
 
 
 def _score(blocks: DataFrame, answers: DataFrame, figures: Figures) -> DataFrame:
@@ -62,21 +74,42 @@ def _score(blocks: DataFrame, answers: DataFrame, figures: Figures) -> DataFrame
     return scores.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
 
 
-def _asked(figures: Figures, block: Block) -> Iterator[list[np.ndarray]]:
-    """Shard and words of each token's n-gram, then of the token alone. A last row stands for the start of a text."""
-    grams = [np.append(column, END) for column in katz.ngrams(block, figures.order)]
-    return ([figures.shard_of(asked), *asked] for asked in (grams, grams[:1]))
+def _asked(figures: Figures, block: Block, held_out: bool) -> Iterator[list[np.ndarray]]:
+    """Shard and words of each token's n-gram, then, in texts that are ``held_out``, of the token alone.
+
+    For those texts, a last row stands for the start of a text.
+    """
+    grams, widths = katz.ngrams(block, figures.order), [figures.order]
+    if held_out:
+        grams, widths = [np.append(column, END) for column in grams], [figures.order, 1]
+    return ([figures.shard_of(grams[:width]), *grams[:width]] for width in widths)
+
+
+def _questions(blocks: DataFrame, figures: Figures, part: int, crowded: Sequence[int]) -> DataFrame:
+    """Texts that are held out ask all shards of the ``part``, and the others only its ``crowded`` ones."""
+    crowded = [shard for shard in crowded if shard % TABLE_PARTS == part]
 
+    def ask_about(block: Block, number: int, held_out: bool) -> Iterator[pa.RecordBatch]:
+        shards = np.arange(part, figures.shards, TABLE_PARTS) if held_out else crowded
+        for asked in _asked(figures, block.only(held_out), held_out):
+            here = np.flatnonzero(np.isin(asked[0], shards))
+            parcels = pack_by_shard(*tally([column[here] for column in asked]))
+            yield _messages(parcels, len(asked) - 1, number, held_out)
 
-def _questions(blocks: DataFrame, figures: Figures, part: int) -> DataFrame:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, block in enumerate(batch["block"].to_pylist()):
-                for asked in _asked(figures, Block.of(batch, row)):
-                    here = np.flatnonzero((np.arange(figures.shards) % TABLE_PARTS == part)[asked[0]])
-                    yield parcel_rows(pack_by_shard(*tally([column[here] for column in asked])), len(asked) - 1, block)
+            for row, number in enumerate(batch["block"].to_pylist()):
+                block = Block.of(batch, row)
+                yield from ask_about(block, number, held_out=True)
+                if crowded:
+                    yield from ask_about(block, number, held_out=False)
 
-    return blocks.mapInArrow(ask, PARCELS)
+    return blocks.mapInArrow(ask, _MESSAGES)
+
+
+def _messages(parcels: Iterable[tuple[int, bytes]], width: int, block: int, held_out: bool) -> pa.RecordBatch:
+    rows = parcel_rows(parcels, width, block)
+    return rows.append_column("about_held_out", pa.array([held_out] * len(rows), pa.bool_()))
 
 
 def _answers(model: LanguageModel, questions: DataFrame, part: int) -> DataFrame:
@@ -91,12 +124,14 @@ def _answers(model: LanguageModel, questions: DataFrame, part: int) -> DataFrame
                 if row["block"] is None:
                     shard.load(*unpack(row["parcel"]))
                 else:
-                    yield parcel_rows([(number, pack(shard.answer(unpack(row["parcel"]))))], row["width"], row["block"])
+                    told = pack(shard.answer(unpack(row["parcel"]), row["about_held_out"]))
+                    yield _messages([(number, told)], row["width"], row["block"], row["about_held_out"])
 
     tables = (model.ngrams, model.histories)
-    ngrams, histories = (table.where(F.col("part") == part).select(questions.columns) for table in tables)
-    rows = questions.union(ngrams).union(histories).repartition("shard")
-    return rows.sortWithinPartitions("shard", F.asc_nulls_first("block")).mapInArrow(answer, PARCELS)
+    columns = questions.drop("about_held_out").columns
+    ngrams, histories = (table.where(F.col("part") == part).select(columns) for table in tables)
+    rows = questions.unionByName(ngrams.union(histories), allowMissingColumns=True).repartition("shard")
+    return rows.sortWithinPartitions("shard", F.asc_nulls_first("block")).mapInArrow(answer, _MESSAGES)
 
 
 class _Shard:
@@ -106,33 +141,24 @@ class _Shard:
         self._figures, self._ngrams, self._histories = figures, None, {}
 
     def load(self, *columns: np.ndarray) -> None:
+        """Counts and weights end with those of an unseen n-gram, where place -1 finds them."""
         *grams, values = columns
         if len(grams) < self._figures.order:
             self._histories[len(grams)] = Trie(self._figures, grams), np.append(values, _WEIGHT_ONE)
         else:
-            self._ngrams = Trie(self._figures, grams), grams, values
-
-    def answer(self, grams: Columns) -> list[np.ndarray]:
-        counted, weighted = _answered_widths(len(grams))
-        if not (self._ngrams and counted):
-            return [np.zeros_like(grams[0]) for _ in counted] + [self._weights(grams[:width]) for width in weighted]
-        places = dict(enumerate(self._ngrams[0].find(grams), 1))
-        told = [self._entries[width][0][places[width]] for width in counted]
-        for width in weighted:
-            # The start of a text is a history that need not be an n-gram.
-            weights, unseen = self._entries[width][1][places[width]], places[width] < 0
-            weights[unseen] = self._weights([column[unseen] for column in grams[:width]])
-            told.append(weights)
-        return told
-
-    @cached_property
-    def _entries(self) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-        """By width, each n-gram's count and weight. Lastly come those of an unseen one, where place -1 finds them."""
-        entries = {}
-        for width in range(2, self._figures.order + 1):
-            grams, counts = katz.shortened(*self._ngrams[1:], width)
-            entries[width] = np.append(counts, 0), np.append(self._weights(grams), _WEIGHT_ONE)
-        return entries
+            counts = {n: np.append(katz.shortened(grams, values, n)[1], 0) for n in range(2, len(grams))}
+            self._ngrams = Trie(self._figures, grams), counts | {len(grams): np.append(values, 0)}
+
+    def answer(self, grams: Columns, held_out: bool) -> list[np.ndarray]:
+        counted, weighted = _answered_widths(len(grams), held_out)
+        return self._counts(grams, counted) + [self._weights(grams[:width]) for width in weighted]
+
+    def _counts(self, grams: Columns, widths: range) -> list[np.ndarray]:
+        if not (self._ngrams and widths):
+            return [np.zeros_like(grams[0]) for _ in widths]
+        trie, counts = self._ngrams
+        places = trie.find(grams)
+        return [counts[width][places[width - 1]] for width in widths]
 
     def _weights(self, histories: Columns) -> np.ndarray:
         if len(histories) not in self._histories:
@@ -141,24 +167,33 @@ class _Shard:
         return weights[trie.find(histories)[-1]]
 
 
-def _answered_widths(asked: int) -> tuple[range, range]:
+def _answered_widths(asked: int, held_out: bool) -> tuple[range, range]:
     """The widths whose counts, and those whose weights, answer a question of ``asked`` words."""
-    return range(2, asked + 1), range(2, asked) if asked > 1 else range(1, 2)
+    weighted = range(2, asked) if asked > 1 else range(1, 2)
+    return range(2, asked + 1), weighted if held_out else range(0)
 
 
 def _evaluate(figures: Figures, block: Block, answers: pa.Table) -> pa.Table:
+    answers, scores = answers.sort_by("shard").to_pylist(), []
+    for held_out in np.unique(block.held_out).tolist():
+        own = [row for row in answers if row["about_held_out"] == held_out]
+        scores.append(_evaluate_texts(figures, block.only(held_out), held_out, own))
+    return pa.concat_tables(scores)
+
+
+def _evaluate_texts(figures: Figures, block: Block, held_out: bool, answers: list[dict]) -> pa.Table:
     counts, weights = {}, {}
-    answers = answers.sort_by("shard").to_pylist()
-    for asked in _asked(figures, block):
+    for asked in _asked(figures, block, held_out):
         width, order = len(asked) - 1, sort_order(asked)
         is_new, question = changes(*(column[order] for column in asked[1:])), np.empty_like(order)
         question[order] = np.cumsum(is_new) - 1
         told = map(np.concatenate, zip(*(unpack(row["parcel"]) for row in answers if row["width"] == width)))
-        counted, weighted = _answered_widths(width)
+        counted, weighted = _answered_widths(width, held_out)
         counts |= {n: next(told)[question] for n in counted}
         weights |= {n: next(told).astype(np.int32).view(np.float32)[question] for n in weighted}
-        if width == 1:
-            counts[1] = figures.word_counts(asked[1][order[is_new]])[question]
+        if width == figures.order:
+            by_token = figures.word_counts(asked[1][order[is_new]])[question[: len(block.ids)]]
+            counts[1] = np.append(by_token, figures.word_counts(END))
 
     starts, word_counts = offsets_of(block.lengths)[:-1], counts[1][:-1]
     add_one = np.log10((word_counts + 1) / (figures.tokens + figures.distinct_tokens + 1))

@@ -38,6 +38,12 @@ class Block:
         doc_ids, held_out, lengths = (rows[name][row].values for name in ("doc_ids", "held_out", "lengths"))
         return cls(doc_ids, np.asarray(held_out), np.asarray(lengths), unpack(rows["tokens"][row].as_py())[0])
 
+    def only(self, held_out: bool) -> "Block":
+        """The documents that are held out, or those that are not."""
+        kept = self.held_out == held_out
+        ids = self.ids[np.repeat(kept, self.lengths)]
+        return Block(self.doc_ids.filter(kept), self.held_out[kept], self.lengths[kept], ids)
+
 
 def split_into_blocks(docs: DataFrame, held_out: Column) -> DataFrame:
     """Blocks whose tokens are places in their own ``words``; ``counts`` leave out the documents held out."""

@@ -1,10 +1,12 @@
 import math
 from collections import Counter, defaultdict
 from functools import cache
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from tarnflow.llm import language_model, parcels, perplexity
 from tarnflow.llm.katz import FALLBACK_GIVEN, RELIABLE, UNIT, good_turing
 from tarnflow.llm.language_model import LanguageModel, fit_language_model
 from tarnflow.llm.perplexity import fit_and_score, score_documents
@@ -80,6 +82,45 @@ def test_scores_match_the_textbook_model(spark, order):
         assert sum(model.probability(history, word) for word in vocabulary) == pytest.approx(1, abs=1e-9)
 
 
+@pytest.fixture
+def asked(monkeypatch):
+    """The number of n-grams in each question that scoring puts to a shard."""
+    sizes, answers = [], perplexity._answers
+
+    def counting(model, questions, part):
+        sizes.extend(len(parcels.unpack(row.parcel)[0]) for row in questions.collect())
+        return answers(model, questions, part)
+
+    monkeypatch.setattr(perplexity, "_answers", counting)
+    return sizes
+
+
+def test_only_held_out_texts_are_looked_up(spark, asked):
+    scored = fit_and_score(documents(spark, ROWS), F.col("doc_id") == 40)
+    assert_scores(scored, TextbookModel([text for doc_id, text in ROWS if doc_id != 40], 3), ROWS)
+    # A trigram and a word for each token and for the start of the text, which every block may ask about.
+    assert 0 < sum(asked) <= 2 * (len(tokens(dict(ROWS)[40])) + 3)
+
+
+def test_a_crowded_shard_is_asked_afterwards(spark, asked, monkeypatch):
+    def merging_few_at_once(*arguments):
+        with mock.patch.object(parcels, "MERGED_AT_ONCE", 25_000):
+            return parcels.merge_with_places(*arguments)
+
+    monkeypatch.setattr(language_model, "merge_with_places", merging_few_at_once)
+    rows = [*ROWS, (401, " ".join(f"word{number} of the" for number in range(20_000)))]
+    scored = fit_and_score(documents(spark, rows), F.col("doc_id") == 40)
+    assert_scores(scored, TextbookModel([text for doc_id, text in rows if doc_id != 40], 3), rows)
+    # Of some 85,000 trigrams, only those in the shard of "of the" are asked about.
+    assert 25_000 < sum(asked) < 50_000
+
+
+@pytest.mark.parametrize(("rows", "held_out"), [(odd_rows(100), True), (odd_rows(100), False), ([], False)])
+def test_all_texts_or_none_may_be_held_out(spark, rows, held_out):
+    scored = fit_and_score(documents(spark, rows), F.lit(held_out))
+    assert_scores(scored, TextbookModel([] if held_out else [text for _, text in rows], 3), rows)
+
+
 def test_a_stored_model_scores_other_documents(spark, tmp_path):
     fit_language_model(documents(spark, ROWS[:3]), str(tmp_path / "model"))
     scored = score_documents(documents(spark, ROWS), LanguageModel.load(spark, str(tmp_path / "model")))

@@ -5,7 +5,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tarnflow.llm.parcels import merge, pack, sort_order, unpack
+from tarnflow.llm.parcels import merge, merge_with_places, pack, sort_order, unpack
 from tarnflow.llm.words import HashSet, Words
 
 TEXTS = st.lists(st.none() | st.text("aAbéÉяЯ日7 \t\n\x00.,_’。 ", max_size=60), max_size=6)
@@ -54,3 +54,12 @@ def test_merging_in_steps_gives_the_same_sums(monkeypatch):
     monkeypatch.setattr("tarnflow.llm.parcels.MERGED_AT_ONCE", 4)
     keys, sums = merge([pack([np.array([2, 1, 2]), np.array([1, 10, 100])])] * 5, 1)
     assert (keys.tolist(), sums.tolist()) == ([1, 2], [50, 505])
+
+
+def test_places_are_given_only_for_parcels_that_merge_at_once(monkeypatch):
+    sent = [pack([np.array([2, 7]), np.array([1, 10])]), pack([np.array([1, 7, 9]), np.array([5, 5, 5])])]
+    for at_once, expected in ((5, [[1, 2], [0, 2, 3]]), (4, []), (1, [])):
+        monkeypatch.setattr("tarnflow.llm.parcels.MERGED_AT_ONCE", at_once)
+        (keys, sums), places = merge_with_places(sent, 1)
+        assert (keys.tolist(), sums.tolist()) == ([1, 2, 7, 9], [5, 1, 15, 5])
+        assert [own.tolist() for own in places] == expected
