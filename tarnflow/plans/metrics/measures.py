@@ -48,10 +48,11 @@ def sums_of(*columns: str) -> list[Column]:
     return [F.sum(name).alias(name) for name in columns]
 
 
-def with_age_cohort(gold: DataFrame) -> DataFrame:
-    """Label each event by its account's age at the time. Events without an age are dropped."""
+def with_age_cohort(gold: DataFrame, keep_unknown: bool = False) -> DataFrame:
+    """Label each event by its account's age at the time. Events without an age are dropped, or kept with no label."""
     age = F.col("user_attributes_signup_days_ago")
-    return gold.where(age.isNotNull()).withColumn("user_age_cohort", bucket_label(age, COHORT_LAST_DAYS, COHORT_LABELS))
+    events = gold if keep_unknown else gold.where(age.isNotNull())
+    return events.withColumn("user_age_cohort", bucket_label(age, COHORT_LAST_DAYS, COHORT_LABELS))
 
 
 def visits(gold: DataFrame, keys: Sequence[str]) -> DataFrame:

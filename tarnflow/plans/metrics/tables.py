@@ -13,85 +13,59 @@ from pyspark.sql import functions as F
 
 from tarnflow.events import COHORT_LABELS
 from tarnflow.functions.categories import label_position
-from tarnflow.functions.numbers import money_mean, money_sum, rounded_mean, rounded_money_mean
 from tarnflow.operators.ordering import rank_descending, sort_report
 from tarnflow.plans.layers import Layers
-from tarnflow.plans.metrics.measures import total_events, unique_sessions, unique_users, with_age_cohort
+from tarnflow.plans.metrics import groups
+from tarnflow.plans.metrics.groups import SharedMeasures, measures_by
 from tarnflow.session import concurrently, show_report
 
 
-def revenue_by_tier(gold: DataFrame) -> DataFrame:
+def revenue_by_tier(gold: DataFrame | SharedMeasures) -> DataFrame:
     """Users, recurring revenue and events per tier. Revenue is summed and averaged over events, not users."""
-    table = gold.groupBy(F.col("user_attributes_tier").alias("tier")).agg(
-        unique_users(),
-        money_sum("user_attributes_mrr_value").alias("total_mrr"),
-        money_mean("user_attributes_mrr_value").alias("avg_mrr_per_user"),
-        total_events(),
-    )
+    table = measures_by(gold, groups.BY_TIER).withColumnRenamed("user_attributes_tier", "tier")
     return rank_descending(table, "total_mrr", "sort_rank")
 
 
-def engagement_by_device(gold: DataFrame) -> DataFrame:
+def engagement_by_device(gold: DataFrame | SharedMeasures) -> DataFrame:
     """Sessions, users, duration and value per device. The duration is averaged over events, not sessions."""
-    table = gold.groupBy(F.col("payload_device_type").alias("device")).agg(
-        unique_sessions(),
-        unique_users(),
-        rounded_mean("payload_duration_ms").alias("avg_session_duration_ms"),
-        rounded_money_mean("payload_value").alias("avg_event_value"),
-        money_sum("payload_value").alias("total_event_value"),
-        total_events(),
-    )
+    names = {
+        "payload_device_type": "device",
+        "avg_duration_ms": "avg_session_duration_ms",
+        "total_value": "total_event_value",
+    }
+    table = measures_by(gold, groups.BY_DEVICE).withColumnsRenamed(names)
     return rank_descending(table, "unique_sessions", "sort_rank")
 
 
-def ab_variant_performance(gold: DataFrame) -> DataFrame:
+def ab_variant_performance(gold: DataFrame | SharedMeasures) -> DataFrame:
     """Events, reach, value and duration per experiment variant and event type, ranked within the variant."""
-    table = gold.groupBy(F.col("metadata_ab_variant").alias("variant"), "event_type").agg(
-        F.count("*").alias("event_count"),
-        unique_users(),
-        unique_sessions(),
-        rounded_money_mean("payload_value").alias("avg_event_value"),
-        rounded_mean("payload_duration_ms").alias("avg_duration_ms"),
-    )
+    names = {"metadata_ab_variant": "variant", "total_events": "event_count"}
+    table = measures_by(gold, groups.BY_VARIANT).withColumnsRenamed(names)
     return rank_descending(table, "event_count", "sort_rank", within=["variant"])
 
 
 def page_performance(gold: DataFrame) -> DataFrame:
     """Traffic, reach, duration and value of every page."""
-    table = gold.groupBy(F.col("payload_page").alias("page")).agg(
-        total_events(),
-        unique_users(),
-        unique_sessions(),
-        rounded_money_mean("payload_value").alias("avg_event_value"),
-        rounded_mean("payload_duration_ms").alias("avg_duration_ms"),
-        money_sum("payload_value").alias("total_value_generated"),
-    )
+    names = {"payload_page": "page", "total_value": "total_value_generated"}
+    table = measures_by(gold, groups.BY_PAGE).withColumnsRenamed(names)
     return rank_descending(table, "unique_users", "sort_rank")
 
 
-def user_lifecycle(gold: DataFrame) -> DataFrame:
+def user_lifecycle(gold: DataFrame | SharedMeasures) -> DataFrame:
     """Users, recurring revenue and engagement per account-age cohort. A user counts in each that they were seen in."""
-    table = (
-        with_age_cohort(gold)
-        .groupBy("user_age_cohort")
-        .agg(
-            unique_users(),
-            rounded_money_mean("user_attributes_mrr_value").alias("avg_mrr"),
-            total_events(),
-            unique_sessions("total_sessions"),
-            rounded_money_mean("payload_value").alias("avg_event_value"),
-        )
-    )
+    table = measures_by(gold, groups.BY_COHORT).withColumnRenamed("unique_sessions", "total_sessions")
     return table.withColumn("sort_rank", label_position(F.col("user_age_cohort"), COHORT_LABELS))
 
 
 class MetricTable(NamedTuple):
-    build: Callable[[DataFrame], DataFrame]
+    build: Callable[..., DataFrame]
     report_order: tuple[str, ...]
     # The names that its columns take where all tables are stacked.
     stacked_names: dict[str, str]
     # How many rows the report shows, if not all.
     shown_rows: int | None = None
+    # Whether it can be built from the shared measures.
+    shares_scans: bool = True
 
 
 METRIC_TABLES = {
@@ -110,7 +84,10 @@ METRIC_TABLES = {
         shown_rows=10,
     ),
     "page_performance": MetricTable(
-        page_performance, ("sort_rank", "page"), {"page": "group_value", "total_value_generated": "total_value"}
+        page_performance,
+        ("sort_rank", "page"),
+        {"page": "group_value", "total_value_generated": "total_value"},
+        shares_scans=False,
     ),
     "user_lifecycle": MetricTable(
         user_lifecycle, ("sort_rank",), {"user_age_cohort": "group_value", "total_sessions": "unique_sessions"}
@@ -134,9 +111,11 @@ STACKED_COLUMNS = (
 def refresh_metrics(layers: Layers) -> None:
     """Rebuild all five tables from the same loads of stored gold, and show each in its report order."""
     gold = layers.gold.read(until=layers.gold.last_load())
+    shared = SharedMeasures(gold)
 
     def rebuild(name: str) -> None:
-        layers.metric(name).replace(METRIC_TABLES[name].build(gold))
+        table = METRIC_TABLES[name]
+        layers.metric(name).replace(table.build(shared if table.shares_scans else gold))
 
     concurrently(gold.sparkSession, rebuild, METRIC_TABLES)
     for name, table in METRIC_TABLES.items():
