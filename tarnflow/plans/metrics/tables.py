@@ -8,12 +8,12 @@ from collections.abc import Callable
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tarnflow.events import COHORT_LABELS
 from tarnflow.functions.categories import label_position
-from tarnflow.operators.ordering import rank_descending, sort_report
+from tarnflow.operators.ordering import SINGLE_WINDOW_ROWS, rank_descending, sort_report
 from tarnflow.plans.layers import Layers
 from tarnflow.plans.metrics import groups
 from tarnflow.plans.metrics.groups import SharedMeasures, measures_by
@@ -113,13 +113,17 @@ def refresh_metrics(layers: Layers) -> None:
     gold = layers.gold.read(until=layers.gold.last_load())
     shared = SharedMeasures(gold)
 
-    def rebuild(name: str) -> None:
-        table = METRIC_TABLES[name]
-        layers.metric(name).replace(table.build(shared if table.shares_scans else gold))
-
-    concurrently(gold.sparkSession, rebuild, METRIC_TABLES)
-    for name, table in METRIC_TABLES.items():
-        report = sort_report(layers.metric(name).read(), *table.report_order)
+    def rebuild(name: str) -> int:
+        table, seen = METRIC_TABLES[name], Observation()
+        rows = table.build(shared if table.shares_scans else gold)
+        layers.metric(name).replace(rows.observe(seen, F.count("*").alias("rows")))
+        return seen.get["rows"]
+
+    lengths = concurrently(gold.sparkSession, rebuild, METRIC_TABLES)
+    for (name, table), length in zip(METRIC_TABLES.items(), lengths, strict=True):
+        stored = layers.metric(name).read()
+        # A sort over several tasks reads its table twice, first to sample the bounds of their ranges.
+        report = sort_report(stored.coalesce(1) if length <= SINGLE_WINDOW_ROWS else stored, *table.report_order)
         show_report(name, report.limit(table.shown_rows) if table.shown_rows else report)
 
 

@@ -3,9 +3,11 @@
 import pytest
 
 from tarnflow.plans.gold.build import flatten_events
+from tarnflow.plans.metrics import tables
 from tarnflow.plans.metrics.tables import METRIC_TABLES, refresh_metrics, stacked_metrics
 from tests.compare import assert_same_rows, run_definition
 from tests.shop import frame, odd_tables, write_folder
+from tests.test_plans import operators
 
 EVENTS = odd_tables()["bronze_events"]
 # Made up for the test: an event of which nothing but its id is known.
@@ -34,3 +36,13 @@ def test_shared_scans_keep_null_groups_and_repeated_events(spark, layers, tmp_pa
     assert_same_rows(stacked_metrics(layers), run_definition(folder, "business_metrics_refresh"))
     for name in METRIC_TABLES:
         assert_same_rows(layers.metric(name).read(), run_definition(folder, name))
+
+
+def test_only_a_long_table_is_shuffled_for_its_report(spark, layers, monkeypatch):
+    layers.gold.replace(flatten_events(frame(spark, EVENTS)))
+    steps = {}
+    monkeypatch.setattr(tables, "show_report", lambda name, report: steps.update({name: operators(report)}))
+    monkeypatch.setattr(tables, "SINGLE_WINDOW_ROWS", 4, raising=False)
+    refresh_metrics(layers)
+    assert "Exchange" not in steps["user_lifecycle"]
+    assert "Exchange" in steps["page_performance"]
