Language model scoring: look up word ids by shard, not row by row

Symptom: lm_scoring spent 260 JVM seconds a GB on 0.51 GB of documents, and its largest task held 151 MB.
Evidence: giving blocks their word ids exploded them into 23.6 million rows, which were shuffled and sorted twice: 79.5 task seconds and 1,004 MB of shuffle. A hash join hint leaves both shuffles and the second sort in place.
Fix: a block sends each shard of the vocabulary one list of words and gets one list of ids back. The number of shards follows the number of words asked about, and a frequent word is still one entry for each block.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1010 -> 686 s, shuffle 4.33 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 4.10 -> 3.92 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 285 -> 134 MB; at 6 GB of input CPU 8635 -> 6376 s, shuffle 45.08 -> 32.99 GB, spill 0.00 -> 0.00 GB, read 40.31 -> 39.12 GB, longest task 37 -> 38 s, peak JVM execution memory of a task 302 -> 135 MB; with hot keys, at 0.6 GB of input CPU 479 -> 392 s, shuffle 1.32 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.14 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 109 -> 76 MB.

@@ -1,7 +1,8 @@
 """Turn texts into blocks of word ids, without ever holding the vocabulary in one place.
 
-Each block lists its distinct words once. Spark counts those, numbers them from the commonest down, and joins the
-numbers back, so a frequent word costs one row for each block. A word is known by a 64-bit hash of it.
+Each block lists its distinct words once. Spark counts those and numbers them from the commonest down. A block
+then sends each shard of the vocabulary one list of words to look up, so a frequent word costs one entry for each
+block. A word is known by a 64-bit hash of it.
 """
 
 from collections.abc import Iterator
@@ -9,17 +10,22 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarnflow.llm.arrays import list_array, slices
+from tarnflow.llm.arrays import list_array, offsets_of, runs, slices
 from tarnflow.llm.documents import doc_id, text_of
-from tarnflow.llm.parcels import pack, unpack
+from tarnflow.llm.parcels import pack, sort_order, unpack
 from tarnflow.llm.words import Words
+from tarnflow.llm.workspace import shard_count
 from tarnflow.operators.ordering import number_rows
 
 UNKNOWN, END = 0, 1
 BLOCK_BYTES = 10 * 2**20
+# A shard of the vocabulary is asked about this many words, by all blocks together.
+SHARD_WORDS = 2**19
+_PLACES = "places array<int>"
 _DOCUMENTS = "doc_ids array<long>, held_out array<boolean>, lengths array<long>, tokens binary"
 
 
@@ -62,7 +68,7 @@ def split_into_blocks(docs: DataFrame, held_out: Column) -> DataFrame:
 
     texts = docs.select(doc_id(), F.coalesce(held_out, F.lit(False)).alias("held_out"), text_of(docs))
     blocks = texts.mapInArrow(split, f"words array<long>, counts array<long>, {_DOCUMENTS}")
-    return blocks.withColumn("block", F.monotonically_increasing_id())
+    return blocks.withColumns({"block": F.monotonically_increasing_id(), "n_words": F.size("words")})
 
 
 def count_words(blocks: DataFrame) -> DataFrame:
@@ -78,11 +84,37 @@ def with_ids(blocks: DataFrame, vocabulary: DataFrame) -> DataFrame:
     def translate(block: pa.Table, known: pa.Table) -> pa.Table:
         places = unpack(block["tokens"][0].as_py())[0]
         ids = np.full(places.max(initial=0) + 1, UNKNOWN)
-        ids[known["pos"].to_numpy()] = known["id"].to_numpy()
+        ids[pc.list_flatten(known["places"]).to_numpy()] = pc.list_flatten(known["ids"]).to_numpy()
         ends = np.cumsum(np.asarray(block["lengths"][0].values) - 1)
         return block.drop("tokens").append_column("tokens", [[pack([np.insert(ids[places], ends, END)])]])
 
-    words = blocks.select(F.col("block").alias("asker"), F.posexplode("words").alias("pos", "word"))
-    known = words.join(vocabulary, "word").select("asker", "pos", "id").groupBy("asker")
-    tokens = blocks.drop("words", "counts").groupBy("block")
+    known = _look_up_words(blocks, vocabulary).groupBy("asker")
+    tokens = blocks.drop("words", "counts", "n_words").groupBy("block")
     return tokens.cogroup(known).applyInArrow(translate, f"block long, {_DOCUMENTS}")
+
+
+def _look_up_words(blocks: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """For each block, as ``asker``, and each shard of the vocabulary, the ``places`` of its words and their ``ids``."""
+    [total] = blocks.agg(F.sum("n_words")).first()
+    shards = shard_count(blocks.sparkSession, total, SHARD_WORDS)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, listed in (row for batch in batches for row in zip(batch["block"].to_pylist(), batch["words"])):
+            words = listed.values.to_numpy()
+            places = sort_order([words % shards])
+            shard = words[places] % shards
+            starts, sizes = runs(shard)
+            lists = {"places": places.astype(np.int32), "words": words[places]}
+            rows = {name: list_array(values, offsets_of(sizes)) for name, values in lists.items()}
+            yield pa.record_batch({"asker": np.full(len(starts), block), "shard": shard[starts], **rows})
+
+    def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
+        found = pc.index_in(pc.list_flatten(asked["words"]), known["word"])
+        ids = known["id"].take(found).fill_null(UNKNOWN).combine_chunks()
+        offsets = offsets_of(pc.list_value_length(asked["words"]).to_numpy())
+        return asked.select(["asker", "places"]).append_column("ids", list_array(ids, offsets))
+
+    asked = blocks.select("block", "words").mapInArrow(ask, f"asker long, shard long, {_PLACES}, words array<long>")
+    known = vocabulary.select(F.pmod("word", F.lit(shards)).alias("home"), "word", "id")
+    together = asked.groupBy("shard").cogroup(known.groupBy("home"))
+    return together.applyInArrow(answer, f"asker long, {_PLACES}, ids array<long>")
